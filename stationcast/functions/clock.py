@@ -50,11 +50,6 @@ def period_start(number: Column, minutes: int) -> Column:
     return instant(datetime.min) + F.lit(timedelta(minutes=minutes)) * number
 
 
-def periods_touched(start: Column, end: Column, minutes: int) -> Column:
-    """The numbers of all periods that overlap ``start`` to ``end``; exploding them makes a range an equi-join key."""
-    return F.sequence(period_number(start, minutes), period_number(end, minutes))
-
-
 def local_second(utc: Column) -> Column:
     """Turn a UTC time into the service's wall time, without the fraction."""
     return truncate(utc + UTC_OFFSET, "second")

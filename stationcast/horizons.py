@@ -31,6 +31,11 @@ class Horizon:
     due_from: timedelta
     due_until: timedelta
 
+    @property
+    def due_for(self) -> timedelta:
+        """How long a forecast stays due."""
+        return self.due_until - self.due_from
+
 
 THIRTY = Horizon("thirty", 30, timedelta(days=4), timedelta(minutes=29), timedelta(minutes=35))
 ONE = Horizon("one", 60, timedelta(days=7), timedelta(minutes=58), timedelta(minutes=65))

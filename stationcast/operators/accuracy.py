@@ -6,19 +6,21 @@ Equal log rows are counted, not kept apart, so every result has a ``copies`` col
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import period_number, periods_touched, truncate
-from stationcast.horizons import FRESHNESS, HORIZONS, POLL_MINUTES, Horizon
+from stationcast.horizons import FRESHNESS, HORIZONS, Horizon
 from stationcast.operators.as_of import join_next, join_previous
-from stationcast.operators.readings import first_arrivals, last_arrivals, placed
+from stationcast.operators.periods import HOUR, POLL, with_period, with_periods
+from stationcast.operators.readings import first_arrivals, last_arrivals, latest_per_station, placed
 from stationcast.operators.skew import count_copies
+from stationcast.operators.spans import Span
 from stationcast.schemas import COUNT, FORECASTS
 
 _MOMENT = ["station_id", "date"]
+_LONGEST_DUE = max(horizon.due_for for horizon in HORIZONS)
 
 
 def issued(forecasts: DataFrame) -> DataFrame:
@@ -38,9 +40,8 @@ def with_actuals(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     counts = first_arrivals(_having(snapshots, COUNT), _MOMENT, [COUNT]).select(*_MOMENT, COUNT)
     start, end = _due_band()
-    longest = max(horizon.due_until - horizon.due_from for horizon in HORIZONS)
-    matched = join_next(issued(forecasts).where(start.isNotNull()), counts, ["station_id"], start, "next", longest)
-    return matched.where(F.col("next.date") <= end).select(
+    matched = join_next(issued(forecasts), counts, ["station_id"], start, end, "next", _LONGEST_DUE)
+    return matched.select(
         *FORECASTS.names, "copies", F.col("next")[COUNT].alias("actual"), F.col("next.date").alias("actual_date")
     )
 
@@ -52,9 +53,14 @@ def with_last_values(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return matched.where(F.col("last").isNotNull()).withColumn("last_value", F.col("last")[COUNT]).drop("last")
 
 
-def with_racks(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add ``racks``, the number last reported up to ``time``, however long ago; null if there is none."""
-    racks = last_arrivals(_having(snapshots, "rack_tot_cnt"), _MOMENT, ["rack_tot_cnt"])
+def with_racks(rows: DataFrame, snapshots: DataFrame, times: Span) -> DataFrame:
+    """Add ``racks``, the number last reported up to ``time``, however long ago; null if there is none.
+
+    ``times`` must cover every ``time``. Of all history before it, one report per station is enough.
+    """
+    reports = _having(snapshots, "rack_tot_cnt").select("id", *_MOMENT, "rack_tot_cnt")
+    opening = latest_per_station(reports.where(Span(datetime.min, times.start).contains("date")), ["rack_tot_cnt"])
+    racks = last_arrivals(reports.where(times.contains("date")).unionByName(opening), _MOMENT, ["rack_tot_cnt"])
     matched = join_previous(rows, racks, ["station_id"], F.col("time"), "last")
     return matched.withColumn("racks", F.col("last.rack_tot_cnt")).drop("last")
 
@@ -65,12 +71,14 @@ def hourly_error_sums(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
     Gives ``pairs``, ``absolute_sum`` and ``squared_sum`` per horizon and hour of the count. Sums of separate
     calls can be added up.
     """
-    (start, end), date = _due_band(), F.col("date")
-    filed = forecasts.withColumn("period", F.explode(periods_touched(start, end, POLL_MINUTES)))
-    dated = counts.withColumnRenamed("copies", "readings").withColumn("period", period_number(date, POLL_MINUTES))
-    pairs = filed.join(dated, ["station_id", "period"]).where(date.between(start, end))
+    start, end = _due_band()
+    filed = with_periods(forecasts.withColumns({"start": start, "end": end}), "end", _LONGEST_DUE, POLL)
+    dated = with_period(counts.withColumnRenamed("copies", "readings"), "date", POLL)
+    # Both sides grow with the stations, and compress so well that their file sizes invite a broadcast.
+    nearby = filed.join(dated.hint("merge"), ["station_id", "period"])
+    pairs = with_period(nearby.where(F.col("date").between(F.col("start"), F.col("end"))), "date", HOUR, "hour_start")
     weight, error = F.col("copies") * F.col("readings"), F.col("result").cast("double") - F.col(COUNT)
-    return pairs.groupBy("horizon", truncate(date, "hour").alias("hour_start")).agg(
+    return pairs.groupBy("horizon", "hour_start").agg(
         F.sum(weight).alias("pairs"),
         F.sum(weight * F.abs(error)).alias("absolute_sum"),
         F.sum(weight * error * error).alias("squared_sum"),

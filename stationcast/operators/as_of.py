@@ -1,7 +1,9 @@
-"""As-of joins: match each row with the nearest row in time on one side.
+"""As-of joins: match each row with the nearest event in time on one side.
 
 Both inputs are merged into one timeline per key and hour and read in a single sorted pass. No pairs are
 formed, and a hot key is split over its hours.
+
+``events`` must have one row per key and ``date``, none of them null. Rows whose ``at`` is null are dropped.
 """
 
 from __future__ import annotations
@@ -12,9 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import period_number, periods_touched
-
-_PERIOD_MINUTES = 60
+from stationcast.operators.periods import HOUR, with_period, with_periods
 
 
 def join_previous(
@@ -22,36 +22,32 @@ def join_previous(
 ) -> DataFrame:
     """Add as the struct ``name`` the latest event dated up to ``at`` and at most ``within`` before it, or null.
 
-    ``events`` must have one row per ``keys`` and ``date``, none of them null. Without ``within``, an event
-    stays valid however old it is.
+    Without ``within``, an event stays valid however old it is.
     """
-    asking, offered = _ask(rows, at), _offer(events, keys, name)
-    date = F.col("_at")
+    asking, offered, time = _ask(rows, at), _offer(events, keys, name), F.col("_at")
     if within is None:
-        offered = offered.withColumn("_period", period_number(date, _PERIOD_MINUTES))
+        offered = with_period(offered, time, HOUR, "_hour")
         offered = offered.unionByName(_carried_over(asking, offered, keys, name))
-        return _match(asking, offered, [*keys, "_period"], date, name).drop("_at", "_period")
-    offered = offered.withColumn("_period", F.explode(periods_touched(date, date + within, _PERIOD_MINUTES)))
-    matched = _match(asking, offered, [*keys, "_period"], date, name)
-    return matched.withColumn(name, F.when(F.col(name)["date"] >= date - within, F.col(name))).drop("_at", "_period")
+        return _match(asking, offered, [*keys, "_hour"], time, name).drop("_at", "_hour")
+    matched = _match(asking, with_periods(offered, time + within, within, HOUR, "_hour"), [*keys, "_hour"], time, name)
+    return matched.withColumn(name, F.when(F.col(name)["date"] >= time - within, F.col(name))).drop("_at", "_hour")
 
 
 def join_next(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], at: Column, name: str, within: timedelta
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], at: Column, until: Column, name: str, within: timedelta
 ) -> DataFrame:
-    """Add as the struct ``name`` the earliest event dated from ``at`` and at most ``within`` after it, or null.
+    """Add as the struct ``name`` the earliest event dated from ``at`` to ``until``; rows without one are dropped.
 
-    ``events`` must have one row per ``keys`` and ``date``, none of them null.
+    ``until`` must not lie more than ``within`` after ``at``.
     """
-    date = F.col("_at")
-    periods = F.explode(periods_touched(date - within, date, _PERIOD_MINUTES))
-    offered = _offer(events, keys, name).withColumn("_period", periods)
-    matched = _match(_ask(rows, at), offered, [*keys, "_period"], date.desc(), name)
-    return matched.withColumn(name, F.when(F.col(name)["date"] <= date + within, F.col(name))).drop("_at", "_period")
+    time = F.col("_at")
+    offered = with_periods(_offer(events, keys, name), time, within, HOUR, "_hour")
+    matched = _match(_ask(rows, at), offered, [*keys, "_hour"], time.desc(), name)
+    return matched.where(F.col(name)["date"] <= until).drop("_at", "_hour")
 
 
 def _ask(rows: DataFrame, at: Column) -> DataFrame:
-    return rows.withColumn("_at", at).withColumn("_period", period_number(F.col("_at"), _PERIOD_MINUTES))
+    return with_period(rows.withColumn("_at", at), "_at", HOUR, "_hour")
 
 
 def _offer(events: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -63,13 +59,15 @@ def _match(asking: DataFrame, offered: DataFrame, timeline: Sequence[str], order
     merged = asking.withColumn("_asks", F.lit(True)).unionByName(
         offered.withColumn("_asks", F.lit(False)), allowMissingColumns=True
     )
-    so_far = Window.partitionBy(*timeline).orderBy(order, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    # A leading hash settles most comparisons of the sort at once, where ids with a common prefix would not.
+    same_timeline = Window.partitionBy(F.xxhash64(*timeline, F.lit(0)), *timeline)
+    so_far = same_timeline.orderBy(order, "_asks").rowsBetween(Window.unboundedPreceding, 0)
     return merged.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_asks").drop("_asks")
 
 
 def _carried_over(asking: DataFrame, offered: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """For each hour that is asked about, the last event of all earlier hours. A key has two rows an hour here."""
-    closing = offered.groupBy(*keys, (F.col("_period") + 1).alias("_period")).agg(F.max_by(name, "_at").alias(name))
-    hours = asking.select(*keys, "_period").distinct()
-    carried = _match(hours, closing, keys, F.col("_period"), name)
+    closing = offered.groupBy(*keys, "_hour").agg(F.max_by(name, "_at").alias(name))
+    hours = asking.select(*keys, "_hour").distinct()
+    carried = _match(hours, closing.withColumn("_hour", F.col("_hour") + HOUR), keys, F.col("_hour"), name)
     return carried.where(F.col(name).isNotNull()).withColumn("_at", F.col(name)["date"])

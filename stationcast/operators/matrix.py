@@ -27,7 +27,7 @@ def pivot_history(sample: DataFrame, stations: DataFrame) -> DataFrame:
     """
     readings = first_arrivals(sample, ["horizon", "station_id", "slot"], [COUNT])
     # One shuffle by station serves both the grouping and the join with the catalogue.
-    by_station = readings.repartition("station_id").groupBy("horizon", "station_id")
+    by_station = readings.repartition("station_id").groupBy("station_id", "horizon")
     histories = by_station.agg(F.collect_list(F.struct("slot", COUNT)).alias("cells"))
 
     cells = F.col("cells")

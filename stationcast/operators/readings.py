@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import truncate
+from stationcast.operators.periods import MINUTE, with_period
 from stationcast.schemas import COUNT, MEASURES, READING
 
 
@@ -22,7 +22,7 @@ def placed(snapshots: DataFrame) -> DataFrame:
 
 def with_slot(snapshots: DataFrame) -> DataFrame:
     """Add ``slot``, the minute of ``date``."""
-    return snapshots.withColumn("slot", truncate(F.col("date"), "minute"))
+    return with_period(snapshots, "date", MINUTE, "slot")
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import instant, period_start, periods_touched, poll_minute
+from stationcast.functions.clock import instant, period_number, period_start, poll_minute
 from stationcast.horizons import HORIZONS, POLL_MINUTES, Horizon, Phase
 from stationcast.operators.readings import placed, with_slot
 from stationcast.operators.spans import Span
@@ -55,14 +55,14 @@ def sample_sizes(launches: DataFrame, snapshots: DataFrame, phase: Phase) -> Dat
 
     Snapshots are counted per poll time first, and each launch looks up only the slots of its own grid.
     """
-    polled = placed(snapshots).where(F.minute("date") % POLL_MINUTES == 0)
-    polls = with_slot(polled.groupBy("date").agg(F.count("*").alias("rows")))
+    polls = with_slot(placed(snapshots).groupBy("date").agg(F.count("*").alias("rows")))
 
     clock = F.col("launched_at")
 
     def grid(horizon: Horizon) -> Column:
         start = clock - horizon.lookback
-        slots = F.transform(periods_touched(start, clock, POLL_MINUTES), lambda n: period_start(n, POLL_MINUTES))
+        numbers = F.sequence(period_number(start, POLL_MINUTES), period_number(clock, POLL_MINUTES))
+        slots = F.transform(numbers, lambda number: period_start(number, POLL_MINUTES))
         sampled = F.filter(slots, lambda slot: on_grid(slot, clock, horizon, phase))
         return F.struct(F.lit(horizon.name).alias("horizon"), start.alias("start"), sampled.alias("grid"))
 

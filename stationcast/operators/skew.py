@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So many of the most frequent keys are salted; every other key holds under 1% of the rows.
-_SALTED_KEYS = 100
+# A key with more than this share of the rows is hot, so at most a hundred keys are.
+_HOT_SHARE = 0.01
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -22,12 +22,9 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(task_slots(rows), *by)
 
 
-def fits_broadcast(rows: DataFrame, measured_bytes: int | None = None) -> bool:
-    """Whether the measured size, or else the optimizer's estimate, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if measured_bytes is None:
-        measured_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return measured_bytes <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size, which comes from file sizes and errs on the high side after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def join_dimension(
@@ -40,25 +37,23 @@ def join_dimension(
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, with a ``dimension`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension within the broadcast limit is
-    broadcast. Otherwise the most frequent keys are counted, and only their rows are salted and their dimension
-    rows repeated. The salt is a hash of ``spread_by``, which should tell a key's rows apart; unlike a random
-    number, it sends a row the same way when a task is retried.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The dimension is broadcast if its size, as
+    given or else as estimated, is within the session's broadcast limit. Otherwise one pass over the facts finds
+    the hot keys, and only their rows are salted and their dimension rows repeated. The salt is a hash of
+    ``spread_by``, which should tell a key's rows apart; unlike a random number, it sends a row the same way
+    when a task is retried.
     """
     keys = list(keys)
-    if fits_broadcast(dimension, dimension_bytes):
+    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if (estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes) <= limit:
         return facts.join(F.broadcast(dimension), keys, how)
 
-    frequent = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
-    hot = F.broadcast(frequent.select(*keys, F.lit(True).alias("_hot")))
-    salts = task_slots(facts)
-    # Null keys match nothing, so they may go anywhere.
-    salted = F.col("_hot") | F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
-    own_salt = F.when(salted, F.pmod(F.hash(*spread_by), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
-    left = facts.join(hot, keys, "left").withColumn("_salt", own_salt).drop("_hot")
-    right = dimension.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_hot")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    key_hash, salts = F.xxhash64(*keys), task_slots(facts)
+    frequent = facts.select(key_hash.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
+    is_hot = key_hash.isin(frequent)
+    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -66,10 +61,13 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Undo ``count_copies``. A row with very many copies is cut into chunks, which different tasks expand."""
+def expand_copies(rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Undo ``count_copies``. A row with very many copies is cut into chunks, which different tasks expand.
+
+    ``spread_by`` names columns that tell rows apart, if fewer than all will do.
+    """
     copies, first = F.col("copies"), F.col("_first")
-    values = rows.drop("copies").columns
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
     one_per_copy = F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies)))
-    return spread(chunks, [*values, "_first"]).withColumn("_copy", one_per_copy).select(*values)
+    expanded = spread(chunks, [*(spread_by or rows.columns), "_first"]).withColumn("_copy", one_per_copy)
+    return expanded.drop("copies", "_first", "_copy")

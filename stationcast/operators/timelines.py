@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.clock import period_number, period_start, seconds_between
 from stationcast.horizons import POLL_MINUTES
 from stationcast.operators.ordering import max_before
+from stationcast.operators.periods import with_period
 from stationcast.operators.readings import placed
 
 
@@ -38,23 +39,23 @@ def find_outages(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def find_gaps(snapshots: DataFrame, stations: DataFrame, over_minutes: int) -> DataFrame:
-    """The silences of catalogued stations that last over ``over_minutes``, including those still ``ongoing``."""
+def find_gaps(snapshots: DataFrame, stations: DataFrame, over: timedelta) -> DataFrame:
+    """The silences of catalogued stations that last longer than ``over``, including those still ``ongoing``."""
     # No such silence fits inside a period of that length, so its first and last report stand for all of it.
-    by_period = placed(snapshots).groupBy("station_id", period_number(F.col("date"), over_minutes))
+    by_period = with_period(placed(snapshots), "date", over).groupBy("station_id", "period")
+    resumed = F.lead("first_date").over(Window.partitionBy("station_id").orderBy("first_date"))
     bursts = by_period.agg(F.min("date").alias("first_date"), F.max("date").alias("gap_start"))
-    bursts = bursts.withColumn("resumed", F.lead("first_date").over(Window.partitionBy("station_id").orderBy("gap_start")))
 
     catalogue = stations.select("station_id")
     last_reports = snapshots.groupBy("station_id").agg(F.max("date").alias("date")).join(catalogue, "station_id")
-    gaps = bursts.join(catalogue, "station_id").select(
+    gaps = bursts.withColumn("resumed", resumed).join(catalogue, "station_id").select(
         "station_id",
         "gap_start",
         F.coalesce("resumed", last_reports.agg(F.max("date")).scalar()).alias("gap_end"),
         F.col("resumed").isNull().alias("ongoing"),
     )
     start, end = F.col("gap_start"), F.col("gap_end")
-    return gaps.where(end > start + timedelta(minutes=over_minutes)).select(
+    return gaps.where(end > start + over).select(
         "station_id", start, end, seconds_between(start, end).alias("gap_seconds"), "ongoing"
     )
 

@@ -98,7 +98,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str, location: str | N
 def forecast_range_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Count the forecasts below zero or above the racks that their station had then, as nothing clamps them."""
     store = Warehouse(spark, data_dir, location)
-    forecasts = with_racks(issued(store.forecasts.read()), store.snapshots.read())
+    log = store.forecasts.read()
+    forecasts = with_racks(issued(log), store.snapshots.read(), span_of(log, "time"))
     result, racks = F.col("result"), F.col("racks")
     cases = {
         "forecasts": F.lit(True),

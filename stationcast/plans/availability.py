@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import truncate
 from stationcast.horizons import WEATHER_VALIDITY
 from stationcast.operators.as_of import join_previous
+from stationcast.operators.periods import HOUR, with_period
 from stationcast.operators.quantiles import integer_quantiles
 from stationcast.operators.readings import minute_counts, placed, weather_by_date
 from stationcast.operators.timelines import find_empty_spells
@@ -77,9 +77,8 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str, location: str
     Each hour gets a HyperLogLog sketch of fixed size, and a day's sketch is the union of its hours'.
     """
     snapshots = placed(Warehouse(spark, data_dir, location).snapshots.read())
-    hours = snapshots.groupBy(truncate(F.col("date"), "hour").alias("hour")).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("sketch")
-    )
+    by_hour = with_period(snapshots, "date", HOUR, "hour").groupBy("hour")
+    hours = by_hour.agg(F.count("*").alias("rows"), F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("sketch"))
     starts = hours.withColumn("day", F.to_date("hour").cast("timestamp_ntz"))
     periods = starts.unpivot(["rows", "sketch"], ["hour", "day"], "period", "period_start")
     # A sketch that was never merged estimates from the order of its input. A merged one uses only its content.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def station_gaps(
 ) -> DataFrame:
     """Find the spells in which a station did not report, which the models read as zero bikes."""
     store = Warehouse(spark, data_dir, location)
-    return find_gaps(store.snapshots.read(), store.stations.read(), over_minutes)
+    return find_gaps(store.snapshots.read(), store.stations.read(), timedelta(minutes=over_minutes))
 
 
 def late_snapshots(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

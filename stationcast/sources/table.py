@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationcast.operators.skew import estimated_bytes
 from stationcast.operators.spans import Span, span_of
 from stationcast.schemas import DATE, columns
 from stationcast.session import no_rows
 from stationcast.sources.files import finished_writes, path_exists
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|replace)-([\w.-]+)", re.ASCII)
+_CLUSTER_FROM_BYTES = 2**30
 
 
 class _Batch(NamedTuple):
@@ -103,7 +105,8 @@ class Table:
         if not self.exists():
             return rows
         span = span_of(rows, self.time_column) if self.time_column else None
-        return rows.join(self.read_written(span), list(identity), "left_anti")
+        # Keys compress so well that their file size invites a broadcast of far too many rows.
+        return rows.join(self.read_written(span).hint("merge"), list(identity), "left_anti")
 
     def highest_id(self) -> int:
         """The greatest ``id``, or 0. Ids rise from write to write, so the newest write with rows has it."""
@@ -116,13 +119,14 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite all batches as one with well-sized files, so that reading lists fewer folders."""
-        self.replace(self.clustered(self.read(extras=True)))
+        self.replace(self._rebalanced(self.read(extras=True)))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together before a long history is written, so that files are few and large."""
-        if not self.time_column:
-            return rows.hint("rebalance")
-        return rows.withColumn("day", F.to_date(self.time_column)).hint("rebalance", "day").drop("day")
+        """Prepare shuffled ``rows`` for writing.
+
+        Every task would write a file for every day. For a large history it pays to bring the days together first.
+        """
+        return self._rebalanced(rows) if estimated_bytes(rows) > _CLUSTER_FROM_BYTES else rows
 
     def superseded(self) -> list[str]:
         """The folders that a later replacement made obsolete, for a retention policy to empty.
@@ -132,6 +136,11 @@ class Table:
         batches = self._batches()
         return [f"{self.path}/{batch.folder}" for batch in batches[: len(batches) - len(_current(batches))]]
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        if not self.time_column:
+            return rows.hint("rebalance")
+        return rows.withColumn("day", F.to_date(self.time_column)).hint("rebalance", "day").drop("day")
+
     def _batches(self) -> list[_Batch]:
         matches = map(_BATCH_FOLDER.fullmatch, finished_writes(self.spark, self.path))
         return [_Batch(int(match[1]), match[2], match[3]) for match in matches if match]
