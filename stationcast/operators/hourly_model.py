@@ -78,7 +78,7 @@ def predict_from(examples: DataFrame, cutoff: datetime, split: Split, boosting:
     if held_out in (0, rows):
         raise NotEnoughData(f"Of {rows} examples before {cutoff}, {held_out} are held out, but both kinds are needed.")
 
-    model = fit_boosted_trees(lay_out(training, ["key"], rows - held_out), boosting)
+    model = fit_boosted_trees(lay_out(training, ["key"], rows - held_out), boosting.for_rows(rows - held_out))
     predicted = model.predict(examples.where(~before), name="change")
     return predicted.withColumn("prediction", F.col("last_value") + F.col("change")).drop("features", "change")
 

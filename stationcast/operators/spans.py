@@ -13,10 +13,14 @@ from stationcast.functions.clock import instant
 
 @dataclass(frozen=True)
 class Span:
-    """All moments from ``start`` to ``end``, both included."""
+    """All moments from ``start`` to ``end``, both included.
+
+    If ``parts`` are given, only those stretches within it matter, and a reader may skip the days between them.
+    """
 
     start: datetime
     end: datetime
+    parts: tuple[Span, ...] = ()
 
     @classmethod
     def trailing(cls, clock: datetime, length: timedelta) -> Span:
@@ -25,20 +29,33 @@ class Span:
 
     def moved(self, start_by: timedelta = timedelta(), end_by: timedelta = timedelta()) -> Span:
         """This span with its two ends shifted, as far as the calendar goes."""
-        return Span(_shift(self.start, start_by), _shift(self.end, end_by))
+        parts = tuple(part.moved(start_by, end_by) for part in self.parts)
+        return Span(_shift(self.start, start_by), _shift(self.end, end_by), parts)
 
     def contains(self, column: str) -> Column:
         """A filter on literals, which reaches the scan."""
         return F.col(column).between(instant(self.start), instant(self.end))
 
+    def touches_day(self, column: str) -> Column:
+        """A filter for a column of days, such as a partition column."""
+        if not self.parts:
+            return F.col(column).between(F.to_date(instant(self.start)), F.to_date(instant(self.end)))
+        days = {day for part in self.parts for day in range(part.start.toordinal(), part.end.toordinal() + 1)}
+        literals = ", ".join(f"DATE '{datetime.fromordinal(day).date()}'" for day in sorted(days))
+        return F.expr(f"`{column}` IN ({literals})")
+
 
 EMPTY_SPAN = Span(datetime.max, datetime.min)
 
 
 def span_of(rows: DataFrame, column: str) -> Span:
-    """From the earliest to the latest value of ``column``. This runs a job."""
-    start, end = rows.agg(F.min(column), F.max(column)).first()
-    return EMPTY_SPAN if start is None else Span(start, end)
+    """The time that ``column`` covers. This runs a job, which returns one row per day.
+
+    The span is known day by day, so one row that is a year late makes a reader open one more day, not a year.
+    """
+    days = rows.groupBy(F.to_date(column)).agg(F.min(column), F.max(column)).collect()
+    parts = tuple(Span(start, end) for day, start, end in days if day)
+    return Span(min(part.start for part in parts), max(part.end for part in parts), parts) if parts else EMPTY_SPAN
 
 
 def _shift(moment: datetime, by: timedelta) -> datetime:

@@ -77,8 +77,10 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str, location: str
     Each hour gets a HyperLogLog sketch of fixed size, and a day's sketch is the union of its hours'.
     """
     snapshots = placed(Warehouse(spark, data_dir, location).snapshots.read())
+    # Hashed, because a sketch would ignore an empty id.
+    station = F.xxhash64("station_id")
     by_hour = with_period(snapshots, "date", HOUR, "hour").groupBy("hour")
-    hours = by_hour.agg(F.count("*").alias("rows"), F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("sketch"))
+    hours = by_hour.agg(F.count("*").alias("rows"), F.hll_sketch_agg(station, _SKETCH_BITS).alias("sketch"))
     starts = hours.withColumn("day", F.to_date("hour").cast("timestamp_ntz"))
     periods = starts.unpivot(["rows", "sketch"], ["hour", "day"], "period", "period_start")
     # A sketch that was never merged estimates from the order of its input. A merged one uses only its content.

@@ -5,10 +5,10 @@ from stationcast.plans.features_sql import CELLS
 _CLOCK = "TIMESTAMP '2024-05-13 18:01:00'"
 
 DUE = """
+bands(horizon, earliest, latest) AS (VALUES ('thirty', 29, 35), ('one', 58, 65), ('two', 118, 128)),
 due AS (
     SELECT forecast_log.*, time + to_minutes(earliest) AS due_from, time + to_minutes(latest) AS due_until
-    FROM forecast_log
-    JOIN (VALUES ('thirty', 29, 35), ('one', 58, 65), ('two', 118, 128)) bands(horizon, earliest, latest) USING (horizon)
+    FROM forecast_log JOIN bands USING (horizon)
 )"""
 
 _AT_CLOCK = f"""{DUE},

@@ -11,7 +11,9 @@ sampled AS (
 )"""
 
 CELLS = f"""{SAMPLE},
-winners AS (SELECT horizon, station_id, slot, first(parking_bike_tot_cnt ORDER BY id) AS bikes FROM sampled GROUP BY ALL),
+winners AS (
+    SELECT horizon, station_id, slot, first(parking_bike_tot_cnt ORDER BY id) AS bikes FROM sampled GROUP BY ALL
+),
 members AS (
     SELECT horizon, stations.*, md5('42:' || station_id) < '4ccccccd' AS is_test
     FROM (SELECT DISTINCT horizon, station_id FROM sampled) JOIN stations USING (station_id)
@@ -120,7 +122,9 @@ FROM flat JOIN ranges USING (horizon, position) WHERE horizon = 'thirty' GROUP B
 
 SCALE_FOR_SCORING_SQL = f"""
 WITH {_RANGES},
-newest AS (SELECT horizon, arg_max(min_value, position) AS low, arg_max(width, position) AS span FROM ranges GROUP BY ALL)
+newest AS (
+    SELECT horizon, arg_max(min_value, position) AS low, arg_max(width, position) AS span FROM ranges GROUP BY ALL
+)
 SELECT station_id,
        list((shifted::DOUBLE - min_value) / width ORDER BY position) AS per_feature,
        list((shifted::DOUBLE - low) / span ORDER BY position) AS last_feature

@@ -55,12 +55,13 @@ def early_stopping_curve(
 ) -> DataFrame:
     """Record the training and held-out error of every boosting round, and save the model of the best one.
 
-    The model goes to ``folder``, by default a new one below ``models`` in the warehouse, and
-    ``BoostedTrees.load`` reads it back. It takes features as ``minmax_transform`` scales them.
+    The model and its scaling go to ``folder``, by default a new one below ``models`` in the warehouse.
+    ``forecast_with_saved`` applies them at any later clock.
     """
     store = Warehouse(spark, data_dir, location)
-    model = _fit(store, as_of, horizon, recipe).model
-    model.save(spark, folder or f"{store.location}/models/{run_key(horizon.name, as_of)}-{uuid.uuid4().hex}")
+    fitted = _fit(store, as_of, horizon, recipe)
+    fitted.save(folder or f"{store.location}/models/{run_key(horizon.name, as_of)}-{uuid.uuid4().hex}")
+    model = fitted.model
     curve = {
         "round": pa.array(range(1, len(model.rounds) + 1), pa.int32()),
         "train_rmse": [step.train_rmse for step in model.rounds],

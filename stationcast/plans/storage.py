@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from stationcast.session import in_parallel
 from stationcast.sources.table import Table
 from stationcast.sources.warehouse import Warehouse
 
-__all__ = ["create_tables", "compact_forecast_log"]
+__all__ = ["create_tables", "compact_forecast_log", "compact_tables"]
 
 
 def create_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -37,6 +38,17 @@ def compact_forecast_log(spark: SparkSession, data_dir: str, location: str | Non
     return compacted.select("station_id", "horizon", "time", "result", "copies", "distinct_results")
 
 
+def compact_tables(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Merge the small appends that every cycle leaves in the main tables, so that reading opens fewer files.
+
+    Only what was appended since the last compaction is rewritten, and the service may keep running meanwhile.
+    Returns the number of appends merged in each table.
+    """
+    tables = Warehouse(spark, data_dir, location).main_tables
+    merged = {"table_name": [table.name for table in tables], "appends": in_parallel(spark, Table.compact, tables)}
+    return spark.createDataFrame(pa.table(merged))
+
+
 def _describe(table: Table) -> DataFrame:
     rows = table.read()
     columns = [

@@ -1,10 +1,11 @@
 """A Parquet table whose writes happen all or nothing, and at most once.
 
-Each write goes to a subfolder of its own, ``batch=<number>-<append|replace>-<key>``, and counts once Spark has
-put its ``_SUCCESS`` marker there. The table is its last replacing batch plus the appends after it. Nothing is
-renamed or deleted, so readers are never disturbed and object stores work too.
+Each write goes to a subfolder of its own, ``batch=<number>-<mode>-<key>``, and counts once Spark has put its
+``_SUCCESS`` marker there. The table is its last replacement plus the appends after it. Nothing is renamed or
+deleted, so readers are never disturbed and object stores work too.
 
-Appends may run side by side. A write that depends on what is stored needs the table to itself.
+Appends and compaction may run side by side. Any other write that depends on what is stored needs the table to
+itself.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from stationcast.operators.skew import estimated_bytes
 from stationcast.operators.spans import Span, span_of
 from stationcast.schemas import DATE, columns
 from stationcast.session import no_rows
-from stationcast.sources.files import finished_writes, path_exists
+from stationcast.sources.files import finished_writes, glob_literal, path_exists
 
-_BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|replace)-([\w.-]+)", re.ASCII)
+_BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|replace|compact)-([\w.-]+)", re.ASCII)
 _CLUSTER_FROM_BYTES = 2**30
 
 
@@ -41,8 +42,8 @@ class _Batch(NamedTuple):
 
 
 def run_key(name: str, clock: datetime) -> str:
-    """The batch key under which the run at ``clock`` writes its output called ``name``."""
-    return f"{name}-{clock:%Y%m%dT%H%M%S}"
+    """The batch key for a run's output called ``name``. Rows are stamped by the minute, so a minute is one run."""
+    return f"{name}-{clock:%Y%m%dT%H%M}"
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class Table:
         batches = self._batches()
         rows = self._scan(_current(batches), span)
         if self._starts_with_history(batches):
-            history = self.spark.read.schema(self.schema).parquet(self.history)
+            history = self.spark.read.schema(self.schema).parquet(glob_literal(self.history))
             history = history.where(span.contains(self.time_column)) if span else history
             rows = rows.unionByName(history, allowMissingColumns=True)
         return rows if extras else rows.select(*self.schema.names)
@@ -88,9 +89,9 @@ class Table:
         """The rows of the current batches, with their extras, as if the write keyed ``without`` had not happened."""
         return self._scan(_current([batch for batch in self._batches() if batch.key != without]), span)
 
-    def read_batch(self, key: str) -> DataFrame:
-        """The rows that were written under ``key``, with their extras."""
-        return self._scan([batch for batch in self._batches() if batch.key == key])
+    def read_batch(self, *keys: str) -> DataFrame:
+        """The rows that were written under any of ``keys``, with their extras."""
+        return self._scan([batch for batch in self._batches() if batch.key in keys])
 
     def append(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add ``rows`` by column name, unless ``key`` was written before, and return them as stored."""
@@ -117,9 +118,13 @@ class Table:
                 return highest
         return self.read().agg(F.max("id")).first()[0] or 0
 
-    def compact(self) -> None:
-        """Rewrite all batches as one with well-sized files, so that reading lists fewer folders."""
-        self.replace(self._rebalanced(self.read(extras=True)))
+    def compact(self) -> int:
+        """Rewrite the appends since the last compaction as one batch of well-sized files; return their number."""
+        appends = [batch for batch in _current(self._batches()) if batch.mode == "append"]
+        if len(appends) < 2:
+            return 0
+        self._write(self._rebalanced(self._scan(appends)), "compact", f"{appends[-1].number}-{len(appends)}")
+        return len(appends)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Prepare shuffled ``rows`` for writing.
@@ -129,12 +134,9 @@ class Table:
         return self._rebalanced(rows) if estimated_bytes(rows) > _CLUSTER_FROM_BYTES else rows
 
     def superseded(self) -> list[str]:
-        """The folders that a later replacement made obsolete, for a retention policy to empty.
-
-        Their ``_SUCCESS`` markers should stay for as long as their runs may be restarted.
-        """
+        """The folders that are no longer read. They may be removed once their runs will not be restarted."""
         batches = self._batches()
-        return [f"{self.path}/{batch.folder}" for batch in batches[: len(batches) - len(_current(batches))]]
+        return [f"{self.path}/{batch.folder}" for batch in sorted(set(batches) - set(_current(batches)))]
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         if not self.time_column:
@@ -154,9 +156,9 @@ class Table:
         if not batches:
             return no_rows(self.spark, stored)
         reader = self.spark.read.schema(columns(stored, day=DATE)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        rows = reader.parquet(*(f"{glob_literal(self.path)}/{batch.folder}" for batch in batches))
         if span:
-            rows = rows.where(F.col("day").between(span.start.date(), span.end.date()) & span.contains(self.time_column))
+            rows = rows.where(span.touches_day("day") & span.contains(self.time_column))
         return rows.select(*stored.names)
 
     def _write(self, rows: DataFrame, mode: str, key: str | None) -> DataFrame:
@@ -181,6 +183,18 @@ class Table:
 
 
 def _current(batches: list[_Batch]) -> list[_Batch]:
-    """The last replacement and everything after it."""
-    start = max((index for index, batch in enumerate(batches) if batch.mode == "replace"), default=0)
-    return batches[start:]
+    """The batches that make up the table, oldest rows first."""
+    current: list[_Batch] = []
+    for batch in batches:
+        if batch.mode == "append":
+            current.append(batch)
+        elif batch.mode == "replace":
+            current = [batch]
+        else:
+            last_number, expected = map(int, batch.key.split("-"))
+            earlier = [other for other in current if other.mode != "append"]
+            later = [other for other in current if other.mode == "append" and other.number > last_number]
+            # A compaction is void if an append that it should cover finished only after it had begun.
+            if len(current) - len(earlier) - len(later) <= expected:
+                current = [*earlier, batch, *later]
+    return current

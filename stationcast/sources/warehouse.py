@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast import schemas
+from stationcast.horizons import HORIZONS
 from stationcast.schemas import INT, LONG, columns
 from stationcast.session import shared_folder
-from stationcast.sources.files import path_exists, read_text_files
+from stationcast.sources.files import glob_literal, path_exists, read_text_files
 from stationcast.sources.table import Table
 
 
@@ -47,6 +49,12 @@ class Warehouse:
         self.forward_board = self.table("predict_all", schemas.BOARD, "time")
         self.now_board = self.table("now_all", schemas.BOARD, "time")
 
+    @property
+    def main_tables(self) -> list[Table]:
+        """The tables that a cycle reads and writes."""
+        histories = [self.stations, self.snapshots, self.weather, self.forecasts]
+        return [*histories, self.grades, self.forward_board, self.now_board]
+
     def table(
         self,
         name: str,
@@ -65,8 +73,30 @@ class Warehouse:
 
     def landed(self, name: str) -> DataFrame:
         """Responses, files or requests that wait in the data folder."""
-        return self.spark.read.schema(schemas.LANDED[name]).parquet(self.input_path(name))
+        return self.spark.read.schema(schemas.LANDED[name]).parquet(glob_literal(self.input_path(name)))
 
     def text_files(self, name: str, path: str | None = None) -> DataFrame:
         """The files at ``path``, or else the landed ones called ``name``, one to a row."""
         return read_text_files(self.spark, path) if path else self.landed(name)
+
+    def create_views(self) -> None:
+        """Make the main tables, as they are now, available to ``spark.sql``; the two logs also by horizon."""
+        views = {table.name: table.read() for table in self.main_tables}
+        views |= forecasts_by_horizon(self.forecasts.read()) | grades_by_horizon(self.grades.read())
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+
+def forecasts_by_horizon(forecasts: DataFrame) -> dict[str, DataFrame]:
+    """Rows of the forecast log as the tables ``predict_thirty``, ``predict_one`` and ``predict_two``."""
+    return _by_horizon(forecasts, "predict", "station_id", "result", "time")
+
+
+def grades_by_horizon(grades: DataFrame) -> dict[str, DataFrame]:
+    """Rows of the grade log as the tables ``grade_thirty``, ``grade_one`` and ``grade_two``."""
+    return _by_horizon(grades, "grade", "train_score", "test_score", "rmse")
+
+
+def _by_horizon(log: DataFrame, prefix: str, *kept: str) -> dict[str, DataFrame]:
+    names = (horizon.name for horizon in HORIZONS)
+    return {f"{prefix}_{name}": log.where(F.col("horizon") == name).select(*kept) for name in names}

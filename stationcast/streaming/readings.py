@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationcast.functions.clock import from_wall_time
 from stationcast.operators.readings import first_arrivals, latest_per_station, placed, with_slot
 from stationcast.schemas import COUNT, INT, LONG, POSITION, READING_VALUES, SNAPSHOTS, TEXT, TIME, columns
 from stationcast.sources.warehouse import Warehouse
@@ -17,20 +19,31 @@ _LATEST_STATUS = columns(POSITION, columns(id=LONG, date=TIME), READING_VALUES)
 
 
 def stream_dedup(
-    spark: SparkSession, data_dir: str, location: str | None = None, *, intake: Intake = DEFAULT_INTAKE
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    *,
+    intake: Intake = DEFAULT_INTAKE,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep one reading per station and minute in ``first_readings`` while snapshots arrive, and return that table.
 
-    The first micro-batch that has the minute wins, and within it the lowest id.
+    The first micro-batch that has the minute wins, and within it the lowest id. With a ``max_delay`` such as
+    ``"2 hours"``, watermarked state takes the place of the table lookups. That is quicker, but later readings
+    may be dropped, and any reading of the first micro-batch may win.
     """
     store = Warehouse(spark, data_dir, location)
     table = store.table("first_readings", _FIRST_READINGS, "slot")
 
     def keep_first(batch: DataFrame, key: str) -> None:
-        new = table.unseen(first_arrivals(batch, _STATION_MINUTE, [COUNT]), _STATION_MINUTE)
+        new = batch if max_delay else table.unseen(first_arrivals(batch, _STATION_MINUTE, [COUNT]), _STATION_MINUTE)
         table.append(table.clustered(new), key)
 
     readings = with_slot(placed(intake.read(store, "bike_snapshots"))).select(*_FIRST_READINGS.names)
+    if max_delay:
+        # A watermark needs a point in time. Any fixed zone will do.
+        timed = readings.withColumn("event_time", from_wall_time(F.col("slot"), "UTC"))
+        readings = timed.withWatermark("event_time", max_delay).dropDuplicates(["station_id", "event_time"])
     intake.run(store, "stream_dedup", readings, keep_first)
     return table.read()
 

@@ -32,13 +32,16 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Names, types and rows must agree; floating-point values within rounding."""
+def assert_matches(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Names, types and rows must agree, floating-point values within rounding. Returns the number of rows."""
     actual, expected = result.toArrow(), query(data_dir, sql)
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or _close(got, wanted), f"{got} != {wanted}"
+    for name, got, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
+        if not got.equals(wanted):
+            differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if not _close(*pair)]
+            assert not differing, f"{name} differs in {len(differing)} rows"
+    return actual.num_rows
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
@@ -48,15 +51,14 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, plain(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _close(got, wanted) -> bool:
-    if isinstance(got, (list, tuple)):
+    if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
