@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationcast.schemas import DOUBLE, LONG, columns
+
+ERROR_SUMS = columns(pairs=LONG, error_sum=DOUBLE, absolute_sum=DOUBLE, squared_sum=DOUBLE)
+
 
 class Scores:
     """Error measures of ``prediction`` against ``truth``, each an aggregate column.
@@ -40,6 +44,11 @@ class Scores:
         """The root of the mean squared error."""
         return F.sqrt(self.mse())
 
+    def sums(self) -> list[Column]:
+        """The columns of ``ERROR_SUMS``. Unlike means, they can be added up over groups later."""
+        terms = (F.lit(1), self._error, F.abs(self._error), self._error * self._error)
+        return [F.sum(term * self._weight).alias(name) for term, name in zip(terms, ERROR_SUMS.names, strict=True)]
+
     def r2(self) -> Column:
         """The share of variance explained. If the truth is constant: 1 for a perfect prediction, else 0."""
         variance = self._mean(self._truth * self._truth) - F.pow(self._mean(self._truth), 2)
@@ -47,6 +56,13 @@ class Scores:
         return F.when(constant, (self.mse() == 0).cast("double")).otherwise(1 - F.try_divide(self.mse(), variance))
 
 
+def pooled_scores() -> list[Column]:
+    """Add up the ``ERROR_SUMS`` of several groups, and derive their joint ``bias``, ``mae`` and ``rmse``."""
+    pairs, errors, absolute, squared = totals = [F.sum(name) for name in ERROR_SUMS.names]
+    means = {"bias": errors / pairs, "mae": absolute / pairs, "rmse": F.sqrt(squared / pairs)}
+    return [value.alias(name) for name, value in (*zip(ERROR_SUMS.names, totals, strict=True), *means.items())]
+
+
 def round_prediction(prediction: Column) -> Column:
     """Whole bikes, halves to even. It is not clamped, so that impossible forecasts stay visible."""
     return F.rint(prediction).cast("int")

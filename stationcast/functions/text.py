@@ -51,13 +51,12 @@ def any_unconverted(raw: Column, names: Iterable[str]) -> Column:
 def json_document(payload: Column, fields: str) -> Column:
     """Parse ``payload`` as a struct of ``fields``; null unless it is exactly one well-formed JSON object.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Wrapping the payload in an
-    object with one more field shows whether the parser got through all of it.
+    ``from_json`` stops at the end of the first value and ignores what follows. Wrapping the payload in an array
+    with one more element shows whether the parser got through all of it.
     """
-    wrapped = F.concat(F.lit('{"document":'), payload, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"document struct<{fields}>, whole boolean", _STANDARD_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<struct<{fields}>>", _STANDARD_JSON)
     # The lambda names the parsed value, which would otherwise be parsed once for each mention.
-    return F.transform(F.array(parsed), lambda value: F.when(value["whole"], value["document"]))[0]
+    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
 
 
 def csv_fields(line: Column) -> Column:

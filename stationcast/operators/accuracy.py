@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.scores import Scores
 from stationcast.horizons import FRESHNESS, HORIZONS, Horizon
 from stationcast.operators.as_of import join_next, join_previous
 from stationcast.operators.periods import HOUR, POLL, with_period, with_periods
@@ -68,8 +69,7 @@ def with_racks(rows: DataFrame, snapshots: DataFrame, times: Span) -> DataFrame:
 def hourly_error_sums(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
     """Sum the errors of ``issued`` forecasts against all ``counted`` counts recorded while they were due.
 
-    Gives ``pairs``, ``absolute_sum`` and ``squared_sum`` per horizon and hour of the count. Sums of separate
-    calls can be added up.
+    Gives ``ERROR_SUMS`` per horizon and hour of the count.
     """
     start, end = _due_band()
     filed = with_periods(forecasts.withColumns({"start": start, "end": end}), "end", _LONGEST_DUE, POLL)
@@ -77,12 +77,8 @@ def hourly_error_sums(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
     # Both sides grow with the stations, and compress so well that their file sizes invite a broadcast.
     nearby = filed.join(dated.hint("merge"), ["station_id", "period"])
     pairs = with_period(nearby.where(F.col("date").between(F.col("start"), F.col("end"))), "date", HOUR, "hour_start")
-    weight, error = F.col("copies") * F.col("readings"), F.col("result").cast("double") - F.col(COUNT)
-    return pairs.groupBy("horizon", "hour_start").agg(
-        F.sum(weight).alias("pairs"),
-        F.sum(weight * F.abs(error)).alias("absolute_sum"),
-        F.sum(weight * error * error).alias("squared_sum"),
-    )
+    scores = Scores("result", COUNT, F.col("copies") * F.col("readings"))
+    return pairs.groupBy("horizon", "hour_start").agg(*scores.sums())
 
 
 def _having(snapshots: DataFrame, column: str) -> DataFrame:

@@ -12,14 +12,18 @@ _HOT_SHARE = 0.01
 _COPIES_PER_CHUNK = 10_000
 
 
-def task_slots(rows: DataFrame) -> int:
-    """How many tasks the cluster runs at once."""
-    return rows.sparkSession.sparkContext.defaultParallelism
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to occupy the cluster. One that grows on demand has few cores yet, so its shuffle width counts."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal rows out over all task slots, for work that is much heavier than their size suggests."""
-    return rows.repartition(task_slots(rows), *by)
+    """Deal rows out over the whole cluster, for work that is much heavier than their size suggests."""
+    return rows.repartition(task_count(rows), *by)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -48,7 +52,7 @@ def join_dimension(
     if (estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes) <= limit:
         return facts.join(F.broadcast(dimension), keys, how)
 
-    key_hash, salts = F.xxhash64(*keys), task_slots(facts)
+    key_hash, salts = F.xxhash64(*keys), task_count(facts)
     frequent = facts.select(key_hash.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(frequent)
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.scores import Scores
+from stationcast.functions.scores import Scores, pooled_scores
 from stationcast.horizons import FIRST_DUE, FRESHNESS, LAST_DUE, WEATHER_VALIDITY
 from stationcast.operators.accuracy import issued, with_actuals, with_last_values, with_racks
 from stationcast.operators.as_of import join_previous
@@ -75,17 +75,13 @@ def worst_forecast_stations(
 
 def forecast_error_by_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Break the errors down by the weather at the time of the actual count, which the models do not see."""
-    store, scores = Warehouse(spark, data_dir, location), _scores()
+    store = Warehouse(spark, data_dir, location)
     # The weather is the same at all stations, so they are summed up before it is looked up.
-    outcomes = _pairs(store).groupBy("horizon", "actual_date", "result", "actual").agg(F.sum("copies").alias("copies"))
+    moments = _pairs(store).groupBy("horizon", "actual_date").agg(*_scores().sums())
     weather = weather_by_date(store.weather.read()).select("date", "main")
-    matched = join_previous(outcomes, weather, [], F.col("actual_date"), "sky", WEATHER_VALIDITY)
-    return matched.groupBy("horizon", F.coalesce("sky.main", F.lit("unknown")).alias("condition")).agg(
-        scores.count().alias("pairs"),
-        scores.bias().alias("bias"),
-        scores.mae().alias("mae"),
-        scores.rmse().alias("rmse"),
-    )
+    matched = join_previous(moments, weather, [], F.col("actual_date"), "sky", WEATHER_VALIDITY)
+    pooled = matched.groupBy("horizon", F.coalesce("sky.main", F.lit("unknown")).alias("condition"))
+    return pooled.agg(*pooled_scores()).select("horizon", "condition", "pairs", "bias", "mae", "rmse")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators.ordering import assign_row_ids
 from stationcast.schemas import INT, LONG, SNAPSHOTS, TEXT, TIME, WEATHER, columns
-from stationcast.session import checkpointed
+from stationcast.session import checkpointed, together
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
 from stationcast.sources.table import Table
@@ -90,7 +90,10 @@ def store_weather(store: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def _store(checked: DataFrame, table: Table, refusals: Table, origin: Sequence[str]) -> DataFrame:
-    checked = checkpointed(checked)
-    quarantine(checked, refusals, origin)
-    new = table.unseen(accepted(checked), origin)
-    return table.append(assign_row_ids(new, origin, above=table.highest_id()))
+    rows, highest_id = together(table.spark, lambda: checkpointed(checked), table.highest_id)
+    appended, _ = together(
+        table.spark,
+        lambda: table.append(assign_row_ids(table.unseen(accepted(rows), origin), origin, above=highest_id)),
+        lambda: quarantine(rows, refusals, origin),
+    )
+    return appended

@@ -23,8 +23,7 @@ def create_tables(spark: SparkSession, data_dir: str, location: str | None = Non
     """
     store = Warehouse(spark, data_dir, location)
     tables = [store.snapshots, store.stations, store.weather, store.forward_board, store.now_board]
-    missing = [table for table in tables if not table.exists()]
-    in_parallel(spark, lambda table: table.replace(table.read()), missing, at_once=len(tables))
+    in_parallel(spark, Table.create, tables, at_once=len(tables))
     return reduce(DataFrame.unionByName, map(_describe, tables))
 
 

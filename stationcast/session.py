@@ -73,3 +73,8 @@ def in_parallel(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps side by side, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps, at_once=len(steps))

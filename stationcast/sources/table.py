@@ -93,6 +93,12 @@ class Table:
         """The rows that were written under any of ``keys``, with their extras."""
         return self._scan([batch for batch in self._batches() if batch.key in keys])
 
+    def create(self) -> None:
+        """Copy the history in, unless the table exists. An empty file shows its types to other tools meanwhile."""
+        if not self.exists():
+            no_rows(self.spark, self.schema).write.mode("append").parquet(f"{self.path}/_schema")
+            self.replace(self.read())
+
     def append(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add ``rows`` by column name, unless ``key`` was written before, and return them as stored."""
         return self._write(rows, "append", key)

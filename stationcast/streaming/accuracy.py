@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.functions.scores import ERROR_SUMS, pooled_scores
 from stationcast.horizons import FIRST_DUE, LAST_DUE
 from stationcast.operators.accuracy import counted, hourly_error_sums, issued
 from stationcast.operators.spans import span_of
 from stationcast.schemas import COUNT, DOUBLE, FORECASTS, INT, LONG, TEXT, TIME, columns
+from stationcast.session import together
 from stationcast.sources.warehouse import Warehouse
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
 
 __all__ = ["stream_forecast_accuracy"]
 
-_SUMS = columns(pairs=LONG, absolute_sum=DOUBLE, squared_sum=DOUBLE)
-_HOURLY_ERRORS = columns(columns(horizon=TEXT, hour_start=TIME), _SUMS, mae=DOUBLE, rmse=DOUBLE)
+_HOURLY_ERRORS = columns(columns(horizon=TEXT, hour_start=TIME), ERROR_SUMS, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE)
 _SEEN_FORECASTS = columns(FORECASTS, copies=LONG)
 _SEEN_COUNTS = columns(station_id=TEXT, date=TIME, **{COUNT: INT}, copies=LONG)
 
@@ -34,19 +35,21 @@ def stream_forecast_accuracy(
     seen_counts = store.table("hourly_errors_counts", _SEEN_COUNTS, "date")
 
     def update(batch: DataFrame, key: str) -> None:
-        new_forecasts = seen_forecasts.append(seen_forecasts.clustered(issued(batch)), key)
-        new_counts = seen_counts.append(seen_counts.clustered(counted(batch)), key)
+        new_forecasts, new_counts = together(
+            spark,
+            lambda: seen_forecasts.append(seen_forecasts.clustered(issued(batch)), key),
+            lambda: seen_counts.append(seen_counts.clustered(counted(batch)), key),
+        )
         all_counts = seen_counts.read(span_of(new_forecasts, "time").moved(FIRST_DUE, LAST_DUE))
         issue_span = span_of(new_counts, "date").moved(-LAST_DUE, -FIRST_DUE)
         earlier_forecasts = seen_forecasts.read_written(issue_span, without=key)
         parts = (
             errors.read()
-            .drop("mae", "rmse")
+            .drop("bias", "mae", "rmse")
             .unionByName(hourly_error_sums(new_forecasts, all_counts))
             .unionByName(hourly_error_sums(earlier_forecasts, new_counts))
         )
-        totals = parts.groupBy("horizon", "hour_start").agg(*(F.sum(name).alias(name) for name in _SUMS.names))
-        errors.replace(totals.selectExpr("*", "absolute_sum / pairs AS mae", "sqrt(squared_sum / pairs) AS rmse"), key)
+        errors.replace(parts.groupBy("horizon", "hour_start").agg(*pooled_scores()), key)
 
     # One stream carries both kinds of row, so that each micro-batch fixes how far both have been read.
     counts = intake.read(store, "bike_snapshots").select("station_id", "date", COUNT)

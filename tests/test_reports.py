@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.clock import wall_clock
 from stationcast.plans import availability, boards, monitoring
+from stationcast.plans.availability_sql import EXACT_REPORTING_STATIONS_SQL
 from stationcast.plans.database import database_append_forecasts, database_import, database_publish_run, fetch_sample
 from stationcast.plans.forecast import predict_all
 from stationcast.schemas import SNAPSHOTS, STATIONS, WEATHER
@@ -57,13 +58,7 @@ def test_the_clock_report(doubled):
 
 
 def test_few_reporting_stations_are_counted_exactly(spark, odd_dir):
-    sql = """
-        SELECT period, date_trunc(period, date) AS period_start, count(*) AS row_count,
-               count(DISTINCT station_id) AS stations
-        FROM (SELECT *, unnest(['hour', 'day']) AS period FROM bike_snapshots)
-        WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL
-    """
-    assert_matches(availability.approx_reporting_stations(spark, odd_dir), odd_dir, sql)
+    assert_matches(availability.approx_reporting_stations(spark, odd_dir), odd_dir, EXACT_REPORTING_STATIONS_SQL)
 
 
 def test_many_reporting_stations_are_estimated_closely_whatever_the_repeats(spark, site):
