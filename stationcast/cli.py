@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import os
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import datetime, time
@@ -15,6 +15,7 @@ from typing import Any
 from stationcast.functions.clock import wall_clock
 from stationcast.horizons import HORIZONS, Horizon
 from stationcast.jobs import all_jobs
+from stationcast.operators.forecasting import NotEnoughData
 from stationcast.session import build_session
 from stationcast.sources.database import Database
 
@@ -23,28 +24,40 @@ _CREDENTIALS = {"user": "STATIONCAST_DB_USER", "password": "STATIONCAST_DB_PASSW
 
 
 def _horizon(name: str) -> Horizon:
-    return HORIZONS[[horizon.name for horizon in HORIZONS].index(name)]
+    by_name = {horizon.name: horizon for horizon in HORIZONS}
+    if name not in by_name:
+        raise ArgumentTypeError(f"choose from {', '.join(by_name)}")
+    return by_name[name]
 
 
 def _database(url: str) -> Database:
     return Database(url, {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ})
 
 
-# Options that are more than a number, a text or a choice: how to read them, and what to show in the help.
+# Options whose default does not tell their type: how to read them, and what to show in the help.
 _READERS: dict[str, tuple[Callable[[str], Any], str]] = {
     "as_of": (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     "daily_at": (time.fromisoformat, "HH:MM"),
     "horizon": (_horizon, "|".join(horizon.name for horizon in HORIZONS)),
     "database": (_database, "JDBC_URL"),
     "codes": (json.loads, "JSON"),
+    "files_per_batch": (int, "N"),
     "sources": (json.loads, "JSON"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, and show or store its result."""
-    arguments = build_parser().parse_args(argv)
-    result = arguments.job(build_session(), arguments.data_dir, arguments.location, **job_options(arguments))
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    try:
+        options = job_options(arguments)
+    except ValueError as problem:
+        parser.error(str(problem))
+    try:
+        result = arguments.job(build_session(), arguments.data_dir, arguments.location, **options)
+    except (FileNotFoundError, NotEnoughData) as problem:
+        parser.exit(1, f"{parser.prog}: error: {problem}\n")
     if arguments.output:
         result.write.parquet(arguments.output)
     elif arguments.show:
@@ -66,7 +79,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--output", metavar="FOLDER", help="store the result as Parquet in this new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
         for option, default in _defaults(job).items():
-            _add_flags(command, option, default)
+            _add_flags(command, option, default, command.add_argument)
     return parser
 
 
@@ -89,21 +102,22 @@ def _settings(name: str, value: Any) -> dict[str, Any]:
     return {field.name: getattr(value, field.name) for field in fields(value)}
 
 
-def _add_flags(command: ArgumentParser, name: str, default: Any) -> None:
-    flag = "--" + name.replace("_", "-")
+def _add_flags(command: ArgumentParser, name: str, default: Any, add: Callable[..., object]) -> None:
+    flag, required = "--" + name.replace("_", "-"), default is inspect.Parameter.empty
     if settings := _settings(name, default):
+        group = command.add_argument_group(name, inspect.getdoc(default))
         for setting, value in settings.items():
-            _add_flags(command, setting, value)
+            _add_flags(command, setting, value, group.add_argument)
     elif name in _READERS:
         read, form = _READERS[name]
-        command.add_argument(flag, type=read, metavar=form, required=default is inspect.Parameter.empty)
+        add(flag, type=read, metavar=form, required=required)
     elif isinstance(default, Enum):
         form = "|".join(choice.value for choice in type(default))
-        command.add_argument(flag, type=type(default), metavar=form, help=f"default: {default.value}")
-    elif default is None:
-        command.add_argument(flag)
+        add(flag, type=type(default), metavar=form, help=f"default: {default.value}")
+    elif default is None or required:
+        add(flag, metavar="TEXT", required=required)
     else:
-        command.add_argument(flag, type=type(default), help=f"default: {default}")
+        add(flag, type=type(default), metavar="N", help=f"default: {default}")
 
 
 def _value(arguments: Namespace, name: str, default: Any) -> Any:

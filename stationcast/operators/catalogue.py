@@ -16,11 +16,12 @@ _RECORD = ["file_id", "line_no"]
 def flag_known(rows: DataFrame, stations: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Add ``known``: whether ``station_id`` is in the catalogue.
 
-    Give ``spread_by``, columns that tell rows apart, if one station may have very many rows.
+    For freshly parsed input, in which one station may have very many rows, give ``spread_by``: columns that tell
+    those rows apart.
     """
     catalogue = stations.select("station_id", F.lit(True).alias("known"))
     if spread_by:
-        joined = join_dimension(rows, catalogue, ["station_id"], "left", spread_by)
+        joined = join_dimension(rows, catalogue, ["station_id"], "left", spread_by, costly_facts=True)
     else:
         joined = rows.join(catalogue, "station_id", "left")
     return joined.withColumn("known", F.col("known").isNotNull())

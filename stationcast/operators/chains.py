@@ -23,7 +23,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     while size["open"]:
         # The tip of an ended path has no link, so it finds nothing onward and the path stays as it is.
         onward = paths.select(F.col("station_id").alias("tip"), F.struct("tip", "hops", "ended").alias("onward"))
-        extended = join_dimension(paths, onward, ["tip"], "left", ["station_id"], size["bytes"]).select(
+        joined = join_dimension(paths, onward, ["tip"], "left", ["station_id"], dimension_bytes=size["bytes"])
+        extended = joined.select(
             "station_id",
             F.coalesce("onward.tip", "tip").alias("tip"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),

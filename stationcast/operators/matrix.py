@@ -1,7 +1,8 @@
 """Lag matrices: one row per horizon and station, with its static features and its count history.
 
 The history is an array, not one column per slot, so the schema does not depend on the data. Its length is at
-most the horizon's lookback divided by its step, plus one: 193 for the longest.
+most the horizon's lookback divided by its step, plus one: 193 for the longest. What is broadcast here has one
+row per horizon.
 """
 
 from __future__ import annotations

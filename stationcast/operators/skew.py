@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.session import checkpointed
+
 # A key with more than this share of the rows is hot, so at most a hundred keys are.
 _HOT_SHARE = 0.01
 _COPIES_PER_CHUNK = 10_000
@@ -37,7 +39,9 @@ def join_dimension(
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
+    *,
     dimension_bytes: int | None = None,
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, with a ``dimension`` that has few rows per key.
 
@@ -45,13 +49,14 @@ def join_dimension(
     given or else as estimated, is within the session's broadcast limit. Otherwise one pass over the facts finds
     the hot keys, and only their rows are salted and their dimension rows repeated. The salt is a hash of
     ``spread_by``, which should tell a key's rows apart; unlike a random number, it sends a row the same way
-    when a task is retried.
+    when a task is retried. ``costly_facts`` are checkpointed before that extra pass.
     """
     keys = list(keys)
     limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if (estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes) <= limit:
         return facts.join(F.broadcast(dimension), keys, how)
 
+    facts = checkpointed(facts) if costly_facts else facts
     key_hash, salts = F.xxhash64(*keys), task_count(facts)
     frequent = facts.select(key_hash.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(frequent)

@@ -11,18 +11,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.horizons import DEFAULT_CLOCK, THIRTY, TWO, Horizon
+from stationcast.horizons import DEFAULT_CLOCK, THIRTY, TWO, Horizon, Phase
 from stationcast.operators.backtest import replayable_clocks, score_replay, target_minute
-from stationcast.operators.forecasting import DEFAULT_RECIPE, FittedHorizon, NotEnoughData, Recipe
+from stationcast.operators.forecasting import DEFAULT_RECIPE, FittedHorizon, NotEnoughData, Recipe, apply_saved
 from stationcast.operators.hourly_model import hourly_examples, predict_from
-from stationcast.operators.matrix import feature_names
+from stationcast.operators.matrix import build_matrix, feature_names
+from stationcast.plans.features import draw_sample
 from stationcast.plans.forecast import training_set
 from stationcast.schemas import DOUBLE, LONG, TIME, columns
 from stationcast.session import checkpointed, in_parallel, no_rows
 from stationcast.sources.table import run_key
 from stationcast.sources.warehouse import Warehouse
 
-__all__ = ["holdout_predictions", "early_stopping_curve", "top_features", "forecast_backtest", "forecast_with_weather"]
+__all__ = [
+    "holdout_predictions",
+    "early_stopping_curve",
+    "forecast_from_saved_model",
+    "top_features",
+    "forecast_backtest",
+    "forecast_with_weather",
+]
 
 _log = logging.getLogger(__name__)
 
@@ -56,7 +64,7 @@ def early_stopping_curve(
     """Record the training and held-out error of every boosting round, and save the model of the best one.
 
     The model and its scaling go to ``folder``, by default a new one below ``models`` in the warehouse.
-    ``forecast_with_saved`` applies them at any later clock.
+    ``forecast_from_saved_model`` applies them at any later clock.
     """
     store = Warehouse(spark, data_dir, location)
     fitted = _fit(store, as_of, horizon, recipe)
@@ -70,6 +78,20 @@ def early_stopping_curve(
     return spark.createDataFrame(pa.table(curve)).withColumn("is_best", F.col("round") == model.best_round)
 
 
+def forecast_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    *,
+    folder: str,
+    as_of: datetime = DEFAULT_CLOCK,
+    phase: Phase = Phase.FLOOR,
+) -> DataFrame:
+    """Forecast with the model that ``early_stopping_curve`` saved in ``folder``, without training or logging."""
+    store = Warehouse(spark, data_dir, location)
+    return apply_saved(folder, build_matrix(draw_sample(store, as_of, phase=phase), store.stations.read()), as_of)
+
+
 def top_features(
     spark: SparkSession,
     data_dir: str,

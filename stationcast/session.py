@@ -58,7 +58,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer removes from any plan."""
+    """An empty DataFrame that needs no Python worker, unlike one made from an empty list."""
     nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
     return spark.range(0).selectExpr(*nulls).limit(0)
 
@@ -72,7 +72,10 @@ def in_parallel(
     """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -94,7 +94,7 @@ class Table:
         return self._scan([batch for batch in self._batches() if batch.key in keys])
 
     def create(self) -> None:
-        """Copy the history in, unless the table exists. An empty file shows its types to other tools meanwhile."""
+        """Copy the history in, unless the table exists. An empty file in ``_schema`` shows other tools the types."""
         if not self.exists():
             no_rows(self.spark, self.schema).write.mode("append").parquet(f"{self.path}/_schema")
             self.replace(self.read())
@@ -117,8 +117,7 @@ class Table:
 
     def highest_id(self) -> int:
         """The greatest ``id``, or 0. Ids rise from write to write, so the newest write with rows has it."""
-        batches = self._batches()
-        for batch in reversed(_current(batches)):
+        for batch in reversed(_current(self._batches())):
             highest = self._scan([batch]).agg(F.max("id")).first()[0]
             if highest is not None:
                 return highest
@@ -140,9 +139,9 @@ class Table:
         return self._rebalanced(rows) if estimated_bytes(rows) > _CLUSTER_FROM_BYTES else rows
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer read. They may be removed once their runs will not be restarted."""
+        """The folders that are no longer read, to remove in this order once their runs will not be restarted."""
         batches = self._batches()
-        return [f"{self.path}/{batch.folder}" for batch in sorted(set(batches) - set(_current(batches)))]
+        return [f"{self.path}/{batch.folder}" for batch in sorted({*batches} - {*_current(batches)}, reverse=True)]
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         if not self.time_column:

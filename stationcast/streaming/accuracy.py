@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationcast.functions.scores import ERROR_SUMS, pooled_scores
 from stationcast.horizons import FIRST_DUE, LAST_DUE

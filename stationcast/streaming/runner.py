@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from stationcast.schemas import LANDED
-from stationcast.sources.files import glob_literal
+from stationcast.sources.files import glob_literal, path_exists
 from stationcast.sources.warehouse import Warehouse
 
 
@@ -27,6 +27,8 @@ class Intake:
 
     def read(self, store: Warehouse, name: str) -> DataFrame:
         """The input table ``name`` as a stream."""
+        if not self.every and name not in self.sources and not path_exists(store.spark, store.input_path(name)):
+            raise FileNotFoundError(f"The input table {store.input_path(name)} does not exist.")
         # A stream wants a folder or a pattern. As a pattern, the path may be a single file too.
         pattern = self.sources.get(name) or f"{glob_literal(store.data_dir)}/{{{name}.parquet}}"
         reader = store.spark.readStream.schema(LANDED[name]).option("recursiveFileLookup", "true")

@@ -48,6 +48,22 @@ def test_a_result_is_shown_or_stored(spark, site, tmp_path, monkeypatch, capsys)
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1, "stranger", at("10:00"))])
 
 
+@pytest.mark.parametrize(
+    ("call", "message"),
+    [
+        (["predict_all"], "finds no snapshot"),
+        (["predict_all", "--test-share", "2"], "between 0 and 1"),
+        (["stream_dedup"], "bike_snapshots.parquet does not exist"),
+    ],
+)
+def test_foreseeable_failures_end_with_one_line(spark, site, monkeypatch, capsys, call, message):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit) as ending:
+        cli.main([*call, site.data_dir])
+    assert ending.value.code != 0
+    assert message in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

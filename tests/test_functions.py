@@ -78,7 +78,8 @@ def test_strict_cast(spark, data_type, accepted, refused):
 
 def test_json_must_be_one_whole_object(spark):
     # Deliberately corrupted payloads.
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]', "{},{}", '{},"a":1', "", None]
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]']
+    broken += ["{},{}", '{},"a":1', "", None]
     parsed = apply(spark, lambda text: json_document(text, "a:string"), [' {"b": [], "a": 1}\n', *broken], "string")
     assert parsed == [("1",), *[None] * len(broken)]
 
