@@ -29,11 +29,6 @@ def issued(forecasts: DataFrame) -> DataFrame:
     return count_copies(forecasts.where(F.col("result").isNotNull()).select(*FORECASTS.names))
 
 
-def counted(snapshots: DataFrame) -> DataFrame:
-    """The distinct counts of each station and date."""
-    return count_copies(_having(snapshots, COUNT).select(*_MOMENT, COUNT))
-
-
 def with_actuals(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Give each forecast the first count recorded while it was due: ``actual``, taken at ``actual_date``.
 
@@ -66,13 +61,14 @@ def with_racks(rows: DataFrame, snapshots: DataFrame, times: Span) -> DataFrame:
     return matched.withColumn("racks", F.col("last.rack_tot_cnt")).drop("last")
 
 
-def hourly_error_sums(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Sum the errors of ``issued`` forecasts against all ``counted`` counts recorded while they were due.
+def hourly_error_sums(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Sum the errors of forecasts against all counts recorded while they were due.
 
     Gives ``ERROR_SUMS`` per horizon and hour of the count.
     """
     start, end = _due_band()
-    filed = with_periods(forecasts.withColumns({"start": start, "end": end}), "end", _LONGEST_DUE, POLL)
+    filed = with_periods(issued(forecasts).withColumns({"start": start, "end": end}), "end", _LONGEST_DUE, POLL)
+    counts = count_copies(_having(snapshots, COUNT).select(*_MOMENT, COUNT))
     dated = with_period(counts.withColumnRenamed("copies", "readings"), "date", POLL)
     # Both sides grow with the stations, and compress so well that their file sizes invite a broadcast.
     nearby = filed.join(dated.hint("merge"), ["station_id", "period"])

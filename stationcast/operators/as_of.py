@@ -60,7 +60,7 @@ def _match(asking: DataFrame, offered: DataFrame, timeline: Sequence[str], order
         offered.withColumn("_asks", F.lit(False)), allowMissingColumns=True
     )
     # A leading hash settles most comparisons of the sort at once, where ids with a common prefix would not.
-    same_timeline = Window.partitionBy(F.xxhash64(*timeline, F.lit(0)), *timeline)
+    same_timeline = Window.partitionBy(F.xxhash64(F.struct(*timeline)), *timeline)
     so_far = same_timeline.orderBy(order, "_asks").rowsBetween(Window.unboundedPreceding, 0)
     return merged.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_asks").drop("_asks")
 

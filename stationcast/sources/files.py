@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.operators.ordering import assign_row_ids
-from stationcast.schemas import TEXT_FILES
-
 
 def _hadoop_path(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,8 +35,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are kept whole because each has a header of its own, and refusals are reported by line number.
     """
-    files = spark.read.format("binaryFile").load(path)
-    texts = files.select(
-        "modificationTime", F.col("path").alias("file_name"), F.col("content").cast("string").alias("content")
-    )
-    return assign_row_ids(texts, ["modificationTime", "file_name"], name="file_id").select(*TEXT_FILES.names)
+    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
+    # An id depends only on the files of the same millisecond, so it stays the same when others come and go.
+    among_same_age = F.row_number().over(Window.partitionBy("modificationTime").orderBy("file_name"))
+    file_id = F.shiftleft(F.unix_millis("modificationTime"), 20) + among_same_age
+    ids = files.select(file_id.alias("file_id"), "file_name")
+    return files.join(ids, "file_name").select("file_id", "file_name", F.col("content").cast("string"))

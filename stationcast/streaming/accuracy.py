@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.scores import ERROR_SUMS, pooled_scores
 from stationcast.horizons import FIRST_DUE, LAST_DUE
-from stationcast.operators.accuracy import counted, hourly_error_sums, issued
+from stationcast.operators.accuracy import hourly_error_sums
 from stationcast.operators.spans import span_of
-from stationcast.schemas import COUNT, DOUBLE, FORECASTS, INT, LONG, TEXT, TIME, columns
+from stationcast.schemas import COUNT, DOUBLE, FORECASTS, INT, TEXT, TIME, columns
 from stationcast.session import together
 from stationcast.sources.warehouse import Warehouse
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
@@ -16,8 +16,7 @@ from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
 __all__ = ["stream_forecast_accuracy"]
 
 _HOURLY_ERRORS = columns(columns(horizon=TEXT, hour_start=TIME), ERROR_SUMS, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE)
-_SEEN_FORECASTS = columns(FORECASTS, copies=LONG)
-_SEEN_COUNTS = columns(station_id=TEXT, date=TIME, **{COUNT: INT}, copies=LONG)
+_COUNTS = columns(station_id=TEXT, date=TIME, **{COUNT: INT})
 
 
 def stream_forecast_accuracy(
@@ -30,14 +29,14 @@ def stream_forecast_accuracy(
     """
     store = Warehouse(spark, data_dir, location)
     errors = store.table("hourly_errors", _HOURLY_ERRORS)
-    seen_forecasts = store.table("hourly_errors_forecasts", _SEEN_FORECASTS, "time")
-    seen_counts = store.table("hourly_errors_counts", _SEEN_COUNTS, "date")
+    seen_forecasts = store.table("hourly_errors_forecasts", FORECASTS, "time")
+    seen_counts = store.table("hourly_errors_counts", _COUNTS, "date")
 
     def update(batch: DataFrame, key: str) -> None:
         new_forecasts, new_counts = together(
             spark,
-            lambda: seen_forecasts.append(seen_forecasts.clustered(issued(batch)), key),
-            lambda: seen_counts.append(seen_counts.clustered(counted(batch)), key),
+            lambda: seen_forecasts.append(batch.dropna(subset=FORECASTS.names), key),
+            lambda: seen_counts.append(batch.dropna(subset=_COUNTS.names), key),
         )
         all_counts = seen_counts.read(span_of(new_forecasts, "time").moved(FIRST_DUE, LAST_DUE))
         issue_span = span_of(new_counts, "date").moved(-LAST_DUE, -FIRST_DUE)
@@ -51,7 +50,7 @@ def stream_forecast_accuracy(
         errors.replace(parts.groupBy("horizon", "hour_start").agg(*pooled_scores()), key)
 
     # One stream carries both kinds of row, so that each micro-batch fixes how far both have been read.
-    counts = intake.read(store, "bike_snapshots").select("station_id", "date", COUNT)
+    counts = intake.read(store, "bike_snapshots").select(*_COUNTS.names)
     arrivals = intake.read(store, "forecast_log").unionByName(counts, allowMissingColumns=True)
     intake.run(store, "stream_forecast_accuracy", arrivals, update)
     return errors.read().select("horizon", "hour_start", "pairs", "mae", "rmse")

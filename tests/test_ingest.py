@@ -1,5 +1,6 @@
 """Feeds and files into stored tables. The broken payloads and records here are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from stationcast.plans import catalogue, history, ingest
 from stationcast.schemas import WEATHER_HISTORY
 from stationcast.streaming.ingest_sql import STREAM_BIKE_INGEST_SQL, STREAM_WEATHER_INGEST_SQL
 from tests.duck import assert_matches, query
-from tests.support import STATION_HEADER, at, bag, entry, page, snapshot, station, weather_response
+from tests.support import STATION_HEADER, WEATHER_HEADER, at, bag, entry, page, snapshot, station, weather_response
 
 
 @pytest.mark.parametrize(
@@ -138,6 +139,16 @@ def test_exported_weather_can_be_imported(site, tmp_path):
         assert bag(imported, *WEATHER_HISTORY.names) == bag(exported, *WEATHER_HISTORY.names)
 
 
+def test_files_imported_before_are_skipped_when_an_older_one_turns_up(site, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name, modified in (("new", 2_000_000), ("twin", 2_000_000), ("old", 1_000_000)):
+        (folder / name).write_text(f"{WEATHER_HEADER}\n0,0,2024-01-01 10:00:00,1,2,3,4,,\n")
+        os.utime(folder / name, (modified, modified))
+        imported = site.run(history.import_weather_history, files=str(folder))
+    assert list(bag(imported, "file_id").values()) == [1, 1, 1]
+
+
 def test_an_export_never_overwrites_a_folder(site, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         site.run(history.export_weather_history, folder=str(tmp_path))
