@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationcast.schemas import DOUBLE, LONG, columns
-
-ERROR_SUMS = columns(pairs=LONG, error_sum=DOUBLE, absolute_sum=DOUBLE, squared_sum=DOUBLE)
+from stationcast.schemas import ERROR_SUMS
 
 
 class Scores:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.weather import CONDITION_CODES
 from stationcast.operators.readings import first_per_minute, with_slot
-from stationcast.schemas import INT, LONG, READING, READING_VALUES, TEXT, TIME, WEATHER_HISTORY, columns
+from stationcast.schemas import ENTRY, LINE, READING, STATION_MINUTE
 from stationcast.session import checkpointed
-from stationcast.sources.lines import LINE_IDENTITY, REFUSED_LINES
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
 from stationcast.sources.warehouse import Warehouse
@@ -26,10 +25,6 @@ __all__ = [
     "export_weather_history",
 ]
 
-_STATION_MINUTE = ["station_id", "slot"]
-_STATION_MINUTES = columns(columns(station_id=TEXT, slot=TIME), READING_VALUES, origin=TEXT)
-_IMPORTED_HISTORY = columns(columns(file_id=LONG, file_name=TEXT, line_no=INT), WEATHER_HISTORY)
-
 
 def dedup_station_minute(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Reduce all snapshots to the first arrival of each station and minute, with the number of readings."""
@@ -43,14 +38,15 @@ def merge_polls(spark: SparkSession, data_dir: str, location: str | None = None)
     lacks, so a merge reads just the days that its pages cover. Returns the whole table.
     """
     store = Warehouse(spark, data_dir, location)
-    table = store.table("station_minutes", _STATION_MINUTES, "slot")
+    table = store.station_minutes
     if not table.exists():
         table.append(table.clustered(first_per_minute(store.snapshots.read()).withColumn("origin", F.lit("stored"))))
 
     entries = with_slot(accepted(check_entries(store.landed("status_pages"), store.stations.read())))
-    first = entries.groupBy(*_STATION_MINUTE).agg(F.min(F.struct("response_id", "position", *READING)).alias("first"))
-    polled = checkpointed(first.select(*_STATION_MINUTE, "first.*", F.lit("feed").alias("origin")))
-    table.append(table.unseen(polled, _STATION_MINUTE))
+    by_arrival = F.struct(*ENTRY.names, *READING)
+    first = entries.groupBy(*STATION_MINUTE.names).agg(F.min(by_arrival).alias("first"))
+    polled = checkpointed(first.select(*STATION_MINUTE.names, "first.*", F.lit("feed").alias("origin")))
+    table.append(table.unseen(polled, STATION_MINUTE.names))
     return table.read()
 
 
@@ -63,8 +59,8 @@ def import_weather_history(
     path or pattern of CSV files to read instead of the landed ones.
     """
     store = Warehouse(spark, data_dir, location)
-    table = store.table("weather_history", _IMPORTED_HISTORY)
-    table.append(table.unseen(accepted(_check_weather_files(store, files)), LINE_IDENTITY))
+    table = store.weather_history
+    table.append(table.unseen(accepted(_check_weather_files(store, files)), LINE.names))
     return table.read().drop("file_name")
 
 
@@ -100,5 +96,5 @@ def export_weather_history(
 
 def _check_weather_files(store: Warehouse, files: str | None) -> DataFrame:
     lines = checkpointed(check_history_lines(store.text_files("weather_files", files)))
-    quarantine(lines, store.table("refused_weather_lines", REFUSED_LINES), LINE_IDENTITY)
+    quarantine(lines, store.refused_weather_lines, LINE.names)
     return lines

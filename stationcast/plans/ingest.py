@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators.ordering import assign_row_ids
-from stationcast.schemas import INT, LONG, SNAPSHOTS, TEXT, TIME, WEATHER, columns
+from stationcast.schemas import ENTRY, RESPONSE, SNAPSHOTS, WEATHER
 from stationcast.session import checkpointed, together
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
@@ -21,13 +21,6 @@ from stationcast.sources.weather_feed import check_responses
 
 __all__ = ["ingest_bike", "ingest_weather", "validate_status_pages", "validate_weather_responses"]
 
-_ENTRY = ("response_id", "position")
-_RESPONSE = ("response_id",)
-_REFUSED_ENTRIES = columns(
-    response_id=LONG, position=INT, page=INT, station_id=TEXT, reason=TEXT, date=TIME, bad_values=TEXT
-)
-_REFUSED_RESPONSES = columns(response_id=LONG, date=TIME, reason=TEXT, payload=TEXT)
-
 
 def ingest_bike(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append the entries of the landed status pages to the snapshots, and return the appended rows.
@@ -35,7 +28,7 @@ def ingest_bike(spark: SparkSession, data_dir: str, location: str | None = None)
     Bad pages, entries of unknown stations and entries with a bad number go to ``refused_entries`` instead.
     """
     store = Warehouse(spark, data_dir, location)
-    return store_pages(store, store.landed("status_pages")).select(*_ENTRY, *SNAPSHOTS.names)
+    return store_pages(store, store.landed("status_pages")).select(*ENTRY.names, *SNAPSHOTS.names)
 
 
 def ingest_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -44,7 +37,7 @@ def ingest_weather(spark: SparkSession, data_dir: str, location: str | None = No
     Responses without a usable condition or with a bad number go to ``refused_weather`` instead.
     """
     store = Warehouse(spark, data_dir, location)
-    return store_weather(store, store.landed("weather_responses")).select(*_RESPONSE, *WEATHER.names, "place")
+    return store_weather(store, store.landed("weather_responses")).select(*RESPONSE.names, *WEATHER.names, "place")
 
 
 def validate_status_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -54,8 +47,8 @@ def validate_status_pages(spark: SparkSession, data_dir: str, location: str | No
     """
     store = Warehouse(spark, data_dir, location)
     entries = checkpointed(refused(check_entries(store.landed("status_pages"), store.stations.read())))
-    quarantine(entries, refused_entries(store), _ENTRY)
-    return entries.select(*_ENTRY, "page", "station_id", "reason")
+    quarantine(entries, store.refused_entries, ENTRY.names)
+    return entries.select(*ENTRY.names, "page", "station_id", "reason")
 
 
 def validate_weather_responses(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -65,28 +58,18 @@ def validate_weather_responses(spark: SparkSession, data_dir: str, location: str
     """
     store = Warehouse(spark, data_dir, location)
     responses = checkpointed(check_responses(store.landed("weather_responses")))
-    quarantine(responses, refused_weather(store), _RESPONSE)
-    return refused(responses).select(*_RESPONSE, "date", "reason")
-
-
-def refused_entries(store: Warehouse) -> Table:
-    """The quarantine of the status feed."""
-    return store.table("refused_entries", _REFUSED_ENTRIES, "date")
-
-
-def refused_weather(store: Warehouse) -> Table:
-    """The quarantine of the weather feed."""
-    return store.table("refused_weather", _REFUSED_RESPONSES, "date")
+    quarantine(responses, store.refused_weather, RESPONSE.names)
+    return refused(responses).select(*RESPONSE.names, "date", "reason")
 
 
 def store_pages(store: Warehouse, pages: DataFrame) -> DataFrame:
     """Ingest some status pages and return the snapshots that were new."""
-    return _store(check_entries(pages, store.stations.read()), store.snapshots, refused_entries(store), _ENTRY)
+    return _store(check_entries(pages, store.stations.read()), store.snapshots, store.refused_entries, ENTRY.names)
 
 
 def store_weather(store: Warehouse, responses: DataFrame) -> DataFrame:
     """Ingest some weather responses and return the observations that were new."""
-    return _store(check_responses(responses), store.weather, refused_weather(store), _RESPONSE)
+    return _store(check_responses(responses), store.weather, store.refused_weather, RESPONSE.names)
 
 
 def _store(checked: DataFrame, table: Table, refusals: Table, origin: Sequence[str]) -> DataFrame:

@@ -38,12 +38,12 @@ def compact_forecast_log(spark: SparkSession, data_dir: str, location: str | Non
 
 
 def compact_tables(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
-    """Merge the small appends that every cycle leaves in the main tables, so that reading opens fewer files.
+    """Merge the small appends that cycles and streams leave behind, so that reading opens fewer files.
 
     Only what was appended since the last compaction is rewritten, and the service may keep running meanwhile.
     Returns the number of appends merged in each table.
     """
-    tables = Warehouse(spark, data_dir, location).main_tables
+    tables = Warehouse(spark, data_dir, location).tables
     merged = {"table_name": [table.name for table in tables], "appends": in_parallel(spark, Table.compact, tables)}
     return spark.createDataFrame(pa.table(merged))
 

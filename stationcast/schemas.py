@@ -54,6 +54,28 @@ GRADES = columns(
     horizon=TEXT, time=TIME, stations=LONG, train_score=DOUBLE, test_score=DOUBLE, mse=DOUBLE, rmse=DOUBLE, mae=DOUBLE
 )
 BOARD = columns(POSITION, now=INT, thirty=INT, one=INT, two=INT, time=TIME)
+BOARD_BY_LAUNCH = columns(columns(launch_id=LONG), BOARD)
+BOARD_BY_SNAPSHOT = columns(columns(snapshot_id=LONG), BOARD)
+
+# Tables derived from the snapshots. A ``slot`` is a date cut to the minute.
+STATION_MINUTE = columns(station_id=TEXT, slot=TIME)
+STATION_MINUTES = columns(STATION_MINUTE, READING_VALUES, origin=TEXT)
+FIRST_READINGS = columns(STATION_MINUTE, id=LONG, parking_bike_tot_cnt=INT)
+LATEST_STATUS = columns(POSITION, columns(id=LONG, date=TIME), READING_VALUES)
+COUNTS = columns(station_id=TEXT, date=TIME, parking_bike_tot_cnt=INT)
+ERROR_SUMS = columns(pairs=LONG, error_sum=DOUBLE, absolute_sum=DOUBLE, squared_sum=DOUBLE)
+HOURLY_ERRORS = columns(columns(horizon=TEXT, hour_start=TIME), ERROR_SUMS, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE)
+
+# Where a row came from: a response, an entry of a status page, or a line of a file.
+RESPONSE = columns(response_id=LONG)
+ENTRY = columns(RESPONSE, position=INT)
+LINE = columns(file_id=LONG, file_name=TEXT, line_no=INT)
+
+# Input that was checked, with the reason why it was refused.
+REFUSED_ENTRIES = columns(ENTRY, page=INT, station_id=TEXT, reason=TEXT, date=TIME, bad_values=TEXT)
+REFUSED_RESPONSES = columns(RESPONSE, date=TIME, reason=TEXT, payload=TEXT)
+REFUSED_LINES = columns(LINE, line=TEXT, reason=TEXT)
+REKEY_LOG = columns(change_id=LONG, station_id=TEXT, new_station_id=TEXT, reason=TEXT)
 
 TEXT_FILES = columns(file_id=LONG, file_name=TEXT, content=TEXT)
 

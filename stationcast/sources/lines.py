@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators.skew import spread
-from stationcast.schemas import INT, LONG, TEXT, columns
-
-LINE_IDENTITY = ("file_id", "file_name", "line_no")
-REFUSED_LINES = columns(file_id=LONG, file_name=TEXT, line_no=INT, line=TEXT, reason=TEXT)
 
 
 def data_lines(files: DataFrame, line_end: str) -> DataFrame:

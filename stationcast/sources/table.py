@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,9 +86,9 @@ class Table:
             rows = rows.unionByName(history, allowMissingColumns=True)
         return rows if extras else rows.select(*self.schema.names)
 
-    def read_written(self, span: Span | None = None, *, without: str | None = None) -> DataFrame:
-        """The rows of the current batches, with their extras, as if the write keyed ``without`` had not happened."""
-        return self._scan(_current([batch for batch in self._batches() if batch.key != without]), span)
+    def read_written(self, span: Span | None = None, *, before: str | None = None) -> DataFrame:
+        """The rows outside the history, with their extras: now, or just before the write keyed ``before``."""
+        return self._scan(_current(list(takewhile(lambda batch: batch.key != before, self._batches()))), span)
 
     def read_batch(self, *keys: str) -> DataFrame:
         """The rows that were written under any of ``keys``, with their extras."""

@@ -10,18 +10,21 @@ from pyspark.sql.types import StructType
 
 from stationcast import schemas
 from stationcast.horizons import HORIZONS
-from stationcast.schemas import INT, LONG, columns
+from stationcast.schemas import LONG, TEXT, columns
 from stationcast.session import shared_folder
 from stationcast.sources.files import glob_literal, path_exists, read_text_files
 from stationcast.sources.table import Table
 
+_WEATHER_ORIGIN = columns(schemas.RESPONSE, place=TEXT)
+_RERUNS = columns(copies=LONG, distinct_results=LONG)
+
 
 class Warehouse:
     """Input tables in ``data_dir``, which is only read, and everything written since in ``location``.
 
     Stations, snapshots, weather and the forecast log start out as their Parquet data in ``data_dir``, if there
-    is any, so a long history needs no copying before the first append. Without a ``location``, writes go to a
-    new folder below the cluster's shared folder.
+    is any, so a long history needs no copying before the first append. The other tables start out empty. Without
+    a ``location``, writes go to a new folder below the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
@@ -30,42 +33,36 @@ class Warehouse:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.location = str(location or f"{shared_folder(spark)}/stationcast-{uuid.uuid4().hex}").rstrip("/")
-
-        self.stations = self.table("distance", schemas.STATIONS, history="stations")
-        self.snapshots = self.table(
-            "bike", schemas.SNAPSHOTS, "date", history="bike_snapshots", extras=columns(response_id=LONG, position=INT)
-        )
-        self.weather = self.table(
-            "weather", schemas.WEATHER, "date", history="weather", extras=columns(response_id=LONG, place=schemas.TEXT)
-        )
-        self.forecasts = self.table(
-            "forecast_log",
-            schemas.FORECASTS,
-            "time",
-            history="forecast_log",
-            extras=columns(copies=LONG, distinct_results=LONG),
-        )
-        self.grades = self.table("grade_log", schemas.GRADES)
-        self.forward_board = self.table("predict_all", schemas.BOARD, "time")
-        self.now_board = self.table("now_all", schemas.BOARD, "time")
-
-    @property
-    def main_tables(self) -> list[Table]:
-        """The tables that a cycle reads and writes."""
-        histories = [self.stations, self.snapshots, self.weather, self.forecasts]
-        return [*histories, self.grades, self.forward_board, self.now_board]
-
-    def table(
-        self,
-        name: str,
-        schema: StructType,
-        time_column: str | None = None,
-        history: str | None = None,
-        extras: StructType | None = None,
-    ) -> Table:
-        """The stored table called ``name``. It comes into being with its first write."""
-        history_path = history and self.input_path(history)
-        return Table(self.spark, f"{self.location}/{name}", schema, time_column, history_path, extras or StructType())
+        self.tables: list[Table] = []
+        table = self._declare
+
+        self.stations = table("distance", schemas.STATIONS, history="stations")
+        self.snapshots = table("bike", schemas.SNAPSHOTS, "date", history="bike_snapshots", extras=schemas.ENTRY)
+        self.weather = table("weather", schemas.WEATHER, "date", history="weather", extras=_WEATHER_ORIGIN)
+        self.forecasts = table("forecast_log", schemas.FORECASTS, "time", history="forecast_log", extras=_RERUNS)
+        self.grades = table("grade_log", schemas.GRADES)
+
+        self.forward_board = table("predict_all", schemas.BOARD, "time")
+        self.last_value_board = table("predict_all_last_value", schemas.BOARD, "time")
+        self.rebuilt_forward_board = table("predict_all_rebuilt", schemas.BOARD, "time")
+        self.now_board = table("now_all", schemas.BOARD, "time")
+        self.latest_now_board = table("now_all_latest", schemas.BOARD, "time")
+        self.boards_by_launch = table("now_all_by_launch", schemas.BOARD_BY_LAUNCH, "time")
+        self.boards_by_snapshot = table("now_all_by_snapshot", schemas.BOARD_BY_SNAPSHOT, "time")
+
+        self.station_minutes = table("station_minutes", schemas.STATION_MINUTES, "slot")
+        self.first_readings = table("first_readings", schemas.FIRST_READINGS, "slot")
+        self.latest_status = table("latest_status", schemas.LATEST_STATUS)
+        self.weather_history = table("weather_history", columns(schemas.LINE, schemas.WEATHER_HISTORY))
+        self.hourly_errors = table("hourly_errors", schemas.HOURLY_ERRORS)
+        self.seen_forecasts = table("hourly_errors_forecasts", schemas.FORECASTS, "time")
+        self.seen_counts = table("hourly_errors_counts", schemas.COUNTS, "date")
+
+        self.refused_entries = table("refused_entries", schemas.REFUSED_ENTRIES, "date")
+        self.refused_weather = table("refused_weather", schemas.REFUSED_RESPONSES, "date")
+        self.refused_stations = table("refused_stations", schemas.REFUSED_LINES)
+        self.refused_weather_lines = table("refused_weather_lines", schemas.REFUSED_LINES)
+        self.rekey_log = table("rekey_log", schemas.REKEY_LOG)
 
     def input_path(self, name: str) -> str:
         """Where an input table lies; it may be one Parquet file or a folder of them."""
@@ -80,12 +77,24 @@ class Warehouse:
         return read_text_files(self.spark, path) if path else self.landed(name)
 
     def create_views(self) -> None:
-        """Make the main tables, as they are now, available to ``spark.sql``; the two logs also by horizon."""
-        views = {table.name: table.read() for table in self.main_tables}
+        """Make the tables, as they are now, available to ``spark.sql``; the two logs also by horizon."""
+        views = {table.name: table.read() for table in self.tables}
         views |= forecasts_by_horizon(self.forecasts.read()) | grades_by_horizon(self.grades.read())
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def _declare(
+        self,
+        name: str,
+        schema: StructType,
+        time_column: str | None = None,
+        history: str | None = None,
+        extras: StructType | None = None,
+    ) -> Table:
+        path, history_path = f"{self.location}/{name}", history and self.input_path(history)
+        self.tables.append(Table(self.spark, path, schema, time_column, history_path, extras or StructType()))
+        return self.tables[-1]
+
 
 def forecasts_by_horizon(forecasts: DataFrame) -> dict[str, DataFrame]:
     """Rows of the forecast log as the tables ``predict_thirty``, ``predict_one`` and ``predict_two``."""

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.functions.scores import ERROR_SUMS, pooled_scores
+from stationcast.functions.scores import pooled_scores
 from stationcast.horizons import FIRST_DUE, LAST_DUE
 from stationcast.operators.accuracy import hourly_error_sums
 from stationcast.operators.spans import span_of
-from stationcast.schemas import COUNT, DOUBLE, FORECASTS, INT, TEXT, TIME, columns
+from stationcast.schemas import COUNTS, FORECASTS
 from stationcast.session import together
 from stationcast.sources.warehouse import Warehouse
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
 
 __all__ = ["stream_forecast_accuracy"]
 
-_HOURLY_ERRORS = columns(columns(horizon=TEXT, hour_start=TIME), ERROR_SUMS, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE)
-_COUNTS = columns(station_id=TEXT, date=TIME, **{COUNT: INT})
-
 
 def stream_forecast_accuracy(
     spark: SparkSession, data_dir: str, location: str | None = None, *, intake: Intake = DEFAULT_INTAKE
@@ -28,19 +25,17 @@ def stream_forecast_accuracy(
     that brings its later half, so neither side can be too late.
     """
     store = Warehouse(spark, data_dir, location)
-    errors = store.table("hourly_errors", _HOURLY_ERRORS)
-    seen_forecasts = store.table("hourly_errors_forecasts", FORECASTS, "time")
-    seen_counts = store.table("hourly_errors_counts", _COUNTS, "date")
+    errors, seen_forecasts, seen_counts = store.hourly_errors, store.seen_forecasts, store.seen_counts
 
     def update(batch: DataFrame, key: str) -> None:
         new_forecasts, new_counts = together(
             spark,
             lambda: seen_forecasts.append(batch.dropna(subset=FORECASTS.names), key),
-            lambda: seen_counts.append(batch.dropna(subset=_COUNTS.names), key),
+            lambda: seen_counts.append(batch.dropna(subset=COUNTS.names), key),
         )
         all_counts = seen_counts.read(span_of(new_forecasts, "time").moved(FIRST_DUE, LAST_DUE))
         issue_span = span_of(new_counts, "date").moved(-LAST_DUE, -FIRST_DUE)
-        earlier_forecasts = seen_forecasts.read_written(issue_span, without=key)
+        earlier_forecasts = seen_forecasts.read_written(issue_span, before=key)
         parts = (
             errors.read()
             .drop("bias", "mae", "rmse")
@@ -50,7 +45,7 @@ def stream_forecast_accuracy(
         errors.replace(parts.groupBy("horizon", "hour_start").agg(*pooled_scores()), key)
 
     # One stream carries both kinds of row, so that each micro-batch fixes how far both have been read.
-    counts = intake.read(store, "bike_snapshots").select(*_COUNTS.names)
+    counts = intake.read(store, "bike_snapshots").select(*COUNTS.names)
     arrivals = intake.read(store, "forecast_log").unionByName(counts, allowMissingColumns=True)
     intake.run(store, "stream_forecast_accuracy", arrivals, update)
     return errors.read().select("horizon", "hour_start", "pairs", "mae", "rmse")

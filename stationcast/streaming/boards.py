@@ -15,7 +15,7 @@ from stationcast.operators.forecasting import NotEnoughData, Recipe
 from stationcast.operators.readings import placed
 from stationcast.operators.spans import span_of
 from stationcast.plans.forecast import publish_forward_board
-from stationcast.schemas import BOARD, COUNT, LONG, columns
+from stationcast.schemas import COUNT
 from stationcast.session import in_parallel
 from stationcast.sources.warehouse import Warehouse
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
@@ -66,7 +66,7 @@ def stream_now_board(
     The rows are appended to ``now_all_by_snapshot``, which is returned.
     """
     store = Warehouse(spark, data_dir, location)
-    table = store.table("now_all_by_snapshot", columns(columns(snapshot_id=LONG), BOARD), "time")
+    table = store.boards_by_snapshot
 
     def match(batch: DataFrame, key: str) -> None:
         # Each side is narrowed to the stretch of time in which the other has anything to match.

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.clock import from_wall_time
 from stationcast.operators.readings import first_arrivals, latest_per_station, placed, with_slot
-from stationcast.schemas import COUNT, INT, LONG, POSITION, READING_VALUES, SNAPSHOTS, TEXT, TIME, columns
+from stationcast.schemas import COUNT, FIRST_READINGS, SNAPSHOTS, STATION_MINUTE
 from stationcast.sources.warehouse import Warehouse
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
 
 __all__ = ["stream_dedup", "stream_latest_status"]
 
-_STATION_MINUTE = ["station_id", "slot"]
-_FIRST_READINGS = columns(station_id=TEXT, slot=TIME, id=LONG, **{COUNT: INT})
-_LATEST_STATUS = columns(POSITION, columns(id=LONG, date=TIME), READING_VALUES)
-
 
 def stream_dedup(
     spark: SparkSession,
@@ -33,13 +29,13 @@ def stream_dedup(
     may be dropped, and any reading of the first micro-batch may win.
     """
     store = Warehouse(spark, data_dir, location)
-    table = store.table("first_readings", _FIRST_READINGS, "slot")
+    table, minute = store.first_readings, STATION_MINUTE.names
 
     def keep_first(batch: DataFrame, key: str) -> None:
-        new = batch if max_delay else table.unseen(first_arrivals(batch, _STATION_MINUTE, [COUNT]), _STATION_MINUTE)
+        new = batch if max_delay else table.unseen(first_arrivals(batch, minute, [COUNT]), minute)
         table.append(table.clustered(new), key)
 
-    readings = with_slot(placed(intake.read(store, "bike_snapshots"))).select(*_FIRST_READINGS.names)
+    readings = with_slot(placed(intake.read(store, "bike_snapshots"))).select(*FIRST_READINGS.names)
     if max_delay:
         # A watermark needs a point in time. Any fixed zone will do.
         timed = readings.withColumn("event_time", from_wall_time(F.col("slot"), "UTC"))
@@ -56,7 +52,7 @@ def stream_latest_status(
     Readings are compared by their own date, so a late one never replaces a newer one.
     """
     store = Warehouse(spark, data_dir, location)
-    table = store.table("latest_status", _LATEST_STATUS)
+    table = store.latest_status
 
     def upsert(batch: DataFrame, key: str) -> None:
         latest = latest_per_station(batch.unionByName(table.read().select(*SNAPSHOTS.names)))

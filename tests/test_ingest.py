@@ -37,7 +37,7 @@ def test_pages_are_ingested_once_and_refusals_are_kept(site):
     site.land(status_pages=[first, page(3, at("10:10"), [entry("A", 7)])])
     assert bag(site.run(ingest.ingest_bike), *columns) == bag([(1, 3, 7, at("10:10"))])
     assert site.store.snapshots.read().count() == 3
-    assert bag(ingest.refused_entries(site.store).read(), "response_id", "position", "reason") == bag(
+    assert bag(site.store.refused_entries.read(), "response_id", "position", "reason") == bag(
         [(1, 2, "unknown_station"), (1, 3, "bad_count"), (1, 5, "unknown_station"), (2, 0, "bad_page")]
     )
 
@@ -58,7 +58,7 @@ def test_weather_is_ingested_once_and_refusals_keep_their_payload(site):
     site.land(weather_responses=[weather_response(1, at("10:00"), weather=[{"main": "Rain"}, {"main": "Mist"}]), bad])
     assert bag(site.run(ingest.ingest_weather)) == bag([(1, 1, at("10:00"), "Rain", 9.5, None, 2.0, "Testville")])
     assert site.run(ingest.ingest_weather).isEmpty()
-    assert bag(ingest.refused_weather(site.store).read(), "reason", "payload") == bag([("no_condition", bad[-1])])
+    assert bag(site.store.refused_weather.read(), "reason", "payload") == bag([("no_condition", bad[-1])])
 
 
 def test_merging_polls_never_overwrites_a_minute(site):
@@ -84,7 +84,7 @@ def test_station_files_on_disk_load_once(site, tmp_path):
 
     loaded = ("B", 37.55, 126.91, '시청, "1번" 출구', 1, 20, 2, 9, None, 3)
     assert bag(site.run(catalogue.load_stations, files=str(folder))) == bag([loaded])
-    assert bag(catalogue.refused_stations(site.store).read(), "line_no", "reason") == bag([(2, "known_id")])
+    assert bag(site.store.refused_stations.read(), "line_no", "reason") == bag([(2, "known_id")])
     assert site.run(catalogue.load_stations, files=str(folder)).isEmpty()
     assert bag(site.store.stations.read()) == bag([station("A"), loaded])
 
@@ -97,7 +97,7 @@ def test_upserting_the_same_files_again_changes_nothing(site):
     merged = bag(site.store.stations.read())
     assert bag(site.run(catalogue.upsert_stations), "outcome") == bag([("unchanged",)] * 3)
     assert bag(site.store.stations.read()) == merged
-    assert catalogue.refused_stations(site.store).read().count() == 1
+    assert site.store.refused_stations.read().count() == 1
 
 
 def test_a_renumbering_that_stopped_between_its_tables_can_be_finished(site, stop_once):
@@ -114,7 +114,7 @@ def test_a_renumbering_that_stopped_between_its_tables_can_be_finished(site, sto
     assert bag(site.store.snapshots.read()) == bag(
         [snapshot(1, "X", at("10:00"), 1), snapshot(2, "B", None, 2), snapshot(3, None, at("10:00"), 3)]
     )
-    reasons = set(bag(catalogue.rekey_log(site.store).read(), "change_id", "reason"))
+    reasons = set(bag(site.store.rekey_log.read(), "change_id", "reason"))
     assert reasons == {(1, None), (2, "unknown_station"), (3, "taken")}
 
 

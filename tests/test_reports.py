@@ -41,9 +41,9 @@ def test_repeats_multiply_and_a_clock_is_published_once(doubled):
     assert bag(doubled.run(boards.now_all_latest)) == bag([expected[1]])
 
 
-def test_a_backfill_replaces_its_own_launches_only(spark, doubled):
+def test_a_backfill_replaces_its_own_launches_only(doubled):
     first = doubled.run(boards.now_all_backfill)
-    table = boards.boards_by_launch(doubled.store)
+    table = doubled.store.boards_by_launch
     table.append(first.limit(1).withColumn("launch_id", F.lit(99)))
     doubled.land(bike_snapshots=[snapshot(4, "A", at("18:00"), 5)])
     assert bag(doubled.run(boards.now_all_backfill), "launch_id") == bag([(1,)] * 6)

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from stationcast.horizons import Phase
 from stationcast.jobs import all_jobs
 from stationcast.plans.ingest import ingest_bike
+from stationcast.plans.storage import compact_tables
 from stationcast.streaming.boards import stream_forecast
 from stationcast.streaming.readings import stream_dedup, stream_latest_status
 from stationcast.streaming.runner import Intake
@@ -30,7 +31,7 @@ from tests.support import BRIEF, at, bag, entry, page, snapshot, station, steady
         ("stream_forecast_accuracy", ["bike_snapshots", "forecast_log"], [], "hourly_errors_counts"),
     ],
 )
-def test_shuffled_batches_and_a_stop_after_a_write(site, odd_dir, stop_once, name, streamed, stored, sink):
+def test_shuffled_batches_with_a_stop_and_a_compaction(site, odd_dir, stop_once, name, streamed, stored, sink):
     def shuffled(table):
         rows = [tuple(row.values()) for row in pq.read_table(f"{odd_dir}/{table}.parquet").to_pylist()]
         return random.Random(5).sample(rows, len(rows))
@@ -46,6 +47,7 @@ def test_shuffled_batches_and_a_stop_after_a_write(site, odd_dir, stop_once, nam
     stop_once(sink, after=True)
     with pytest.raises(StreamingQueryException, match="stopped at"):
         site.run(job)
+    site.run(compact_tables)
     land_third(2)
     assert_matches(site.run(job), odd_dir, sql_by_job()[name])
 
