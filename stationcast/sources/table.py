@@ -113,8 +113,10 @@ class Table:
         if not self.exists():
             return rows
         span = span_of(rows, self.time_column) if self.time_column else None
-        # Keys compress so well that their file size invites a broadcast of far too many rows.
-        return rows.join(self.read_written(span).hint("merge"), list(identity), "left_anti")
+        # If the new keys fit the broadcast limit, the stored days are only scanned and never shuffled.
+        seen = self.read_written(span).join(rows.select(*identity), list(identity), "left_semi")
+        # Stored keys compress so well that their file size would invite a broadcast of far too many rows.
+        return rows.join(seen.hint("merge"), list(identity), "left_anti")
 
     def highest_id(self) -> int:
         """The greatest ``id``, or 0. Ids rise from write to write, so the newest write with rows has it."""
