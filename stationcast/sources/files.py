@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme, host and working folder that Spark would assume for it."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def glob_literal(path: str) -> str:
     """``path`` as a pattern that matches nothing else."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
