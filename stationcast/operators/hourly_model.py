@@ -74,11 +74,11 @@ def predict_from(examples: DataFrame, cutoff: datetime, split: Split, boosting:
         (F.col("label").cast("double") - F.col("last_value")).alias("label"),
     )
     training = split.mark(keyed, "key")
-    rows, held_out = training.agg(F.count("*"), F.count_if("is_test")).first()
+    rows, held_out, width = training.agg(F.count("*"), F.count_if("is_test"), F.max(F.size("features"))).first()
     if held_out in (0, rows):
         raise NotEnoughData(f"Of {rows} examples before {cutoff}, {held_out} are held out, but both kinds are needed.")
 
-    model = fit_boosted_trees(lay_out(training, ["key"], rows - held_out), boosting.for_rows(rows - held_out))
+    model = fit_boosted_trees(lay_out(training, ["key"], (rows - held_out) * width), boosting)
     predicted = model.predict(examples.where(~before), name="change")
     return predicted.withColumn("prediction", F.col("last_value") + F.col("change")).drop("features", "change")
 

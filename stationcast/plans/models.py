@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationcast.horizons import DEFAULT_CLOCK, THIRTY, TWO, Horizon, Phase
 from stationcast.operators.backtest import replayable_clocks, score_replay, target_minute
-from stationcast.operators.forecasting import DEFAULT_RECIPE, FittedHorizon, NotEnoughData, Recipe, apply_saved
+from stationcast.operators.forecasting import DEFAULT_RECIPE, FittedHorizon, Recipe, TooFewSlots, apply_saved
 from stationcast.operators.hourly_model import hourly_examples, predict_from
 from stationcast.operators.matrix import build_matrix, feature_names
 from stationcast.plans.features import draw_sample
@@ -104,7 +104,7 @@ def top_features(
 ) -> DataFrame:
     """Rank the features that a horizon's model splits on most often; ``lag_k`` is the count k slots back."""
     model = _fit(Warehouse(spark, data_dir, location), as_of, horizon, recipe).model
-    names = feature_names(model.pools[0].numFeatures)
+    names = feature_names(model.width)
     splits = {names[index]: count for index, count in model.split_counts().items()}
     best = sorted(splits, key=lambda name: (-splits[name], name))[:rows]
     ranking = {
@@ -127,14 +127,15 @@ def forecast_backtest(
     """Replay a forecast at the same time on every past day, and score it against what then happened.
 
     Each day with a full lookback gets a model of its own, which sees nothing after its clock. The error of
-    carrying the last count forward is given for comparison. Days on which no model can be fitted are skipped.
+    carrying the last count forward is given for comparison. A day with under two slots of history is skipped,
+    whereas an empty training or test set is an error.
     """
     store = Warehouse(spark, data_dir, location)
 
     def replay(clock: datetime) -> DataFrame:
         try:
             fitted = _fit(store, clock, horizon, recipe)
-        except NotEnoughData as reason:
+        except TooFewSlots as reason:
             _log.warning("Skipping a day of the backtest: %s", reason)
             return no_rows(spark, _BACKTEST)
         return checkpointed(score_replay(fitted, store.snapshots.read(target_minute(clock, horizon))))

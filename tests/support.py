@@ -23,7 +23,7 @@ STATION_HEADER = ",".join(schemas.STATIONS.names)
 WEATHER_HEADER = ",Unnamed: 0,date,main,temp,feels_like,wind_speed,date_only,time_only"
 
 # For tests of what happens around a model. Those of the model itself use the default settings.
-BRIEF = Recipe(boosting=Boosting(max_rounds=20, pool_size=2))
+BRIEF = Recipe(boosting=Boosting(depth=2, rate=0.5, max_rounds=4))
 
 
 class Site:
@@ -44,6 +44,10 @@ class Site:
     def run(self, job, **options) -> DataFrame:
         return job(self.spark, self.data_dir, self.location, **options)
 
+    def files(self) -> set[Path]:
+        """Everything in the warehouse."""
+        return {path.relative_to(self.location) for path in Path(self.location).rglob("*")}
+
 
 def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
