@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,6 +23,8 @@ _SPELLINGS = {
 }
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_JSON_NAME_OR_STRING = rf'("{_JSON_CHARACTERS}"\s*+:)|("){_JSON_CHARACTERS}(")'
 
 # Possessive, so that a long field needs no backtracking stack.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -51,12 +54,35 @@ def any_unconverted(raw: Column, names: Iterable[str]) -> Column:
 def json_document(payload: Column, fields: str) -> Column:
     """Parse ``payload`` as a struct of ``fields``; null unless it is exactly one well-formed JSON object.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Wrapping the payload in an array
-    with one more element shows whether the parser got through all of it.
+    ``from_json`` stops at the end of the first value and ignores what follows. So the payload is wrapped in an array
+    with one more element, which no payload can guess, to show whether the parser got through all of it.
     """
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<struct<{fields}>>", _STANDARD_JSON)
-    # The lambda names the parsed value, which would otherwise be parsed once for each mention.
-    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    end = f"end_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{end}":true}}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, {end}: boolean>>", _STANDARD_JSON)
+
+    def only_value(values: Column) -> Column:
+        return F.when(F.get(values, 1)[end], values[0].dropFields(end))
+
+    # The function names the parsed value, which would otherwise be parsed once for each mention.
+    return F.transform(F.array(parsed), only_value)[0]
+
+
+def json_objects(payload: Column, path: Sequence[str], fields: str) -> Column:
+    """The array at ``path`` in the document ``payload`` as structs of ``fields``; null for elements of another kind."""
+
+    def elements(document: Column, element_type: str) -> Column:
+        nested = ":struct<".join(path) + f":array<{element_type}>" + ">" * (len(path) - 1)
+        return reduce(Column.getField, path, json_document(document, nested))
+
+    def if_object(text: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(text, f"struct<{fields}>"))
+
+    # One stray element fails the typed array. Only then are the elements read again as text, in which a string that
+    # holds JSON looks like an object. A copy of the document with all its strings emptied tells the two apart.
+    outlines = elements(F.regexp_replace(payload, _JSON_NAME_OR_STRING, "$1$2$3"), "string")
+    one_by_one = F.zip_with(elements(payload, "string"), outlines, if_object)
+    return F.coalesce(elements(payload, f"struct<{fields}>"), one_by_one)
 
 
 def csv_fields(line: Column) -> Column:
