@@ -12,6 +12,8 @@ from stationcast.session import checkpointed
 # A key with more than this share of the rows is hot, so at most a hundred keys are.
 _HOT_SHARE = 0.01
 _COPIES_PER_CHUNK = 10_000
+# What a key of an id and a time or two takes in a broadcast, generously.
+_KEY_BYTES = 100
 
 
 def task_count(rows: DataFrame) -> int:
@@ -52,8 +54,7 @@ def join_dimension(
     when a task is retried. ``costly_facts`` are checkpointed before that extra pass.
     """
     keys = list(keys)
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if (estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes) <= limit:
+    if (estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes) <= _broadcast_limit(facts):
         return facts.join(F.broadcast(dimension), keys, how)
 
     facts = checkpointed(facts) if costly_facts else facts
@@ -65,6 +66,15 @@ def join_dimension(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of ``rows`` that match a row of ``keys``, which should be checkpointed, in all its columns.
+
+    The keys are counted. If they fit the session's broadcast limit, ``rows`` are only scanned and never shuffled.
+    """
+    fits = keys.count() * _KEY_BYTES <= _broadcast_limit(rows)
+    return rows.join(keys.hint("broadcast" if fits else "merge"), keys.columns, "left_semi")
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Collapse equal rows into one with their number in ``copies``, mostly before the shuffle."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
@@ -80,3 +90,7 @@ def expand_copies(rows: DataFrame, spread_by: Sequence[str] | None = None) -> Da
     one_per_copy = F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies)))
     expanded = spread(chunks, [*(spread_by or rows.columns), "_first"]).withColumn("_copy", one_per_copy)
     return expanded.drop("copies", "_first", "_copy")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ class Span:
         parts = tuple(part.moved(start_by, end_by) for part in self.parts)
         return Span(_shift(self.start, start_by), _shift(self.end, end_by), parts)
 
+    def whole_days(self) -> Span:
+        """This span, widened to the start of its first day and the end of its last."""
+        parts = tuple(part.whole_days() for part in self.parts)
+        return Span(datetime.combine(self.start, time.min), datetime.combine(self.end, time.max), parts)
+
     def contains(self, column: str) -> Column:
         """A filter on literals, which reaches the scan."""
         return F.col(column).between(instant(self.start), instant(self.end))
@@ -40,10 +46,19 @@ class Span:
         """A filter for a column of days, such as a partition column."""
         if not self.parts:
             return F.col(column).between(F.to_date(instant(self.start)), F.to_date(instant(self.end)))
-        days = {day for part in self.parts for day in range(part.start.toordinal(), part.end.toordinal() + 1)}
-        literals = ", ".join(f"DATE '{datetime.fromordinal(day).date()}'" for day in sorted(days))
+        literals = ", ".join(f"DATE '{day}'" for day in self._days())
         return F.expr(f"`{column}` IN ({literals})")
 
+    def stretches_of_days(self) -> list[tuple[date, date]]:
+        """The first and last day of each run of consecutive days that the span touches."""
+        numbered = groupby(enumerate(self._days()), key=lambda pair: pair[1].toordinal() - pair[0])
+        runs = ([day for _, day in run] for _, run in numbered)
+        return [(run[0], run[-1]) for run in runs]
+
+    def _days(self) -> list[date]:
+        ordinals = (range(part.start.toordinal(), part.end.toordinal() + 1) for part in self.parts or [self])
+        return [date.fromordinal(day) for day in sorted(set().union(*ordinals))]
+
 
 EMPTY_SPAN = Span(datetime.max, datetime.min)
 

@@ -1,17 +1,23 @@
 """From landed feed responses to stored snapshots and weather.
 
 A stored row remembers the response that it came from, and only rows that are not stored yet are appended. The
-jobs can therefore be run again on the same responses, or on late copies of them, without harm.
+jobs can therefore be run again on the same responses, or on late copies of them, without harm. Responses that
+have been handled are told by their id, before any payload is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationcast.functions.clock import local_second
 from stationcast.operators.ordering import assign_row_ids
-from stationcast.schemas import ENTRY, RESPONSE, SNAPSHOTS, WEATHER
+from stationcast.operators.skew import having_keys, join_dimension
+from stationcast.operators.spans import span_of
+from stationcast.schemas import ENTRY, HANDLED, RESPONSE, SNAPSHOTS, WEATHER
 from stationcast.session import checkpointed, together
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
@@ -63,20 +69,52 @@ def validate_weather_responses(spark: SparkSession, data_dir: str, location: str
 
 
 def store_pages(store: Warehouse, pages: DataFrame) -> DataFrame:
-    """Ingest some status pages and return the snapshots that were new."""
-    return _store(check_entries(pages, store.stations.read()), store.snapshots, store.refused_entries, ENTRY.names)
+    """Ingest some status pages and return the snapshots that were new.
+
+    A page is parsed once, and once more when a station that it named in vain has entered the catalogue.
+    """
+    stations, occasions = store.stations.read(), _landings(pages)
+    if store.refused_entries.exists():
+        refusals = store.refused_entries.read(span_of(occasions, "date")).where(F.col("reason") == "unknown_station")
+        catalogued = join_dimension(refusals, stations.select("station_id"), ["station_id"], "left_semi", ENTRY.names)
+        retries = catalogued.withColumn("occasion", F.concat(F.lit("catalogued "), "station_id")).select(*HANDLED.names)
+        occasions = occasions.union(retries.join(occasions, "response_id", "left_semi"))
+    check = partial(check_entries, stations=stations)
+    return _store(pages, occasions, check, ENTRY.names, store.snapshots, store.refused_entries, store.handled_pages)
 
 
 def store_weather(store: Warehouse, responses: DataFrame) -> DataFrame:
     """Ingest some weather responses and return the observations that were new."""
-    return _store(check_responses(responses), store.weather, store.refused_weather, RESPONSE.names)
-
-
-def _store(checked: DataFrame, table: Table, refusals: Table, origin: Sequence[str]) -> DataFrame:
-    rows, highest_id = together(table.spark, lambda: checkpointed(checked), table.highest_id)
+    tables = store.weather, store.refused_weather, store.handled_weather
+    return _store(responses, _landings(responses), check_responses, RESPONSE.names, *tables)
+
+
+def _landings(responses: DataFrame) -> DataFrame:
+    return responses.select("response_id", local_second(F.col("fetched_at")), F.lit("landed")).toDF(*HANDLED.names)
+
+
+def _store(
+    responses: DataFrame,
+    occasions: DataFrame,
+    check: Callable[[DataFrame], DataFrame],
+    origin: Sequence[str],
+    table: Table,
+    refusals: Table,
+    handled: Table,
+) -> DataFrame:
+    due = occasions.distinct()
+    if handled.exists():
+        due = checkpointed(handled.unseen(due, ["response_id", "occasion"]))
+        # Ids rise in landing order, so this range lets the scan skip the files of earlier runs.
+        lowest, highest = due.agg(F.min("response_id"), F.max("response_id")).first()
+        in_range = responses.where(F.col("response_id").between(lowest, highest))
+        responses = having_keys(in_range, due.select("response_id"))
+
+    rows, highest_id = together(table.spark, lambda: checkpointed(check(responses)), lambda: table.highest("id"))
     appended, _ = together(
         table.spark,
         lambda: table.append(assign_row_ids(table.unseen(accepted(rows), origin), origin, above=highest_id)),
         lambda: quarantine(rows, refusals, origin),
     )
+    handled.append(due)
     return appended

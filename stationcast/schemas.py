@@ -71,6 +71,9 @@ RESPONSE = columns(response_id=LONG)
 ENTRY = columns(RESPONSE, position=INT)
 LINE = columns(file_id=LONG, file_name=TEXT, line_no=INT)
 
+# A response that ingest has parsed, and on what occasion: its landing, or a station's entry into the catalogue.
+HANDLED = columns(RESPONSE, date=TIME, occasion=TEXT)
+
 # Input that was checked, with the reason why it was refused.
 REFUSED_ENTRIES = columns(ENTRY, page=INT, station_id=TEXT, reason=TEXT, date=TIME, bad_values=TEXT)
 REFUSED_RESPONSES = columns(RESPONSE, date=TIME, reason=TEXT, payload=TEXT)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -30,10 +33,30 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders in which Spark has left its ``_SUCCESS`` marker."""
-    file_system, pattern = _hadoop_path(spark, f"{glob_literal(folder)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match ``pattern``, the greatest name first. Each is fetched from the JVM only when it is used."""
+    file_system, hadoop_path = _hadoop_path(spark, pattern)
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(hadoop_path) or ()))
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is none."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, unless it exists. It gets its name only once it is whole."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    if not file_system.exists(hadoop_path):
+        _, draft = _hadoop_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as stream:
+            stream.write(text.encode())
+        if not file_system.rename(draft, hadoop_path) and not file_system.exists(hadoop_path):
+            raise OSError(f"Could not write {path}.")
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """A Parquet table whose writes happen all or nothing, and at most once.
 
-Each write goes to a subfolder of its own, ``batch=<number>-<mode>-<key>``, and counts once Spark has put its
-``_SUCCESS`` marker there. The table is its last replacement plus the appends after it. Nothing is renamed or
-deleted, so readers are never disturbed and object stores work too.
+Each write goes to a folder of its own, which the ``journal`` keeps track of. The table is its last replacement plus
+the writes after it. No data is renamed or deleted, so readers are never disturbed and object stores work too.
 
 Appends and compaction may run side by side. Any other write that depends on what is stored needs the table to
 itself.
@@ -10,13 +9,11 @@ itself.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,29 +21,24 @@ from pyspark.sql.types import StructType
 
 from stationcast.operators.skew import estimated_bytes
 from stationcast.operators.spans import Span, span_of
-from stationcast.schemas import DATE, columns
+from stationcast.schemas import DATE, TEXT, columns
 from stationcast.session import no_rows
-from stationcast.sources.files import finished_writes, glob_literal, path_exists
+from stationcast.sources.files import glob_literal, path_exists
+from stationcast.sources.journal import Batch, Journal, days_mode, in_use
 
-_BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|replace|compact)-([\w.-]+)", re.ASCII)
 _CLUSTER_FROM_BYTES = 2**30
 
 
-class _Batch(NamedTuple):
-    number: int
-    mode: str
-    key: str
-
-    @property
-    def folder(self) -> str:
-        return f"batch={self.number:010d}-{self.mode}-{self.key}"
-
-
 def run_key(name: str, clock: datetime) -> str:
-    """The batch key for a run's output called ``name``. Rows are stamped by the minute, so a minute is one run."""
+    """The batch key for a forecast's output called ``name``. Rows are stamped by the minute, so a minute is one run."""
     return f"{name}-{clock:%Y%m%dT%H%M}"
 
 
+def moment_key(name: str, clock: datetime) -> str:
+    """The batch key for an output that depends on the exact ``clock``."""
+    return f"{name}-{clock:%Y%m%dT%H%M%S.%f}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
@@ -68,31 +60,37 @@ class Table:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def journal(self) -> Journal:
+        """The record of finished writes."""
+        return Journal(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._batches())
+        return bool(self.journal.recent())
 
     def holds(self, key: str) -> bool:
         """Whether a write with this key has finished."""
-        return any(batch.key == key for batch in self._batches())
+        return self.journal.find(key) is not None
 
     def read(self, span: Span | None = None, *, extras: bool = False) -> DataFrame:
         """The current rows, or those whose time lies in ``span``."""
-        batches = self._batches()
-        rows = self._scan(_current(batches), span)
-        if self._starts_with_history(batches):
-            history = self.spark.read.schema(self.schema).parquet(glob_literal(self.history))
+        batches = in_use(self.journal.recent())
+        rows = self._scan(batches, span, among=batches)
+        if (history := self._history(batches)) is not None:
             history = history.where(span.contains(self.time_column)) if span else history
             rows = rows.unionByName(history, allowMissingColumns=True)
         return rows if extras else rows.select(*self.schema.names)
 
     def read_written(self, span: Span | None = None, *, before: str | None = None) -> DataFrame:
-        """The rows outside the history, with their extras: now, or just before the write keyed ``before``."""
-        return self._scan(_current(list(takewhile(lambda batch: batch.key != before, self._batches()))), span)
+        """The rows outside the history, with their extras: now, or just before the recent write keyed ``before``."""
+        batches = in_use(takewhile(lambda batch: batch.key != before, self.journal.recent()))
+        return self._scan(batches, span, among=batches)
 
     def read_batch(self, *keys: str) -> DataFrame:
-        """The rows that were written under any of ``keys``, with their extras."""
-        return self._scan([batch for batch in self._batches() if batch.key in keys])
+        """The rows that were written under any of ``keys``, with their extras, unless their folder has been retired."""
+        written = filter(None, map(self.journal.find, keys))
+        return self._scan([batch for batch in written if path_exists(self.spark, f"{self.path}/{batch.folder}")])
 
     def create(self) -> None:
         """Copy the history in, unless the table exists. An empty file in ``_schema`` shows other tools the types."""
@@ -108,6 +106,13 @@ class Table:
         """Make ``rows`` the whole table, unless ``key`` was written before, and return them as stored."""
         return self._write(rows, "replace", key)
 
+    def replace_days(self, rows: DataFrame, span: Span) -> None:
+        """Make ``rows`` the whole of the days that ``span`` touches, in one write per stretch of consecutive days."""
+        if self.history:
+            raise ValueError(f"{self.name} starts from a history, whose days cannot be replaced.")
+        for first, last in span.stretches_of_days():
+            self._write(rows.where(F.to_date(self.time_column).between(first, last)), days_mode(first, last), None)
+
     def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``identity`` no batch holds. Only the days that ``rows`` cover are read."""
         if not self.exists():
@@ -118,20 +123,28 @@ class Table:
         # Stored keys compress so well that their file size would invite a broadcast of far too many rows.
         return rows.join(seen.hint("merge"), list(identity), "left_anti")
 
-    def highest_id(self) -> int:
-        """The greatest ``id``, or 0. Ids rise from write to write, so the newest write with rows has it."""
-        for batch in reversed(_current(self._batches())):
-            highest = self._scan([batch]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return self.read().agg(F.max("id")).first()[0] or 0
+    def highest(self, column: str) -> int:
+        """The greatest value, or 0, of a ``column`` that rises from write to write, such as an id.
+
+        The newest write with a value has it, unless a file has joined the history since. The history is asked only
+        for greater values, so the statistics of its files rule out the old ones unread.
+        """
+        batches = in_use(self.journal.recent())
+        maxima = (self._scan([batch]).agg(F.max(column)).first()[0] for batch in reversed(batches))
+        written = next((value for value in maxima if value is not None), 0)
+        if column not in self.schema.names or (history := self._history(batches)) is None:
+            return written
+        return history.where(F.col(column) > written).agg(F.coalesce(F.max(column), F.lit(written))).first()[0]
 
     def compact(self) -> int:
         """Rewrite the appends since the last compaction as one batch of well-sized files; return their number."""
-        appends = [batch for batch in _current(self._batches()) if batch.mode == "append"]
+        batches = in_use(self.journal.recent())
+        appends = [batch for batch in batches if batch.mode == "append"]
         if len(appends) < 2:
             return 0
-        self._write(self._rebalanced(self._scan(appends)), "compact", f"{appends[-1].number}-{len(appends)}")
+        self.journal.issue_receipts(appends)
+        merged = self._rebalanced(self._scan(appends, among=batches))
+        self._write(merged, "compact", f"{appends[-1].number}-{len(appends)}")
         return len(appends)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -142,44 +155,41 @@ class Table:
         return self._rebalanced(rows) if estimated_bytes(rows) > _CLUSTER_FROM_BYTES else rows
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer read, to remove in this order once their runs will not be restarted."""
-        batches = self._batches()
-        return [f"{self.path}/{batch.folder}" for batch in sorted({*batches} - {*_current(batches)}, reverse=True)]
+        """The folders that are no longer read, to remove in this order. Their keys still count as written then."""
+        unused = {*self.journal.everything()} - {*in_use(self.journal.recent())}
+        return [f"{self.path}/{batch.folder}" for batch in sorted(unused, reverse=True)]
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         if not self.time_column:
             return rows.hint("rebalance")
         return rows.withColumn("day", F.to_date(self.time_column)).hint("rebalance", "day").drop("day")
 
-    def _batches(self) -> list[_Batch]:
-        matches = map(_BATCH_FOLDER.fullmatch, finished_writes(self.spark, self.path))
-        return [_Batch(int(match[1]), match[2], match[3]) for match in matches if match]
-
-    def _starts_with_history(self, batches: list[_Batch]) -> bool:
+    def _history(self, batches: list[Batch]) -> DataFrame | None:
         replaced = any(batch.mode == "replace" for batch in batches)
-        return self.history is not None and not replaced and path_exists(self.spark, self.history)
+        if self.history is None or replaced or not path_exists(self.spark, self.history):
+            return None
+        return self.spark.read.schema(self.schema).parquet(glob_literal(self.history))
 
-    def _scan(self, batches: list[_Batch], span: Span | None = None) -> DataFrame:
+    def _scan(self, batches: list[Batch], span: Span | None = None, among: Sequence[Batch] = ()) -> DataFrame:
+        """The rows of ``batches``, without the days that a later one of ``among`` has replaced."""
         stored = columns(self.schema, self.extras)
         if not batches:
             return no_rows(self.spark, stored)
-        reader = self.spark.read.schema(columns(stored, day=DATE)).option("basePath", self.path)
+        reader = self.spark.read.schema(columns(stored, batch=TEXT, day=DATE)).option("basePath", self.path)
         rows = reader.parquet(*(f"{glob_literal(self.path)}/{batch.folder}" for batch in batches))
         if span:
             rows = rows.where(span.touches_day("day") & span.contains(self.time_column))
+        if replaced_by := {day: batch.number for batch in among for day in batch.days}:
+            pairs = ", ".join(f"DATE '{date.fromordinal(day)}', '{number:010d}'" for day, number in replaced_by.items())
+            rows = rows.where(f"batch >= coalesce(try_element_at(map({pairs}), day), '')")
         return rows.select(*stored.names)
 
     def _write(self, rows: DataFrame, mode: str, key: str | None) -> DataFrame:
-        batches = self._batches()
-        if key in {batch.key for batch in batches}:
+        if key and (written := self.journal.find(key)):
+            self.journal.issue_receipts([written])
             return self.read_batch(key)
-        batch = _Batch(batches[-1].number + 1 if batches else 1, mode, key or uuid.uuid4().hex)
-        if not _BATCH_FOLDER.fullmatch(batch.folder):
-            raise ValueError(f"A batch key may hold only letters, digits, '_', '.' and '-', got {key!r}.")
-        # An attempt that stopped halfway has left its folder behind.
-        while path_exists(self.spark, f"{self.path}/{batch.folder}"):
-            batch = batch._replace(number=batch.number + 1)
 
+        batch = self.journal.next_batch(mode, key or uuid.uuid4().hex)
         given_extras = [column for column in self.extras if column.name in rows.columns]
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in [*self.schema, *given_extras]))
         if self.time_column:
@@ -187,22 +197,5 @@ class Table:
         else:
             writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{batch.folder}")
+        self.journal.record(batch)
         return self._scan([batch])
-
-
-def _current(batches: list[_Batch]) -> list[_Batch]:
-    """The batches that make up the table, oldest rows first."""
-    current: list[_Batch] = []
-    for batch in batches:
-        if batch.mode == "append":
-            current.append(batch)
-        elif batch.mode == "replace":
-            current = [batch]
-        else:
-            last_number, expected = map(int, batch.key.split("-"))
-            earlier = [other for other in current if other.mode != "append"]
-            later = [other for other in current if other.mode == "append" and other.number > last_number]
-            # A compaction is void if an append that it should cover finished only after it had begun.
-            if len(current) - len(earlier) - len(later) <= expected:
-                current = [*earlier, batch, *later]
-    return current

@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from stationcast import schemas
 from stationcast.horizons import HORIZONS
-from stationcast.schemas import LONG, TEXT, columns
+from stationcast.schemas import INT, LONG, TEXT, columns
 from stationcast.session import shared_folder
 from stationcast.sources.files import glob_literal, path_exists, read_text_files
 from stationcast.sources.table import Table
 
-_WEATHER_ORIGIN = columns(schemas.RESPONSE, place=TEXT)
+# A stored reading came from a response of its feed, or from a numbered run of copying a database.
+_SNAPSHOT_ORIGIN = columns(schemas.ENTRY, run=INT)
+_WEATHER_ORIGIN = columns(schemas.RESPONSE, place=TEXT, run=INT)
 _RERUNS = columns(copies=LONG, distinct_results=LONG)
 
 
@@ -37,7 +39,7 @@ class Warehouse:
         table = self._declare
 
         self.stations = table("distance", schemas.STATIONS, history="stations")
-        self.snapshots = table("bike", schemas.SNAPSHOTS, "date", history="bike_snapshots", extras=schemas.ENTRY)
+        self.snapshots = table("bike", schemas.SNAPSHOTS, "date", history="bike_snapshots", extras=_SNAPSHOT_ORIGIN)
         self.weather = table("weather", schemas.WEATHER, "date", history="weather", extras=_WEATHER_ORIGIN)
         self.forecasts = table("forecast_log", schemas.FORECASTS, "time", history="forecast_log", extras=_RERUNS)
         self.grades = table("grade_log", schemas.GRADES)
@@ -50,7 +52,7 @@ class Warehouse:
         self.boards_by_launch = table("now_all_by_launch", schemas.BOARD_BY_LAUNCH, "time")
         self.boards_by_snapshot = table("now_all_by_snapshot", schemas.BOARD_BY_SNAPSHOT, "time")
 
-        self.station_minutes = table("station_minutes", schemas.STATION_MINUTES, "slot")
+        self.station_minutes = table("station_minutes", schemas.STATION_MINUTES, "slot", extras=columns(readings=LONG))
         self.first_readings = table("first_readings", schemas.FIRST_READINGS, "slot")
         self.latest_status = table("latest_status", schemas.LATEST_STATUS)
         self.weather_history = table("weather_history", columns(schemas.LINE, schemas.WEATHER_HISTORY))
@@ -58,6 +60,8 @@ class Warehouse:
         self.seen_forecasts = table("hourly_errors_forecasts", schemas.FORECASTS, "time")
         self.seen_counts = table("hourly_errors_counts", schemas.COUNTS, "date")
 
+        self.handled_pages = table("handled_pages", schemas.HANDLED, "date")
+        self.handled_weather = table("handled_weather", schemas.HANDLED, "date")
         self.refused_entries = table("refused_entries", schemas.REFUSED_ENTRIES, "date")
         self.refused_weather = table("refused_weather", schemas.REFUSED_RESPONSES, "date")
         self.refused_stations = table("refused_stations", schemas.REFUSED_LINES)
@@ -72,6 +76,13 @@ class Warehouse:
         """Responses, files or requests that wait in the data folder."""
         return self.spark.read.schema(schemas.LANDED[name]).parquet(glob_literal(self.input_path(name)))
 
+    def continuing(self, name: str) -> Table:
+        """The stored table that starts out as the input table ``name``."""
+        for table in self.tables:
+            if table.history == self.input_path(name):
+                return table
+        raise ValueError(f"The warehouse has no table that continues {name}.")
+
     def text_files(self, name: str, path: str | None = None) -> DataFrame:
         """The files at ``path``, or else the landed ones called ``name``, one to a row."""
         return read_text_files(self.spark, path) if path else self.landed(name)
