@@ -94,10 +94,9 @@ def check_rekeys(changes: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def renumber(rows: DataFrame, mapping: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Replace ``station_id`` by the ``new_station_id`` that ``mapping`` has for it, keeping ``old_station_id``."""
+    """Replace ``station_id`` by the ``new_station_id`` that ``mapping`` has for it, if any."""
     joined = join_dimension(rows, mapping.select("station_id", "new_station_id"), ["station_id"], "left", spread_by)
-    ids = {"old_station_id": F.col("station_id"), "station_id": F.coalesce("new_station_id", "station_id")}
-    return joined.withColumns(ids).drop("new_station_id")
+    return joined.withColumn("station_id", F.coalesce("new_station_id", "station_id")).drop("new_station_id")
 
 
 def check_deletes(changes: DataFrame, stations: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.weather import CONDITION_CODES
-from stationcast.operators.readings import first_per_minute, with_slot
-from stationcast.schemas import ENTRY, LINE, READING, STATION_MINUTE
+from stationcast.operators.readings import first_per_minute, placed, with_slot
+from stationcast.operators.spans import span_of
+from stationcast.schemas import ENTRY, LINE, READING, STATION_MINUTE, TIME
 from stationcast.session import checkpointed
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
@@ -34,13 +35,12 @@ def dedup_station_minute(spark: SparkSession, data_dir: str, location: str | Non
 def merge_polls(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge new, late and re-sent polls into ``station_minutes``, which holds one reading per station and minute.
 
-    The first run fills the table from the stored snapshots. The feed only ever adds minutes that the table
-    lacks, so a merge reads just the days that its pages cover. Returns the whole table.
+    A stored snapshot beats the feed, whichever came first: each run rebuilds the days whose snapshots have changed
+    since the last, and the feed then adds only the minutes that the table lacks. Returns the whole table.
     """
     store = Warehouse(spark, data_dir, location)
     table = store.station_minutes
-    if not table.exists():
-        table.append(table.clustered(first_per_minute(store.snapshots.read()).withColumn("origin", F.lit("stored"))))
+    _merge_stored_snapshots(store)
 
     entries = with_slot(accepted(check_entries(store.landed("status_pages"), store.stations.read())))
     by_arrival = F.struct(*ENTRY.names, *READING)
@@ -98,3 +98,21 @@ def _check_weather_files(store: Warehouse, files: str | None) -> DataFrame:
     lines = checkpointed(check_history_lines(store.text_files("weather_files", files)))
     quarantine(lines, store.refused_weather_lines, LINE.names)
     return lines
+
+
+def _merge_stored_snapshots(store: Warehouse) -> None:
+    table, stored = store.station_minutes, F.lit("stored")
+    if not table.exists():
+        table.append(table.clustered(first_per_minute(store.snapshots.read()).withColumn("origin", stored)))
+        return
+
+    # A day is unchanged if both sides have as many readings of each station, which shows without shuffling either.
+    station = F.hash("station_id").cast("long") * 2 + 1
+    in_snapshots = placed(store.snapshots.read()).select(F.col("date").alias("slot"), station.alias("balance"))
+    in_table = table.read(extras=True).select("slot", -station * F.col("readings"))
+    balances = in_snapshots.union(in_table).groupBy(F.to_date("slot").cast(TIME).alias("day")).sum("balance")
+    changed = span_of(balances.where(F.col("sum(balance)") != 0), "day").whole_days()
+
+    minutes = first_per_minute(store.snapshots.read(changed)).withColumn("origin", stored)
+    from_feed = table.read(changed).where(F.col("origin") != stored).join(minutes, STATION_MINUTE.names, "left_anti")
+    table.replace_days(minutes.unionByName(from_feed, allowMissingColumns=True), changed)

@@ -1,5 +1,6 @@
 """Feeds and files into stored tables. The broken payloads and records here are made up for the tests."""
 
+import json
 import os
 from pathlib import Path
 
@@ -45,6 +46,64 @@ def test_pages_are_ingested_once_and_refusals_are_kept(site):
     assert bag(site.run(ingest.ingest_bike), "station_id", "id") == bag([("B", 4)])
 
 
+def test_ids_stay_above_history_that_lands_between_ingests(site):
+    site.land(stations=[station("A")])
+    for response_id, landing in enumerate([(1,), (3, 500)]):
+        site.land(
+            bike_snapshots=[snapshot(row_id, "A", at("09:00"), 1) for row_id in landing],
+            weather=[(row_id, at("09:00"), "Rain", 1.0, 1.0, 1.0) for row_id in landing],
+            status_pages=[page(response_id, at("10:00"), [entry("A")])],
+            weather_responses=[weather_response(response_id, at("10:00"))],
+        )
+        site.run(ingest.ingest_bike)
+        site.run(ingest.ingest_weather)
+    for table in (site.store.snapshots, site.store.weather):
+        assert sorted(row.id for row in table.read().collect()) == [1, 2, 3, 500, 501]
+
+
+@pytest.mark.parametrize(("job", "parser"), [("ingest_bike", "check_entries"), ("ingest_weather", "check_responses")])
+def test_a_later_ingest_parses_no_old_payload(site, monkeypatch, job, parser):
+    parsed, parse = [], getattr(ingest, parser)
+
+    def recording(responses, **options):
+        parsed.append(sorted(row.response_id for row in responses.collect()))
+        return parse(responses, **options)
+
+    monkeypatch.setattr(ingest, parser, recording)
+    site.land(stations=[station("A")])
+    payloads = {1: [entry("A"), entry("B")], 2: [], 4: "<html>", 3: [entry("A")], 5: [entry("A")]}
+    for landing, catalogued in (((1, 2, 4), []), ((3, 4, 5), []), ((), [station("B")]), ((), [])):
+        site.land(
+            stations=catalogued,
+            status_pages=[page(number, at("10:00"), payloads[number]) for number in landing],
+            weather_responses=[weather_response(number, at("10:00")) for number in landing],
+        )
+        site.run(getattr(ingest, job))
+    assert parsed == [[1, 2, 4], [3, 5], [1] if job == "ingest_bike" else [], []]
+
+
+def test_trailing_text_and_json_inside_a_string_are_refused(site):
+    good_page, good_weather = page(0, at("10:00"), [entry("A")])[-1], weather_response(0, at("10:00"))[-1]
+    endings = [",null] junk", ",{}] junk", "] junk", ",null", " {}"]
+    strays = [json.dumps(entry("A")), 5, None, [entry("A")], entry("A", note='a "b": \\')]
+    site.land(
+        stations=[station("A")],
+        status_pages=[page(number, at("10:00"), good_page + ending) for number, ending in enumerate(endings)],
+        weather_responses=[(number, at("01:00"), good_weather + ending) for number, ending in enumerate(endings)],
+    )
+    site.land(
+        status_pages=[page(9, at("10:00"), strays)],
+        weather_responses=[
+            weather_response(8, at("10:00"), weather=[{"main": "Rain"}, "stray"]),
+            weather_response(9, at("10:00"), weather=['{"main": "Rain"}']),
+        ],
+    )
+    assert bag(site.run(ingest.ingest_bike), "response_id", "position") == bag([(9, 5)])
+    assert bag(site.store.refused_entries.read(), "reason") == bag([("bad_page",)] * 5 + [("unknown_station",)] * 4)
+    assert bag(site.run(ingest.ingest_weather), "response_id", "main") == bag([(8, "Rain")])
+    assert bag(site.store.refused_weather.read(), "reason") == bag([("bad_response",)] * 5 + [("no_condition",)])
+
+
 def test_running_out_of_ids_is_an_error_not_a_wraparound(site):
     last = snapshot(2**63 - 1, "A", at("09:50"), 1)
     site.land(stations=[station("A")], bike_snapshots=[last], status_pages=[page(1, at("10:00"), [entry("A")])])
@@ -75,6 +134,27 @@ def test_merging_polls_never_overwrites_a_minute(site):
     assert bag(site.run(history.merge_polls), "slot", "parking_bike_tot_cnt", "origin") == bag(expected)
 
 
+def test_snapshots_stored_after_a_merge_are_merged_and_beat_the_feed(site):
+    def merged():
+        return bag(site.run(history.merge_polls), "slot", "parking_bike_tot_cnt", "origin")
+
+    site.land(
+        stations=[station("A")],
+        bike_snapshots=[snapshot(1, "A", at("10:00", -1), 1), snapshot(5, "A", at("10:00"), 5)],
+        status_pages=[page(1, at("10:10"), [entry("A", 2)]), page(2, at("10:40"), [entry("A", 3)])],
+    )
+    merged()
+    written = site.files()
+    stored = {"10:00": 4, "10:10": 6, "10:20": 7, "10:30": 8}
+    site.land(
+        bike_snapshots=[snapshot(bikes, "A", at(time), bikes) for time, bikes in stored.items()],
+        status_pages=[page(3, at("10:20"), [entry("A", 99)])],
+    )
+    untouched = [(at("10:00", -1), 1, "stored"), (at("10:40"), 3, "feed")]
+    assert merged() == merged() == bag([*untouched, *((at(time), bikes, "stored") for time, bikes in stored.items())])
+    assert len({path.parent for path in site.files() - written if path.suffix == ".parquet"}) == 1
+
+
 def test_station_files_on_disk_load_once(site, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
@@ -114,8 +194,26 @@ def test_a_renumbering_that_stopped_between_its_tables_can_be_finished(site, sto
     assert bag(site.store.snapshots.read()) == bag(
         [snapshot(1, "X", at("10:00"), 1), snapshot(2, "B", None, 2), snapshot(3, None, at("10:00"), 3)]
     )
-    reasons = set(bag(site.store.rekey_log.read(), "change_id", "reason"))
-    assert reasons == {(1, None), (2, "unknown_station"), (3, "taken")}
+    reasons = bag(site.store.rekey_log.read(), "change_id", "reason")
+    assert reasons == bag([(1, None), (2, "unknown_station"), (3, "taken")])
+
+
+def test_settled_renumberings_are_not_taken_up_again_and_refusals_rewrite_nothing(site):
+    site.land(
+        stations=[station("A")],
+        bike_snapshots=[snapshot(1, "A", at("10:00"), 1)],
+        station_changes=[(1, "rekey", "A", "B", None), (2, "rekey", "B", "C", None)],
+    )
+    assert bag(site.run(catalogue.rekey_stations)) == bag([("A", "B", 1, 1)])
+    written = site.files()
+    assert bag(site.run(catalogue.rekey_stations)) == bag([("B", "B", 1, 1)])
+    assert site.files() == written
+
+    site.land(station_changes=[(3, "rekey", "nowhere", "D", None)])
+    site.run(catalogue.rekey_stations)
+    assert {path.parts[0] for path in site.files() - written} == {"rekey_log"}
+    site.land(station_changes=[(4, "rekey", "B", "E", None)])
+    assert bag(site.run(catalogue.rekey_stations)) == bag([("B", "E", 1, 1)])
 
 
 def test_only_stations_without_snapshots_are_deleted(site):
