@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.horizons import POLL_MINUTES
+from stationcast.operators.skew import having_keys
+from stationcast.session import checkpointed
 
 MINUTE = timedelta(minutes=1)
 POLL = timedelta(minutes=POLL_MINUTES)
@@ -30,5 +32,16 @@ def with_periods(
     return rows.withColumn(name, F.window(end, _duration(length + reach), _duration(length))["start"])
 
 
+def narrowed_to(
+    stored: DataFrame, time: str, arrivals: DataFrame, arrival_time: str, earliest: timedelta, latest: timedelta
+) -> DataFrame:
+    """The rows of ``stored`` in the hours from ``earliest`` to ``latest`` after an arrival of their own station.
+
+    Applied before a join or aggregate, it lets a late row cost its own station's rows instead of a whole day's.
+    """
+    hours = with_periods(arrivals, F.col(arrival_time) + latest, latest - earliest, HOUR).select("station_id", "period")
+    return having_keys(with_period(stored, time, HOUR), checkpointed(hours.distinct())).select(*stored.columns)
+
+
 def _duration(length: timedelta) -> str:
     return f"{length // timedelta.resolution} microseconds"

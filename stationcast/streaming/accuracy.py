@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.functions.scores import pooled_scores
 from stationcast.horizons import FIRST_DUE, LAST_DUE
 from stationcast.operators.accuracy import hourly_error_sums
+from stationcast.operators.periods import narrowed_to
 from stationcast.operators.spans import span_of
 from stationcast.schemas import COUNTS, FORECASTS
 from stationcast.session import together
 from stationcast.sources.warehouse import Warehouse
-from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
+from stationcast.streaming.runner import DEFAULT_INTAKE, Intake, as_landed
 
 __all__ = ["stream_forecast_accuracy"]
 
@@ -33,19 +34,17 @@ def stream_forecast_accuracy(
             lambda: seen_forecasts.append(batch.dropna(subset=FORECASTS.names), key),
             lambda: seen_counts.append(batch.dropna(subset=COUNTS.names), key),
         )
-        all_counts = seen_counts.read(span_of(new_forecasts, "time").moved(FIRST_DUE, LAST_DUE))
-        issue_span = span_of(new_counts, "date").moved(-LAST_DUE, -FIRST_DUE)
-        earlier_forecasts = seen_forecasts.read_written(issue_span, before=key)
+        due, issued = (FIRST_DUE, LAST_DUE), (-LAST_DUE, -FIRST_DUE)
+        counts = seen_counts.read(span_of(new_forecasts, "time").moved(*due))
+        earlier = seen_forecasts.read_written(span_of(new_counts, "date").moved(*issued), before=key)
         parts = (
             errors.read()
             .drop("bias", "mae", "rmse")
-            .unionByName(hourly_error_sums(new_forecasts, all_counts))
-            .unionByName(hourly_error_sums(earlier_forecasts, new_counts))
+            .unionByName(hourly_error_sums(new_forecasts, narrowed_to(counts, "date", new_forecasts, "time", *due)))
+            .unionByName(hourly_error_sums(narrowed_to(earlier, "time", new_counts, "date", *issued), new_counts))
         )
         errors.replace(parts.groupBy("horizon", "hour_start").agg(*pooled_scores()), key)
 
-    # One stream carries both kinds of row, so that each micro-batch fixes how far both have been read.
-    counts = intake.read(store, "bike_snapshots").select(*COUNTS.names)
-    arrivals = intake.read(store, "forecast_log").unionByName(counts, allowMissingColumns=True)
-    intake.run(store, "stream_forecast_accuracy", arrivals, update)
+    inputs = {"forecast_log": as_landed, "bike_snapshots": lambda rows: rows.select(*COUNTS.names)}
+    intake.run(store, "stream_forecast_accuracy", update, **inputs)
     return errors.read().select("horizon", "hour_start", "pairs", "mae", "rmse")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from stationcast.functions.clock import run_stamp
 from stationcast.horizons import FIRST_DUE, LAST_DUE, Phase
 from stationcast.operators.boards import now_boards_at_snapshots
-from stationcast.operators.forecasting import NotEnoughData, Recipe
+from stationcast.operators.forecasting import Recipe, TooFewSlots
+from stationcast.operators.periods import narrowed_to
 from stationcast.operators.readings import placed
 from stationcast.operators.spans import span_of
 from stationcast.plans.forecast import publish_forward_board
-from stationcast.schemas import COUNT
+from stationcast.schemas import COUNTS
 from stationcast.session import in_parallel
 from stationcast.sources.warehouse import Warehouse
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
@@ -39,22 +40,22 @@ def stream_forecast(
     """Run ``predict_all`` for every forecast launch as it lands, and return the forward board.
 
     A run's clock is the minute of its launch, not the wall clock, so catching up gives the same boards as
-    running on time. Each minute is published once, and one without enough history is skipped with a warning.
+    running on time. Each minute is published once, and one with under two slots of history is skipped with a
+    warning. An empty training or test set stops the stream, which takes up that launch again when restarted.
     """
     store = Warehouse(spark, data_dir, location)
 
     def publish(clock: datetime) -> None:
         try:
             publish_forward_board(store, clock, recipe)
-        except NotEnoughData as reason:
+        except TooFewSlots as reason:
             _log.warning("Skipping a forecast launch: %s", reason)
 
     def publish_all(batch: DataFrame, _: str) -> None:
         one_row_per_minute = batch.select(run_stamp(F.col("launched_at"))).distinct()
         in_parallel(spark, publish, sorted(clock for (clock,) in one_row_per_minute.collect()), at_once=2)
 
-    launches = intake.read(store, "job_launches").where(F.col("job") == "forecast")
-    intake.run(store, "stream_forecast", launches, publish_all)
+    intake.run(store, "stream_forecast", publish_all, job_launches=lambda rows: rows.where(F.col("job") == "forecast"))
     return store.forward_board.read()
 
 
@@ -69,11 +70,11 @@ def stream_now_board(
     table = store.boards_by_snapshot
 
     def match(batch: DataFrame, key: str) -> None:
-        # Each side is narrowed to the stretch of time in which the other has anything to match.
-        forecasts = store.forecasts.read(span_of(batch, "date").moved(-LAST_DUE, -FIRST_DUE))
-        snapshots = batch.where(span_of(forecasts, "time").moved(FIRST_DUE, LAST_DUE).contains("date"))
+        # Each side is narrowed to where the other has anything to match.
+        logged = store.forecasts.read(span_of(batch, "date").moved(-LAST_DUE, -FIRST_DUE))
+        snapshots = batch.where(span_of(logged, "time").moved(FIRST_DUE, LAST_DUE).contains("date"))
+        forecasts = narrowed_to(logged, "time", snapshots, "date", -LAST_DUE, -FIRST_DUE)
         table.append(now_boards_at_snapshots(snapshots, forecasts, store.stations.read()), key)
 
-    counts = placed(intake.read(store, "bike_snapshots")).select("id", "station_id", "date", COUNT)
-    intake.run(store, "stream_now_board", counts, match)
+    intake.run(store, "stream_now_board", match, bike_snapshots=lambda rows: placed(rows).select("id", *COUNTS.names))
     return table.read()

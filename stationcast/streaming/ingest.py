@@ -9,7 +9,7 @@ from stationcast.plans.ingest import store_pages, store_weather
 from stationcast.schemas import MEASURES, READING
 from stationcast.sources.table import Table
 from stationcast.sources.warehouse import Warehouse
-from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
+from stationcast.streaming.runner import DEFAULT_INTAKE, Intake, as_landed
 
 __all__ = ["stream_bike_ingest", "stream_weather_ingest"]
 
@@ -22,8 +22,7 @@ def stream_bike_ingest(
     A copy of a page adds nothing, however much later it lands.
     """
     store = Warehouse(spark, data_dir, location)
-    pages = intake.read(store, "status_pages")
-    intake.run(store, "stream_bike_ingest", pages, lambda batch, _: store_pages(store, batch))
+    intake.run(store, "stream_bike_ingest", lambda new, _: store_pages(store, new), status_pages=as_landed)
     return _from_feed(store.snapshots).select("response_id", "position", *READING, "station_id", "date")
 
 
@@ -32,8 +31,7 @@ def stream_weather_ingest(
 ) -> DataFrame:
     """Run ``ingest_weather`` on responses as they land, and return all observations that came from the feed."""
     store = Warehouse(spark, data_dir, location)
-    responses = intake.read(store, "weather_responses")
-    intake.run(store, "stream_weather_ingest", responses, lambda batch, _: store_weather(store, batch))
+    intake.run(store, "stream_weather_ingest", lambda new, _: store_weather(store, new), weather_responses=as_landed)
     return _from_feed(store.weather).select("response_id", "date", "main", *MEASURES, "place")
 
 

@@ -9,7 +9,7 @@ from stationcast.functions.clock import from_wall_time
 from stationcast.operators.readings import first_arrivals, latest_per_station, placed, with_slot
 from stationcast.schemas import COUNT, FIRST_READINGS, SNAPSHOTS, STATION_MINUTE
 from stationcast.sources.warehouse import Warehouse
-from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
+from stationcast.streaming.runner import DEFAULT_INTAKE, Intake, as_landed
 
 __all__ = ["stream_dedup", "stream_latest_status"]
 
@@ -35,12 +35,17 @@ def stream_dedup(
         new = batch if max_delay else table.unseen(first_arrivals(batch, minute, [COUNT]), minute)
         table.append(table.clustered(new), key)
 
-    readings = with_slot(placed(intake.read(store, "bike_snapshots"))).select(*FIRST_READINGS.names)
-    if max_delay:
+    def by_minute(snapshots: DataFrame) -> DataFrame:
+        readings = with_slot(placed(snapshots)).select(*FIRST_READINGS.names)
+        if not max_delay:
+            return readings
         # A watermark needs a point in time. Any fixed zone will do.
         timed = readings.withColumn("event_time", from_wall_time(F.col("slot"), "UTC"))
-        readings = timed.withWatermark("event_time", max_delay).dropDuplicates(["station_id", "event_time"])
-    intake.run(store, "stream_dedup", readings, keep_first)
+        return timed.withWatermark("event_time", max_delay).dropDuplicates(["station_id", "event_time"])
+
+    if max_delay and intake.follows_warehouse("bike_snapshots"):
+        raise ValueError("A watermark needs a stream of files, so max_delay cannot go with following the warehouse.")
+    intake.run(store, "stream_dedup", keep_first, bike_snapshots=by_minute)
     return table.read()
 
 
@@ -58,5 +63,5 @@ def stream_latest_status(
         latest = latest_per_station(batch.unionByName(table.read().select(*SNAPSHOTS.names)))
         table.replace(latest.join(store.stations.read(), "station_id"), key)
 
-    intake.run(store, "stream_latest_status", intake.read(store, "bike_snapshots"), upsert)
+    intake.run(store, "stream_latest_status", upsert, bike_snapshots=as_landed)
     return table.read()

@@ -1,58 +1,102 @@
-"""Reading landed files as a stream and handing each micro-batch to a job."""
+"""Reading landed files, or what other jobs append, as a stream, and handing each micro-batch to a job."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stationcast.schemas import LANDED
 from stationcast.sources.files import glob_literal, path_exists
+from stationcast.sources.table import Table
 from stationcast.sources.warehouse import Warehouse
 
+WAREHOUSE = "warehouse"
+
+Preparation = Callable[[DataFrame], DataFrame]
+Handler = Callable[[DataFrame, str], object]
+
+
+def as_landed(rows: DataFrame) -> DataFrame:
+    """The preparation of an input that needs none."""
+    return rows
+
 
 @dataclass(frozen=True)
 class Intake:
-    """How a stream takes in its files.
+    """How a stream takes in its rows.
 
     Without ``every``, the job works off what has landed and returns. With an interval such as ``"10 minutes"``,
-    it runs until its query, which is named after the job, is stopped. ``sources`` gives a path or pattern to
-    follow instead of an input table of the data folder, by the table's name.
+    it runs until its query, which is named after the job, is stopped. ``sources`` says what to follow instead of an
+    input table of the data folder, by the table's name: a path or pattern, or ``"warehouse"`` for the appends to its
+    stored table, each once it has finished.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     sources: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, store: Warehouse, name: str) -> DataFrame:
-        """The input table ``name`` as a stream."""
-        if not self.every and name not in self.sources and not path_exists(store.spark, store.input_path(name)):
-            raise FileNotFoundError(f"The input table {store.input_path(name)} does not exist.")
-        # A stream wants a folder or a pattern. As a pattern, the path may be a single file too.
-        pattern = self.sources.get(name) or f"{glob_literal(store.data_dir)}/{{{name}.parquet}}"
-        reader = store.spark.readStream.schema(LANDED[name]).option("recursiveFileLookup", "true")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default a file is ignored if it is a week older than the newest one, but late files must count.
-        return reader.option("maxFileAge", "36500d").parquet(pattern)
+    def follows_warehouse(self, name: str) -> bool:
+        """Whether the input ``name`` comes from appends to the warehouse."""
+        return self.sources.get(name) == WAREHOUSE
 
-    def run(self, store: Warehouse, job: str, rows: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
-        """Call ``handle(batch, key)`` for each micro-batch of ``rows``, resuming where ``job`` last stopped.
+    def run(self, store: Warehouse, job: str, handle: Handler, **inputs: Preparation) -> None:
+        """Call ``handle(batch, key)`` for each micro-batch, resuming where ``job`` last stopped.
 
-        A batch that was interrupted comes again under the same key, which makes its table writes happen once.
+        A batch has the new rows of all ``inputs``, each prepared as given, so it fixes how far all have been read.
+        One that was interrupted comes again under the same key, which makes its table writes happen once.
         """
+        followed = {name: store.continuing(name) for name in inputs if self.follows_warehouse(name)}
+        files = [prepare(self._files(store, name)) for name, prepare in inputs.items() if name not in followed]
+        receipts = [self._receipts(table).toDF(name) for name, table in followed.items()]
 
         def handle_batch(batch: DataFrame, number: int) -> None:
+            parts = [inputs[name](_appended(table, batch.select(name))) for name, table in followed.items()]
+            if files:
+                parts.append(batch.where(F.coalesce(*followed).isNull()).drop(*followed) if followed else batch)
             stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{stream_id}-{number}")
+            handle(_united(parts), f"{stream_id}-{number}")
 
-        writer = rows.writeStream.foreachBatch(handle_batch)
+        writer = _united(files + receipts).writeStream.foreachBatch(handle_batch)
         if self.every:
             writer = writer.trigger(processingTime=self.every).queryName(job)
         else:
             writer = writer.trigger(availableNow=True)
         writer.option("checkpointLocation", f"{store.location}/_streams/{job}").start().awaitTermination()
 
+    def _files(self, store: Warehouse, name: str) -> DataFrame:
+        if not self.every and name not in self.sources and not path_exists(store.spark, store.input_path(name)):
+            raise FileNotFoundError(f"The input table {store.input_path(name)} does not exist.")
+        # A stream wants a folder or a pattern. As a pattern, the path may be a single file too.
+        pattern = self.sources.get(name) or f"{glob_literal(store.data_dir)}/{{{name}.parquet}}"
+        if any(f"{pattern}/".startswith(f"{table.path}/") for table in store.tables):
+            raise ValueError(f"{pattern} would also match unfinished writes. Give the source {WAREHOUSE!r} instead.")
+        reader = self._configured(store.spark.readStream).schema(LANDED[name])
+        return reader.option("recursiveFileLookup", "true").parquet(pattern)
+
+    def _receipts(self, table: Table) -> DataFrame:
+        table.journal.issue_receipts(table.journal.recent())
+        return self._configured(table.spark.readStream).text(table.journal.receipts)
+
+    def _configured(self, reader: DataStreamReader) -> DataStreamReader:
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default a file is ignored if it is a week older than the newest one, but late files must count.
+        return reader.option("maxFileAge", "36500d")
+
 
 DEFAULT_INTAKE = Intake()
+
+
+def _appended(table: Table, receipts: DataFrame) -> DataFrame:
+    """The rows of the appends among ``receipts``, of which there is one per write."""
+    writes = table.journal.confirmed(folder for (folder,) in receipts.dropna().collect())
+    return table.read_batch(*(write.key for write in writes if write.mode == "append")).select(*table.schema.names)
+
+
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -4,20 +4,28 @@ import random
 import threading
 import time
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stationcast.horizons import Phase
+from stationcast.horizons import FIRST_DUE, LAST_DUE, Phase
 from stationcast.jobs import all_jobs
+from stationcast.operators.periods import narrowed_to
+from stationcast.plans.availability_sql import MINUTE_COUNTS_SQL
 from stationcast.plans.ingest import ingest_bike
 from stationcast.plans.storage import compact_tables
+from stationcast.schemas import FORECASTS, SNAPSHOTS
+from stationcast.streaming.accuracy import stream_forecast_accuracy
 from stationcast.streaming.boards import stream_forecast
 from stationcast.streaming.readings import stream_dedup, stream_latest_status
 from stationcast.streaming.runner import Intake
-from tests.duck import assert_matches, sql_by_job
-from tests.support import BRIEF, at, bag, entry, page, snapshot, station, steady_network
+from tests.duck import assert_matches, query, sql_by_job
+from tests.support import BRIEF, at, bag, entry, frame, page, physical_plan, snapshot, station, steady_network
+
+FOLLOWING = Intake(sources={"bike_snapshots": "warehouse"})
 
 
 @pytest.mark.parametrize(
@@ -80,6 +88,69 @@ def test_each_launched_minute_is_published_once_and_hopeless_ones_are_skipped(si
     assert (site.store.grades.read().count(), site.store.forecasts.read().count()) == (6, 72)
 
 
+def test_a_launch_with_an_empty_split_stops_the_stream_and_is_not_lost(site):
+    network = steady_network()
+    site.land(**network | {"stations": network["stations"][:1]}, job_launches=[(1, "forecast", at("18:01"))])
+    with pytest.raises(StreamingQueryException, match="needs both kinds"):
+        site.run(stream_forecast, recipe=BRIEF)
+    site.land(stations=network["stations"][1:])
+    assert site.run(stream_forecast, recipe=BRIEF).count() == 12
+
+
+def test_a_streamed_board_has_the_newest_counts_and_accurate_forecasts(site, large_dir):
+    for name in ("stations", "bike_snapshots"):
+        Path(site.store.input_path(name)).symlink_to(f"{large_dir}/{name}.parquet")
+    site.land(job_launches=[(1, "forecast", at("18:11:07"))])
+    board = site.run(stream_forecast).toPandas().set_index("station_id")
+    counts = query(large_dir, MINUTE_COUNTS_SQL).to_pandas().set_index("station_id")
+
+    def counts_at(time):
+        return counts.bikes[counts.slot == at(time)].reindex(board.index)
+
+    assert len(board) > 1000 and (board.now == counts_at("18:10").fillna(0)).all()
+    for horizon, target in (("thirty", "18:40"), ("one", "19:10"), ("two", "20:10")):
+        actual = counts_at(target)
+        assert 1 - ((board[horizon] - actual) ** 2).mean() / actual.var(ddof=0) > 0.45
+
+
+def test_a_stream_takes_a_write_only_once_it_has_finished(spark, site, monkeypatch):
+    def kept():
+        return sorted(row.id for row in site.run(stream_dedup, intake=FOLLOWING).collect())
+
+    def reading(number):
+        return frame(spark, [snapshot(number, "A", at(f"10:0{number}"), 1)], SNAPSHOTS)
+
+    table = site.store.snapshots
+    assert kept() == []
+    table.append(reading(1))
+    unfinished = Path(table.path, table.journal.next_batch("append", "slow").folder)
+    reading(2).selectExpr("*", "to_date(date) AS day").write.partitionBy("day").parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
+    table.append(reading(3))
+    assert kept() == [1, 3]
+    (unfinished / "_SUCCESS").touch()
+    assert kept() == [1, 2, 3]
+    with pytest.raises(ValueError, match="unfinished writes"):
+        site.run(stream_dedup, intake=Intake(sources={"bike_snapshots": f"{table.path}/*/*-append-*"}))
+
+
+def test_followed_appends_count_once_beside_landed_files_and_through_compaction(spark, site):
+    site.land(forecast_log=[("A", "thirty", 5, at("09:31"))])
+    for row_id, bikes in enumerate((4, 8)):
+        site.store.snapshots.append(frame(spark, [snapshot(row_id, "A", at("10:00"), bikes)], SNAPSHOTS))
+    site.store.snapshots.compact()
+    assert bag(site.run(stream_forecast_accuracy, intake=FOLLOWING), "pairs", "mae") == bag([(2, 2.0)])
+
+
+def test_one_late_row_brings_only_its_own_stations_forecasts_to_a_shuffle(spark):
+    times = [at("00:01") + timedelta(minutes=10 * number) for number in range(144)]
+    log = frame(spark, [(name, "one", 1, time) for name in "ABC" for time in times], FORECASTS)
+    late = frame(spark, [snapshot(1, "B", at("10:20"), 1)], SNAPSHOTS)
+    narrowed = narrowed_to(log, "time", late, "date", -LAST_DUE, -FIRST_DUE)
+    assert bag(narrowed, "station_id", "time") == bag([("B", time) for time in times if time.hour in (8, 9)])
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(narrowed) and "Exchange hash" not in physical_plan(narrowed)
+
+
 def test_a_running_stream_follows_what_ingest_appends(spark, site):
     def wait_for(bikes):
         deadline = time.monotonic() + 120
@@ -89,10 +160,9 @@ def test_a_running_stream_follows_what_ingest_appends(spark, site):
 
     site.land(stations=[station("A")], status_pages=[page(1, at("10:00"), [entry("A", 1)])])
     site.run(ingest_bike)
-    intake = Intake(sources={"bike_snapshots": f"{site.store.snapshots.path}/*-append-*"})
-    assert bag(site.run(stream_latest_status, intake=intake), "parking_bike_tot_cnt") == bag([(1,)])
+    assert bag(site.run(stream_latest_status, intake=FOLLOWING), "parking_bike_tot_cnt") == bag([(1,)])
 
-    options = {"intake": replace(intake, every="1 second")}
+    options = {"intake": replace(FOLLOWING, every="1 second")}
     follower = threading.Thread(target=site.run, args=[stream_latest_status], kwargs=options, daemon=True)
     follower.start()
     try:
