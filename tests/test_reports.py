@@ -1,4 +1,4 @@
-"""Boards, estimates and the database exchange: what their SQL cannot state."""
+"""Boards and estimates: what their SQL cannot state."""
 
 from datetime import timedelta
 
@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from stationcast.functions.clock import wall_clock
 from stationcast.plans import availability, boards, monitoring
 from stationcast.plans.availability_sql import EXACT_REPORTING_STATIONS_SQL
-from stationcast.plans.database import database_append_forecasts, database_import, database_publish_run, fetch_sample
-from stationcast.plans.forecast import predict_all
-from stationcast.schemas import SNAPSHOTS, STATIONS, WEATHER
-from stationcast.sources.database import Database
 from tests.duck import assert_matches
-from tests.support import BRIEF, at, bag, frame, physical_plan, snapshot, station, steady_network
+from tests.support import at, bag, snapshot, station
 
 
 @pytest.fixture
@@ -50,6 +46,24 @@ def test_a_backfill_replaces_its_own_launches_only(doubled):
     assert bag(table.read(), "launch_id") == bag([(1,)] * 6 + [(99,)])
 
 
+def test_a_backfill_leaves_other_days_alone(doubled):
+    table = doubled.store.boards_by_launch
+    yesterday = {"launch_id": F.lit(99), "time": F.col("time") - timedelta(days=1)}
+    table.append(doubled.run(boards.now_all_backfill).withColumns(yesterday))
+    written = doubled.files()
+    doubled.run(boards.now_all_backfill)
+    assert {path.parent.name for path in doubled.files() - written if path.suffix == ".parquet"} == {"day=2024-05-13"}
+    assert bag(table.read(), "launch_id") == bag([(1,), (99,)] * 4)
+
+
+@pytest.mark.parametrize("job", [boards.now_all, boards.now_all_latest])
+def test_two_clocks_in_one_minute_get_their_own_boards(site, job):
+    issues = {"thirty": at("17:31"), "one": at("17:01"), "two": at("16:01")}
+    log = [("A", horizon, 7, issued) for horizon, issued in issues.items()]
+    site.land(stations=[station("A")], bike_snapshots=[snapshot(1, "A", at("18:01:20"), 3)], forecast_log=log)
+    assert [site.run(job, as_of=at(clock)).count() for clock in ("18:01:00", "18:01:40")] == [0, 1]
+
+
 def test_the_clock_report(doubled):
     report = doubled.run(monitoring.session_clock).first()
     assert (report.session_time_zone, report.newest_snapshot) == ("America/New_York", at("18:01"))
@@ -70,77 +84,3 @@ def test_many_reporting_stations_are_estimated_closely_whatever_the_repeats(spar
     reports.repartition(3).write.mode("append").parquet(site.store.input_path("bike_snapshots"))
     assert bag(site.run(availability.approx_reporting_stations), "stations") == once
     assert [estimate for (estimate,) in once] == [pytest.approx(60_000, rel=0.03)]
-
-
-def test_the_database_filters_the_sample_and_holds_wall_time(spark):
-    kept = [snapshot(1, " 정류장 🚲 ", at("18:00:59"), None), snapshot(2, None, at("18:30", -4), 2)]
-    left_out = [snapshot(3, "A", at("18:00", -4), 3), snapshot(4, "A", at("17:10"), 4), snapshot(5, "A", None, 5)]
-    database = Database.in_process()
-    database.append(frame(spark, kept + left_out, SNAPSHOTS), "bike")
-
-    sample = fetch_sample(spark, database)
-    assert bag(sample) == bag([(row_id, name, date, bikes) for row_id, _, bikes, _, name, date in kept])
-    assert "*GreaterThanOrEqual(date," in physical_plan(sample) and "rack_tot_cnt" not in physical_plan(sample)
-    as_text = spark.read.jdbc(database.url, '(SELECT CAST("date" AS VARCHAR(30)) AS text FROM bike WHERE "id" = 1) t')
-    assert as_text.first()[0] == "2024-05-13 18:00:59.0"
-
-
-def test_publishing_keeps_rows_and_column_order_of_existing_tables(spark, doubled):
-    database = Database.in_process()
-    earlier = frame(spark, [(at("17:01"), 5, "Z")], "time timestamp_ntz, result int, station_id string")
-    database.append(earlier, "predict_one")
-    published = doubled.run(database_append_forecasts, database=database)
-    assert bag(published.where("table_name <> 'predict_thirty'")) == bag(
-        [("predict_one", at("17:01"), 3, 3, 45), ("predict_two", at("16:01"), 1, 1, None)]
-    )
-
-
-def test_rows_that_a_lost_executor_staged_twice_are_appended_once(spark, monkeypatch):
-    write, repeats = Database._write, [True]
-
-    def write_twice_once(database, rows, table, mode):
-        write(database, rows, table, mode)
-        if repeats and not rows.isEmpty() and repeats.pop():
-            write(database, rows.limit(1), table, mode)
-
-    monkeypatch.setattr(Database, "_write", write_twice_once)
-    database = Database.in_process()
-    database.append(spark.range(3), "numbers")
-    assert not repeats and bag(database.read_all(spark, "numbers", "id")) == bag([(0,), (1,), (2,)])
-    user_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
-    assert bag(spark.read.jdbc(database.url, user_tables)) == bag([("NUMBERS",)])
-
-
-def test_a_deployment_moves_into_the_warehouse(spark, site):
-    snapshots = [snapshot(number, "A", at("10:00", -number), number) for number in range(20)]
-    database = Database.in_process()
-    database.write_new(frame(spark, [station("A")], STATIONS), "distance")
-    database.write_new(frame(spark, snapshots, SNAPSHOTS), "bike")
-    database.write_new(frame(spark, [], WEATHER), "weather")
-    logged = [("A", 3, at("10:01")), ("A", 4, at("10:11"))]
-    typed = frame(spark, logged, "station_id string, result int, time timestamp_ntz")
-    database.write_new(typed, "predict_thirty")
-    database.write_new(typed.limit(0), "predict_one")
-    database.write_new(spark.sql("SELECT 'A' AS station_id, 5D AS result, '2024-05-13 10:01' AS time"), "predict_two")
-
-    for _ in range(2):
-        sizes = site.run(database_import, database=database)
-        assert bag(sizes) == bag([("distance", 1), ("bike", 20), ("weather", 0), ("forecast_log", 3)])
-    assert bag(site.store.snapshots.read()) == bag(snapshots)
-    assert bag(site.store.forecasts.read()) == bag(
-        [("A", "thirty", 3, at("10:01")), ("A", "thirty", 4, at("10:11")), ("A", "two", 5, at("10:01"))]
-    )
-
-
-def test_only_the_run_at_the_clock_is_published(spark, site):
-    site.land(**steady_network(), forecast_log=[("ST-1", "one", 3, at("17:01"))])
-    board, database = site.run(predict_all, recipe=BRIEF), Database.in_process()
-    sent = dict(site.run(database_publish_run, database=database).collect())
-    assert len(sent) == 8
-    assert [sent[name] for name in ("predict_one", "grade_one", "predict_all", "now_all")] == [12, 1, 12, 0]
-    assert bag(database.read_all(spark, "predict_all")) == bag(board)
-
-
-def test_connection_settings_are_not_printed():
-    # The credentials are made up.
-    assert "hunter2" not in repr(Database("jdbc:mysql://db/bikes?password=hunter2", {"password": "hunter2"}))
