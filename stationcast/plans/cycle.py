@@ -6,11 +6,11 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationcast.horizons import DEFAULT_CYCLE_CLOCK
 from stationcast.operators.forecasting import DEFAULT_RECIPE, Recipe
 from stationcast.plans.boards import publish_now_board
+from stationcast.plans.database import database_publish_run, stacked
 from stationcast.plans.forecast import publish_forward_board
 from stationcast.plans.ingest import store_pages, store_weather
 from stationcast.session import in_parallel
@@ -34,11 +34,12 @@ def ten_minute_cycle(
     *,
     as_of: datetime = DEFAULT_CYCLE_CLOCK,
     recipe: Recipe = DEFAULT_RECIPE,
+    database: Database | None = None,
 ) -> DataFrame:
     """Ingest both feeds, retrain and forecast, and publish both boards; return the rows of both.
 
     Every write is all or nothing and skips what is there already, so a cycle that stopped is finished by
-    calling it again with the same clock and location.
+    calling it again with the same clock and location. Given a ``database``, the run is published there too.
     """
     store = Warehouse(spark, data_dir, location)
     stages: dict[str, Callable[[], DataFrame]] = {
@@ -46,6 +47,7 @@ def ten_minute_cycle(
         "ingest_weather": lambda: store_weather(store, store.landed("weather_responses")),
         "predict_all": lambda: publish_forward_board(store, as_of, recipe),
         "now_all": lambda: publish_now_board(store, as_of),
+        "publish": lambda: database_publish_run(spark, data_dir, store.location, database=database, as_of=as_of),
     }
 
     def run(stage: str) -> DataFrame:
@@ -55,5 +57,7 @@ def ten_minute_cycle(
             raise StageFailed(stage, as_of, cause) from cause
 
     in_parallel(spark, run, ["ingest_bike", "ingest_weather"])
-    forward, backward = (run(board).select(F.lit(board).alias("board"), "*") for board in ("predict_all", "now_all"))
-    return forward.unionByName(backward)
+    boards = stacked({board: run(board) for board in ("predict_all", "now_all")}, "board")
+    if database:
+        run("publish")
+    return boards
