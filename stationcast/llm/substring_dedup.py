@@ -101,7 +101,9 @@ def _find_runs(batches: Batches, window: int) -> Iterator[dict]:
 
 def _cut_stretches(batches: Batches, window: int) -> Iterator[dict]:
     for batch in batches:
-        runs, owners = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"]).to_numpy()
+        # In the order of their anchors, equal stretches are cut at the same time and collapse before the shuffle.
+        order = pc.sort_indices(batch["runs"].flatten().field("anchor"))
+        runs, owners = batch["runs"].flatten().take(order), pc.list_parent_indices(batch["runs"]).take(order).to_numpy()
         start, windows, anchor, crowded = (field.to_numpy(zero_copy_only=False) for field in runs.flatten())
         documents = batch.select(["doc_id", "text"]).append_column("start", np.zeros(len(batch), np.int64))
         for part, stretches in _substrings(documents, owners, start, windows + window - 1):
