@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.session import shared_folder
+from stationcast.sources.files import glob_literal
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(glob_literal(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,11 +27,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, where they outlive any executor.
 
-    Unlike a checkpoint, the table is compressed, tells the optimizer its size and can be read by column.
+    Unlike a checkpoint, the table is compressed, tells the optimizer its size and can be read by column. Spark is
+    told to release the shuffles behind it at once, rather than at some later garbage collection.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path, usual = scratch_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, usual)
+    return spark.read.schema(rows.schema).parquet(glob_literal(path))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
