@@ -21,7 +21,7 @@ from stationcast.llm.substring_dedup import remove_repeated_substrings
 from stationcast.llm.tables import read_table, scratch_folder
 from stationcast.llm.token_files import read_token_files, write_token_files
 from stationcast.llm.toxicity import is_held_out, score_toxicity, train_toxicity
-from stationcast.llm.url_filter import Rule, UrlModel, apply_rules, filter_urls
+from stationcast.llm.url_filter import Rule, UrlModel, filter_urls
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -56,10 +56,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed. The model learns from the pages that the rules decide, and judges the others."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Whether each page is allowed: by the rules, or else by a model of the ``url`` and ``verdict`` in ``labelled``."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = filter_urls(pages, URL_RULES, UrlModel(apply_rules(pages, URL_RULES)))
+    judged = filter_urls(pages, URL_RULES, UrlModel(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -60,7 +60,7 @@ def test_an_unknown_verdict_is_refused():
 
 
 def test_the_report_judges_every_page(spark, medium_dir):
-    rows = queries.url_verdicts(spark, medium_dir).collect()
+    rows = queries.url_verdicts(spark, medium_dir, labelled(spark, range(25))).collect()
     assert len(rows) == spark.read.parquet(f"{medium_dir}/pages.parquet").count()
     for row in rows:
         fitting = [r for r in URL_RULES if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
