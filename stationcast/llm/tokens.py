@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stationcast.llm.batches import binary_values, bounds_of, flat_bytes, slices, utf8_bytes
+from stationcast.llm.batches import flat_bytes, utf8_bytes
 from stationcast.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
@@ -21,10 +22,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _KNOWN_WORDS = 600_000
 _MAX_KNOWN_WORD_BYTES = 32
-# The library needs some hundred bytes for each byte of text.
-_LIBRARY_SLICE_BYTES = 16 << 10
+_WORDS_PER_CALL = 64
+_SEPARATOR = b" ~ "
 # A tokenizer that encodes this as it does its words, one by one, ignores white space.
-_SPACING_PROBE = " It's  2024,\tisn't it?\r\n\n'of the' \x0b- -\x0cend. "
+_SPACING_PROBE = b" It's  2024,\tisn't it?\r\n\n'of the' \x0b- -\x0cend. "
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -53,8 +54,9 @@ class Encoder:
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
         self._known: dict[bytes, bytes] = {}
-        whole, *by_word = utf8_bytes(self._encode_each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])))
-        self._ignores_spacing = whole == b"".join(by_word)
+        self._separator_ids = self._ids(_SEPARATOR)
+        by_word = b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._ignores_spacing = self._ids(_SPACING_PROBE) == by_word and bool(self._separator_ids)
 
     def highest_id(self) -> int:
         """The greatest id in the vocabulary."""
@@ -67,7 +69,7 @@ class Encoder:
             data, word_bounds = flat_bytes(self._encode_words(words.vocabulary).take(words.codes))
             byte_bounds = word_bounds[words.bounds]
         else:
-            data, byte_bounds = flat_bytes(self._encode_each(texts))
+            data, byte_bounds = flat_bytes(pa.array(map(self._ids, utf8_bytes(texts)), pa.large_binary()))
         bounds = byte_bounds // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -75,19 +77,22 @@ class Encoder:
         words = utf8_bytes(vocabulary)
         encoded = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = utf8_bytes(self._encode_each(vocabulary.take(new)))
+        encoded[new] = np.fromiter(self._encode_together(words[new]), object, len(new))
+        short = new[pc.binary_length(vocabulary).to_numpy()[new] <= _MAX_KNOWN_WORD_BYTES][:_KNOWN_WORDS]
         # Frequent words turn up early, so the latest arrivals make room.
-        while self._known and len(self._known) + len(new) > _KNOWN_WORDS:
+        for _ in range(len(self._known) + len(short) - _KNOWN_WORDS):
             self._known.popitem()
-        self._known.update(pair for pair in zip(words[new], encoded[new]) if len(pair[0]) <= _MAX_KNOWN_WORD_BYTES)
+        self._known.update(zip(words[short], encoded[short]))
         return pa.array(encoded, pa.large_binary())
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in utf8_bytes(texts)]
-        lists = [
-            encoding.ids
-            for part in slices(texts, _LIBRARY_SLICE_BYTES)
-            for encoding in self._tokenizer.encode_batch_fast(strings[part], add_special_tokens=False)
-        ]
-        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-        return binary_values(ids, ID_TYPE.itemsize * bounds_of([len(one) for one in lists]))
+    def _encode_together(self, words: np.ndarray) -> Iterator[bytes]:
+        """Each word's ids. A call costs as much as a word, so words share one unless any has the separator's ids."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL]
+            parts = self._ids(_SEPARATOR.join(group)).split(self._separator_ids)
+            is_clean_cut = len(parts) == len(group) and not any(len(part) % ID_TYPE.itemsize for part in parts)
+            yield from parts if is_clean_cut else map(self._ids, group)
+
+    def _ids(self, text: bytes) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()

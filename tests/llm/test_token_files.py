@@ -17,7 +17,7 @@ from stationcast.llm.token_format import TokenFile, TokenWriter, pack_bits, unpa
 from stationcast.llm.tokens import encoder_for
 from tests.llm.support import ODD_TEXTS, by_id, corpus, ids_of, library_ids, prose, sample_texts
 
-TRICKY = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "'", "s", "Σ", "1", "<|endoftext|>"])
+TRICKY = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "'", "s", "Σ", "1", "~", "<|endoftext|>"])
 
 
 @pytest.mark.parametrize("tokenizer", ["word_bpe_49k.json", "byte_bpe_50k.json"])
