@@ -26,6 +26,10 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A cycle has more than the hundred pieces of generated code that Spark keeps by default, and repeats them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # With a class loader per session, each of the many short training tasks looks its classes up slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
