@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import binary_values, bounds_of, id_and_text, map_slices, ranges
@@ -21,8 +21,8 @@ from stationcast.llm.tables import one_row_per_id, stored
 from stationcast.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, encoder_for, share_tokenizer
 
 SEQUENCE_TOKENS = 2048
-# The pieces of one length are ranked in so many separate groups.
-_RANK_GROUPS = 1 << 16
+# The pieces of one length are ranked in so many groups, each of so many subgroups.
+_RANK_GROUPS = 256
 
 
 class Placement(NamedTuple):
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
 
 
 def assemble_sequences(packed: DataFrame, *, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Per ``sequence_id``: the ``doc_ids`` and ``lengths`` of its pieces, for attention masks, and its padded ``ids``."""
+    """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, for attention masks, and its padded ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     padded = F.call_function("rpad", joined, F.lit(capacity * ID_TYPE.itemsize), F.lit(ID_TYPE.type(pad_id).tobytes()))
@@ -109,11 +109,17 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> Iterator[Placemen
 
 def _rank_by_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, without bringing a common length into one task."""
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_GROUPS)))
-    earlier_groups = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
-    starts = grouped.groupBy("length", "group").count().select("length", "group", earlier_groups.alias("before"))
-    in_group = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "start")) - 1
-    return grouped.join(starts, ["length", "group"]).withColumn("rank", F.col("before") + in_group)
+    levels = {name: F.pmod(F.xxhash64("doc_id", "start", F.lit(name)), _RANK_GROUPS) for name in ("group", "subgroup")}
+    grouped = pieces.withColumns(levels)
+
+    def in_earlier(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    groups = grouped.groupBy("length", "group").count().withColumn("before", in_earlier("group", "length"))
+    subgroups = grouped.groupBy("length", *levels).count().join(groups.drop("count"), ["length", "group"])
+    starts = subgroups.withColumn("before", F.col("before") + in_earlier("subgroup", "length", "group"))
+    in_subgroup = F.row_number().over(Window.partitionBy("length", *levels).orderBy("doc_id", "start")) - 1
+    return grouped.join(starts.drop("count"), ["length", *levels]).withColumn("rank", F.col("before") + in_subgroup)
 
 
 def _cut(rows: pa.RecordBatch, tokenizer: Broadcast[str], end_id: int, capacity: int) -> dict:

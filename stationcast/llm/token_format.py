@@ -2,7 +2,7 @@
 
 All numbers are little-endian. A file consists of:
 
-1. Blocks of ``block_tokens`` ids, the last one shorter. Id ``i`` of a block has bits ``i * bits`` onwards, lowest first.
+1. Blocks of ``block_tokens`` ids, the last one shorter. A block's id ``i`` starts at bit ``i * bits``, low bit first.
 2. As 64-bit integers: the byte offset of each block and of their end; each document's id, ascending; and the
    number of ids before each document and in all.
 3. As 64-bit integers, ``bits``, ``block_tokens`` and the numbers of blocks and of documents; then ``TOKBITS1``.
