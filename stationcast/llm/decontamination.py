@@ -12,16 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import bounds_of, of_texts, run_bounds
 from stationcast.llm.edit_search import WindowIndex, closest_match
 from stationcast.llm.tables import stored
-from stationcast.llm.words import ngram_hashes, plain_words
+from stationcast.llm.words import HashFilter, Words, ngram_hashes, plain_words
 
 _LEAKS = "array<struct<item_id: long, whole: boolean, edits: long, end_word: long>>"
-_PAIR_BITS = 24
 # Passages share a window size if their lengths differ by less than this factor.
 _SIZE_STEP = 1.25
 
@@ -70,14 +69,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 class BenchmarkIndex:
-    """The items and excerpts of a table with ``item_id`` and ``text``, in one ``WindowIndex`` per size."""
+    """The items and excerpts of rows with ``item_id`` and ``text``, in one ``WindowIndex`` per size."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
-        self._known_pairs = np.zeros(1 << _PAIR_BITS - 3, np.uint8)
+    def __init__(self, items: list[Row], rules: LeakRules) -> None:
+        item_words = plain_words(pa.array([item.text for item in items]))
+        self._known_pairs = HashFilter(ngram_hashes(item_words.hashes(), 2))
         by_size: dict[int, list[_Passage]] = defaultdict(list)
-        for passage in _passages(items, rules):
+        for passage in _passages([item.item_id for item in items], item_words, rules):
             by_size[int(np.log(len(passage.words)) / np.log(_SIZE_STEP))].append(passage)
-            np.bitwise_or.at(self._known_pairs, *_pair_bits(passage.words))
         self._sizes = []
         for passages in by_size.values():
             _, _, words, allowed = zip(*passages)
@@ -90,8 +89,7 @@ class BenchmarkIndex:
         """Each text's leaks. Windows with too few of the benchmark's word pairs to be a quotation are not embedded."""
         words = plain_words(texts)
         hashes, bounds = words.hashes(), words.bounds
-        byte, bit = _pair_bits(hashes)
-        known_before = bounds_of(self._known_pairs[byte] & bit > 0)
+        known_before = bounds_of(self._known_pairs.may_hold(ngram_hashes(hashes, 2)))
         best: list[dict] = [{} for _ in range(len(texts))]
         for passages, intact_pairs, reach, index in self._sizes:
             known_ahead = np.pad(known_before, (0, reach), "edge")[reach:] - known_before
@@ -111,18 +109,23 @@ def _search(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> list[list[tupl
     return index.value.search(texts)
 
 
-def _portions(benchmark: DataFrame, max_chars: int) -> Iterator[pa.Table]:
-    """The distinct items, collected a bounded portion at a time."""
+def _portions(benchmark: DataFrame, max_chars: int) -> Iterator[list[Row]]:
+    """The distinct items, fetched a bounded portion at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''").distinct()
-    chars_before = F.sum(F.length("text")).over(Window.orderBy("item_id", "text")) - F.length("text")
-    numbered = stored(items.withColumn("portion", F.floor(chars_before / max_chars)), "benchmark")
-    for (portion,) in sorted(numbered.select("portion").distinct().collect()):
-        yield numbered.where(F.col("portion") == portion).toArrow().sort_by([("item_id", "ascending")])
-
-
-def _passages(items: pa.Table, rules: LeakRules) -> Iterator[_Passage]:
-    words, size = plain_words(items["text"].combine_chunks()), rules.excerpt_words
-    for item_id, item in zip(items["item_id"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
+    portion, chars = [], 0
+    for item in items.orderBy("item_id", "text").toLocalIterator():
+        portion.append(item)
+        chars += len(item.text)
+        if chars >= max_chars:
+            yield portion
+            portion, chars = [], 0
+    if portion:
+        yield portion
+
+
+def _passages(item_ids: list[int | None], words: Words, rules: LeakRules) -> Iterator[_Passage]:
+    size = rules.excerpt_words
+    for item_id, item in zip(item_ids, np.split(words.hashes(), words.bounds[1:-1])):
         if len(item) >= max(rules.min_words, 1):
             yield _Passage(item_id, True, item, len(item) * rules.max_edit_percent // 100)
         if len(item) > size:
@@ -130,12 +133,6 @@ def _passages(items: pa.Table, rules: LeakRules) -> Iterator[_Passage]:
                 yield _Passage(item_id, False, item[start : start + size], size * rules.max_edit_percent // 100)
 
 
-def _pair_bits(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The byte and the bit that stand for each pair of neighbouring words in a bitmap."""
-    slots = (ngram_hashes(words, 2) >> np.uint64(64 - _PAIR_BITS)).view(np.int64)
-    return slots >> 3, np.uint8(1) << (slots & 7).astype(np.uint8)
-
-
 def _clusters(owners: np.ndarray, numbers: np.ndarray, starts: np.ndarray, reach: int) -> Iterator[tuple[int, ...]]:
     """Merge a passage's nearby candidates in one text: the text, the passage, and the first and last start."""
     order = np.lexsort([starts, numbers])

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from stationcast.llm.batches import distinct, ranges
+from stationcast.llm.words import HashFilter
 
 _KEYS_PER_WALK = 4
 _PLACES_PER_KEY = 4
@@ -45,16 +46,16 @@ class WindowIndex:
         keys = self._keys(originals)
         order = np.argsort(keys, axis=None)
         self._sorted_keys, self._passages, self._count = keys.ravel()[order], order // keys.shape[1], len(passages)
+        self._known_keys = HashFilter(self._sorted_keys)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Those of ``starts`` at which the window of ``words`` shares a key with a passage, and that passage."""
         for some in self._portions(starts):
             keys = self._keys(words.take(some[:, None] + np.arange(self.width), mode="clip"))
-            first = np.searchsorted(self._sorted_keys, keys)
-            hit = self._sorted_keys.take(first, mode="clip") == keys
-            counts = np.searchsorted(self._sorted_keys, keys[hit], side="right") - first[hit]
-            windows = np.repeat(some[np.nonzero(hit)[0]], counts)
-            yield np.divmod(distinct(windows * self._count + self._passages[ranges(first[hit], counts)]), self._count)
+            hit = self._known_keys.may_hold(keys)
+            first, end = (np.searchsorted(self._sorted_keys, keys[hit], side) for side in ("left", "right"))
+            windows = np.repeat(some[np.nonzero(hit)[0]], end - first)
+            yield np.divmod(distinct(windows * self._count + self._passages[ranges(first, end - first)]), self._count)
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:
         """A row of keys for each row of words."""
@@ -71,13 +72,13 @@ class WindowIndex:
 
 def embed(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
     """The outputs by step, walk and window, for odd ``coins`` by step and walk. A walk stays on the last word."""
-    count, width = windows.shape
-    words, last = windows.ravel(), width * np.arange(1, count + 1) - 1
-    places = np.tile(last - width + 1, (coins.shape[1], 1))
-    outputs = np.empty((len(coins), *places.shape), np.uint64)
+    steps, walks, _ = coins.shape
+    words = np.pad(windows, [(0, 0), (0, steps - windows.shape[1])], "edge").ravel()
+    places = np.tile(steps * np.arange(len(windows)), (walks, 1))
+    outputs = np.empty((steps, *places.shape), np.uint64)
     for output, coin in zip(outputs, coins):
-        output[:] = words[places]
-        places = np.minimum(places + ((output * coin) >> np.uint64(63)).view(np.int64), last)
+        words.take(places, out=output, mode="clip")
+        places += (output * coin).view(np.int64) < 0
     return outputs
 
 

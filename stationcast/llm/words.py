@@ -47,6 +47,25 @@ class Words:
         return np.diff(bounds_of(values)[self.bounds])
 
 
+class HashFilter:
+    """A bitmap that tells, without a search, of most hashes that they are not among some ``known`` ones."""
+
+    def __init__(self, known: np.ndarray) -> None:
+        bits = len(known).bit_length() + 6
+        self._shift = np.uint64(64 - bits)
+        self._bitmap = np.zeros(1 << bits - 3, np.uint8)
+        np.bitwise_or.at(self._bitmap, *self._places(known))
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """True for all known hashes, and for at most about one in 64 of the others."""
+        byte, bit = self._places(hashes)
+        return self._bitmap[byte] & bit > 0
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = (hashes >> self._shift).view(np.int64)
+        return slots >> 3, np.uint8(1) << (slots & 7).astype(np.uint8)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the space and the characters from tab to carriage return."""
     lists = pc.ascii_split_whitespace(texts)
