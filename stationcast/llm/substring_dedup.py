@@ -60,7 +60,7 @@ def remove_repeated_substrings(docs: DataFrame, *, window: int = 100, crowd: int
     texts = id_and_text(one_row_per_id(docs))
     located = texts.join(_suspect_runs(texts, window, crowd), "doc_id", "left")
 
-    stretch = "anchor long, doc_id long, start long, text binary"
+    stretch = "anchor int, doc_id long, start long, text binary"
     stretches = map_batches(located.where("runs IS NOT NULL"), partial(_cut_stretches, window=window), stretch)
     by_anchor = stretches.repartition("anchor").sortWithinPartitions("anchor")
     firsts = map_batches(by_anchor, partial(_first_occurrences, window=window), "doc_id long, start long, windows long")
@@ -77,7 +77,8 @@ def _suspect_runs(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     # A run that follows an equal anchor in its batch is suspect already, and need not join that anchor's task.
     company = F.count("*").over(Window.partitionBy("anchor", F.when(F.col("follows"), F.col("doc_id"))))
     suspects = runs.withColumn("company", company).where("recurs OR company > 1")
-    suspects = stored(suspects.select("anchor", "doc_id", "start", "windows"), "suspect-runs")
+    # From here on anchors only route text, and it does no harm if a few of them share 32 bits.
+    suspects = stored(suspects.select(F.hash("anchor").alias("anchor"), "doc_id", "start", "windows"), "suspect-runs")
     is_crowded = (F.count("*") > crowd).alias("crowded")
     marked = with_group_totals(suspects, "anchor", is_crowded, spread_by="doc_id", having="crowded", how="left")
     listed = F.collect_list(F.struct("start", "windows", "anchor", F.col("crowded").isNotNull().alias("crowded")))
@@ -118,7 +119,7 @@ def _single_windows(stretches: pa.RecordBatch, window: int) -> Iterator[dict]:
     for _, windows in _substrings(stretches, owners, starts, np.full(len(starts), window)):
         windows = _earliest_copies(windows)
         keys = np.fromiter(map(xxh3_64_intdigest, utf8_bytes(windows["text"])), np.uint64)
-        yield {"anchor": keys.view(np.int64), **_columns(windows)}
+        yield {"anchor": keys.astype(np.int32), **_columns(windows)}
 
 
 def _substrings(
