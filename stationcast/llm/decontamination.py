@@ -30,14 +30,18 @@ class LeakRules:
     """What counts as quoting an item, in words without case and punctuation.
 
     A quotation may differ from its source by ``max_edit_percent`` of the source's words. The source is a whole
-    item or, so that partial quotations count too, one of its half-overlapping excerpts of ``excerpt_words``. Items
-    of fewer than ``min_words`` occur by chance and are no evidence. The search is tuned to find ``recall`` of the
-    quotations that use up all their edits, and always finds exact ones. An index, which is broadcast, covers at most
-    ``index_chars`` of the benchmark and one more item; a larger benchmark takes a pass over the corpus per index.
+    item or, so that partial quotations count too, one of its half-overlapping excerpts of ``excerpt_words``. An item
+    of over ``max_whole_words`` is found by its excerpts alone, as its edits cannot spoil all of them. Items of fewer
+    than ``min_words`` occur by chance and are no evidence.
+
+    The search always finds exact quotations, and is tuned to find ``recall`` of those that use up all their edits.
+    An index, which is broadcast, covers at most ``index_chars`` of the benchmark and one more item; a larger
+    benchmark takes a pass over the corpus per index.
     """
 
     max_edit_percent: int = 20
     excerpt_words: int = 16
+    max_whole_words: int = 200
     min_words: int = 5
     recall: float = 0.99
     index_chars: int = 2_000_000
@@ -126,7 +130,7 @@ def _portions(benchmark: DataFrame, max_chars: int) -> Iterator[list[Row]]:
 def _passages(item_ids: list[int | None], words: Words, rules: LeakRules) -> Iterator[_Passage]:
     size = rules.excerpt_words
     for item_id, item in zip(item_ids, np.split(words.hashes(), words.bounds[1:-1])):
-        if len(item) >= max(rules.min_words, 1):
+        if max(rules.min_words, 1) <= len(item) <= max(rules.max_whole_words, size):
             yield _Passage(item_id, True, item, len(item) * rules.max_edit_percent // 100)
         if len(item) > size:
             for start in (*range(0, len(item) - size, size // 2), len(item) - size):

@@ -79,6 +79,13 @@ def test_a_quotation_does_not_cross_documents(spark):
     assert find_leaks(docs, benchmark(spark)).where("contaminated").isEmpty()
 
 
+def test_a_very_long_item_is_found_by_its_excerpts_however_its_edits_are_spread(spark):
+    item = prose(20_000, 7)
+    quoted = " ".join("other" if place % 5 == 0 else word for place, word in enumerate(item.split()))
+    searched = find_leaks(corpus(spark, [quoted, item[-200:], prose(500, 8)]), benchmark(spark, [item]))
+    assert by_id(searched, "contaminated") == {0: True, 1: True, 2: False}
+
+
 def test_odd_items(spark):
     rows = [(1, None), (2, ""), (3, "?!"), (4, "one"), (None, ITEMS[0]), (5, ITEMS[1]), (5, ITEMS[1]), (6, ITEMS[1])]
     items, docs = spark.createDataFrame(rows, "item_id long, text string"), corpus(spark, ["one", *ITEMS[:2]])
