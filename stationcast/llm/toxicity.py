@@ -75,14 +75,14 @@ def is_held_out() -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1, and from nothing but their texts.
 
-    The sample is chosen by a hash of the text. Copies count once, and as toxic if any of them is labelled so. Null
+    The sample is chosen by a hash of the text. Copies count once, and as toxic if at least half of them are. Null
     ids and labels are ignored. Without any example, every text scores 0.5. The learner is sequential, so the
     bounded sample streams through one task, in an order that does not depend on how the input is partitioned.
     """
     texts = id_and_text(docs).withColumn("key", F.xxhash64("text"))
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     labelled = texts.drop("text").join(usable, "doc_id").groupBy("key")
-    examples = labelled.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    examples = labelled.agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).alias("toxic"))
     examples = stored(examples, "toxicity-examples")
     clean, toxic = (examples.where(F.col("toxic") == y).orderBy("key").limit(settings.max_per_class) for y in (0, 1))
     lessons = (
