@@ -19,6 +19,7 @@ from stationcast.llm.columns import whole_text
 
 # Working arrays take some tens of bytes per byte of text, so Spark's batches are cut down to about this size.
 SLICE_BYTES = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -30,22 +31,26 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def of_texts(function: Callable[[pa.Array], Iterable], result: str) -> Column:
     """The column of DDL type ``result`` that ``function`` computes from slices of ``text``, one value per text."""
-    _share_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(texts[rows]), arrow_type) for rows in slices(texts)])
+        values = pa.concat_arrays([pa.array(function(texts[rows]), arrow_type) for rows in slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(over_slices, result)(whole_text())
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict]], result: str) -> DataFrame:
     """Apply ``function`` to each partition. It yields dictionaries of the columns of the DDL schema ``result``."""
-    _share_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def typed(batches: Batches) -> Batches:
-        return (pa.RecordBatch.from_pydict(columns, schema) for columns in function(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in function(batches))
+        # Workers outlive their tasks, and Arrow would keep the most that any of them needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, result)
 
@@ -126,8 +131,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
-def _share_package(spark: SparkSession) -> None:
-    """Let Python workers look for the package where this process found it, so that a checkout runs uninstalled."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Give the session what Python workers need.
+
+    They also look for the package where this process found it, so that a checkout runs uninstalled. And unless the
+    session has a limit of its own, batches get a lower one, as each is held several times outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 8 * SLICE_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

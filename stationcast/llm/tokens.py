@@ -20,7 +20,7 @@ from stationcast.llm.words import split_words
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 1_000_000
 _MAX_KNOWN_WORD_BYTES = 32
 _WORDS_PER_CALL = 64
 _SEPARATOR = b" ~ "
@@ -53,7 +53,7 @@ class Encoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self._separator_ids = self._ids(_SEPARATOR)
         by_word = b"".join(map(self._ids, _SPACING_PROBE.split()))
         self._ignores_spacing = self._ids(_SPACING_PROBE) == by_word and bool(self._separator_ids)
@@ -74,16 +74,22 @@ class Encoder:
         return np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        words = utf8_bytes(vocabulary)
-        encoded = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.fromiter(self._encode_together(words[new]), object, len(new))
-        short = new[pc.binary_length(vocabulary).to_numpy()[new] <= _MAX_KNOWN_WORD_BYTES][:_KNOWN_WORDS]
-        # Frequent words turn up early, so the latest arrivals make room.
-        for _ in range(len(self._known) + len(short) - _KNOWN_WORDS):
-            self._known.popitem()
-        self._known.update(zip(words[short], encoded[short]))
-        return pa.array(encoded, pa.large_binary())
+        words = vocabulary.cast(pa.binary())
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = pa.array(self._encode_together(utf8_bytes(new_words)), pa.binary())
+        encoded = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return encoded.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Frequent words turn up early, so the latest arrivals make room."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_KNOWN_WORD_BYTES)[:_KNOWN_WORDS]
+        staying = _KNOWN_WORDS - len(short)
+        self._known_words = pa.concat_arrays([self._known_words[:staying], words.take(short)])
+        self._known_ids = pa.concat_arrays([self._known_ids[:staying], ids.take(short)])
 
     def _encode_together(self, words: np.ndarray) -> Iterator[bytes]:
         """Each word's ids. A call costs as much as a word, so words share one unless any has the separator's ids."""

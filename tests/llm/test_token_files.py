@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm import queries
+from stationcast.llm import queries, tokens
 from stationcast.llm.token_files import read_token_files, write_token_files
 from stationcast.llm.token_format import TokenFile, TokenWriter, pack_bits, unpack_bits
 from stationcast.llm.tokens import encoder_for
@@ -29,6 +29,13 @@ def test_the_encoder_gives_the_ids_of_whole_texts(tokenizer, texts):
     assert [one.tolist() for one in np.split(ids, bounds[1:-1])] == [library_ids(text, 2, tokenizer) for text in texts]
 
 
+def test_ids_stay_right_when_remembered_words_make_room(monkeypatch):
+    monkeypatch.setattr(tokens, "_KNOWN_WORDS", 150)
+    encoder = encoder_for(Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_TOKENIZER).read_text(encoding="utf-8"))
+    for text in (prose(words, seed) for seed, words in enumerate((100, 400, 20, 100, 100))):
+        assert encoder.encode(pa.array([text]), 2)[0].tolist() == library_ids(text, 2)
+
+
 @pytest.mark.parametrize("bits", range(1, 33))
 def test_ids_lie_bit_by_bit_in_a_row(bits):
     ids = np.append(np.random.default_rng(bits).integers(1 << bits, size=20), (1 << bits) - 1).astype("<u4")
