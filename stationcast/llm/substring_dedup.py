@@ -126,14 +126,14 @@ def _substrings(
     rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[slice, pa.RecordBatch]]:
     """Cut pieces out of the texts of ``rows``, a bounded amount at a time, and track where they lie."""
-    data, bounds = flat_bytes(rows["text"])
+    texts = utf8_bytes(rows["text"])
     for first, end in pairwise(run_bounds(bounds_of(lengths)[:-1] // SLICE_BYTES)):
         part = slice(first, end)
-        text = data[ranges(bounds[owners[part]] + starts[part], lengths[part])]
+        cuts = zip(texts[owners[part]], starts[part].tolist(), lengths[part].tolist())
         columns = {
             "doc_id": rows["doc_id"].take(owners[part]),
             "start": rows["start"].to_numpy()[owners[part]] + starts[part],
-            "text": binary_values(text, bounds_of(lengths[part])),
+            "text": pa.array([text[at : at + length] for text, at, length in cuts], pa.binary()),
         }
         yield part, pa.RecordBatch.from_pydict(columns)
 

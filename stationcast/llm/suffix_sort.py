@@ -33,14 +33,12 @@ def sorted_suffix_buckets(data: np.ndarray, starts: np.ndarray, bucket_size: int
     """
     padded = np.pad(data, (0, 3 * PERIOD))
     ranks = _rank_sample(padded, periods=len(data) // PERIOD + 2)
-    leads = strings_at(padded, starts, BUCKET_KEY_BYTES).view(">u8").astype(np.uint64)
-    stride = max(bucket_size // _SPLITTER_OVERSAMPLING, 1)
+    leads, stride = _leads(padded, starts), max(bucket_size // _SPLITTER_OVERSAMPLING, 1)
     buckets = np.searchsorted(np.sort(leads[::stride])[:: bucket_size // stride], leads)
     for bucket in distinct(buckets):
         suffixes = starts[buckets == bucket]
-        heads = strings_at(padded, suffixes, PERIOD)
-        order = np.argsort(heads, kind="stable")
-        yield _break_ties(suffixes[order], heads[order], ranks)
+        order, heads = _sort_by_first_period(padded, suffixes)
+        yield _break_ties(suffixes[order], heads, ranks)
 
 
 def strings_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -48,11 +46,23 @@ def strings_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return np.ndarray(len(data) - length + 1, f"S{length}", data, strides=1)[starts]
 
 
+def _leads(padded: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return strings_at(padded, starts, BUCKET_KEY_BYTES).view(">u8").astype(np.uint64)
+
+
+def _sort_by_first_period(padded: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes, and their first periods in it. A sort of integers does most of the work."""
+    rough = np.argsort(_leads(padded, starts))
+    heads = strings_at(padded, starts[rough], PERIOD)
+    exact = np.argsort(heads, kind="stable")
+    return rough[exact], heads[exact]
+
+
 def _rank_sample(padded: np.ndarray, periods: int) -> np.ndarray:
     """Rank the sampled suffixes by their first period, then double the compared length for those that still tie."""
-    heads = strings_at(padded, np.add.outer(PERIOD * np.arange(periods), COVER).ravel(), PERIOD)
-    count, order = len(heads), np.argsort(heads, kind="stable")
-    ranks, places, keys, ahead = np.empty(count, np.int64), np.arange(count), heads[order], len(COVER)
+    order, keys = _sort_by_first_period(padded, np.add.outer(PERIOD * np.arange(periods), COVER).ravel())
+    count, ahead = len(order), len(COVER)
+    ranks, places = np.empty(count, np.int64), np.arange(count)
     while len(places):
         first, size = _runs(keys)
         ranks[order] = places[first]
