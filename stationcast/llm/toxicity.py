@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import Batches, distinct, id_and_text, map_batches, of_texts, sliced
+from stationcast.llm.batches import Batches, bounds_of, distinct, id_and_text, map_batches, map_slices, of_texts
 from stationcast.llm.tables import stored
 from stationcast.llm.words import Words, combine, plain_words
 
@@ -25,18 +26,25 @@ class Ftrl:
     """The features, and how their weights are learned.
 
     Features are present or absent: words, their first ``stem_lengths`` letters, which inflected forms share, and
-    pairs of words with up to ``max_skip`` others between them. Pairs count as ``pair_value``, so they need more
-    evidence than words. A coordinate's rate is ``alpha / (beta + sqrt(its summed squared gradients))``, and its
-    weight stays 0 until its evidence exceeds ``l1``. At most ``max_per_class`` texts of each label are learned from.
+    pairs of words with up to ``max_skip`` others between them.
+
+    A present feature's value, from 0 to 1, is how far the toxic share of the texts that have it lies above that of
+    all texts. So that the rare words of a long toxic text are not learned by heart, the share is first lowered by
+    ``standard_errors`` and diluted with ``prior_texts`` average ones. Pairs count ``pair_value`` times as much.
+
+    A coordinate's rate is ``alpha / (beta + sqrt(its summed squared gradients))``, and its weight stays 0 until its
+    evidence exceeds ``l1``. At most ``max_per_class`` texts of each label are learned from.
     """
 
     hash_bits: int = 22
     stem_lengths: tuple[int, ...] = (4, 5)
     max_skip: int = 1
     pair_value: float = 0.25
-    alpha: float = 2.0
-    beta: float = 2.0
-    l1: float = 5.0
+    standard_errors: float = 2.0
+    prior_texts: int = 8
+    alpha: float = 10.0
+    beta: float = 0.5
+    l1: float = 0.3
     l2: float = 0.01
     epochs: int = 5
     max_per_class: int = 6_000
@@ -56,15 +64,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        bits = self.settings.hash_bits
-        weighted = np.zeros(1 << bits, bool)
-        weighted[self.slots] = True
-        margins = np.full(len(texts), self.bias)
-        for owners, slots, value in _features(texts, self.settings):
-            matter = weighted[slots]
-            owners, slots = np.divmod(distinct((owners[matter] << bits) | slots[matter]), 1 << bits)
-            margins += value * np.bincount(owners, self.weights[np.searchsorted(self.slots, slots)], len(texts))
-        return _sigmoid(margins)
+        owners, places = _features_among(texts, self.slots, self.settings)
+        return _sigmoid(self.bias + np.bincount(owners, self.weights[places], len(texts)))
 
 
 def is_held_out() -> Column:
@@ -76,26 +77,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl())
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1, and from nothing but their texts.
 
     The sample is chosen by a hash of the text. Copies count once, and as toxic if at least half of them are. Null
-    ids and labels are ignored. Without any example, every text scores 0.5. The learner is sequential, so the
-    bounded sample streams through one task, in an order that does not depend on how the input is partitioned.
+    ids and labels are ignored. Without any example, every text scores 0.5. Features are extracted and counted in
+    parallel. The updates are sequential, so the sample's feature numbers stream through one task, in an order that
+    does not depend on how the input is partitioned.
     """
-    texts = id_and_text(docs).withColumn("key", F.xxhash64("text"))
-    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
-    labelled = texts.drop("text").join(usable, "doc_id").groupBy("key")
-    examples = labelled.agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).alias("toxic"))
-    examples = stored(examples, "toxicity-examples")
-    clean, toxic = (examples.where(F.col("toxic") == y).orderBy("key").limit(settings.max_per_class) for y in (0, 1))
+    sample = _sample(docs, labels, settings.max_per_class)
+    slots, values = _feature_values(sample, settings)
     lessons = (
-        texts.join(F.broadcast(clean.union(toxic)), ["doc_id", "key"])
-        .distinct()
+        map_slices(sample, partial(_lessons, slots=slots, settings=settings), "key long, toxic int, places array<int>")
         .repartition(1)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.epochs))))
         .sortWithinPartitions("epoch", F.xxhash64("key", "epoch"))
-        .select("text", "toxic")
     )
-    learned = "bias double, slots array<long>, weights array<double>"
-    bias, slots, weights = map_batches(lessons, partial(_learn, settings=settings), learned).first() or (0.0, [], [])
-    return ToxicityModel(settings, bias, np.array(slots, np.int64), np.array(weights, float))
+    learned = map_batches(lessons, partial(_learn, values=values, settings=settings), "place long, weight double")
+    weights = np.zeros(len(slots) + 1)
+    places, nonzero = (column.to_numpy() for column in learned.toArrow().columns)
+    weights[places] = nonzero
+    used = np.flatnonzero(weights[:-1])
+    return ToxicityModel(settings, float(weights[-1]), slots[used], weights[used] * values[used])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.7) -> DataFrame:
@@ -108,44 +107,86 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _features(texts: pa.Array, settings: Ftrl) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each kind of feature: the text and the slot of every occurrence, and the kind's value."""
-    words = plain_words(texts)
+def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
+    """The distinct labelled texts with the lowest hashes: their ``key``, ``text`` and whether they are ``toxic``."""
+    texts = id_and_text(docs).withColumn("key", F.xxhash64("text"))
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
+    labelled = texts.drop("text").join(usable, "doc_id").groupBy("key")
+    examples = labelled.agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).cast("int").alias("toxic"))
+    examples = stored(examples, "toxicity-examples")
+    clean, toxic = (examples.where(F.col("toxic") == label).orderBy("key").limit(max_per_class) for label in (0, 1))
+    chosen = texts.join(F.broadcast(clean.union(toxic)), ["doc_id", "key"])
+    return stored(chosen.drop("doc_id").distinct(), "toxicity-sample")
+
+
+def _feature_values(sample: DataFrame, settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """The slots whose value is above 0, in order, and their values. A single toxic text is no evidence."""
+    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    counts = map_slices(sample, partial(_count_holders, settings=settings), "slot int, holders int, toxic int")
+    totals = counts.groupBy("slot").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+    holders = F.col("holders")
+    excess = F.col("toxic") - share * holders - settings.standard_errors * F.sqrt(share * (1 - share) * holders)
+    value = F.try_divide(excess, (1 - share) * (holders + settings.prior_texts)).alias("value")
+    valued = totals.where("toxic > 1").select("slot", value).where("value > 0").toArrow().sort_by("slot")
+    return valued["slot"].to_numpy(), valued["value"].to_numpy()
+
+
+def _features(texts: pa.Array, settings: Ftrl, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a ``wanted`` slot, in order. Odd slots are those of word pairs."""
+    words, bits = plain_words(texts), settings.hash_bits
     hashes, owners, remaining = words.hashes(), words.owners(), words.remaining()
-    kinds = [(owners, hashes, 1.0)]
+    kinds = [(owners, hashes, False)]
     for length in settings.stem_lengths:
         stems = Words(pc.utf8_slice_codeunits(words.vocabulary, 0, length), words.codes, words.bounds)
-        kinds.append((owners, stems.hashes(), 1.0))
+        kinds.append((owners, stems.hashes(), False))
     for gap in range(1, settings.max_skip + 2):
         first = np.flatnonzero(remaining > gap)
-        kinds.append((owners[first], combine(hashes[first], hashes[first + gap]), settings.pair_value))
-    for kind, (holders, keys, value) in enumerate(kinds):
-        slots = combine(keys + np.uint64(kind), np.uint64(0)) >> np.uint64(64 - settings.hash_bits)
-        yield holders, slots.view(np.int64), value
-
-
-def _examples(texts: pa.Array, settings: Ftrl) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct slots and their values. The last slot of all is the bias."""
-    owners, occurrences, values = zip(*_features(texts, settings))
-    cuts = (np.searchsorted(holders, np.arange(1, len(texts))) for holders in owners)
-    for by_kind in zip(*map(np.split, occurrences, cuts)):
-        present = [*map(distinct, by_kind), [1 << settings.hash_bits]]
-        slots, places = np.unique(np.concatenate(present), return_inverse=True)
-        yield slots, np.bincount(places, np.repeat([*values, 1.0], [len(kind) for kind in present]))
-
-
-def _learn(batches: Batches, settings: Ftrl) -> Iterator[dict]:
-    evidence, squares = np.zeros((2, (1 << settings.hash_bits) + 1))
-    for rows in sliced(batches):
-        for (slots, values), label in zip(_examples(rows["text"], settings), rows["toxic"].to_numpy()):
-            own_evidence, before = evidence[slots], squares[slots]
-            weights = _weights(own_evidence, before, settings)
-            gradient = (_sigmoid((weights * values).sum()) - label) * values
-            squares[slots] = after = before + gradient**2
-            evidence[slots] = own_evidence - gradient + (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-    slots = np.append(np.flatnonzero(evidence[:-1] > settings.l1), -1)
-    weights = _weights(evidence[slots], squares[slots], settings)
-    yield {"bias": weights[-1:], "slots": [slots[:-1]], "weights": [weights[:-1]]}
+        kinds.append((owners[first], combine(hashes[first], hashes[first + gap]), True))
+    found = []
+    for kind, (holders, keys, is_pair) in enumerate(kinds):
+        mixed = combine(keys + np.uint64(kind), np.uint64(0)) >> np.uint64(65 - bits)
+        slots = mixed.view(np.int64) << 1 | is_pair
+        matter = slice(None) if wanted is None else wanted[slots]
+        found.append(holders[matter] << bits | slots[matter])
+    return np.divmod(distinct(np.concatenate(found)), 1 << bits)
+
+
+def _features_among(texts: pa.Array, slots: np.ndarray, settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """Which text has which of some sorted ``slots``, by its place among them."""
+    wanted = np.zeros(1 << settings.hash_bits, bool)
+    wanted[slots] = True
+    owners, present = _features(texts, settings, wanted)
+    return owners, np.searchsorted(slots, present)
+
+
+def _count_holders(rows: pa.RecordBatch, settings: Ftrl) -> dict:
+    owners, present = _features(rows["text"], settings)
+    slots, places, holders = np.unique(present, return_inverse=True, return_counts=True)
+    in_toxic = rows["toxic"].to_numpy()[owners] == 1
+    return {"slot": slots, "holders": holders, "toxic": np.bincount(places[in_toxic], minlength=len(slots))}
+
+
+def _lessons(rows: pa.RecordBatch, slots: np.ndarray, settings: Ftrl) -> dict:
+    owners, places = _features_among(rows["text"], slots, settings)
+    by_text = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(rows) + 1)), places.astype(np.int32))
+    return {"key": rows["key"], "toxic": rows["toxic"], "places": by_text}
+
+
+def _learn(batches: Batches, values: np.ndarray, settings: Ftrl) -> Iterator[dict]:
+    """The weights other than 0, by their place in ``values``. The place after the last is the bias."""
+    bias, values = len(values), np.append(values, 1.0)
+    evidence, squares = np.zeros((2, len(values)))
+    for rows in batches:
+        listed, bounds = rows["places"].flatten().to_numpy(), bounds_of(rows["places"].value_lengths().to_numpy())
+        for (start, end), label in zip(pairwise(bounds), rows["toxic"].to_numpy()):
+            own = np.append(listed[start:end], bias)
+            before = squares[own]
+            weights = _weights(evidence[own], before, settings)
+            gradient = (_sigmoid((weights * values[own]).sum()) - label) * values[own]
+            squares[own] = after = before + gradient**2
+            evidence[own] += (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights - gradient
+    weights = _weights(evidence, squares, settings)
+    yield {"place": np.flatnonzero(weights), "weight": weights[weights != 0]}
 
 
 def _weights(evidence: np.ndarray, squares: np.ndarray, settings: Ftrl) -> np.ndarray:

@@ -54,6 +54,24 @@ def test_the_sample_is_bounded_and_may_be_empty(spark):
     assert train_toxicity(docs, labels_for(spark, 0)).scores(pa.array(["grobnik"])) == pytest.approx([0.5])
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_label_give_every_text_that_label(spark, label):
+    labels = labels_for(spark, 60).where(f"toxic = {label}")
+    one_sided = train_toxicity(corpus(spark, [None, "", *map(sentence, range(2, 60))]), labels)
+    assert len(one_sided.slots) == 0
+    assert one_sided.scores(pa.array(["", "grobnik"])) == pytest.approx([label, label], abs=0.05)
+
+
+def test_a_rare_insult_is_learned_from_long_texts_full_of_rare_words(spark):
+    def long_text(seed):
+        return f"{prose(400, seed)} {'xyzw'[seed // 10 % 4] * 6 if seed % 10 == 0 else ''}"
+
+    labels = spark.range(400).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS int) AS toxic")
+    learned = train_toxicity(corpus(spark, [*map(long_text, range(400))]), labels)
+    flagged = learned.scores(pa.array(map(long_text, range(1000, 1400)))) >= 0.7
+    assert flagged[::10].mean() > 0.9 and flagged.sum() - flagged[::10].sum() <= 3
+
+
 def test_the_report_is_accurate_on_the_held_out_third(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     rows = queries.toxicity_scores(spark, large_dir).join(labels, "doc_id", "left").toPandas()
