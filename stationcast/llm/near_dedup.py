@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from stationcast.llm.batches import Batches, flat_bytes, id_and_text, map_batches, map_slices, run_bounds, whole_groups
 from stationcast.llm.components import connected_components
-from stationcast.llm.groups import SALTS, join_groups, salts, with_group_totals
+from stationcast.llm.groups import SALTS, join_groups, join_salted, salts, with_group_totals
 from stationcast.llm.shingles import MinHash, merge_similar
 from stationcast.llm.tables import one_row_per_id, stored
 
@@ -121,19 +121,15 @@ def _remaining_tiles(members: DataFrame, settings: MinHash) -> DataFrame:
     block = in_fullest.over(Window.partitionBy("doc_id")).alias("block")
     placed = stored(unsettled.select("doc_id", "component_id", "bucket", outsider.alias("outsider"), block), "blocks")
 
-    blocks = placed.groupBy("bucket").agg(
-        F.collect_set("block").alias("all_blocks"),
-        F.collect_set(F.when(F.col("outsider"), F.col("block"))).alias("outsider_blocks"),
-        salts("doc_id"),
-    )
-    partners = F.when(F.col("outsider"), F.col("all_blocks")).otherwise(F.col("outsider_blocks"))
-    visits = (
-        join_groups(placed, blocks, "bucket", spread_by="doc_id")
-        .groupBy("doc_id", "component_id", "block")
-        .agg(F.explode(F.array_distinct(F.flatten(F.collect_list(partners)))).alias("partner"))
+    outsiders, insiders = placed.where("outsider"), placed.where("NOT outsider")
+    outer_blocks, inner_blocks = (
+        side.select("bucket", F.col("block").alias("partner")).distinct() for side in (outsiders, insiders)
     )
+    # In a hot bucket, either join is salted by the side that holds its heaviest component.
+    outwards = join_salted(placed, outer_blocks, "bucket", spread_by="doc_id")
+    inwards = join_salted(inner_blocks, outsiders, "bucket", spread_by="partner")
     tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
-    return visits.select("doc_id", "component_id", tile.alias("tile"))
+    return outwards.unionByName(inwards).select("doc_id", "component_id", tile.alias("tile")).distinct()
 
 
 def _sign(rows: pa.RecordBatch, settings: MinHash) -> dict:
