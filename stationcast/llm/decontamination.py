@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import bounds_of, of_texts, run_bounds
+from stationcast.llm.columns import whole_text
 from stationcast.llm.edit_search import WindowIndex, closest_match
-from stationcast.llm.tables import stored
+from stationcast.llm.tables import stored, unused_name
 from stationcast.llm.words import HashFilter, Words, ngram_hashes, plain_words
 
 _LEAKS = "array<struct<item_id: long, whole: boolean, edits: long, end_word: long>>"
@@ -36,7 +37,7 @@ class LeakRules:
 
     The search always finds exact quotations, and is tuned to find ``recall`` of those that use up all their edits.
     An index, which is broadcast, covers at most ``index_chars`` of the benchmark and one more item; a larger
-    benchmark takes a pass over the corpus per index.
+    benchmark takes a pass over the corpus per index, of which only the leaks are stored.
     """
 
     max_edit_percent: int = 20
@@ -63,13 +64,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     first. Items with a null text are ignored, repeated ones count once, and a null item id is reported as null.
     Null and empty documents are clean. Every row is searched alone and in full, so null and repeated ids pass through.
     """
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, items in enumerate(_portions(benchmark, rules.index_chars)):
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, rules))
-        # Storing the passes before keeps a worker from holding more than one index.
-        docs = stored(docs, "leaks") if number else docs
-        docs = docs.withColumn("leaks", F.concat("leaks", of_texts(partial(_search, index), _LEAKS)))
-    return docs.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    indexes = (broadcast(BenchmarkIndex(items, rules)) for items in _portions(benchmark, rules.index_chars))
+    searched = _with_leaks(docs, [of_texts(partial(_search, index), _LEAKS) for index in indexes])
+    return searched.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 class BenchmarkIndex:
@@ -109,6 +107,21 @@ class BenchmarkIndex:
         return [[(item, not partly, *rest) for item, (partly, *rest) in leaks.items()] for leaks in best]
 
 
+def _with_leaks(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """Add the ``leaks`` of all searches. All but the last run on their own, so a worker holds one index at a time."""
+    nothing = F.array().cast(_LEAKS)
+    *earlier, last = searches or [nothing]
+    if not earlier:
+        return docs.withColumn("leaks", last)
+    key, before = unused_name(docs, "key"), unused_name(docs, "before")
+    # The digest tells rows with the same id apart, and the id spreads copies of one text.
+    keyed = docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(whole_text(), 256)))
+    passes = (stored(keyed.select(key, F.explode(search).alias("leak")).distinct(), "leaks") for search in earlier)
+    found = reduce(lambda left, right: left.union(right), passes).groupBy(key).agg(F.collect_list("leak").alias(before))
+    joined = keyed.join(found, key, "left")
+    return joined.withColumn("leaks", F.concat(F.coalesce(before, nothing), last)).drop(key, before)
+
+
 def _search(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> list[list[tuple]]:
     return index.value.search(texts)
 

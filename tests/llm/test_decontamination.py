@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stationcast.llm import queries
+from stationcast.llm import queries, tables
 from stationcast.llm.decontamination import LeakRules, find_leaks
 from stationcast.llm.edit_search import closest_match
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_texts
@@ -73,6 +73,18 @@ def test_quotations_are_found_in_part_in_other_spelling_and_deep_in_a_text(spark
         assert {key: [(leak["item_id"], leak["whole"]) for leak in leaks] for key, leaks in found.items()} == expected
 
 
+def test_a_benchmark_in_portions_gives_odd_rows_the_same_leaks_and_stores_no_text(spark, tmp_path, monkeypatch):
+    first, last, both = ITEMS[0], ITEMS[-1], f"{ITEMS[1]} {prose(200_000, 0)} {ITEMS[-1]}"
+    rows = [(None, first), (None, None), (1, first), (1, first), (1, last), (1, "clean"), (2, both)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS before")
+    at_once = find_leaks(docs, benchmark(spark))
+    monkeypatch.setattr(tables, "shared_folder", lambda _: str(tmp_path))
+    in_portions = find_leaks(docs, benchmark(spark), LeakRules(index_chars=300))
+    assert in_portions.dtypes == at_once.dtypes
+    assert sorted(map(str, in_portions.collect())) == sorted(map(str, at_once.collect()))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(both) / 50
+
+
 def test_a_quotation_does_not_cross_documents(spark):
     words = ITEMS[1].split()
     docs = corpus(spark, [" ".join(words[:6]), " ".join(words[6:])]).coalesce(1).sortWithinPartitions("doc_id")
