@@ -14,6 +14,8 @@ _OPENSSH_MAGIC = b"openssh-key-v1\0"
 # The bytes in a signature, for the token algorithms of RFC 7518 that fix them. The others need at least 64.
 _SIGNATURE_BYTES = {"HS256": 32, "HS384": 48, "HS512": 64, "ES256": 64, "ES384": 96, "ES512": 132}
 _MIN_SIGNATURE_BYTES = 64
+# The encoding of a key on a 160-bit curve takes more.
+_MIN_KEY_BYTES = 24
 # No key format nests nearly as deep.
 _MAX_NESTING = 12
 
@@ -39,6 +41,11 @@ def private_key_kind(data: bytes) -> str | None:
         return None
 
 
+def is_encrypted_key(data: bytes, initial_vector: bytes) -> bool:
+    """Whether ``data`` can hold a key and consists of whole cipher blocks, each as long as the ``initial_vector``."""
+    return len(data) > _MIN_KEY_BYTES and len(data) % len(initial_vector) == 0
+
+
 def is_signed_token(token: str) -> bool:
     """Whether ``header.payload.signature`` has a JSON header and a signature that suits the header's algorithm."""
     header, payload, signature = map(decode_base64, token.split("."))
