@@ -37,7 +37,7 @@ class Ftrl:
     """
 
     hash_bits: int = 22
-    stem_lengths: tuple[int, ...] = (4, 5)
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     max_skip: int = 1
     pair_value: float = 0.25
     standard_errors: float = 2.0
@@ -131,19 +131,22 @@ def _feature_values(sample: DataFrame, settings: Ftrl) -> tuple[np.ndarray, np.n
     return valued["slot"].to_numpy(), valued["value"].to_numpy()
 
 
-def _features(texts: pa.Array, settings: Ftrl, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a ``wanted`` slot, in order. Odd slots are those of word pairs."""
-    words, bits = plain_words(texts), settings.hash_bits
+def _feature_keys(words: Words, settings: Ftrl) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """One kind of feature at a time: the text and the hash of each occurrence, and whether they are word pairs."""
     hashes, owners, remaining = words.hashes(), words.owners(), words.remaining()
-    kinds = [(owners, hashes, False)]
+    yield owners, hashes, False
     for length in settings.stem_lengths:
-        stems = Words(pc.utf8_slice_codeunits(words.vocabulary, 0, length), words.codes, words.bounds)
-        kinds.append((owners, stems.hashes(), False))
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
+        yield owners, Words(stems.dictionary, stems.indices.to_numpy()[words.codes], words.bounds).hashes(), False
     for gap in range(1, settings.max_skip + 2):
         first = np.flatnonzero(remaining > gap)
-        kinds.append((owners[first], combine(hashes[first], hashes[first + gap]), True))
-    found = []
-    for kind, (holders, keys, is_pair) in enumerate(kinds):
+        yield owners[first], combine(hashes[first], hashes[first + gap]), True
+
+
+def _features(texts: pa.Array, settings: Ftrl, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a ``wanted`` slot, in order. Odd slots are those of word pairs."""
+    bits, found = settings.hash_bits, []
+    for kind, (holders, keys, is_pair) in enumerate(_feature_keys(plain_words(texts), settings)):
         mixed = combine(keys + np.uint64(kind), np.uint64(0)) >> np.uint64(65 - bits)
         slots = mixed.view(np.int64) << 1 | is_pair
         matter = slice(None) if wanted is None else wanted[slots]

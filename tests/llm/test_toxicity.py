@@ -72,6 +72,15 @@ def test_a_rare_insult_is_learned_from_long_texts_full_of_rare_words(spark):
     assert flagged[::10].mean() > 0.9 and flagged.sum() - flagged[::10].sum() <= 3
 
 
+def test_new_forms_of_an_insult_are_told_from_a_harmless_word_that_starts_alike(spark):
+    def inflected(seed):
+        return f"{prose(20, seed)} snarf{'lex' if seed % 2 else 'oom'}{seed}"
+
+    learned = train_toxicity(corpus(spark, [*map(inflected, range(300))]), labels_for(spark, 300))
+    flagged = learned.scores(pa.array(map(inflected, range(1000, 1100)))) >= 0.7
+    assert flagged[1::2].all() and not flagged[::2].any()
+
+
 def test_the_report_is_accurate_on_the_held_out_third(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     rows = queries.toxicity_scores(spark, large_dir).join(labels, "doc_id", "left").toPandas()
