@@ -2,7 +2,8 @@
 
 No bucket is expanded into pairs. Documents are sent to *tiles* of bounded size, and a task compares those of a tile
 and returns a spanning forest of their links. A first pass, linear in the documents, connects nearly every group. A
-second covers all pairs that still share a bucket without being connected, so no candidate is lost.
+second covers all pairs that still share a bucket without being connected, so no candidate is lost. In between,
+crowded buckets lose the documents that have too many shingles of their own to be linked.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from stationcast.llm.tables import one_row_per_id, stored
 # What a document weighs in a block besides its shingles, so that very short ones do not crowd it.
 _BASE_WEIGHT = 64
 _SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
+_SHINGLE_SETS = "doc_id long, component_id long, shingles array<long>"
 
 
 def group_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -61,7 +63,8 @@ def _components(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, DataFram
         return map_batches(tiles, partial(_compare, settings=settings), "node long, root long")
 
     so_far = connected_components(links(_likeliest_tiles(members, settings)))
-    rest = links(_remaining_tiles(_with_component(members, so_far), settings))
+    thinned = _thin_crowds(_unsettled(_with_component(members, so_far)), candidates.drop("sketch"), settings)
+    rest = links(_remaining_tiles(_unsettled(thinned), settings))
     return signatures, connected_components(so_far.union(rest).union(copies))
 
 
@@ -86,10 +89,10 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
     return with_group_totals(banded, "bucket", *totals, spread_by="doc_id", having="members > 1").drop("members")
 
 
-def _block(load: Column, settings: MinHash, *side: Column) -> Column:
-    """The block that a member falls into when ``load`` is cut into blocks, differently in every bucket."""
-    part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(load / settings.block_shingles))
-    return F.xxhash64("bucket", *side, part)
+def _block(group: str, settings: MinHash) -> Column:
+    """The block that a document falls into when its group's ``load`` is cut up, differently in every ``group``."""
+    part = F.pmod(F.xxhash64("doc_id", group), F.ceil(F.col("load") / settings.block_shingles))
+    return F.xxhash64(group, part)
 
 
 def _likeliest_tiles(members: DataFrame, settings: MinHash) -> DataFrame:
@@ -99,27 +102,64 @@ def _likeliest_tiles(members: DataFrame, settings: MinHash) -> DataFrame:
     """
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("load"), "bucket"))
     fullest = members.withColumn("rank", rank).where("rank <= 2")
-    tile = _block(F.col("load"), settings)
+    tile = _block("bucket", settings)
     return fullest.select("doc_id", F.col("doc_id").alias("component_id"), tile.alias("tile"))
 
 
-def _remaining_tiles(members: DataFrame, settings: MinHash) -> DataFrame:
-    """Bring together all documents that share a bucket and lie in different components.
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components.
 
-    In each such pair, one is an *outsider* to the bucket's heaviest component. Every document gets a single block,
-    so a pair meets once however many bands it shares. A tile is a pair of blocks: outsiders visit all blocks of
-    their buckets, and the others only those that have an outsider.
+    Each has its bucket's ``load``, its ``lightest`` weight, its heaviest component as ``main``, and the number of
+    ``outsiders`` to that one.
     """
-    shares = members.groupBy("bucket", "component_id").agg(F.sum("weight").alias("share"), salts("doc_id"))
-    heaviest = F.max(F.struct("share", "component_id")).alias("main")
-    divided = shares.groupBy("bucket").agg(heaviest, F.count("*").alias("parts"), F.bit_or(SALTS).alias(SALTS))
-    unsettled = join_groups(members, divided.where("parts > 1"), "bucket", spread_by="doc_id")
+    members = members.select("doc_id", "component_id", "bucket", "weight")
+    shares = members.groupBy("bucket", "component_id").agg(
+        F.sum("weight").alias("load"), F.min("weight").alias("lightest"), F.count("*").alias("size"), salts("doc_id")
+    )
+    heaviest = F.max(F.struct("load", "component_id", "size"))
+    buckets = shares.groupBy("bucket").agg(
+        F.sum("load").alias("load"),
+        F.min("lightest").alias("lightest"),
+        heaviest["component_id"].alias("main"),
+        (F.sum("size") - heaviest["size"]).alias("outsiders"),
+        F.bit_or(SALTS).alias(SALTS),
+    )
+    return stored(join_groups(members, buckets.where("outsiders > 0"), "bucket", spread_by="doc_id"), "unsettled")
 
-    outsider = F.col("component_id") != F.col("main.component_id")
-    side_load = F.when(outsider, F.col("load") - F.col("main.share")).otherwise(F.col("main.share"))
-    in_fullest = F.max_by(_block(side_load, settings, outsider), F.struct("load", "bucket"))
-    block = in_fullest.over(Window.partitionBy("doc_id")).alias("block")
-    placed = stored(unsettled.select("doc_id", "component_id", "bucket", outsider.alias("outsider"), block), "blocks")
+
+def _thin_crowds(unsettled: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Take those documents out of the crowded buckets that cannot have a link there which is still to be found.
+
+    A document shares with such a partner at most its shingles that another component of the crowds holds, and the
+    partner has no fewer shingles than the bucket's lightest member. Counting them takes linear time, and clears the
+    buckets that a common passage or template fills with documents that differ too much.
+    """
+    crowded = F.col("outsiders") > settings.crowd
+    crowds = unsettled.where(crowded).select("doc_id", "component_id").distinct().join(texts, "doc_id")
+    sets = map_slices(crowds, partial(_list_shingles, settings=settings), _SHINGLE_SETS)
+    holdings = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
+    bridges = (F.min("component_id") != F.max("component_id")).alias("bridges")
+    bridging = with_group_totals(holdings, "shingle", bridges, spread_by="doc_id", having="bridges")
+    counts = stored(bridging.groupBy("doc_id").count(), "bridging-shingles")
+    overlap, size, least_size = F.col("count"), F.col("weight") - _BASE_WEIGHT, F.col("lightest") - _BASE_WEIGHT
+    may_link = 100 * overlap >= settings.min_percent * (size + F.greatest(least_size, overlap) - overlap)
+    return unsettled.join(counts, "doc_id", "left").where(~crowded | may_link)
+
+
+def _remaining_tiles(unsettled: DataFrame, settings: MinHash) -> DataFrame:
+    """Bring together all documents that share a bucket and lie in different components.
+
+    In each such pair, one is an outsider. Every document gets a single block, so a pair meets once however many
+    bands it shares. Its *home* is the main component of its fullest bucket and the side of it that it is on, and the
+    documents of one home fill blocks together. A tile is a pair of blocks: outsiders visit all blocks of their
+    buckets, and the others only those that have an outsider.
+    """
+    sided = unsettled.withColumn("outsider", F.col("component_id") != F.col("main"))
+    home = F.max_by(F.xxhash64("main", "outsider"), F.struct("load", "bucket")).alias("home")
+    homes = sided.groupBy("doc_id", "weight").agg(home)
+    loaded = with_group_totals(homes, "home", F.sum("weight").alias("load"), spread_by="doc_id")
+    blocks = loaded.select("doc_id", _block("home", settings).alias("block"))
+    placed = stored(sided.select("doc_id", "component_id", "bucket", "outsider").join(blocks, "doc_id"), "blocks")
 
     outsiders, insiders = placed.where("outsider"), placed.where("NOT outsider")
     outer_blocks, inner_blocks = (
@@ -144,6 +184,11 @@ def _sign(rows: pa.RecordBatch, settings: MinHash) -> dict:
     }
 
 
+def _list_shingles(rows: pa.RecordBatch, settings: MinHash) -> dict:
+    sets = [shingles.view(np.int64) for shingles in settings.shingle_sets(rows["text"])]
+    return {"doc_id": rows["doc_id"], "component_id": rows["component_id"], "shingles": sets}
+
+
 def _compare(batches: Batches, settings: MinHash) -> Iterator[dict]:
     min_agreement = settings.min_agreement()
     for rows in whole_groups(batches, "tile"):

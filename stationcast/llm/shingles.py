@@ -24,7 +24,8 @@ class MinHash:
 
     Signatures have ``bands`` times ``rows`` minima. A pair of similarity ``s`` shares no band with a chance of
     ``(1 - s ** rows) ** bands``: by default 3 in a million at 0.8, and 7 in a billion at 0.85. Candidates are
-    compared in blocks of about ``block_shingles``, which bounds a task's memory and limits no one's partners.
+    compared in blocks of about ``block_shingles``, which bounds a task's memory and limits no one's partners. A
+    bucket with over ``crowd`` documents outside its main group is thinned out first, which changes no result.
     """
 
     shingle_words: int = 5
@@ -32,6 +33,7 @@ class MinHash:
     bands: int = 32
     rows: int = 5
     block_shingles: int = 1 << 18
+    crowd: int = 32
     seed: int = 0
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from stationcast.llm import queries
+from stationcast.llm import near_dedup, queries
 from stationcast.llm.components import connected_components
 from stationcast.llm.near_dedup import drop_near_copies, group_near_copies
 from stationcast.llm.queries_sql import NEAR_DUPLICATES_SQL
@@ -62,6 +62,28 @@ def test_crowds_around_the_threshold_lose_no_link_whatever_the_block_size(spark,
     assert grouped(spark, texts, settings) == all_pairs(texts, settings)
 
 
+def test_a_common_passage_brings_no_unrelated_documents_together_and_hides_no_link(spark, monkeypatch):
+    def with_own_words(count, owner):
+        return " ".join([*(f"w{at}" for at in range(62)), *(f"own{owner}x{at}" for at in range(count))])
+
+    # The first two have 68 of their 80 shingles in common, which is exactly the threshold; the next two have 67.
+    pairs = [with_own_words(count, owner) for count, owner in ((20, 0), (8, 0), (20, 1), (7, 1))]
+    texts = [*pairs, *(with_own_words(20, owner) for owner in range(2, 400))]
+    compared, first_pass, second_pass = set(), near_dedup._likeliest_tiles, near_dedup._remaining_tiles
+
+    def recording(*arguments):
+        routes = second_pass(*arguments)
+        compared.update(row.doc_id for row in routes.collect())
+        return routes
+
+    monkeypatch.setattr(near_dedup, "_likeliest_tiles", lambda *arguments: first_pass(*arguments).limit(0))
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", recording)
+    settings = MinHash(shingle_words=3, min_percent=85, crowd=0)
+    expected = all_pairs(texts, settings)
+    assert grouped(spark, texts, settings) == expected and expected[1] == (68, 0, False)
+    assert {0, 1} <= compared <= {0, 1, 3}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_long_texts_count_to_their_end(spark):
     words = [f"w{number}" for number in range(104)]
     start, ends = prose(100_000, 0), [prose(30_000, 1), prose(30_000, 2), "the end"]
