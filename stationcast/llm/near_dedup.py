@@ -27,7 +27,6 @@ from stationcast.llm.tables import one_row_per_id, stored
 # What a document weighs in a block besides its shingles, so that very short ones do not crowd it.
 _BASE_WEIGHT = 64
 _SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
-_SHINGLE_SETS = "doc_id long, component_id long, shingles array<long>"
 
 
 def group_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -128,22 +127,22 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _thin_crowds(unsettled: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Take those documents out of the crowded buckets that cannot have a link there which is still to be found.
+    """Take those documents out of the crowded buckets that cannot have a link there.
 
-    A document shares with such a partner at most its shingles that another component of the crowds holds, and the
-    partner has no fewer shingles than the bucket's lightest member. Counting them takes linear time, and clears the
-    buckets that a common passage or template fills with documents that differ too much.
+    A document cannot share the shingles that it alone holds in the crowds, and no partner has fewer shingles than
+    the bucket's lightest member. Counting them takes linear time, as common shingles collapse before the shuffle.
+    It clears the buckets that a common passage or template fills with documents that differ too much.
     """
     crowded = F.col("outsiders") > settings.crowd
-    crowds = unsettled.where(crowded).select("doc_id", "component_id").distinct().join(texts, "doc_id")
-    sets = map_slices(crowds, partial(_list_shingles, settings=settings), _SHINGLE_SETS)
-    holdings = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    bridges = (F.min("component_id") != F.max("component_id")).alias("bridges")
-    bridging = with_group_totals(holdings, "shingle", bridges, spread_by="doc_id", having="bridges")
-    counts = stored(bridging.groupBy("doc_id").count(), "bridging-shingles")
-    overlap, size, least_size = F.col("count"), F.col("weight") - _BASE_WEIGHT, F.col("lightest") - _BASE_WEIGHT
+    crowds = texts.join(unsettled.where(crowded), "doc_id", "left_semi")
+    held = map_slices(crowds, partial(_count_holders, settings=settings), "shingle long, holders long, doc_id long")
+    totals = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+    own = stored(totals.where("holders = 1").groupBy("doc_id").count(), "own-shingles")
+
+    size, least_size = F.col("weight") - _BASE_WEIGHT, F.col("lightest") - _BASE_WEIGHT
+    overlap = size - F.coalesce("count", F.lit(0))
     may_link = 100 * overlap >= settings.min_percent * (size + F.greatest(least_size, overlap) - overlap)
-    return unsettled.join(counts, "doc_id", "left").where(~crowded | may_link)
+    return unsettled.join(own, "doc_id", "left").where(~crowded | may_link)
 
 
 def _remaining_tiles(unsettled: DataFrame, settings: MinHash) -> DataFrame:
@@ -184,9 +183,12 @@ def _sign(rows: pa.RecordBatch, settings: MinHash) -> dict:
     }
 
 
-def _list_shingles(rows: pa.RecordBatch, settings: MinHash) -> dict:
-    sets = [shingles.view(np.int64) for shingles in settings.shingle_sets(rows["text"])]
-    return {"doc_id": rows["doc_id"], "component_id": rows["component_id"], "shingles": sets}
+def _count_holders(rows: pa.RecordBatch, settings: MinHash) -> dict:
+    """Each distinct shingle of some rows, with the number of its holders and one of them."""
+    sets = settings.shingle_sets(rows["text"])
+    owners = np.repeat(rows["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+    shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    return {"shingle": shingles.view(np.int64), "holders": holders, "doc_id": owners[first]}
 
 
 def _compare(batches: Batches, settings: MinHash) -> Iterator[dict]:
