@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -88,6 +88,12 @@ def whole_groups(
     yield from unfinished
 
 
+def sorted_groups(batches: Batches, key: str) -> Batches:
+    """Re-cut rows that are sorted by an integer ``key`` into one batch per group, which must be of bounded size."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch[key].to_numpy())))
+    return (pa.concat_batches(list(parts)) for _, parts in groupby(runs, lambda run: run[key][0].as_py()))
+
+
 def utf8_bytes(texts: pa.Array) -> np.ndarray:
     """Each text as a ``bytes`` object."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

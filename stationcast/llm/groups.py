@@ -35,9 +35,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, *, spread_by: str,
     return rows.withColumn("_salt", _salt(spread_by)).join(repeated, [key, "_salt"], how).drop("_salt", SALTS)
 
 
-def join_salted(rows: DataFrame, others: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+def join_salted(rows: DataFrame, others: DataFrame, key: str, *, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which are read twice, with the ``others`` of their group, of which there may be several."""
-    return join_groups(rows, others.join(rows.groupBy(key).agg(salts(spread_by)), key), key, spread_by=spread_by)
+    with_salts = others.join(rows.groupBy(key).agg(salts(spread_by)), key)
+    return join_groups(rows, with_salts, key, spread_by=spread_by, how=how)
 
 
 def _salt(spread_by: str) -> Column:

@@ -1,7 +1,7 @@
 """Reports that apply one operator to a whole table of a data folder, with digests in place of bulky outputs.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.llm.clustering import cluster_vectors
 from stationcast.llm.columns import whole_text
 from stationcast.llm.decontamination import find_leaks
+from stationcast.llm.embedding_dedup import group_near_vectors
+from stationcast.llm.filter_audit import audit_filters, flag_later_copies
 from stationcast.llm.line_dedup import drop_common_lines
 from stationcast.llm.near_dedup import group_near_copies
 from stationcast.llm.packing import cut_documents, pack_pieces
@@ -18,7 +21,7 @@ from stationcast.llm.quality import judge_quality
 from stationcast.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from stationcast.llm.shingles import MinHash
 from stationcast.llm.substring_dedup import remove_repeated_substrings
-from stationcast.llm.tables import read_table, scratch_folder
+from stationcast.llm.tables import read_table, scratch_folder, stored
 from stationcast.llm.token_files import read_token_files, write_token_files
 from stationcast.llm.toxicity import is_held_out, score_toxicity, train_toxicity
 from stationcast.llm.url_filter import Rule, UrlModel, filter_urls
@@ -112,5 +115,47 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language at every step of every order, with their Shapley shares.
+
+    A text fails A with under 200 words, B if under half of them are distinct, C if over 3% of its characters are
+    capitals, D if it has one of ``#$%&*|``, and E if a smaller id has the same text. A null text is empty, and a
+    document is good or toxic if any of its labels says so.
+    """
+    text, words = whole_text(), F.col("words")
+    split = read_table(spark, data_dir, "documents").withColumn("words", F.array_remove(F.split(text, r"\s"), ""))
+    by_text = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)).cast("long") < F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    judged = split.withColumns(by_text).select("doc_id", "lang", *by_text, F.unhex(F.sha2(text, 256)).alias("digest"))
+    kinds = F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*kinds)
+    rows = flag_later_copies(stored(judged, "failures"), "digest", "E").join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(rows, {name: F.col(name) for name in "ABCDE"}, part=F.col("lang"), losses=losses).steps()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster out of 16 and its distance, the inertia of it and of all, and a digest of its centroid."""
+    clustering = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    (inertia,) = clustering.assignments.agg(F.try_sum("distance")).first()
+    one_row_per_cluster = clustering.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = clustering.assignments.join(F.broadcast(one_row_per_cluster), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group, at a cosine of 0.98 among the vectors with its label."""
+    return group_near_vectors(read_table(spark, data_dir, "embeddings"), within="label")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

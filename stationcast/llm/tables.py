@@ -59,13 +59,13 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return step(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key: a row without one is no document, and of rows that share one the greatest text stays.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Make ``key`` one: a row without it is dropped, and of rows that share it the greatest ``content`` stays.
 
-    The ids are checked first, so that texts are shuffled only if one of them does repeat.
+    The ids are checked first, so that the content is shuffled only if one of them does repeat.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    named = rows.where(F.col(key).isNotNull())
+    if named.groupBy(key).count().where("count > 1").isEmpty():
         return named
-    row = F.struct(*columns_of(docs))
-    return named.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
+    row = F.struct(*columns_of(rows))
+    return named.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")

@@ -6,6 +6,7 @@ import os
 import random
 from collections.abc import Mapping, Sequence
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,19 @@ def corpus(spark: SparkSession, texts: Sequence[str | None] | Mapping[int, str |
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
+def embeddings(rows: Sequence[tuple], kind: pa.DataType = pa.float32()) -> pa.Table:
+    """A table from rows of an id, a vector and a label."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(kind), "label": pa.int32()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def data_folder(folder: Path, **tables: pa.Table) -> str:
+    """Write the tables that a report reads."""
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def sample_texts(data_dir: str) -> dict[int, str | None]:
     """The documents of a data folder."""
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
