@@ -1,159 +1,225 @@
-"""Finding the documents that quote a benchmark item, word for word or with a few edits."""
+"""Finding the documents that quote a benchmark item, word for word or with a few edits.
+
+The corpus is searched in one pass, whatever the size of the benchmark. A small one is broadcast as an index, and the
+search shuffles nothing. Of a larger one only a screen is broadcast. The stretches of text that pass it are joined with
+the benchmark on their keys, and are verified in just those *shards* of it that have one of them.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import bounds_of, of_texts, run_bounds
+from stationcast.llm.batches import Batches, distinct, map_batches, map_slices, of_texts, sliced, sorted_groups
 from stationcast.llm.columns import whole_text
-from stationcast.llm.edit_search import WindowIndex, closest_match
+from stationcast.llm.edit_search import WindowKeys, window_keys, window_width
+from stationcast.llm.groups import join_salted
+from stationcast.llm.passage_index import (
+    WORD_BYTES,
+    PassageIndex,
+    Screen,
+    Stretches,
+    Texts,
+    passage_grams,
+    passage_keys,
+)
 from stationcast.llm.tables import stored, unused_name
-from stationcast.llm.words import HashFilter, Words, ngram_hashes, plain_words
+from stationcast.llm.words import HashFilter
+from stationcast.operators.skew import join_dimension
 
-_LEAKS = "array<struct<item_id: long, whole: boolean, edits: long, end_word: long>>"
-# Passages share a window size if their lengths differ by less than this factor.
-_SIZE_STEP = 1.25
+_LEAK = "item_id: long, whole: boolean, edits: long, end_word: long, n_words: long, n_items: long, passage_id: long"
+_LEAKS = f"array<struct<{_LEAK}>>"
+_SOURCE = ["item_ids", "whole", "n_words", "n_items", "passage_id"]
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as quoting an item, in words without case and punctuation.
 
-    A quotation may differ from its source by ``max_edit_percent`` of the source's words. The source is a whole
-    item or, so that partial quotations count too, one of its half-overlapping excerpts of ``excerpt_words``. An item
-    of over ``max_whole_words`` is found by its excerpts alone, as its edits cannot spoil all of them. Items of fewer
-    than ``min_words`` occur by chance and are no evidence.
+    A quotation may differ from its *passage* by ``max_edit_percent`` of the passage's words, rounded down, so a very
+    short one must be exact. A passage is a whole item of any length or, so that partial quotations count too, one of
+    its half-overlapping excerpts of ``excerpt_words``. In scripts without spaces, each character is a word.
 
     The search always finds exact quotations, and is tuned to find ``recall`` of those that use up all their edits.
-    An index, which is broadcast, covers at most ``index_chars`` of the benchmark and one more item; a larger
-    benchmark takes a pass over the corpus per index, of which only the leaks are stored.
+    ``index_words`` bounds the passages that are broadcast or indexed by one task, which changes only the plan.
     """
 
     max_edit_percent: int = 20
     excerpt_words: int = 16
-    max_whole_words: int = 200
-    min_words: int = 5
     recall: float = 0.99
-    index_chars: int = 2_000_000
+    index_words: int = 500_000
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_percent < 50 or self.excerpt_words < 2 or self.index_words < 1:
+            raise ValueError(f"Edits must stay under 50%, an excerpt needs two words and an index one: {self}.")
 
-class _Passage(NamedTuple):
-    item_id: int | None
-    whole: bool
-    words: np.ndarray
-    allowed_edits: int
+    def keys(self, width: int) -> WindowKeys:
+        """The keys of a size class, which are the same in every process."""
+        return window_keys(width, self.max_edit_percent, self.recall, self.seed)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``leaks``, one for each item of ``benchmark`` that the text quotes, and whether it is ``contaminated``.
 
-    A leak has the ``item_id``, whether the ``whole`` item or an excerpt was found, the exact number of ``edits``,
-    and the number of the document's words up to its end. Of several, a whole one wins, then the closest, then the
-    first. Items with a null text are ignored, repeated ones count once, and a null item id is reported as null.
-    Null and empty documents are clean. Every row is searched alone and in full, so null and repeated ids pass through.
+    A leak has the ``item_id``, whether the ``whole`` item or an excerpt was found, the exact number of ``edits``, and
+    the number of the document's words up to its end. Of several, a whole one wins, then the closest, then the first.
+    It also has the passage's ``n_words`` and the ``n_items`` that share it, by which a caller can discount chance and
+    boilerplate. A shared excerpt is credited to its first item; ``benchmark_passages`` has all by ``passage_id``.
+
+    Items without words cannot be quoted, repeated ones count once, and a null item id is reported as null. Null and
+    empty documents are clean. Every row is searched alone and in full, so null and repeated ids pass through. A text
+    may be as long as a task can hold, at some tens of bytes for each of its bytes.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    indexes = (broadcast(BenchmarkIndex(items, rules)) for items in _portions(benchmark, rules.index_chars))
-    searched = _with_leaks(docs, [of_texts(partial(_search, index), _LEAKS) for index in indexes])
+    passages = stored(_distinct_passages(benchmark_passages(benchmark, rules)), "passages")
+    words, widths = passages.agg(F.sum("n_words"), F.collect_set("width")).first()
+    if not words:
+        searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    elif words <= rules.index_words:
+        searched = _by_broadcast(docs, passages, widths, rules)
+    else:
+        searched = _by_join(docs, passages, widths, words, rules)
     return searched.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
-class BenchmarkIndex:
-    """The items and excerpts of rows with ``item_id`` and ``text``, in one ``WindowIndex`` per size."""
-
-    def __init__(self, items: list[Row], rules: LeakRules) -> None:
-        item_words = plain_words(pa.array([item.text for item in items]))
-        self._known_pairs = HashFilter(ngram_hashes(item_words.hashes(), 2))
-        by_size: dict[int, list[_Passage]] = defaultdict(list)
-        for passage in _passages([item.item_id for item in items], item_words, rules):
-            by_size[int(np.log(len(passage.words)) / np.log(_SIZE_STEP))].append(passage)
-        self._sizes = []
-        for passages in by_size.values():
-            _, _, words, allowed = zip(*passages)
-            # An edit breaks at most two of a passage's pairs of neighbouring words.
-            intact_pairs = min(len(one.words) - 1 - 2 * one.allowed_edits for one in passages)
-            reach = max(len(one.words) + one.allowed_edits for one in passages)
-            self._sizes.append((passages, intact_pairs, reach, WindowIndex(words, allowed, rules.recall, rules.seed)))
-
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
-        """Each text's leaks. Windows with too few of the benchmark's word pairs to be a quotation are not embedded."""
-        words = plain_words(texts)
-        hashes, bounds = words.hashes(), words.bounds
-        known_before = bounds_of(self._known_pairs.may_hold(ngram_hashes(hashes, 2)))
-        best: list[dict] = [{} for _ in range(len(texts))]
-        for passages, intact_pairs, reach, index in self._sizes:
-            known_ahead = np.pad(known_before, (0, reach), "edge")[reach:] - known_before
-            for starts, numbers in index.candidates(hashes, np.flatnonzero(known_ahead[: len(hashes)] >= intact_pairs)):
-                owners = np.searchsorted(bounds, starts, side="right") - 1
-                for row, number, first, last in _clusters(owners, numbers, starts, reach):
-                    item_id, whole, source, allowed = passages[number]
-                    start, end = max(first - reach, bounds[row]), min(last + reach + allowed, bounds[row + 1])
-                    edits, length = closest_match(source.tolist(), hashes[start:end].tolist())
-                    if edits <= allowed:
-                        leak = (not whole, edits, int(start + length - bounds[row]))
-                        best[row][item_id] = min(leak, best[row].get(item_id, leak))
-        return [[(item, not partly, *rest) for item, (partly, *rest) in leaks.items()] for leaks in best]
-
-
-def _with_leaks(docs: DataFrame, searches: list[Column]) -> DataFrame:
-    """Add the ``leaks`` of all searches. All but the last run on their own, so a worker holds one index at a time."""
-    nothing = F.array().cast(_LEAKS)
-    *earlier, last = searches or [nothing]
-    if not earlier:
-        return docs.withColumn("leaks", last)
-    key, before = unused_name(docs, "key"), unused_name(docs, "before")
+def benchmark_passages(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Each ``item_id`` with the ``passage_id`` and hashed ``words`` of itself, as ``whole``, and of its excerpts."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
+    cut = partial(_cut, excerpt_words=rules.excerpt_words)
+    passages = map_slices(items, cut, "item_id long, whole boolean, n_words long, width long, words binary")
+    return passages.distinct().withColumn("passage_id", F.xxhash64("whole", "words"))
+
+
+def _distinct_passages(passages: DataFrame) -> DataFrame:
+    # In a struct, a null id is collected too.
+    if_whole = F.collect_list(F.when(F.col("whole"), F.struct("item_id")))["item_id"]
+    credited = F.when(F.col("whole"), if_whole).otherwise(F.array(F.min("item_id")))
+    same = passages.groupBy(*passages.drop("item_id").columns)
+    return same.agg(credited.alias("item_ids"), F.count("*").alias("n_items"))
+
+
+def _by_broadcast(docs: DataFrame, passages: DataFrame, widths: list[int], rules: LeakRules) -> DataFrame:
+    table = pa.concat_batches(passages.toArrow().to_batches())
+    texts = Texts.unpack(table["words"])
+    index = PassageIndex(texts, rules.keys, rules.max_edit_percent)
+    screen = Screen([*map(rules.keys, widths)], HashFilter(passage_grams(texts, rules.keys)), HashFilter(index.keys))
+    shared = docs.sparkSession.sparkContext.broadcast((screen, index, table.select(_SOURCE)))
+    return docs.withColumn("leaks", of_texts(partial(_search, shared), _LEAKS))
+
+
+def _by_join(docs: DataFrame, passages: DataFrame, widths: list[int], words: int, rules: LeakRules) -> DataFrame:
+    sharded = passages.withColumn("shard", F.pmod("passage_id", F.lit(math.ceil(words / rules.index_words))))
+    wording = sharded.select("shard", "words")
+    keys = stored(map_batches(wording, partial(_keys, rules=rules), "key long, shard long").distinct(), "passage-keys")
+    grams = map_batches(wording, partial(_grams, rules=rules), "gram long")
+    filters = HashFilter.of_column(grams, "gram", words), HashFilter.of_column(keys, "key", keys.count())
+    screen = docs.sparkSession.sparkContext.broadcast(Screen([*map(rules.keys, widths)], *filters))
+
     # The digest tells rows with the same id apart, and the id spreads copies of one text.
-    keyed = docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(whole_text(), 256)))
-    passes = (stored(keyed.select(key, F.explode(search).alias("leak")).distinct(), "leaks") for search in earlier)
-    found = reduce(lambda left, right: left.union(right), passes).groupBy(key).agg(F.collect_list("leak").alias(before))
-    joined = keyed.join(found, key, "left")
-    return joined.withColumn("leaks", F.concat(F.coalesce(before, nothing), last)).drop(key, before)
-
-
-def _search(index: Broadcast[BenchmarkIndex], texts: pa.Array) -> list[list[tuple]]:
-    return index.value.search(texts)
-
-
-def _portions(benchmark: DataFrame, max_chars: int) -> Iterator[list[Row]]:
-    """The distinct items, fetched a bounded portion at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''").distinct()
-    portion, chars = [], 0
-    for item in items.orderBy("item_id", "text").toLocalIterator():
-        portion.append(item)
-        chars += len(item.text)
-        if chars >= max_chars:
-            yield portion
-            portion, chars = [], 0
-    if portion:
-        yield portion
-
-
-def _passages(item_ids: list[int | None], words: Words, rules: LeakRules) -> Iterator[_Passage]:
-    size = rules.excerpt_words
-    for item_id, item in zip(item_ids, np.split(words.hashes(), words.bounds[1:-1])):
-        if max(rules.min_words, 1) <= len(item) <= max(rules.max_whole_words, size):
-            yield _Passage(item_id, True, item, len(item) * rules.max_edit_percent // 100)
-        if len(item) > size:
-            for start in (*range(0, len(item) - size, size // 2), len(item) - size):
-                yield _Passage(item_id, False, item[start : start + size], size * rules.max_edit_percent // 100)
-
-
-def _clusters(owners: np.ndarray, numbers: np.ndarray, starts: np.ndarray, reach: int) -> Iterator[tuple[int, ...]]:
-    """Merge a passage's nearby candidates in one text: the text, the passage, and the first and last start."""
-    order = np.lexsort([starts, numbers])
-    owners, numbers, starts = owners[order], numbers[order], starts[order]
-    apart = (np.diff(owners) != 0) | (np.diff(numbers) != 0) | (np.diff(starts) > reach)
-    for first, end in pairwise(run_bounds(bounds_of(apart)[: len(starts)])):
-        yield owners[first], numbers[first], starts[first], starts[end - 1]
+    row_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(whole_text(), 256))
+    texts, name = docs.select(row_key.alias("row"), whole_text().alias("text")), unused_name(docs, "row")
+    suspects = map_batches(texts, partial(_suspects, screen), "row string, start long, words binary, keys array<long>")
+    tiles = _tiles(stored(suspects, "suspects"), keys, sharded, rules).repartition("tile").sortWithinPartitions("tile")
+    screen.unpersist()
+
+    verified = map_batches(tiles, partial(_verify, rules=rules), f"row string, start long, leaks {_LEAKS}")
+    leak = F.col("leak").withField("end_word", F.col("start") + F.col("leak.end_word"))
+    each = verified.select("row", "start", F.explode("leaks").alias("leak")).withColumn("leak", leak)
+    best = each.groupBy("row", "leak.item_id").agg(F.expr("min_by(leak, (NOT leak.whole, leak)) AS leak"))
+    found = stored(best.groupBy("row").agg(F.collect_list("leak")).toDF(name, "leaks"), "leaks")
+    joined = docs.drop("leaks").withColumn(name, row_key).join(found, name, "left").drop(name)
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array().cast(_LEAKS)))
+
+
+def _tiles(suspects: DataFrame, keys: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
+    """Bring each stretch together with the shards that have its keys. A shard with many stretches is repeated."""
+    suspects = suspects.withColumn("stretch", F.xxhash64("row", "start", "words"))
+    hits = suspects.select("stretch", F.explode("keys").alias("key")).distinct()
+    matched = join_salted(hits, keys, "key", spread_by="stretch")
+    routes = matched.groupBy("stretch", "shard").agg(F.collect_list("key").alias("keys"))
+    routed = stored(routes.join(suspects.drop("keys").distinct(), "stretch"), "routed-suspects")
+
+    load = F.sum(F.length("words") / WORD_BYTES + F.size("keys"))
+    parts = stored(routed.groupBy("shard").agg(F.ceil(load / rules.index_words).alias("parts")), "shard-parts")
+    stretches = join_dimension(routed, parts, ["shard"], "inner", ["stretch"])
+    dealt = stretches.withColumn("part", F.pmod("stretch", "parts"))
+    repeated = passages.join(parts, "shard").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    both = dealt.unionByName(repeated, allowMissingColumns=True)
+    return both.select(F.xxhash64("shard", "part").alias("tile"), "words", "row", "start", "keys", *_SOURCE)
+
+
+def _cut(items: pa.RecordBatch, excerpt_words: int) -> dict:
+    texts, passages = Texts.split(items["text"]), []
+    for row, (start, end) in enumerate(pairwise(texts.bounds.tolist())):
+        if end > start:
+            passages.append((row, True, start, end))
+        if (last := end - excerpt_words) > start:
+            passages += [(row, False, at, at + excerpt_words) for at in (*range(start, last, excerpt_words // 2), last)]
+    rows, whole, starts, ends = np.array(passages, np.int64).reshape(-1, 4).T
+    return {
+        "item_id": items["item_id"].take(rows),
+        "whole": whole > 0,
+        "n_words": ends - starts,
+        "width": [window_width(length) for length in (ends - starts).tolist()],
+        "words": texts.pack(starts, ends),
+    }
+
+
+def _search(shared: Broadcast[tuple[Screen, PassageIndex, pa.RecordBatch]], strings: pa.Array) -> list[list[tuple]]:
+    (screen, index, sources), texts = shared.value, Texts.split(strings)
+    return _leaks(index.verify(texts, screen.hits(texts)), sources, len(strings))
+
+
+def _keys(batches: Batches, rules: LeakRules) -> Iterator[dict]:
+    for rows in batches:
+        for keys, numbers in passage_keys(Texts.unpack(rows["words"]), rules.keys):
+            yield {"key": keys.view(np.int64), "shard": rows["shard"].take(numbers)}
+
+
+def _grams(batches: Batches, rules: LeakRules) -> Iterator[dict]:
+    return ({"gram": passage_grams(Texts.unpack(rows["words"]), rules.keys).view(np.int64)} for rows in batches)
+
+
+def _suspects(screen: Broadcast[Screen], batches: Batches) -> Iterator[dict]:
+    for rows in sliced(batches):
+        texts = Texts.split(rows["text"])
+        for hits in screen.value.hits(texts):
+            _, starts, ends = Stretches.merged([hits._replace(labels=np.zeros_like(hits.starts))])
+            owners, keys = texts.owners(starts), np.split(hits.labels, np.searchsorted(hits.starts, starts[1:]))
+            yield {
+                "row": rows["row"].take(owners),
+                "start": starts - texts.bounds[owners],
+                "words": texts.pack(starts, ends),
+                "keys": [distinct(own).view(np.int64) for own in keys],
+            }
+
+
+def _verify(batches: Batches, rules: LeakRules) -> Iterator[dict]:
+    for tile in sorted_groups(batches, "tile"):
+        stretches, passages = tile.filter(tile["row"].is_valid()), tile.filter(tile["row"].is_null())
+        index = PassageIndex(Texts.unpack(passages["words"]), rules.keys, rules.max_edit_percent)
+        texts, owners = Texts.unpack(stretches["words"]), stretches["keys"].value_parent_indices().to_numpy()
+        keys = stretches["keys"].flatten().to_numpy().view(np.uint64)
+        matches = index.verify(texts, [Stretches(keys, texts.bounds[owners], texts.bounds[owners + 1])])
+        leaks = _leaks(matches, passages.select(_SOURCE), len(stretches))
+        yield {"row": stretches["row"], "start": stretches["start"], "leaks": leaks}
+
+
+def _leaks(matches: dict[tuple[int, int], tuple[int, int]], sources: pa.RecordBatch, texts: int) -> list[list[tuple]]:
+    """For each text, its best match with each item."""
+    best: list[dict] = [{} for _ in range(texts)]
+    for (row, number), match in matches.items():
+        item_ids, whole, *about = (column[number].as_py() for column in sources.columns)
+        leak = (not whole, *match, *about)
+        for item_id in item_ids:
+            best[row][item_id] = min(leak, best[row].get(item_id, leak))
+    return [[(item_id, not partly, *rest) for item_id, (partly, *rest) in leaks.items()] for leaks in best]

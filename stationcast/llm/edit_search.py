@@ -9,76 +9,81 @@ outputs equal in many places, and a few sampled places make a locality-sensitive
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 
-from stationcast.llm.batches import distinct, ranges
-from stationcast.llm.words import HashFilter
-
 _KEYS_PER_WALK = 4
 _PLACES_PER_KEY = 4
-_WALK_COUNTS = (4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
+# The longer two walks have been parted, the less likely they are to meet, so no walk goes farther than this.
+_WALK_WORDS = 64
+_WALK_COUNTS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
 _TRIALS = 500
 _OUTPUTS_AT_ONCE = 1 << 19
 
 
-class WindowIndex:
-    """Finds the windows that resemble any of some ``passages`` of similar length. A window is as long as the shortest.
+def window_width(words: int) -> int:
+    """The size class of a passage: its number of words, rounded down to three binary digits."""
+    dropped = max(words.bit_length() - 3, 0)
+    return words >> dropped << dropped
+
+
+class WindowKeys:
+    """The keys of the windows, and of the passages, of one size class. The walks are spread over a window's ``width``.
 
-    Walks are added until the keys find ``recall`` of trial copies that have all their ``allowed_edits``, made at
-    random. A scan does better than that, since it also tries the neighbouring windows.
+    Walks are added until the keys find ``recall`` of trial copies that have all their edits, made at random. A scan
+    does better than that, since it also tries the neighbouring windows.
+
+    A copy has at most ``most_edits`` and is at most ``reach`` long. It keeps ``intact_grams`` or more of its
+    passage's runs of ``gram_words``: of its word pairs, unless all of those may be broken.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], allowed_edits: Sequence[int], recall: float, seed: int) -> None:
-        random = np.random.RandomState(seed)
-        self.width = min(map(len, passages))
-        originals = np.array([passage[: self.width] for passage in passages])
-        tried = random.randint(len(passages), size=_TRIALS)
-        copies = np.array([_edited(passages[one], allowed_edits[one], random)[: self.width] for one in tried])
+    def __init__(self, width: int, edit_percent: int, recall: float, seed: int) -> None:
+        lengths = np.arange(width, width + (1 << max(width.bit_length() - 3, 0)))
+        edits = lengths * edit_percent // 100
+        self.width, self.most_edits, self.reach = width, int(edits[-1]), int(lengths[-1] + edits[-1])
+        self.gram_words = 2 if (lengths - 1 - 2 * edits).min() > 0 else 1
+        self.intact_grams = int((lengths - self.gram_words + 1 - self.gram_words * edits).min())
+
+        random, walked = np.random.RandomState(seed), min(width, _WALK_WORDS)
+        trial_words = min(lengths[np.argmax(edits / lengths)], 2 * walked)
+        originals = _random_words(random, (_TRIALS, trial_words))
+        copies = np.array([_edited(one, trial_words * edit_percent // 100, random)[:walked] for one in originals])
+        trials, starts = np.concatenate([originals[:, :walked], copies]).ravel(), walked * np.arange(2 * _TRIALS)
         for walks in _WALK_COUNTS:
-            self._coins = _random_words(random, (2 * self.width, walks, 1))
-            self._places = random.randint(2 * self.width, size=(_PLACES_PER_KEY, _KEYS_PER_WALK, walks))
+            self._offsets = np.zeros((walks, 1), np.int64)
+            self._coins = _random_words(random, (2 * walked, walks, 1))
+            self._places = random.randint(2 * walked, size=(_PLACES_PER_KEY, _KEYS_PER_WALK, walks))
             self._factors = _random_words(random, (*self._places.shape, 1))
-            if (self._keys(copies) == self._keys(originals[tried])).any(axis=1).mean() >= recall:
+            keys = np.concatenate([keys for _, keys in self.of_windows(trials, starts)])
+            if (keys[:_TRIALS] == keys[_TRIALS:]).any(axis=1).mean() >= recall:
                 break
         else:
             raise ValueError(f"A recall of {recall} is out of reach with so many edits.")
-        keys = self._keys(originals)
-        order = np.argsort(keys, axis=None)
-        self._sorted_keys, self._passages, self._count = keys.ravel()[order], order // keys.shape[1], len(passages)
-        self._known_keys = HashFilter(self._sorted_keys)
-
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Those of ``starts`` at which the window of ``words`` shares a key with a passage, and that passage."""
-        for some in self._portions(starts):
-            keys = self._keys(words.take(some[:, None] + np.arange(self.width), mode="clip"))
-            hit = self._known_keys.may_hold(keys)
-            first, end = (np.searchsorted(self._sorted_keys, keys[hit], side) for side in ("left", "right"))
-            windows = np.repeat(some[np.nonzero(hit)[0]], end - first)
-            yield np.divmod(distinct(windows * self._count + self._passages[ranges(first, end - first)]), self._count)
-
-    def _keys(self, windows: np.ndarray) -> np.ndarray:
-        """A row of keys for each row of words."""
-        keys, walks = [], np.arange(self._coins.shape[1])
-        for some in self._portions(windows):
-            sampled = embed(some, self._coins)[self._places, walks]
-            keys.append((sampled * self._factors).sum(axis=0).reshape(-1, len(some)).T)
-        return np.concatenate(keys)
-
-    def _portions(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        size = max(_OUTPUTS_AT_ONCE // self._coins.size, 1)
-        return (rows[start : start + size] for start in range(0, len(rows), size))
-
-
-def embed(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
-    """The outputs by step, walk and window, for odd ``coins`` by step and walk. A walk stays on the last word."""
-    steps, walks, _ = coins.shape
-    words = np.pad(windows, [(0, 0), (0, steps - windows.shape[1])], "edge").ravel()
-    places = np.tile(steps * np.arange(len(windows)), (walks, 1))
-    outputs = np.empty((steps, *places.shape), np.uint64)
+        self._offsets = np.linspace([0], [width - walked], walks).astype(np.int64)
+
+    def of_windows(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some of ``starts`` at a time, and a row of keys for the window of ``words`` at each."""
+        at_once, walks = _OUTPUTS_AT_ONCE // self._coins.size, np.arange(len(self._offsets))
+        for first in range(0, len(starts), at_once):
+            some = starts[first : first + at_once]
+            sampled = embed(words, some + self._offsets, self._coins)[self._places, walks]
+            yield some, (sampled * self._factors).sum(axis=0, initial=self.width).reshape(-1, len(some)).T
+
+
+window_keys = cache(WindowKeys)
+
+
+def embed(words: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray:
+    """The outputs by step, walk and window, from ``starts`` by walk and window, for odd ``coins`` by step and walk.
+
+    A walk covers half as many words as it has steps, and then stays on the last.
+    """
+    places, last = starts.copy(), starts + len(coins) // 2 - 1
+    outputs = np.empty((len(coins), *places.shape), np.uint64)
     for output, coin in zip(outputs, coins):
         words.take(places, out=output, mode="clip")
-        places += (output * coin).view(np.int64) < 0
+        places += ((output * coin).view(np.int64) < 0) & (places < last)
     return outputs
 
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stationcast.llm.batches import bounds_of, flat_bytes, utf8_bytes
@@ -48,16 +50,25 @@ class Words:
 
 
 class HashFilter:
-    """A bitmap that tells, without a search, of most hashes that they are not among some ``known`` ones."""
+    """A bitmap of at most 32 MB that tells, without a search, of most hashes that they are not among ``known`` ones."""
 
-    def __init__(self, known: np.ndarray) -> None:
-        bits = len(known).bit_length() + 6
+    def __init__(self, known: np.ndarray, room: int = 0) -> None:
+        bits = min(max(len(known), room).bit_length() + 6, 28)
         self._shift = np.uint64(64 - bits)
         self._bitmap = np.zeros(1 << bits - 3, np.uint8)
         np.bitwise_or.at(self._bitmap, *self._places(known))
 
+    @classmethod
+    def of_column(cls, rows: DataFrame, column: str, count: int) -> HashFilter:
+        """The filter of about ``count`` hashes in a table. Only the bitmap is collected."""
+        built = cls(np.empty(0, np.uint64), room=count)
+        slots = rows.select(F.shiftrightunsigned(column, int(built._shift)).alias("slot"))
+        parts = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        built._bitmap.view("<i8")[parts[0].to_numpy()] = parts[1].to_numpy()
+        return built
+
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        """True for all known hashes, and for at most about one in 64 of the others."""
+        """True for all known hashes, and for about one in 64 of the others while under four million are known."""
         byte, bit = self._places(hashes)
         return self._bitmap[byte] & bit > 0
 

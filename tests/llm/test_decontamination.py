@@ -2,16 +2,23 @@
 
 import json
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from stationcast.llm import queries, tables
-from stationcast.llm.decontamination import LeakRules, find_leaks
+from stationcast.llm import passage_index, queries, tables
+from stationcast.llm.decontamination import LeakRules, benchmark_passages, find_leaks
 from stationcast.llm.edit_search import closest_match
+from stationcast.llm.passage_index import PassageIndex, Screen, Texts, passage_grams
+from stationcast.llm.words import HashFilter
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_texts
 
+IN_SHARDS = LeakRules(index_words=80)
 ITEMS = [prose(words, 1000 + words) for words in (8, 12, 15, 20, 33, 60, 150)]
 
 
@@ -30,6 +37,11 @@ def by_table(passage, words):
     return best
 
 
+def leaks_of(searched, *fields):
+    found = by_id(searched.where("contaminated"), "leaks")
+    return {doc_id: [tuple(map(leak.get, fields)) for leak in leaks] for doc_id, leaks in found.items()}
+
+
 def edited(text, edits, draw):
     words = text.split()
     for _ in range(edits):
@@ -51,9 +63,9 @@ def test_recall_reaches_its_target_and_nothing_beyond_the_edit_limit_is_reported
         texts.append(f"{prose(doc_id % 3 * 5, doc_id)} {quoted} {prose(doc_id % 5 * 3, doc_id + 5000)}")
         edits, end = by_table(words, texts[-1].split())
         if edits <= len(words) // 5:
-            expected[doc_id] = [{"item_id": item_id, "whole": True, "edits": edits, "end_word": end}]
+            expected[doc_id] = [(item_id, True, edits, end)]
     searched = find_leaks(corpus(spark, texts), benchmark(spark), LeakRules(excerpt_words=1000))
-    found = by_id(searched.where("contaminated"), "leaks")
+    found = leaks_of(searched, "item_id", "whole", "edits", "end_word")
     assert all(leaks == expected.get(doc_id) for doc_id, leaks in found.items())
     assert len(found) >= 0.99 * len(expected) > 600
 
@@ -68,21 +80,84 @@ def test_quotations_are_found_in_part_in_other_spelling_and_deep_in_a_text(spark
         *ODD_TEXTS,
     ]
     expected = {0: [(5, True)], 1: [(5, False)], 2: [(0, True), (1, True)]}
-    for rules in (LeakRules(), LeakRules(index_chars=300)):
-        found = by_id(find_leaks(corpus(spark, texts), benchmark(spark), rules).where("contaminated"), "leaks")
-        assert {key: [(leak["item_id"], leak["whole"]) for leak in leaks] for key, leaks in found.items()} == expected
-
-
-def test_a_benchmark_in_portions_gives_odd_rows_the_same_leaks_and_stores_no_text(spark, tmp_path, monkeypatch):
+    for rules in (LeakRules(), IN_SHARDS):
+        assert leaks_of(find_leaks(corpus(spark, texts), benchmark(spark), rules), "item_id", "whole") == expected
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), IN_SHARDS], ids=["broadcast", "joined"])
+def test_whole_and_partial_quotations_are_those_of_trying_every_passage_everywhere(spark, no_broadcast, rules):
+    draw, texts, expected = random.Random(1), [], set()
+    for doc_id in range(350):
+        words = ITEMS[doc_id % 7].split()
+        taken = words[draw.randrange(len(words) // 2) :][: draw.randrange(12, 40)] if doc_id % 2 else words
+        texts.append(f"{prose(doc_id % 4 * 9, doc_id)} {edited(' '.join(taken), len(taken) // 5, draw)}")
+        for item_id, item in enumerate(map(str.split, ITEMS)):
+            excerpts = [item[at : at + 16] for at in (*range(0, len(item) - 16, 8), len(item) - 16) if len(item) > 16]
+            tried = [(own is not item, *closest_match(own, texts[-1].split()), len(own)) for own in (item, *excerpts)]
+            if best := min((leak for leak in tried if leak[1] <= leak[3] // 5), default=None):
+                expected.add((doc_id, item_id, not best[0], *best[1:]))
+    searched = find_leaks(corpus(spark, texts), benchmark(spark), rules)
+    leaks = leaks_of(searched, "item_id", "whole", "edits", "end_word", "n_words")
+    found = {(doc_id, *leak) for doc_id, own in leaks.items() for leak in own}
+    assert {leak[:2] for leak in found} <= {leak[:2] for leak in expected}
+    assert len(found & expected) >= 0.99 * len(expected) and min(Counter(leak[2] for leak in expected).values()) > 40
+
+
+def test_items_of_every_length_and_without_spaces_are_found_whole(spark):
+    # The last item is a made-up question in Chinese, of 18 characters besides its punctuation.
+    lengths, draw = (1, 2, 4, 64, 65, 200, 201, 2000), random.Random(2)
+    items = [" ".join(f"i{length}w{at}" for at in range(length)) for length in lengths]
+    texts = [f"{prose(30, 1)} {item} {prose(30, 2)}" for item in items]
+    expected = {at: [(at, True, 0, 30 + length, length)] for at, length in enumerate(lengths)}
+    for at in (5, 6, 7):
+        for copy in (edited(items[at], lengths[at] // 5, draw), items[at].split(maxsplit=lengths[at] // 5)[-1]):
+            expected[len(texts)] = [(at, True, *closest_match(items[at].split(), copy.split()), lengths[at])]
+            texts.append(copy)
+    items.append("一个车站有十辆车，借走三辆，还剩下多少辆？")
+    expected[len(texts)] = [(len(lengths), True, 0, 21, 18)]
+    texts += [f"请回答{items[-1]}七辆", "i4w0 i4w1 other i4w3"]
+    searched = find_leaks(corpus(spark, texts), benchmark(spark, items))
+    assert leaks_of(searched, "item_id", "whole", "edits", "end_word", "n_words") == expected
+
+
+def test_a_preamble_that_many_items_share_is_verified_and_reported_once(spark, monkeypatch):
+    rules, preamble = LeakRules(), prose(24, 0)
+    items = [f"{preamble} " + " ".join(f"i{item}w{at}" for at in range(12)) for item in range(1600)]
+    texts = [f"{prose(50, 1)} {preamble} {prose(50, 2)}", items[700]]
+    searched = find_leaks(corpus(spark, texts), benchmark(spark, items))
+    found = leaks_of(searched, "item_id", "whole", "n_items", "passage_id")
+    assert [leak[:3] for leak in (*found[0], *found[1])] == [(0, False, 1600), (0, False, 1600), (700, True, 1)]
+    listed = benchmark_passages(benchmark(spark, items)).toArrow()
+    assert listed["passage_id"].to_pylist().count(found[0][0][3]) == 1600
+
+    passages, quoting = Texts.unpack(listed["words"].unique()), Texts.split(pa.array(texts[:1]))
+    index, verified = PassageIndex(passages, rules.keys, rules.max_edit_percent), []
+    filters = HashFilter(passage_grams(passages, rules.keys)), HashFilter(index.keys)
+    monkeypatch.setattr(passage_index, "closest_match", lambda *pair: verified.append(pair[0]) or closest_match(*pair))
+    assert len(index.verify(quoting, Screen([rules.keys(16), rules.keys(32)], *filters).hits(quoting))) == 2
+    assert len(verified) == len({*map(tuple, verified)}) < 10
+
+
+def test_a_benchmark_of_ten_indexes_takes_one_pass_to_search_and_one_to_label(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    docs = corpus(spark, [*ITEMS, "clean"]).withColumn("text", counted("text"))
+    assert benchmark_passages(benchmark(spark)).agg(F.sum("n_words")).first()[0] >= 10 * 75
+    assert sum(by_id(find_leaks(docs, benchmark(spark), LeakRules(index_words=75)), "contaminated").values()) == 7
+    assert reads.value == 2 * 8
+
+
+def test_a_benchmark_in_shards_gives_odd_rows_the_same_leaks_and_stores_only_stretches(spark, tmp_path, monkeypatch):
     first, last, both = ITEMS[0], ITEMS[-1], f"{ITEMS[1]} {prose(200_000, 0)} {ITEMS[-1]}"
     rows = [(None, first), (None, None), (1, first), (1, first), (1, last), (1, "clean"), (2, both)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS before")
     at_once = find_leaks(docs, benchmark(spark))
     monkeypatch.setattr(tables, "shared_folder", lambda _: str(tmp_path))
-    in_portions = find_leaks(docs, benchmark(spark), LeakRules(index_chars=300))
-    assert in_portions.dtypes == at_once.dtypes
-    assert sorted(map(str, in_portions.collect())) == sorted(map(str, at_once.collect()))
-    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(both) / 50
+    in_shards = find_leaks(docs, benchmark(spark), IN_SHARDS)
+    assert in_shards.dtypes == at_once.dtypes
+    assert sorted(map(str, in_shards.collect())) == sorted(map(str, at_once.collect()))
+    suspects = pq.read_table(next(tmp_path.glob("suspects-*")))
+    assert 0 < sum(map(len, suspects["words"].to_pylist())) < len(both) / 10
 
 
 def test_a_quotation_does_not_cross_documents(spark):
@@ -91,19 +166,19 @@ def test_a_quotation_does_not_cross_documents(spark):
     assert find_leaks(docs, benchmark(spark)).where("contaminated").isEmpty()
 
 
-def test_a_very_long_item_is_found_by_its_excerpts_however_its_edits_are_spread(spark):
+def test_a_very_long_item_is_found_whole_however_its_edits_are_spread(spark):
     item = prose(20_000, 7)
     quoted = " ".join("other" if place % 5 == 0 else word for place, word in enumerate(item.split()))
     searched = find_leaks(corpus(spark, [quoted, item[-200:], prose(500, 8)]), benchmark(spark, [item]))
-    assert by_id(searched, "contaminated") == {0: True, 1: True, 2: False}
+    assert leaks_of(searched, "whole", "edits") == {0: [(True, 4000)], 1: [(False, 0)]}
 
 
 def test_odd_items(spark):
     rows = [(1, None), (2, ""), (3, "?!"), (4, "one"), (None, ITEMS[0]), (5, ITEMS[1]), (5, ITEMS[1]), (6, ITEMS[1])]
     items, docs = spark.createDataFrame(rows, "item_id long, text string"), corpus(spark, ["one", *ITEMS[:2]])
     found = by_id(find_leaks(docs, items).selectExpr("doc_id", "leaks.item_id"), "item_id")
-    assert found == {0: [], 1: [None], 2: [5, 6]}
-    for nothing in (items.limit(0), items.where("item_id < 5")):
+    assert found == {0: [4], 1: [None], 2: [5, 6]}
+    for nothing in (items.limit(0), items.where("item_id < 4")):
         assert by_id(find_leaks(docs, nothing), "contaminated") == dict.fromkeys(range(3), False)
 
 
@@ -113,3 +188,4 @@ def test_the_report_flags_the_documents_that_hold_an_item(spark, medium_dir):
     report = by_id(queries.benchmark_leaks(spark, medium_dir), "leaks")
     found = {(key, leak["item_id"]) for key, leaks in report.items() for leak in json.loads(leaks)}
     assert report.keys() == texts.keys() and verbatim <= found and 0 < len(found) <= 1.2 * len(verbatim)
+    assert {(row.doc_id, row.item_id) for row in queries.quoted_items(spark, medium_dir).collect()} == found
