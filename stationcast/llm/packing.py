@@ -1,13 +1,14 @@
 """Packing documents into training sequences by shortest-pack-first over the histogram of lengths.
 
-See Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021).
+See Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). Here the number of packs is also
+limited to what the tokens can fill, and a piece that then fits nowhere is cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import binary_values, bounds_of, id_and_text, map_slices, ranges
-from stationcast.llm.tables import one_row_per_id, stored
+from stationcast.llm.tables import columns_of, one_row_per_id, stored
 from stationcast.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, encoder_for, share_tokenizer
 
 SEQUENCE_TOKENS = 2048
+MIN_FILL = 0.995
 # The pieces of one length are ranked in so many groups, each of so many subgroups.
 _RANK_GROUPS = 256
 
@@ -28,12 +30,15 @@ _RANK_GROUPS = 256
 class Placement(NamedTuple):
     """The pieces of ``length`` with ranks from ``first_rank`` to before ``end_rank`` go to consecutive sequences.
 
-    Each of these, from ``first_sequence`` on, holds ``filled`` tokens so far and takes ``per_sequence`` pieces.
+    Of each, so many tokens are ``taken`` after those ``skipped``. Each sequence, from ``first_sequence`` on, holds
+    ``filled`` tokens so far and takes ``per_sequence`` pieces.
     """
 
     length: int
     first_rank: int
     end_rank: int
+    skipped: int
+    taken: int
     first_sequence: int
     filled: int
     per_sequence: int
@@ -45,66 +50,103 @@ def cut_documents(
     """Encode each text, append ``end_id``, and cut it into pieces of ``capacity`` ids and a remainder.
 
     A piece has ``doc_id``, its ``start`` in the document, its ``length``, the document's ``doc_tokens`` and its
-    ``ids``. A document that fits into a sequence is never cut. A null or empty text is one piece, the end id. Null
-    and repeated ids are settled by ``one_row_per_id``, and other columns are ignored.
+    ``ids``. A null or empty text is one piece, the end id. A text may be as long as a task can hold, at some tens of
+    bytes for each of its bytes. Null and repeated ids are settled by ``one_row_per_id``, and other columns are ignored.
     """
     cut = partial(_cut, tokenizer=share_tokenizer(docs.sparkSession, tokenizer), end_id=end_id, capacity=capacity)
     piece = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_slices(id_and_text(one_row_per_id(docs)), cut, piece)
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, min_fill: float = MIN_FILL) -> DataFrame:
     """Add to the pieces of ``cut_documents`` a ``sequence_id``, from 0 on, and their ``offset`` in that sequence.
 
-    Only the histogram, of at most ``capacity`` rows, is collected, and the size of the plan that is broadcast is
-    bounded by ``capacity`` too. Pieces of equal length are ranked by a hash, whatever the partitioning.
+    Pieces stay whole unless the sequences would then be less than ``min_fill`` full. One that is cut becomes several
+    rows, each with its own ``start``, ``length`` and ``ids``. All other columns are kept, whatever their names. A
+    repeated piece is placed as often as it comes, one without a positive length is dropped, and none give none.
+
+    Only the histogram, of at most ``capacity`` rows, is collected, and the size of the plan that is broadcast depends
+    on ``capacity`` too, not on the corpus. Pieces of equal length are ranked by a hash, whatever the partitioning.
     """
-    pieces = stored(pieces, "pieces")
-    placements = np.array(list(plan_packs(dict(pieces.groupBy("length").count().collect()), capacity)), np.int64)
-    columns = dict(zip(Placement._fields, placements.reshape(-1, len(Placement._fields)).T))
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(columns)))
-    placed = _rank_by_length(pieces).join(plan, "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.select(
-        *pieces.columns,
-        F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
-        F.expr("filled + (rank - first_rank) % per_sequence * length").alias("offset"),
+    given = pieces.drop("sequence_id", "offset").where("length > 0")
+    pieces = stored(given.select("doc_id", "start", "length", F.struct(*columns_of(given)).alias("piece")), "pieces")
+    plan = plan_packs(dict(pieces.groupBy("length").count().collect()), capacity, min_fill)
+    piece = F.col("piece").withField("start", F.expr("start + skipped")).withField("length", F.col("taken"))
+    if ("ids", "binary") in given.dtypes:
+        skipped, taken = ((ID_TYPE.itemsize * F.col(name)).cast("int") for name in ("skipped", "taken"))
+        piece = piece.withField("ids", F.substring("piece.ids", skipped + 1, taken))
+    return _join_plan(_rank_by_length(pieces), plan).withColumn("piece", piece).selectExpr(
+        "piece.*",
+        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
+        "filled + (rank - first_rank) % per_sequence * taken AS offset",
     )
 
 
 def assemble_sequences(packed: DataFrame, *, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, for attention masks, and its padded ``ids``."""
+    """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, for attention masks, and its ``ids``.
+
+    These are padded to ``capacity``, unless their number is a power of two. A repeated piece counts once, one without
+    a sequence or ids is dropped, other columns are ignored, and no pieces give no sequences.
+    """
+    pieces = packed.select("sequence_id", "offset", "doc_id", "length", "ids").dropna(subset=["sequence_id", "ids"])
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
+    by_sequence = pieces.repartition("sequence_id").distinct().groupBy("sequence_id")
+    tokens = F.when(F.bit_count(F.sum("length")) == 1, F.sum("length")).otherwise(capacity)
+    sequences = by_sequence.agg(in_order, (ID_TYPE.itemsize * tokens).cast("int").alias("bytes"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
-    padded = F.call_function("rpad", joined, F.lit(capacity * ID_TYPE.itemsize), F.lit(ID_TYPE.type(pad_id).tobytes()))
+    padded = F.call_function("rpad", joined, F.col("bytes"), F.lit(ID_TYPE.type(pad_id).tobytes()))
     columns = {"doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length"), "ids": padded}
-    return packed.groupBy("sequence_id").agg(in_order).withColumns(columns).drop("pieces")
+    return sequences.withColumns(columns).drop("pieces", "bytes")
 
 
-def plan_packs(histogram: Mapping[int, int], capacity: int) -> Iterator[Placement]:
+def plan_packs(histogram: Mapping[int, int], capacity: int, min_fill: float = MIN_FILL) -> Iterator[Placement]:
     """Place the lengths, longest first, each into the emptiest packs that have room, or else into new ones.
 
-    Packs with the same pattern of lengths are handled as one count. Each length adds at most two patterns and
-    extends each at most ``capacity // length`` times, so the work does not grow with the number of pieces.
+    Once one more pack would leave them less than ``min_fill`` full, a length without room fills up the emptiest packs
+    instead, and its remainder waits its turn. With 0, nothing is cut. Packs with the same pattern of lengths are
+    handled as one count, and so are the pieces that wait together, so the work does not grow with their number.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Pieces must have from 1 to {capacity} tokens.")
+    tokens = sum(length * pieces for length, pieces in histogram.items())
+    most_sequences = max(-(-tokens // capacity), int(tokens / max(capacity * min_fill, 1)))
+    waiting = [(-length, 0, 0, pieces) for length, pieces in histogram.items()]
+    heapify(waiting)
     patterns: list[tuple[int, int, int]] = []
     sequences = 0
-    for length, pieces in sorted(histogram.items(), reverse=True):
-        rank = 0
-        while left := pieces - rank:
-            if patterns and patterns[0][0] + length <= capacity:
-                filled, first, available = heappop(patterns)
-                packs, each = min(available, left), 1
-                if packs < available:
-                    heappush(patterns, (filled, first + packs, available - packs))
-            else:
-                each = min(capacity // length, left)
-                filled, first, packs = 0, sequences, left // each
-                sequences += packs
-            yield Placement(length, rank, rank + packs * each, first, filled, each)
-            heappush(patterns, (filled + each * length, first, packs))
-            rank += packs * each
+    while waiting:
+        priority, skipped, rank, left = heappop(waiting)
+        rest = -priority
+        if sequences == most_sequences or (patterns and patterns[0][0] + rest <= capacity):
+            filled, first, available = heappop(patterns)
+            packs, each = min(available, left), 1
+            if packs < available:
+                heappush(patterns, (filled, first + packs, available - packs))
+        else:
+            each = min(capacity // rest, left)
+            filled, first, packs = 0, sequences, min(left // each, most_sequences - sequences)
+            sequences += packs
+        taken, placed = min(rest, capacity - filled), packs * each
+        yield Placement(skipped + rest, rank, rank + placed, skipped, taken, first, filled, each)
+        heappush(patterns, (filled + each * taken, first, packs))
+        if placed < left:
+            heappush(waiting, (priority, skipped, rank + placed, left - placed))
+        if taken < rest:
+            heappush(waiting, (taken - rest, skipped + taken, rank, placed))
+
+
+def _join_plan(ranked: DataFrame, plan: Iterator[Placement]) -> DataFrame:
+    """Pair each piece with its placements.
+
+    The ranks of a length are cut into as many buckets as it has placements, so that a piece meets only a few of them.
+    """
+    columns = np.array(list(plan), np.int64).reshape(-1, len(Placement._fields)).T
+    placements = ranked.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
+    strides = placements.groupBy("length").agg(F.expr("max(end_rank) DIV count(*) + 1 AS stride"))
+    buckets = F.explode(F.expr("sequence(first_rank DIV stride, (end_rank - 1) DIV stride)"))
+    by_bucket = placements.join(F.broadcast(strides), "length").withColumn("bucket", buckets).drop("stride")
+    bucketed = ranked.join(F.broadcast(strides), "length").withColumn("bucket", F.expr("rank DIV stride"))
+    return bucketed.join(F.broadcast(by_bucket), ["length", "bucket"]).where("rank >= first_rank AND rank < end_rank")
 
 
 def _rank_by_length(pieces: DataFrame) -> DataFrame:

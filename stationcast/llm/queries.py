@@ -73,8 +73,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    pieces = cut_documents(_texts(spark, data_dir), end_id=1)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    packed = pack_pieces(cut_documents(_texts(spark, data_dir), end_id=1)).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched.select("doc_id", "contaminated", F.to_json("leaks").alias("leaks"))
 
 
+def quoted_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each document and benchmark item that it quotes, with how closely and where."""
+    searched = find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return searched.select("doc_id", F.inline("leaks"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
     docs = _texts(spark, data_dir)

@@ -7,32 +7,51 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stationcast.llm import queries
 from stationcast.llm.packing import assemble_sequences, cut_documents, pack_pieces, plan_packs
 from tests.llm.support import ODD_TEXTS, corpus, ids_of, library_ids, prose, sample_texts
 
+PIECE = "doc_id long, start long, length long, ids binary"
 
-@given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
-def test_the_plan_fills_packs_as_placing_piece_by_piece_does(histogram):
-    packs = []
-    for length in sorted(Counter(histogram).elements(), reverse=True):
-        if packs and min(packs) + length <= 24:
-            packs[packs.index(min(packs))] += length
-        else:
+
+def fill_of(histogram):
+    plan = list(plan_packs(histogram, 2048))
+    sequences = max(one.first_sequence + (one.end_rank - one.first_rank) // one.per_sequence for one in plan)
+    return sum(length * count for length, count in histogram.items()) / (2048 * sequences), len(plan)
+
+
+@given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)), st.sampled_from([0, 0.75, 1]))
+def test_the_plan_fills_packs_as_placing_piece_by_piece_does(histogram, min_fill):
+    packs, waiting = [], sorted(Counter(histogram).elements())
+    tokens = sum(waiting)
+    while waiting:
+        length, room = waiting.pop(), 24 - min(packs, default=24)
+        if length > room and (24 * len(packs) < tokens or min_fill * 24 * (len(packs) + 1) <= tokens):
             packs.append(length)
+        else:
+            packs[packs.index(24 - room)] += min(length, room)
+            waiting = sorted([*waiting, length - room]) if length > room else waiting
 
-    filled, ranks = Counter(), Counter()
-    for length, first_rank, end_rank, first_sequence, before, each in plan_packs(histogram, 24):
-        assert first_rank == ranks[length]
-        ranks[length] = end_rank
-        for sequence in range(first_sequence, first_sequence + (end_rank - first_rank) // each):
-            assert filled[sequence] == before
-            filled[sequence] += each * length
-    assert ranks == Counter(histogram)
+    filled, placed = Counter(), Counter()
+    for one in plan_packs(histogram, 24, min_fill):
+        for rank in range(one.first_rank, one.end_rank):
+            later, before = divmod(rank - one.first_rank, one.per_sequence)
+            assert placed[one.length, rank] == one.skipped and one.taken > 0
+            assert filled[one.first_sequence + later] == one.filled + before * one.taken
+            placed[one.length, rank] += one.taken
+            filled[one.first_sequence + later] += one.taken
+    assert placed == {(length, rank): length for length, count in histogram.items() for rank in range(count)}
     assert sorted(filled.values()) == sorted(packs) and set(filled) == set(range(len(packs)))
 
 
+@pytest.mark.parametrize("lengths", [[1100], range(1025, 1401), range(600, 2048), range(1, 2049)])
+def test_lengths_that_do_not_fit_together_are_cut_to_fill_the_sequences(lengths):
+    fill, placements = fill_of({length: 10**9 + length**2 for length in lengths})
+    assert fill >= 0.995 and placements < 20 * len(lengths)
+
+
 def test_the_plan_does_not_grow_with_the_corpus():
     assert len(list(plan_packs({300: 10**12, 100: 10**11, 7: 10**9}, 2048))) < 50
     with pytest.raises(ValueError, match="from 1 to 8"):
@@ -48,7 +67,37 @@ def test_sequences_give_every_document_back(spark, no_broadcast):
     for piece in packed.orderBy("doc_id", "start").collect():
         rebuilt[piece.doc_id] += ids_of(sequences[piece.sequence_id].ids)[piece.offset : piece.offset + piece.length]
     assert rebuilt == {doc_id: library_ids(text, 1) for doc_id, text in enumerate(texts)}
-    assert all(ids_of(row.ids)[sum(row.lengths) :] == [7] * (64 - sum(row.lengths)) for row in sequences.values())
+    for row in sequences.values():
+        tokens = sum(row.lengths)
+        assert ids_of(row.ids)[tokens:] == ([] if tokens.bit_count() == 1 else [7] * (64 - tokens))
+
+
+def test_cut_pieces_keep_their_ids_and_any_other_columns(spark):
+    ids = {doc_id: np.arange(1100, dtype="<u4") + doc_id for doc_id in range(300)}
+    rows = [(doc_id, 0, 1100, own.tobytes()) for doc_id, own in ids.items()]
+    pieces = spark.createDataFrame([*rows, rows[0], (1, 0, None, None), (2, 0, 0, b"")], PIECE)
+    names = ["filled", "before", "a.b", "rank", "group", "piece", "taken", "bucket"]
+    packed = pack_pieces(pieces.withColumns(dict.fromkeys([*names, "OFFSET", "sequence_id"], F.lit("mine"))))
+    assert packed.columns == [*pieces.columns, *names, "sequence_id", "offset"]
+    rows, covered = packed.collect(), Counter()
+    for row in rows:
+        assert {row[name] for name in names} == {"mine"}
+        assert ids_of(row.ids) == ids[row.doc_id][row.start : row.start + row.length].tolist()
+        covered.update((row.doc_id, at) for at in range(row.start, row.start + row.length))
+    assert covered == {(doc_id, at): 1 + (doc_id == 0) for doc_id in ids for at in range(1100)}
+    assert covered.total() > 0.99 * 2048 * len({row.sequence_id for row in rows})
+    assert pack_pieces(pieces.limit(0)).collect() == []
+
+
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    def piece(doc_id, ids, sequence_id, offset):
+        return doc_id, 0, len(ids), np.array(ids, "<u4").tobytes(), sequence_id, offset, "mine"
+
+    rows = [piece(2, [3], 0, 3), *[piece(1, [4, 5, 6], 0, 0)] * 2, piece(3, [1, 2, 3], 1, 0), piece(4, [1], None, 0)]
+    packed = spark.createDataFrame(rows, f"{PIECE}, sequence_id long, offset long, pieces string")
+    sequences = sorted(assemble_sequences(packed, pad_id=9, capacity=6).collect())
+    assert [(row.doc_ids, ids_of(row.ids)) for row in sequences] == [([1, 2], [4, 5, 6, 3]), ([3], [1, 2, 3, 9, 9, 9])]
+    assert assemble_sequences(packed.limit(0), pad_id=9).collect() == []
 
 
 def test_the_report_places_every_id_once_with_little_padding(spark, medium_dir):
