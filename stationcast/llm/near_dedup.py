@@ -4,6 +4,9 @@ No bucket is expanded into pairs. Documents are sent to *tiles* of bounded size,
 and returns a spanning forest of their links. A first pass, linear in the documents, connects nearly every group. A
 second covers all pairs that still share a bucket without being connected, so no candidate is lost. In between,
 crowded buckets lose the documents that have too many shingles of their own to be linked.
+
+The second pass first compares only parity bitmaps, which are some twenty times smaller than the texts and rule out no
+link. A text is fetched just for the tiles in which it may still have one.
 """
 
 from __future__ import annotations
@@ -18,23 +21,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from stationcast.llm.batches import Batches, flat_bytes, id_and_text, map_batches, map_slices, run_bounds, whole_groups
+from stationcast.llm.batches import (
+    Batches,
+    flat_bytes,
+    id_and_text,
+    map_batches,
+    map_slices,
+    run_bounds,
+    sorted_groups,
+    whole_groups,
+)
 from stationcast.llm.components import connected_components
 from stationcast.llm.groups import SALTS, join_groups, join_salted, salts, with_group_totals
-from stationcast.llm.shingles import MinHash, merge_similar
+from stationcast.llm.shingles import MinHash, merge_similar, parity, possible_links
 from stationcast.llm.tables import one_row_per_id, stored
 
 # What a document weighs in a block besides its shingles, so that very short ones do not crowd it.
 _BASE_WEIGHT = 64
-_SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
+_SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, sketch binary, parity binary"
 
 
 def group_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Per document: ``n_shingles``, the smallest id that links reach as ``component_id``, and ``kept`` for that one.
 
     Words lie between ASCII white space and have A to Z lower-cased. Every link is confirmed on the full sets. A text
-    that is null or has no words is linked with nothing, not even another such text. Null and repeated ids are
-    settled by ``one_row_per_id``, and other columns are ignored.
+    that is null or has no words is linked with nothing, not even another such text. A text may be as long as a task
+    can hold, at some tens of bytes for each of its bytes. Null and repeated ids are settled by ``one_row_per_id``, and
+    other columns are ignored.
     """
     signatures, components = _components(one_row_per_id(docs), settings)
     grouped = _with_component(signatures.select("doc_id", "n_shingles"), components)
@@ -63,7 +76,7 @@ def _components(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, DataFram
 
     so_far = connected_components(links(_likeliest_tiles(members, settings)))
     thinned = _thin_crowds(_unsettled(_with_component(members, so_far)), candidates.drop("sketch"), settings)
-    rest = links(_remaining_tiles(_unsettled(thinned), settings))
+    rest = links(_remaining_tiles(_unsettled(thinned), worded, settings))
     return signatures, connected_components(so_far.union(rest).union(copies))
 
 
@@ -88,10 +101,13 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
     return with_group_totals(banded, "bucket", *totals, spread_by="doc_id", having="members > 1").drop("members")
 
 
-def _block(group: str, settings: MinHash) -> Column:
-    """The block that a document falls into when its group's ``load`` is cut up, differently in every ``group``."""
+def _block(group: str, settings: MinHash, together: int = 1) -> Column:
+    """The block that a document falls into when its group's ``load`` is cut up, differently in every ``group``.
+
+    So many blocks are taken ``together`` as one.
+    """
     part = F.pmod(F.xxhash64("doc_id", group), F.ceil(F.col("load") / settings.block_shingles))
-    return F.xxhash64(group, part)
+    return F.xxhash64(group, part - part % together)
 
 
 def _likeliest_tiles(members: DataFrame, settings: MinHash) -> DataFrame:
@@ -145,30 +161,47 @@ def _thin_crowds(unsettled: DataFrame, texts: DataFrame, settings: MinHash) -> D
     return unsettled.join(own, "doc_id", "left").where(~crowded | may_link)
 
 
-def _remaining_tiles(unsettled: DataFrame, settings: MinHash) -> DataFrame:
+def _remaining_tiles(unsettled: DataFrame, signatures: DataFrame, settings: MinHash) -> DataFrame:
+    """Send each document to the pairs of blocks in which the parities leave it a partner of another component."""
+    shelved = _shelf_pairs(unsettled, settings).join(signatures.select("doc_id", "n_shingles", "parity"), "doc_id")
+    screen = partial(_screen, min_percent=settings.min_percent)
+    routes = map_batches(
+        shelved.repartition("tile").sortWithinPartitions("tile"),
+        screen,
+        "doc_id long, component_id long, block long, partner long",
+    )
+    return stored(routes.select("doc_id", "component_id", _pair("block", "partner").alias("tile")), "routes")
+
+
+def _shelf_pairs(unsettled: DataFrame, settings: MinHash) -> DataFrame:
     """Bring together all documents that share a bucket and lie in different components.
 
-    In each such pair, one is an outsider. Every document gets a single block, so a pair meets once however many
-    bands it shares. Its *home* is the main component of its fullest bucket and the side of it that it is on, and the
-    documents of one home fill blocks together. A tile is a pair of blocks: outsiders visit all blocks of their
-    buckets, and the others only those that have an outsider.
+    In each such pair, one is an outsider. Every document gets a single block, on a *shelf* of several, so a pair meets
+    once however many bands it shares. Its *home* is the main component of its fullest bucket and the side of it that it
+    is on, and the documents of one home fill shelves together. A tile is a pair of shelves: outsiders visit all shelves
+    of their buckets, and the others only those that have an outsider.
     """
     sided = unsettled.withColumn("outsider", F.col("component_id") != F.col("main"))
     home = F.max_by(F.xxhash64("main", "outsider"), F.struct("load", "bucket")).alias("home")
     homes = sided.groupBy("doc_id", "weight").agg(home)
     loaded = with_group_totals(homes, "home", F.sum("weight").alias("load"), spread_by="doc_id")
-    blocks = loaded.select("doc_id", _block("home", settings).alias("block"))
+    shelf = _block("home", settings, settings.shelf_blocks)
+    blocks = loaded.select("doc_id", _block("home", settings).alias("block"), shelf.alias("shelf"))
     placed = stored(sided.select("doc_id", "component_id", "bucket", "outsider").join(blocks, "doc_id"), "blocks")
 
     outsiders, insiders = placed.where("outsider"), placed.where("NOT outsider")
-    outer_blocks, inner_blocks = (
-        side.select("bucket", F.col("block").alias("partner")).distinct() for side in (outsiders, insiders)
+    outer_shelves, inner_shelves = (
+        side.select("bucket", F.col("shelf").alias("partner")).distinct() for side in (outsiders, insiders)
     )
     # In a hot bucket, either join is salted by the side that holds its heaviest component.
-    outwards = join_salted(placed, outer_blocks, "bucket", spread_by="doc_id")
-    inwards = join_salted(inner_blocks, outsiders, "bucket", spread_by="partner")
-    tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
-    return outwards.unionByName(inwards).select("doc_id", "component_id", tile.alias("tile")).distinct()
+    outwards = join_salted(placed, outer_shelves, "bucket", spread_by="doc_id")
+    inwards = join_salted(inner_shelves, outsiders, "bucket", spread_by="partner")
+    tile = _pair("shelf", "partner").alias("tile")
+    return outwards.unionByName(inwards).select("doc_id", "component_id", "block", "shelf", tile).distinct()
+
+
+def _pair(one: str, other: str) -> Column:
+    return F.xxhash64(F.least(one, other), F.greatest(one, other))
 
 
 def _sign(rows: pa.RecordBatch, settings: MinHash) -> dict:
@@ -180,6 +213,7 @@ def _sign(rows: pa.RecordBatch, settings: MinHash) -> dict:
         "fingerprint": [xxh3_128_digest(shingles) for shingles in sets],
         "buckets": list(settings.buckets(signatures)),
         "sketch": [minima.tobytes() for minima in signatures.astype(np.uint8)],
+        "parity": [parity(shingles) for shingles in sets],
     }
 
 
@@ -191,6 +225,23 @@ def _count_holders(rows: pa.RecordBatch, settings: MinHash) -> dict:
     return {"shingle": shingles.view(np.int64), "holders": holders, "doc_id": owners[first]}
 
 
+def _screen(batches: Batches, min_percent: int) -> Iterator[dict]:
+    """Each document of a pair of shelves, with every block of the opposite one in which it may have a link."""
+    for tile in sorted_groups(batches, "tile"):
+        names = ("doc_id", "component_id", "n_shingles", "block", "shelf")
+        ids, components, sizes, own_blocks, shelves = (tile[name].to_numpy() for name in names)
+        blocks, codes = np.unique(own_blocks, return_inverse=True)
+        sides = np.flatnonzero(shelves == shelves.min()), np.flatnonzero(shelves == shelves.max())
+        needed = np.zeros((len(tile), len(blocks)), bool)
+        for left, right in possible_links(tile["parity"], sizes, *sides, min_percent):
+            apart = components[left] != components[right]
+            needed[left[apart], codes[right[apart]]] = needed[right[apart], codes[left[apart]]] = True
+        if needed.any():
+            rows, partners = np.nonzero(needed)
+            own = {"doc_id": ids[rows], "component_id": components[rows], "block": own_blocks[rows]}
+            yield {**own, "partner": blocks[partners]}
+
+
 def _compare(batches: Batches, settings: MinHash) -> Iterator[dict]:
     min_agreement = settings.min_agreement()
     for rows in whole_groups(batches, "tile"):

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stationcast.llm.batches import distinct
+from stationcast.llm.batches import distinct, flat_bytes
 from stationcast.llm.words import combine, ngram_hashes, split_words
 
 # The chance with which signature verification may turn down a pair that lies exactly at the threshold.
 _VERIFICATION_RISK = 1e-9
 _SHINGLES_AT_ONCE = 512
+_PARITY_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,9 @@ class MinHash:
 
     Signatures have ``bands`` times ``rows`` minima. A pair of similarity ``s`` shares no band with a chance of
     ``(1 - s ** rows) ** bands``: by default 3 in a million at 0.8, and 7 in a billion at 0.85. Candidates are
-    compared in blocks of about ``block_shingles``, which bounds a task's memory and limits no one's partners. A
-    bucket with over ``crowd`` documents outside its main group is thinned out first, which changes no result.
+    compared in blocks of about ``block_shingles``, and their parities in shelves of ``shelf_blocks``, which bounds a
+    task's memory and limits no one's partners. A bucket with over ``crowd`` documents outside its main group is thinned
+    out first, which changes no result.
     """
 
     shingle_words: int = 5
@@ -33,6 +36,7 @@ class MinHash:
     bands: int = 32
     rows: int = 5
     block_shingles: int = 1 << 18
+    shelf_blocks: int = 16
     crowd: int = 32
     seed: int = 0
 
@@ -72,6 +76,40 @@ class MinHash:
         return sum(chance <= _VERIFICATION_RISK for chance in at_most)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap of two to four bits per shingle, in which each shingle flips one.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles as their parities do in bits. See Sandes
+    et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2017).
+    """
+    bits = max(2 << len(shingles).bit_length(), 64)
+    return np.packbits(np.bincount(shingles.view(np.int64) & bits - 1, minlength=bits) & 1 > 0).tobytes()
+
+
+def possible_links(
+    parities: pa.Array, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, min_percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a row of ``left`` and one of ``right``, some at a time, that sizes and parities cannot rule out."""
+    widths = pc.binary_length(parities).to_numpy() // 8
+
+    def folded(rows: np.ndarray, words: int) -> np.ndarray:
+        bitmaps = flat_bytes(parities.take(rows))[0].view(np.uint64).reshape(len(rows), -1, words)
+        return np.ascontiguousarray(np.bitwise_xor.reduce(bitmaps, axis=1).T)
+
+    for left_width, right_width in product(np.unique(widths[left]), np.unique(widths[right])):
+        rows, columns = left[widths[left] == left_width], right[widths[right] == right_width]
+        own, other = sizes[rows], sizes[columns]
+        if 100 * min(own.max(), other.max()) < min_percent * max(own.min(), other.min()):
+            continue
+        row_bits, column_bits = (folded(side, min(left_width, right_width)) for side in (rows, columns))
+        at_once = max(_PARITY_WORDS_AT_ONCE // column_bits.size, 1)
+        for first in range(0, len(rows), at_once):
+            some = slice(first, first + at_once)
+            differing = np.bitwise_count(row_bits[:, some, None] ^ column_bits[:, None]).sum(axis=0, dtype=np.int64)
+            near = np.nonzero((100 + min_percent) * differing <= (100 - min_percent) * (own[some, None] + other))
+            yield rows[some][near[0]], columns[near[1]]
+
+
 def merge_similar(
     labels: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, min_agreement: int, min_percent: int
 ) -> None:

@@ -4,16 +4,19 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from stationcast.llm import near_dedup, queries
 from stationcast.llm.components import connected_components
 from stationcast.llm.near_dedup import drop_near_copies, group_near_copies
 from stationcast.llm.queries_sql import NEAR_DUPLICATES_SQL
-from stationcast.llm.shingles import MinHash
+from stationcast.llm.shingles import MinHash, parity, possible_links
 from tests.duck import assert_matches
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
+from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_texts
 
 
 def roots(nodes, edges):
@@ -84,6 +87,38 @@ def test_a_common_passage_brings_no_unrelated_documents_together_and_hides_no_li
     assert {0, 1} <= compared <= {0, 1, 3}
 
 
+def test_filled_in_templates_are_ruled_out_before_their_texts_are_sent_anywhere(spark, monkeypatch):
+    draw, template = random.Random(3), [f"w{at}" for at in range(450)]
+
+    def filled(words, slots):
+        return [f"choice{draw.randrange(8)}" if at % 15 == 7 and at < 15 * slots else words[at] for at in range(450)]
+
+    forms = [filled(template, 30) for _ in range(600)]
+    texts = [*map(" ".join, forms), *(" ".join(filled(form, 14)) for form in forms[:40])]
+    routed, first_pass, second_pass = [], near_dedup._likeliest_tiles, near_dedup._remaining_tiles
+
+    def recording(*arguments):
+        routed.append(second_pass(*arguments))
+        return routed[0]
+
+    monkeypatch.setattr(near_dedup, "_likeliest_tiles", lambda *arguments: first_pass(*arguments).limit(0))
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", recording)
+    settings = MinHash(shingle_words=3, min_percent=85, block_shingles=20_000, shelf_blocks=4)
+    expected = all_pairs(texts, settings)
+    assert grouped(spark, texts, settings) == expected and 10 < sum(not kept for *_, kept in expected.values()) < 35
+    assert routed[0].count() <= 2 * 40
+
+
+@given(st.lists(st.sets(st.integers(0, 70), min_size=1), min_size=1, max_size=6), st.integers(1, 100))
+def test_parities_of_any_widths_rule_out_no_link(extras, min_percent):
+    hashes = np.random.RandomState(0).randint(0, 1 << 64, 300, np.uint64)
+    sets = [extra | {*range(100, 100 + shared)} for extra in extras for shared in (0, 25, 60, 120)]
+    parities, rows = pa.array([parity(hashes[list(own)]) for own in sets]), np.arange(len(sets))
+    left = possible_links(parities, np.array([*map(len, sets)]), rows, rows, min_percent)
+    pairs = {(a, b) for a in rows for b in rows if 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])}
+    assert pairs <= {pair for some in left for pair in zip(*some)}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_long_texts_count_to_their_end(spark):
     words = [f"w{number}" for number in range(104)]
     start, ends = prose(100_000, 0), [prose(30_000, 1), prose(30_000, 2), "the end"]
@@ -106,5 +141,9 @@ def test_components_of_a_shuffled_path_a_hub_and_odd_edges(spark, no_broadcast):
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_the_report_matches_its_sql(spark, medium_dir):
-    assert assert_matches(queries.near_duplicates(spark, medium_dir), medium_dir, NEAR_DUPLICATES_SQL) > 0
+def test_the_report_matches_all_pairs_and_its_sql(spark, medium_dir):
+    report, (ids, texts) = queries.near_duplicates(spark, medium_dir), zip(*sorted(sample_texts(medium_dir).items()))
+    by_place = all_pairs(texts, MinHash(shingle_words=3, min_percent=85))
+    expected = {ids[place]: (size, ids[root], kept) for place, (size, root, kept) in by_place.items()}
+    assert by_id(report, "n_shingles", "component_id", "kept") == expected
+    assert assert_matches(report, medium_dir, NEAR_DUPLICATES_SQL) > 0
