@@ -18,6 +18,7 @@ from stationcast.jobs import all_jobs
 from stationcast.operators.forecasting import NotEnoughData
 from stationcast.session import build_session
 from stationcast.sources.database import Database
+from stationcast.sources.named_tables import append_by_name
 
 # Credentials come from the environment, which keeps them out of process listings.
 _CREDENTIALS = {"user": "STATIONCAST_DB_USER", "password": "STATIONCAST_DB_PASSWORD"}
@@ -60,6 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: error: {problem}\n")
     if arguments.output:
         result.write.parquet(arguments.output)
+    elif arguments.append_to:
+        append_by_name(result, arguments.append_to)
     elif arguments.show:
         result.show(arguments.show)
 
@@ -74,9 +77,11 @@ def build_parser() -> ArgumentParser:
             name, help=about.splitlines()[0], description=about, formatter_class=RawDescriptionHelpFormatter
         )
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the input tables, which is only read")
+        command.add_argument("data_dir", help="folder of the input tables, or catalog:NAMESPACE; only read")
         command.add_argument("location", nargs="?", help="warehouse folder; without it, writes go to a scratch folder")
-        command.add_argument("--output", metavar="FOLDER", help="store the result as Parquet in this new folder")
+        target = command.add_mutually_exclusive_group()
+        target.add_argument("--output", metavar="FOLDER", help="store the result as Parquet in this new folder")
+        target.add_argument("--append-to", metavar="TABLE", help="append the result to this table of Spark's catalog")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
         for option, default in _defaults(job).items():
             _add_flags(command, option, default, command.add_argument)
@@ -114,6 +119,8 @@ def _add_flags(command: ArgumentParser, name: str, default: Any, add: Callable[.
     elif isinstance(default, Enum):
         form = "|".join(choice.value for choice in type(default))
         add(flag, type=type(default), metavar=form, help=f"default: {default.value}")
+    elif default is False:
+        add(flag, action="store_true")
     elif default is None or required:
         add(flag, metavar="TEXT", required=required)
     else:

@@ -5,6 +5,8 @@ Timestamps are zoneless and hold UTC+9 wall time, except ``fetched_at``, which h
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -41,6 +43,11 @@ def columns(*parts: StructType, **types: DataType) -> StructType:
     return StructType([field for part in parts for field in part] + named)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, taken from ``rows`` by name and given its types."""
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+
 POSITION = columns(station_id=TEXT, station_lat=DOUBLE, station_lon=DOUBLE)
 STATIONS = columns(POSITION, station_name=TEXT, **dict.fromkeys(STATICS, INT))
 READING_VALUES = columns(**dict.fromkeys(READING, INT))
@@ -74,10 +81,14 @@ LINE = columns(file_id=LONG, file_name=TEXT, line_no=INT)
 # A response that ingest has parsed, and on what occasion: its landing, or a station's entry into the catalogue.
 HANDLED = columns(RESPONSE, date=TIME, occasion=TEXT)
 
+# How far a merge has got: the highest snapshot id, and the number of the last write that changed stored snapshots.
+MERGE_MARK = columns(snapshot_id=LONG, rewrite=LONG)
+
 # Input that was checked, with the reason why it was refused.
 REFUSED_ENTRIES = columns(ENTRY, page=INT, station_id=TEXT, reason=TEXT, date=TIME, bad_values=TEXT)
 REFUSED_RESPONSES = columns(RESPONSE, date=TIME, reason=TEXT, payload=TEXT)
 REFUSED_LINES = columns(LINE, line=TEXT, reason=TEXT)
+REFUSED_ROWS = columns(table_name=TEXT, key=TEXT, reason=TEXT, content=TEXT)
 REKEY_LOG = columns(change_id=LONG, station_id=TEXT, new_station_id=TEXT, reason=TEXT)
 
 TEXT_FILES = columns(file_id=LONG, file_name=TEXT, content=TEXT)

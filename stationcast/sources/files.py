@@ -5,10 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -59,14 +58,13 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
             raise OSError(f"Could not write {path}.")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 files as ``file_id``, ``file_name`` and ``content``; a newer file gets a higher id.
-
-    Files are kept whole because each has a header of its own, and refusals are reported by line number.
-    """
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
-    # An id depends only on the files of the same millisecond, so it stays the same when others come and go.
-    among_same_age = F.row_number().over(Window.partitionBy("modificationTime").orderBy("file_name"))
-    file_id = F.shiftleft(F.unix_millis("modificationTime"), 20) + among_same_age
-    ids = files.select(file_id.alias("file_id"), "file_name")
-    return files.join(ids, "file_name").select("file_id", "file_name", F.col("content").cast("string"))
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove just that one, with its content, when the context ends."""
+    path = f"{parent}/run-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield path
+    finally:
+        file_system.delete(hadoop_path, True)

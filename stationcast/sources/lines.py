@@ -1,18 +1,88 @@
-"""Lines of text files that are held one to a row."""
+"""The numbered lines of text files that each begin with a header."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.operators.skew import spread
+from stationcast.operators.skew import join_dimension, spread
+from stationcast.session import checkpointed
+
+# What a split's row takes in a broadcast, with its file's name and layout, generously.
+_SPLIT_BYTES = 2000
+
+Layout = Callable[[Column], Column]
+
+
+class TextFiles(Protocol):
+    """Files with a ``file_id`` and a ``file_name``."""
+
+    def data_lines(self, layout: Layout | None = None, *, crlf: bool = False) -> DataFrame:
+        """The non-empty lines after each header, as ``line`` and ``line_no``; the header is line 1.
+
+        ``layout`` is computed from each file's header once, and added to its lines. A line ends at a line feed, and
+        with ``crlf`` a carriage return before that is no part of it.
+        """
+
+
+@dataclass(frozen=True)
+class HeldFiles(TextFiles):
+    """Files that are held one to a row, with their ``content``."""
+
+    files: DataFrame
+
+    def data_lines(self, layout: Layout | None = None, *, crlf: bool = False) -> DataFrame:
+        """The lines are dealt out over the cluster, so that one large file is not parsed by one task."""
+        line_end, files = r"\r?\n" if crlf else "\n", self.files
+        if layout:
+            files = files.withColumn("layout", layout(F.split("content", line_end, 2)[0]))
+        lines = files.select("*", F.posexplode(F.split("content", line_end)).alias("index", "line"))
+        records = lines.where((F.col("index") > 0) & (F.col("line") != "")).withColumn("line_no", F.col("index") + 1)
+        return spread(records.drop("content", "index"), ["file_id", "line_no"])
+
+
+@dataclass(frozen=True)
+class StoredFiles(TextFiles):
+    """The UTF-8 files, of any size, at a ``path`` or pattern. A newer file has a higher id."""
+
+    spark: SparkSession
+    path: str
+
+    def data_lines(self, layout: Layout | None = None, *, crlf: bool = False) -> DataFrame:
+        """Tasks read the files in splits. A line's number is its place in its split plus the earlier splits' lines."""
+        lines = self.split_lines(crlf)
+        header = F.min_by("line", F.when(F.col("split") == 0, F.col("place"))).alias("header")
+        splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("place").alias("first"), header)
+        so_far = Window.partitionBy("file").orderBy("split")
+        offset = F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1
+        splits = splits.withColumns({"offset": offset, "header": F.first("header").over(so_far)})
+        if layout:
+            splits = splits.withColumn("layout", layout(F.col("header")))
+        splits = checkpointed(splits.drop("lines", "first", "header").join(self._ids(), "file"))
+
+        size = splits.count() * _SPLIT_BYTES
+        placed = join_dimension(lines, splits, ["file", "split"], "inner", ["place"], dimension_bytes=size)
+        numbered = placed.withColumn("line_no", (F.col("place") + F.col("offset")).cast("int"))
+        return numbered.where("line_no > 1 AND line != ''").drop("file", "split", "place", "offset")
+
+    def split_lines(self, crlf: bool) -> DataFrame:
+        """Each ``line`` with its ``file``, the first byte of its ``split``, and a ``place`` that counts up there."""
+        line = F.regexp_replace("value", r"\r\z", "") if crlf else F.col("value")
+        origin = _file(), F.col("_metadata.file_block_start").alias("split")
+        scan = self.spark.read.text(self.path, lineSep="\n")
+        return checkpointed(scan.select(*origin, F.monotonically_increasing_id().alias("place"), line.alias("line")))
 
+    def _ids(self) -> DataFrame:
+        listed = self.spark.read.format("binaryFile").load(self.path).select(_file(), "path", "modificationTime")
+        # An id depends only on the files of the same millisecond, so it stays the same when others come and go.
+        among_same_age = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
+        file_id = F.shiftleft(F.unix_millis("modificationTime"), 20) + among_same_age
+        return listed.select("file", file_id.alias("file_id"), F.col("path").alias("file_name"))
 
-def data_lines(files: DataFrame, line_end: str) -> DataFrame:
-    """Replace ``content`` by its non-empty lines after the header, as ``line`` and ``line_no`` (the header is 1).
 
-    The lines are dealt out over the cluster, so that one huge file is not parsed by one task.
-    """
-    lines = files.select("*", F.posexplode(F.split("content", line_end)).alias("index", "line"))
-    records = lines.where((F.col("index") > 0) & (F.col("line") != ""))
-    return spread(records.withColumn("line_no", F.col("index") + 1).drop("content", "index"), ["file_id", "line_no"])
+def _file() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file")

@@ -25,6 +25,7 @@ from stationcast.schemas import DATE, TEXT, columns
 from stationcast.session import no_rows
 from stationcast.sources.files import glob_literal, path_exists
 from stationcast.sources.journal import Batch, Journal, days_mode, in_use
+from stationcast.sources.named_tables import read_source, source_exists
 
 _CLUSTER_FROM_BYTES = 2**30
 
@@ -43,7 +44,7 @@ def moment_key(name: str, clock: datetime) -> str:
 class Table:
     """A stored table.
 
-    ``history`` is Parquet data with which the table starts out; it is read in place and never changed.
+    ``history`` is the input with which the table starts out; it is read in place and never changed.
     ``time_column`` partitions the batches by day. ``extras`` are columns that a writer may store beside the
     declared ones, such as the response that a row came from.
     """
@@ -166,9 +167,9 @@ class Table:
 
     def _history(self, batches: list[Batch]) -> DataFrame | None:
         replaced = any(batch.mode == "replace" for batch in batches)
-        if self.history is None or replaced or not path_exists(self.spark, self.history):
+        if self.history is None or replaced or not source_exists(self.spark, self.history):
             return None
-        return self.spark.read.schema(self.schema).parquet(glob_literal(self.history))
+        return read_source(self.spark, self.history, self.schema)
 
     def _scan(self, batches: list[Batch], span: Span | None = None, among: Sequence[Batch] = ()) -> DataFrame:
         """The rows of ``batches``, without the days that a later one of ``among`` has replaced."""

@@ -12,7 +12,8 @@ from stationcast import schemas
 from stationcast.horizons import HORIZONS
 from stationcast.schemas import INT, LONG, TEXT, columns
 from stationcast.session import shared_folder
-from stationcast.sources.files import glob_literal, path_exists, read_text_files
+from stationcast.sources.lines import HeldFiles, StoredFiles, TextFiles
+from stationcast.sources.named_tables import place_exists, read_source, source_in
 from stationcast.sources.table import Table
 
 # A stored reading came from a response of its feed, or from a numbered run of copying a database.
@@ -27,10 +28,12 @@ class Warehouse:
     Stations, snapshots, weather and the forecast log start out as their Parquet data in ``data_dir``, if there
     is any, so a long history needs no copying before the first append. The other tables start out empty. Without
     a ``location``, writes go to a new folder below the cluster's shared folder.
+
+    In place of a folder, ``data_dir`` may be ``catalog:`` and a namespace of Spark's catalog that has the input tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
-        if not path_exists(spark, str(data_dir)):
+        if not place_exists(spark, str(data_dir)):
             raise FileNotFoundError(f"The data folder {data_dir} does not exist.")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
@@ -53,6 +56,9 @@ class Warehouse:
         self.boards_by_snapshot = table("now_all_by_snapshot", schemas.BOARD_BY_SNAPSHOT, "time")
 
         self.station_minutes = table("station_minutes", schemas.STATION_MINUTES, "slot", extras=columns(readings=LONG))
+        self.merge_mark = table("station_minutes_mark", schemas.MERGE_MARK)
+        self.merged_pages = table("station_minutes_pages", schemas.HANDLED, "date")
+        self.unmerged_entries = table("station_minutes_refused", schemas.REFUSED_ENTRIES, "date")
         self.first_readings = table("first_readings", schemas.FIRST_READINGS, "slot")
         self.latest_status = table("latest_status", schemas.LATEST_STATUS)
         self.weather_history = table("weather_history", columns(schemas.LINE, schemas.WEATHER_HISTORY))
@@ -66,15 +72,17 @@ class Warehouse:
         self.refused_weather = table("refused_weather", schemas.REFUSED_RESPONSES, "date")
         self.refused_stations = table("refused_stations", schemas.REFUSED_LINES)
         self.refused_weather_lines = table("refused_weather_lines", schemas.REFUSED_LINES)
+        self.refused_history = table("refused_history", schemas.REFUSED_ROWS)
+        self.sync_runs = table("sync_runs", columns(run=INT))
         self.rekey_log = table("rekey_log", schemas.REKEY_LOG)
 
     def input_path(self, name: str) -> str:
-        """Where an input table lies; it may be one Parquet file or a folder of them."""
-        return f"{self.data_dir}/{name}.parquet"
+        """Where an input table lies; it may be one Parquet file, a folder of them or a table of the catalog."""
+        return source_in(self.data_dir, name)
 
     def landed(self, name: str) -> DataFrame:
         """Responses, files or requests that wait in the data folder."""
-        return self.spark.read.schema(schemas.LANDED[name]).parquet(glob_literal(self.input_path(name)))
+        return read_source(self.spark, self.input_path(name), schemas.LANDED[name])
 
     def continuing(self, name: str) -> Table:
         """The stored table that starts out as the input table ``name``."""
@@ -83,9 +91,9 @@ class Warehouse:
                 return table
         raise ValueError(f"The warehouse has no table that continues {name}.")
 
-    def text_files(self, name: str, path: str | None = None) -> DataFrame:
-        """The files at ``path``, or else the landed ones called ``name``, one to a row."""
-        return read_text_files(self.spark, path) if path else self.landed(name)
+    def text_files(self, name: str, path: str | None = None) -> TextFiles:
+        """The files at ``path``, or else the landed ones called ``name``."""
+        return StoredFiles(self.spark, path) if path else HeldFiles(self.landed(name))
 
     def create_views(self) -> None:
         """Make the tables, as they are now, available to ``spark.sql``; the two logs also by horizon."""

@@ -11,7 +11,7 @@ from stationcast.functions.clock import time_of_day
 from stationcast.functions.text import any_unconverted, empty_as_null, typed_fields
 from stationcast.functions.weather import encode_condition
 from stationcast.schemas import LONG, MEASURES, WEATHER_HISTORY, columns
-from stationcast.sources.lines import data_lines
+from stationcast.sources.lines import TextFiles
 
 _LAYOUT = columns(columns(index=LONG, id=LONG), WEATHER_HISTORY)
 _OBSERVED = ("date", "main", *MEASURES)
@@ -23,7 +23,7 @@ def split_date_time(observations: DataFrame) -> DataFrame:
     return observations.withColumns({"date_only": F.to_date("date"), "time_only": time_of_day(F.col("date"))})
 
 
-def check_history_lines(files: DataFrame) -> DataFrame:
+def check_history_lines(files: TextFiles) -> DataFrame:
     """One typed row per line of the files, with the ``reason`` to refuse it, if any.
 
     ``file_id``, ``file_name``, ``line_no`` and ``line`` tell where it came from. The index fields are dropped,
@@ -31,7 +31,7 @@ def check_history_lines(files: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     texts = [empty_as_null(F.get(fields, _LAYOUT.names.index(name))).alias(name) for name in _OBSERVED]
-    bound = data_lines(files, "\n").withColumn("fields", F.split("line", ",")).withColumn("raw", F.struct(*texts))
+    bound = files.data_lines().withColumn("fields", F.split("line", ",")).withColumn("raw", F.struct(*texts))
     typed = bound.select("*", *typed_fields(F.col("raw"), (_LAYOUT[name] for name in _OBSERVED)))
     reason = (
         F.when(F.size(fields) != len(_LAYOUT), "field_count")

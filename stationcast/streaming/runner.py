@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stationcast.schemas import LANDED
-from stationcast.sources.files import glob_literal, path_exists
+from stationcast.schemas import LANDED, conformed
+from stationcast.sources.files import glob_literal
+from stationcast.sources.named_tables import catalog_name, source_exists
 from stationcast.sources.table import Table
 from stationcast.sources.warehouse import Warehouse
 
@@ -32,8 +33,8 @@ class Intake:
 
     Without ``every``, the job works off what has landed and returns. With an interval such as ``"10 minutes"``,
     it runs until its query, which is named after the job, is stopped. ``sources`` says what to follow instead of an
-    input table of the data folder, by the table's name: a path or pattern, or ``"warehouse"`` for the appends to its
-    stored table, each once it has finished.
+    input table of the data folder, by the table's name: a path or pattern, ``catalog:`` and a table's name, or
+    ``"warehouse"`` for the appends to its stored table, each once it has finished.
     """
 
     every: str | None = None
@@ -69,8 +70,10 @@ class Intake:
         writer.option("checkpointLocation", f"{store.location}/_streams/{job}").start().awaitTermination()
 
     def _files(self, store: Warehouse, name: str) -> DataFrame:
-        if not self.every and name not in self.sources and not path_exists(store.spark, store.input_path(name)):
+        if not self.every and name not in self.sources and not source_exists(store.spark, store.input_path(name)):
             raise FileNotFoundError(f"The input table {store.input_path(name)} does not exist.")
+        if table_name := catalog_name(self.sources.get(name) or store.input_path(name)):
+            return conformed(self._configured(store.spark.readStream).table(table_name), LANDED[name])
         # A stream wants a folder or a pattern. As a pattern, the path may be a single file too.
         pattern = self.sources.get(name) or f"{glob_literal(store.data_dir)}/{{{name}.parquet}}"
         if any(f"{pattern}/".startswith(f"{table.path}/") for table in store.tables):

@@ -106,5 +106,17 @@ def physical_plan(rows: DataFrame) -> str:
     )
 
 
+def scanned_rows(collected: DataFrame) -> int:
+    """How many rows the source of a plain scan has handed to Spark."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def spoil_rows(parquet_file: Path) -> None:
+    """Deliberately corrupt a file's rows but not its statistics, so that it can be skipped but no longer scanned."""
+    content, footer = parquet_file.read_bytes(), pq.read_metadata(parquet_file).serialized_size + 8
+    parquet_file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+
+
 def _arrow(rows: list[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
