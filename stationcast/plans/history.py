@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.weather import CONDITION_CODES
 from stationcast.operators.readings import first_per_minute, placed, with_slot
-from stationcast.operators.spans import span_of
-from stationcast.schemas import ENTRY, LINE, READING, STATION_MINUTE, TIME
+from stationcast.operators.spans import Span, span_of
+from stationcast.schemas import ENTRY, LINE, MERGE_MARK, READING, STATION_MINUTE, TIME
 from stationcast.session import checkpointed
+from stationcast.sources.landings import page_occasions, still_due
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
 from stationcast.sources.warehouse import Warehouse
@@ -32,21 +33,26 @@ def dedup_station_minute(spark: SparkSession, data_dir: str, location: str | Non
     return first_per_minute(Warehouse(spark, data_dir, location).snapshots.read())
 
 
-def merge_polls(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def merge_polls(spark: SparkSession, data_dir: str, location: str | None = None, *, rescan: bool = False) -> DataFrame:
     """Merge new, late and re-sent polls into ``station_minutes``, which holds one reading per station and minute.
 
-    A stored snapshot beats the feed, whichever came first: each run rebuilds the days whose snapshots have changed
-    since the last, and the feed then adds only the minutes that the table lacks. Returns the whole table.
+    A stored snapshot beats the feed, whichever came first: each run folds the new snapshots into their days, and
+    the pages that are new to it then add only the minutes that the table lacks. New snapshots are those above the
+    highest id of the last run, and no others are read. All days are compared only after stored snapshots have been
+    rewritten, or with ``rescan``, which finds those that were added with a lower id. Returns the whole table.
     """
     store = Warehouse(spark, data_dir, location)
-    table = store.station_minutes
-    _merge_stored_snapshots(store)
+    table, stations, landed = store.station_minutes, store.stations.read(), store.landed("status_pages")
+    _merge_stored_snapshots(store, rescan)
 
-    entries = with_slot(accepted(check_entries(store.landed("status_pages"), store.stations.read())))
+    pages, due = still_due(landed, page_occasions(landed, stations, store.unmerged_entries), store.merged_pages)
+    entries = checkpointed(check_entries(pages, stations))
     by_arrival = F.struct(*ENTRY.names, *READING)
-    first = entries.groupBy(*STATION_MINUTE.names).agg(F.min(by_arrival).alias("first"))
+    first = with_slot(accepted(entries)).groupBy(*STATION_MINUTE.names).agg(F.min(by_arrival).alias("first"))
     polled = checkpointed(first.select(*STATION_MINUTE.names, "first.*", F.lit("feed").alias("origin")))
     table.append(table.unseen(polled, STATION_MINUTE.names))
+    quarantine(entries, store.unmerged_entries, ENTRY.names)
+    store.merged_pages.append(due)
     return table.read()
 
 
@@ -100,19 +106,43 @@ def _check_weather_files(store: Warehouse, files: str | None) -> DataFrame:
     return lines
 
 
-def _merge_stored_snapshots(store: Warehouse) -> None:
-    table, stored = store.station_minutes, F.lit("stored")
+def _merge_stored_snapshots(store: Warehouse, rescan: bool) -> None:
+    """The new mark is taken first and stored last, so a run that stops or is overtaken only has rows merged again."""
+    table, mark = store.station_minutes, store.merge_mark.read().first()
+    rewrites = (batch.number for batch in store.snapshots.journal.recent() if batch.days or batch.mode == "replace")
+    rewrite, merged_up_to = max(rewrites, default=0), mark and mark.snapshot_id
+    arrived = store.snapshots.read().where(F.lit(True) if merged_up_to is None else F.col("id") > merged_up_to)
+    new_mark = checkpointed(arrived.agg(F.coalesce(F.max("id"), F.lit(merged_up_to)), F.lit(rewrite)))
+
     if not table.exists():
-        table.append(table.clustered(first_per_minute(store.snapshots.read()).withColumn("origin", stored)))
-        return
+        table.append(table.clustered(_stored_minutes(arrived)))
+    elif mark and mark.rewrite == rewrite and not rescan:
+        minutes = checkpointed(_stored_minutes(arrived))
+        days = span_of(minutes, "slot").whole_days()
+        table.replace_days(_folded(table.read(days, extras=True), minutes), days)
+    else:
+        days = _differing_days(store).whole_days()
+        polled = table.read(days, extras=True).where(F.col("origin") == "feed")
+        table.replace_days(_folded(polled, _stored_minutes(store.snapshots.read(days))), days)
+    store.merge_mark.replace(new_mark.toDF(*MERGE_MARK.names))
+
+
+def _stored_minutes(snapshots: DataFrame) -> DataFrame:
+    return first_per_minute(snapshots).drop("id", "date").withColumn("origin", F.lit("stored"))
+
 
-    # A day is unchanged if both sides have as many readings of each station, which shows without shuffling either.
+def _folded(merged: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``merged`` minutes after some ``later`` stored ones, which beat those of the feed and no others."""
+    turn = F.when(F.col("origin") == "stored", 0).otherwise(2)
+    both = merged.withColumn("turn", turn).unionByName(later.withColumn("turn", F.lit(1)))
+    winner = (F.min_by(name, "turn").alias(name) for name in (*READING, "origin"))
+    return both.groupBy(*STATION_MINUTE.names).agg(*winner, F.sum("readings").alias("readings"))
+
+
+def _differing_days(store: Warehouse) -> Span:
+    """A day is unchanged if both sides have as many readings of each station, which shows without shuffling either."""
     station = F.hash("station_id").cast("long") * 2 + 1
     in_snapshots = placed(store.snapshots.read()).select(F.col("date").alias("slot"), station.alias("balance"))
-    in_table = table.read(extras=True).select("slot", -station * F.col("readings"))
+    in_table = store.station_minutes.read(extras=True).select("slot", -station * F.col("readings"))
     balances = in_snapshots.union(in_table).groupBy(F.to_date("slot").cast(TIME).alias("day")).sum("balance")
-    changed = span_of(balances.where(F.col("sum(balance)") != 0), "day").whole_days()
-
-    minutes = first_per_minute(store.snapshots.read(changed)).withColumn("origin", stored)
-    from_feed = table.read(changed).where(F.col("origin") != stored).join(minutes, STATION_MINUTE.names, "left_anti")
-    table.replace_days(minutes.unionByName(from_feed, allowMissingColumns=True), changed)
+    return span_of(balances.where(F.col("sum(balance)") != 0), "day")

@@ -11,14 +11,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationcast.functions.clock import local_second
 from stationcast.operators.ordering import assign_row_ids
-from stationcast.operators.skew import having_keys, join_dimension
-from stationcast.operators.spans import span_of
-from stationcast.schemas import ENTRY, HANDLED, RESPONSE, SNAPSHOTS, WEATHER
+from stationcast.schemas import ENTRY, RESPONSE, SNAPSHOTS, WEATHER
 from stationcast.session import checkpointed, together
+from stationcast.sources.landings import landings, page_occasions, still_due
 from stationcast.sources.quarantine import accepted, quarantine, refused
 from stationcast.sources.status_feed import check_entries
 from stationcast.sources.table import Table
@@ -73,12 +70,8 @@ def store_pages(store: Warehouse, pages: DataFrame) -> DataFrame:
 
     A page is parsed once, and once more when a station that it named in vain has entered the catalogue.
     """
-    stations, occasions = store.stations.read(), _landings(pages)
-    if store.refused_entries.exists():
-        refusals = store.refused_entries.read(span_of(occasions, "date")).where(F.col("reason") == "unknown_station")
-        catalogued = join_dimension(refusals, stations.select("station_id"), ["station_id"], "left_semi", ENTRY.names)
-        retries = catalogued.withColumn("occasion", F.concat(F.lit("catalogued "), "station_id")).select(*HANDLED.names)
-        occasions = occasions.union(retries.join(occasions, "response_id", "left_semi"))
+    stations = store.stations.read()
+    occasions = page_occasions(pages, stations, store.refused_entries)
     check = partial(check_entries, stations=stations)
     return _store(pages, occasions, check, ENTRY.names, store.snapshots, store.refused_entries, store.handled_pages)
 
@@ -86,11 +79,7 @@ def store_pages(store: Warehouse, pages: DataFrame) -> DataFrame:
 def store_weather(store: Warehouse, responses: DataFrame) -> DataFrame:
     """Ingest some weather responses and return the observations that were new."""
     tables = store.weather, store.refused_weather, store.handled_weather
-    return _store(responses, _landings(responses), check_responses, RESPONSE.names, *tables)
-
-
-def _landings(responses: DataFrame) -> DataFrame:
-    return responses.select("response_id", local_second(F.col("fetched_at")), F.lit("landed")).toDF(*HANDLED.names)
+    return _store(responses, landings(responses), check_responses, RESPONSE.names, *tables)
 
 
 def _store(
@@ -102,14 +91,7 @@ def _store(
     refusals: Table,
     handled: Table,
 ) -> DataFrame:
-    due = occasions.distinct()
-    if handled.exists():
-        due = checkpointed(handled.unseen(due, ["response_id", "occasion"]))
-        # Ids rise in landing order, so this range lets the scan skip the files of earlier runs.
-        lowest, highest = due.agg(F.min("response_id"), F.max("response_id")).first()
-        in_range = responses.where(F.col("response_id").between(lowest, highest))
-        responses = having_keys(in_range, due.select("response_id"))
-
+    responses, due = still_due(responses, occasions, handled)
     rows, highest_id = together(table.spark, lambda: checkpointed(check(responses)), lambda: table.highest("id"))
     appended, _ = together(
         table.spark,

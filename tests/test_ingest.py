@@ -152,7 +152,8 @@ def test_snapshots_stored_after_a_merge_are_merged_and_beat_the_feed(site):
     )
     untouched = [(at("10:00", -1), 1, "stored"), (at("10:40"), 3, "feed")]
     assert merged() == merged() == bag([*untouched, *((at(time), bikes, "stored") for time, bikes in stored.items())])
-    assert len({path.parent for path in site.files() - written if path.suffix == ".parquet"}) == 1
+    rewritten = {path for path in site.files() - written if path.parts[0] == "station_minutes"}
+    assert len({path.parent for path in rewritten if path.suffix == ".parquet"}) == 1
 
 
 def test_station_files_on_disk_load_once(site, tmp_path):
