@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.clock import instant, period_number, period_start, poll_minute
 from stationcast.horizons import HORIZONS, POLL_MINUTES, Horizon, Phase
 from stationcast.operators.readings import placed, with_slot
-from stationcast.operators.spans import Span
+from stationcast.operators.spans import Grid, Span
 from stationcast.schemas import COUNT
 
 
@@ -24,6 +24,19 @@ def lookback_span(as_of: datetime, horizons: Sequence[Horizon]) -> Span:
     return Span.trailing(as_of, max(horizon.lookback for horizon in horizons))
 
 
+def sampling_grids(as_of: datetime, phase: Phase, horizons: Sequence[Horizon] = HORIZONS) -> list[Grid]:
+    """The moments that each horizon samples, as plain values, for a source that can leave out all others itself."""
+    half_up = POLL_MINUTES // 2 if phase is Phase.NEAREST else 0
+
+    def grid(horizon: Horizon) -> Grid:
+        minutes = [(as_of.minute + later) % 60 + half_up for later in range(0, 60, horizon.step_minutes)]
+        every = horizon.step_minutes // 60
+        hours = tuple(range(as_of.hour % every, 24, every)) if every > 1 else None
+        return Grid(lookback_span(as_of, [horizon]), hours, tuple(minute - minute % POLL_MINUTES for minute in minutes))
+
+    return [grid(horizon) for horizon in horizons]
+
+
 def _sampled_minutes(clock: Column, horizon: Horizon, phase: Phase) -> list[Column]:
     return [poll_minute(clock + timedelta(minutes=later), phase) for later in range(0, 60, horizon.step_minutes)]
 

@@ -28,6 +28,11 @@ class Span:
         """The last ``length`` of time up to ``clock``."""
         return cls(clock - length, clock)
 
+    @classmethod
+    def minute_of(cls, clock: datetime) -> Span:
+        """Just the moment with which a run at ``clock`` stamps its rows."""
+        return cls(*[clock.replace(second=0, microsecond=0)] * 2)
+
     def moved(self, start_by: timedelta = timedelta(), end_by: timedelta = timedelta()) -> Span:
         """This span with its two ends shifted, as far as the calendar goes."""
         parts = tuple(part.moved(start_by, end_by) for part in self.parts)
@@ -63,6 +68,15 @@ class Span:
 EMPTY_SPAN = Span(datetime.max, datetime.min)
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The moments of a ``span`` in certain ``hours`` of the day and ``minutes`` of the hour. None stands for all."""
+
+    span: Span
+    hours: tuple[int, ...] | None = None
+    minutes: tuple[int, ...] | None = None
+
+
 def span_of(rows: DataFrame, column: str) -> Span:
     """The time that ``column`` covers. This runs a job, which returns one row per day.
 
