@@ -24,6 +24,7 @@ from stationcast.llm.substring_dedup import remove_repeated_substrings
 from stationcast.llm.tables import read_table, scratch_folder, stored
 from stationcast.llm.token_files import read_token_files, write_token_files
 from stationcast.llm.toxicity import is_held_out, score_toxicity, train_toxicity
+from stationcast.llm.url_examples import labelled_urls
 from stationcast.llm.url_filter import Rule, UrlModel, filter_urls
 
 URL_RULES = (
@@ -59,10 +60,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
-    """Whether each page is allowed: by the rules, or else by a model of the ``url`` and ``verdict`` in ``labelled``."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page is allowed: by the rules, or else by a model of the ``url`` and ``verdict`` in ``labelled``.
+
+    By default it learns from the table in ``url_examples``, which has nothing to do with the pages.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = filter_urls(pages, URL_RULES, UrlModel(labelled))
+    judged = filter_urls(pages, URL_RULES, UrlModel(labelled_urls(spark) if labelled is None else labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -40,13 +40,14 @@ class UrlModel:
     """Logistic regression on the hashed character n-grams of host and path.
 
     It learns from at most ``max_examples`` distinct rows of ``labelled``, which has ``url`` and ``verdict``, chosen
-    by a hash. Rows without a verdict are ignored. If there are none with one, every address scores 0.
+    by a hash. A verdict other than allow or block is ignored, and an address that has both counts once for each. If
+    no example is left, every address scores 0.
     """
 
     def __init__(
         self, labelled: DataFrame, *, max_examples: int = 20_000, hash_bits: int = 16, l2: float = 0.001
     ) -> None:
-        examples = labelled.where(F.col("verdict").isNotNull()).select(
+        examples = labelled.where(F.col("verdict").isin("allow", "block")).select(
             *_host_and_path(), (F.col("verdict") == "block").cast("double").alias("label")
         )
         chosen = examples.distinct().orderBy(F.xxhash64("host", "path"), "label").limit(max_examples)
@@ -87,7 +88,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, *, threshold: float = 0.5) -> DataFrame:
     """As ``apply_rules``, with ``block_score`` added. Where no rule fits, a score of ``threshold`` or more blocks.
 
-    Every row is judged alone, so null and repeated ids pass through. A null url is scored like an empty one.
+    Every row is judged alone, so null and repeated ids pass through. A null url is scored like an empty one, and a
+    very long one in full.
     """
     by_model = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     return model.score(apply_rules(pages, rules)).withColumn("verdict", F.coalesce("verdict", by_model))
@@ -100,6 +102,10 @@ def _host_and_path() -> tuple[Column, Column]:
 
 
 def _grams() -> Column:
-    """The n-grams of host and path in a row. Those across the joint tell which section of which domain it is."""
-    address = F.concat(F.lit("^"), "host", "path", F.lit("$"))
+    """The n-grams of host and path in a row.
+
+    All numbers read alike, and so does all punctuation, so that a word has the same n-grams wherever it stands.
+    """
+    address = ascii_lower(F.concat(F.lit("."), "host", "path", F.lit(".")))
+    address = F.regexp_replace(F.regexp_replace(address, "[0-9]+", "0"), r"\p{Punct}+", ".")
     return F.concat(*(F.regexp_extract_all(address, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _GRAM_SIZES)).alias("grams")

@@ -1,9 +1,20 @@
 """URL rules on hand-worked cases, and the model on addresses that it has not seen. All sites are made up."""
 
+import math
+import re
+import string
+from collections import Counter
+from functools import cache
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
 from stationcast.llm import queries
 from stationcast.llm.queries import URL_RULES
+from stationcast.llm.url_examples import labelled_urls
 from stationcast.llm.url_filter import Rule, UrlModel, apply_rules, filter_urls
 from tests.llm.support import prose
 
@@ -32,6 +43,35 @@ def labelled(spark, seeds):
     return spark.createDataFrame(rows, "url string, verdict string")
 
 
+def host_and_path(url):
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    return host.encode().lower().decode(), slash + path
+
+
+def plain_model(examples, l2=0.001):
+    """The scoring function of the same regression, solved by Newton's method for one coefficient per example."""
+    slot_of = cache(HashingTF(numFeatures=1 << 16).indexOf)
+
+    def slots(url):
+        address = ".{}{}.".format(*host_and_path(url)).encode().lower().decode()
+        address = re.sub(f"[{re.escape(string.punctuation)}]+", ".", re.sub("[0-9]+", "0", address))
+        return {slot_of(address[at : at + size]) for size in (3, 4, 5) for at in range(len(address) - size + 1)}
+
+    known, labels = [slots(row.url) for row in examples], np.array([row.verdict == "block" for row in examples])
+
+    def overlaps(own):
+        return [*(len(own & other) for other in known), 1]
+
+    kernel, count = np.array([*map(overlaps, known)], float), len(known)
+    solution = np.zeros(count + 1)
+    for _ in range(25):
+        scores = 1 / (1 + np.exp(-kernel @ solution))
+        errors = [*(scores - labels + count * l2 * solution[:-1]), solution[:-1].sum()]
+        slopes = (scores * (1 - scores))[:, None] * kernel + count * l2 * np.eye(count, count + 1)
+        solution -= np.linalg.solve(np.vstack([slopes, [1] * count + [0]]), errors)
+    return lambda url: 1 / (1 + math.exp(-solution @ overlaps(slots(url))))
+
+
 def test_the_longest_fitting_rule_decides(spark):
     judged = apply_rules(spark.createDataFrame([(url,) for url in CASES], "url string"), URL_RULES)
     assert {url: tuple(rest) for url, *rest in judged.collect()} == CASES
@@ -59,11 +99,35 @@ def test_an_unknown_verdict_is_refused():
         Rule("deny", "com")
 
 
-def test_the_report_judges_every_page(spark, medium_dir):
-    rows = queries.url_verdicts(spark, medium_dir, labelled(spark, range(25))).collect()
-    assert len(rows) == spark.read.parquet(f"{medium_dir}/pages.parquet").count()
+def test_other_labels_are_ignored_and_conflicting_ones_cancel_out(spark):
+    both = [("http://a.example/", verdict) for verdict in ("allow", "block", "block", "unsure", None)]
+    examples = spark.createDataFrame([*both, ("http://a.example/x", "deny")], "url string, verdict string")
+    scores = [row.block_score for row in filter_urls(examples, [], UrlModel(examples)).collect()]
+    assert scores == pytest.approx([0.5] * 6, abs=0.001)
+
+
+def test_the_shipped_examples_teach_the_model_about_hosts_that_it_has_not_seen(spark):
+    examples = apply_rules(labelled_urls(spark).withColumnRenamed("verdict", "truth"), [])
+    outcomes = Counter()
+    for fold in range(5):
+        held_out = F.crc32("host") % 5 == fold
+        model = UrlModel(examples.where(~held_out).withColumn("verdict", F.col("truth")))
+        outcomes.update((row.truth, row.verdict) for row in filter_urls(examples.where(held_out), [], model).collect())
+    caught = outcomes["block", "block"]
+    assert caught >= 0.8 * (caught + outcomes["block", "allow"]), outcomes
+    assert caught >= 0.9 * (caught + outcomes["allow", "block"]), outcomes
+
+
+def test_the_report_has_the_host_path_rule_and_score_of_plain_python(spark, medium_dir):
+    pages, score_of = pq.read_table(f"{medium_dir}/pages.parquet"), plain_model(labelled_urls(spark).collect())
+    urls = dict(zip(pages["page_id"].to_pylist(), pages["url"].to_pylist()))
+    rows = queries.url_verdicts(spark, medium_dir).collect()
+    assert sorted(row.page_id for row in rows) == sorted(urls)
     for row in rows:
-        fitting = [r for r in URL_RULES if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
+        host, path = host_and_path(urls[row.page_id])
+        assert (row.host, row.path) == (host, path)
+        assert row.block_score == pytest.approx(score_of(urls[row.page_id]), abs=0.01)
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
             assert (row.rule, row.verdict) == (rule.name, rule.verdict)
         else:
