@@ -5,7 +5,8 @@
 ``DATA`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all that the one before kept,
 and all but the last return the columns they were given. Null and empty texts pass every filter and are packed as a
 lone end id. Rows without an id go at the second stage, where a repeated id is also reduced to its greatest text.
-An empty table stays empty.
+An empty table stays empty. Every stage reads texts to their end; one may be as long as a task can hold, at some tens of
+bytes for each of its bytes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from stationcast.llm.decontamination import find_leaks
 from stationcast.llm.line_dedup import drop_common_lines
 from stationcast.llm.near_dedup import drop_near_copies
 from stationcast.llm.packing import cut_documents, pack_pieces
-from stationcast.llm.tables import keeping_columns, read_table, stored
+from stationcast.llm.tables import keeping_columns, read_table, scratch_run, stored
 from stationcast.llm.toxicity import is_held_out, score_toxicity, train_toxicity
 from stationcast.session import build_session
 
@@ -76,9 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the result of ``run`` to the new folder ``output``, and leave nothing in the shared folder."""
+    with scratch_run(spark):
+        run(spark, sf_dir).write.parquet(output)
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data_dir", help="folder of the input tables, which is only read")
     parser.add_argument("output", help="new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    write(build_session(), arguments.data_dir, arguments.output)

@@ -6,5 +6,7 @@ replace any of the same name. An empty table gives an empty result with the usua
 Operators that judge each text alone need no shuffle and return a row for every row, whatever its id. Those that
 compare or order documents first reduce their input with ``tables.one_row_per_id``.
 
+Every text is read to its end. It may be as long as a task can hold, at some tens of bytes for each of its bytes.
+
 The operators on embeddings take an integer ``vec_id`` and an array of numbers, ``embedding``, instead.
 """

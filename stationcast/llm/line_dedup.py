@@ -21,7 +21,8 @@ def drop_common_lines(docs: DataFrame, *, min_chars: int = 20, min_documents: in
     its occurrences together.
 
     A null or empty text is one empty line and stays as it is. A document that loses every line stays, with an
-    empty text. Null and repeated ids are settled by ``one_row_per_id``.
+    empty text. A text may be as long as a task can hold a few times over. Null and repeated ids are settled by
+    ``one_row_per_id``.
     """
     docs = one_row_per_id(docs)
     lines, dropped = unused_name(docs, "lines"), unused_name(docs, "dropped")

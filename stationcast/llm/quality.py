@@ -66,7 +66,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
       expose a text whose padding and noise cancel out. A text shorter than a chunk has none.
 
     A null text counts as empty: all counts are 0, the ratio is 1 and it has too few words. Every row is judged
-    alone and in full, so null and repeated ids pass through.
+    alone and in full, so null and repeated ids pass through. A text may be as long as a task can hold, at some tens
+    of bytes for each of its bytes.
     """
     fields = ", ".join(f"{name}: {kind}" for name, kind in _MEASURES.items())
     measures = of_texts(partial(_measure, rules=rules), f"struct<{fields}>")

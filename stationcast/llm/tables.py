@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.session import shared_folder
-from stationcast.sources.files import glob_literal
+from stationcast.sources.files import glob_literal, temporary_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,9 +22,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(glob_literal(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
+@contextmanager
+def scratch_run(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables that this thread makes in one new folder, and remove it at the end.
+
+    Results read from those tables, so they must be written out before then.
+    """
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _RUN_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RUN_FOLDER.reset(outer)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that all executors share."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A new path in the folder that all executors share, or in that of the present ``scratch_run``."""
+    return f"{_RUN_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

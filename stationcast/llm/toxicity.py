@@ -30,7 +30,7 @@ class Ftrl:
 
     A present feature's value, from 0 to 1, is how far the toxic share of the texts that have it lies above that of
     all texts. So that the rare words of a long toxic text are not learned by heart, the share is first lowered by
-    ``standard_errors`` and diluted with ``prior_texts`` average ones. Pairs count ``pair_value`` times as much.
+    ``standard_errors`` and diluted with ``prior_texts`` average ones.
 
     A coordinate's rate is ``alpha / (beta + sqrt(its summed squared gradients))``, and its weight stays 0 until its
     evidence exceeds ``l1``. At most ``max_per_class`` texts of each label are learned from.
@@ -39,7 +39,6 @@ class Ftrl:
     hash_bits: int = 22
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     max_skip: int = 1
-    pair_value: float = 0.25
     standard_errors: float = 2.0
     prior_texts: int = 8
     alpha: float = 10.0
@@ -101,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if the score reaches ``threshold``, else 0.
 
     Null and empty texts get the lowest score there is. Every row is scored alone and in full, so null and repeated
-    ids pass through.
+    ids pass through. A text may be as long as a task can hold, at some tens of bytes for each of its bytes.
     """
     scored = docs.withColumn("score", of_texts(model.scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,14 +1,28 @@
-"""Common-line removal, on hand-worked cases and against SQL."""
+"""Common-line removal, on hand-worked cases and against plain Python and SQL."""
+
+from collections import defaultdict
+from hashlib import sha256
 
 from stationcast.llm import queries
 from stationcast.llm.line_dedup import drop_common_lines
 from stationcast.llm.queries_sql import LINE_DEDUP_SQL
 from tests.duck import assert_matches
-from tests.llm.support import by_id, corpus
+from tests.llm.support import by_id, corpus, sample_texts
 
 NOTICE = "all rights reserved."
 
 
+def line_by_line(texts):
+    lines, holders = {doc_id: (text or "").encode().split(b"\n") for doc_id, text in texts.items()}, defaultdict(set)
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[line.strip().lower()].add(doc_id)
+    keepers = {key: max(ids) for key, ids in holders.items() if len(key.decode()) >= 20 and len(ids) >= 3}
+    for doc_id, own in lines.items():
+        kept = [line for line in own if keepers.get(line.strip().lower(), doc_id) == doc_id]
+        yield doc_id, (len(own), len(own) - len(kept), sha256(b"\n".join(kept)).hexdigest())
+
+
 def test_a_common_line_stays_only_in_its_last_document(spark):
     texts = [f"a\n{NOTICE}\nb\n{NOTICE}", f"\t {NOTICE.upper()}\r", f"{NOTICE}\n\n{NOTICE}", None, "", "x\n"]
     assert by_id(drop_common_lines(corpus(spark, texts)), "text", "n_lines", "n_dropped") == {
@@ -40,6 +54,7 @@ def test_a_line_in_every_document_and_a_document_of_very_many_lines(spark, no_br
 
 def test_the_report_matches_its_sql_and_runs_no_python(spark, medium_dir):
     report = queries.line_dedup(spark, medium_dir)
+    assert by_id(report, "n_lines", "n_dropped", "kept_sha256") == dict(line_by_line(sample_texts(medium_dir)))
     assert assert_matches(report, medium_dir, LINE_DEDUP_SQL) > 0
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

@@ -10,7 +10,7 @@ import zstandard
 
 from stationcast.llm import queries
 from stationcast.llm.quality import judge_quality
-from tests.llm.support import ODD_TEXTS, by_id, corpus, sample_texts
+from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_texts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -50,6 +50,20 @@ def test_the_bands_catch_what_the_counts_miss(spark):
     assert by_id(judged, "ratio")[1] == pytest.approx(len(packed) / len(texts[1]), abs=0.001)
 
 
+def test_chunks_are_counted_as_by_compressing_each(spark):
+    def chunk_counts(data):
+        starts = [*range(0, len(data) - 1024, 1024), len(data) - 1024] if len(data) >= 1024 else []
+        ratios = [len(compress(data[start : start + 1024])) / 1024 for start in starts]
+        return len(ratios), sum(ratio < 0.33 for ratio in ratios), sum(ratio > 0.75 for ratio in ratios)
+
+    compress, draw = zstandard.ZstdCompressor(write_content_size=False).compress, random.Random(0)
+    parts = [noise(100), "é" * 900, prose(300, 0), prose(40, 1)]
+    texts = ["x" * size for size in (0, 1023, 1024, 1025, 2048)]
+    texts += ["".join(draw.choices(parts, k=4)) for _ in range(30)]
+    counts = by_id(judge_quality(corpus(spark, texts)), "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
+    assert counts == {doc_id: chunk_counts(text.encode()) for doc_id, text in enumerate(texts)}
+
+
 def test_the_report_counts_right_and_keeps_good_documents(spark, medium_dir):
     report = queries.quality_verdicts(spark, medium_dir)
     assert by_id(report, *COUNTS) == {key: counted(text or "") for key, text in sample_texts(medium_dir).items()}

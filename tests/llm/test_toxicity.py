@@ -1,6 +1,8 @@
 """The toxicity model, by its accuracy on held-out texts. The "insults" are made-up words."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -97,3 +99,51 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
     original, changed = (by_id(queries.toxicity_scores(spark, path), "score") for path in (small_dir, str(tmp_path)))
     assert original == changed
+
+
+def plain_features(text):
+    words = text.lower().replace("!", "").split()
+    stems = {("stem", length, word[:length]) for word in words for length in (*range(3, 9), None)}
+    return stems | {("pair", gap, pair) for gap in (1, 2) for pair in zip(words, words[gap:])}
+
+
+def plain_ftrl(examples, lessons, settings):
+    """The scoring function after the published per-coordinate updates, on features that are not hashed."""
+    holders = Counter(feature for text, _ in examples for feature in plain_features(text))
+    toxic = Counter(feature for text, label in examples if label for feature in plain_features(text))
+    share, values = sum(label for _, label in examples) / len(examples), {"bias": 1.0}
+    for feature, count in holders.items():
+        excess = toxic[feature] - share * count - settings.standard_errors * math.sqrt(share * (1 - share) * count)
+        if excess > 0 and toxic[feature] > 1:
+            values[feature] = excess / ((1 - share) * (count + settings.prior_texts))
+    z, n = Counter(), Counter()
+
+    def weight(feature):
+        pull = -z[feature] if feature == "bias" else max(-z[feature] - settings.l1, 0)
+        return pull / ((settings.beta + math.sqrt(n[feature])) / settings.alpha + settings.l2)
+
+    def present(text):
+        return {"bias", *plain_features(text)} & values.keys()
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(feature) * values[feature] for feature in present(text))))
+
+    for text, label in lessons:
+        error = score(text) - label
+        for feature in present(text):
+            gradient = error * values[feature]
+            sigma = (math.sqrt(n[feature] + gradient**2) - math.sqrt(n[feature])) / settings.alpha
+            z[feature] += gradient - sigma * weight(feature)
+            n[feature] += gradient**2
+    return score
+
+
+def test_the_weights_are_those_of_plain_ftrl(spark):
+    settings, texts = Ftrl(hash_bits=26), [*map(sentence, range(200))]
+    docs = corpus(spark, texts[:160])
+    repeated = docs.selectExpr("text", "doc_id % 2 AS toxic", f"explode(sequence(1, {settings.epochs})) AS epoch")
+    in_order = sorted(repeated.selectExpr("epoch", "xxhash64(xxhash64(text), epoch)", "text", "toxic").collect())
+    lessons = [row[2:] for row in in_order]
+    score = plain_ftrl({*lessons}, lessons, settings)
+    learned = train_toxicity(docs, labels_for(spark, 160), settings)
+    assert learned.scores(pa.array(texts)) == pytest.approx([*map(score, texts)])
