@@ -3,6 +3,9 @@
 Each vector is a *native* of the cell of its nearest pivot, and a *visitor* to the other cells in which the triangle
 inequality lets it have a partner. Cells are then joined independently, large ones in *tiles* of bounded size. A tile
 returns its vectors' numbers of links and a spanning forest, never the pairs.
+
+Two kinds of large group are counted instead of compared: equal vectors, and the *core* of a cell, whose vectors lie so
+close to the pivot that they are all linked.
 """
 
 from __future__ import annotations
@@ -21,13 +24,15 @@ from pyspark.sql import functions as F
 from stationcast.llm.batches import Batches, bounds_of, map_batches, run_bounds, sorted_groups
 from stationcast.llm.components import connected_components
 from stationcast.llm.groups import join_salted, with_group_totals
-from stationcast.llm.range_join import COSINES_AT_ONCE, join_tile, place, unit_vectors
+from stationcast.llm.range_join import COSINES_AT_ONCE, in_core, join_tile, merge_pivots, place, unit_vectors
 from stationcast.llm.tables import one_row_per_id, stored
 from stationcast.llm.vectors import as_matrix, is_finite
 from stationcast.operators.skew import join_dimension
 
 # The pivots of each space: of the vectors that have one label and one length.
 Pivots = dict[int, np.ndarray]
+# The rings of a cell, from the inside out.
+_CORE, _NATIVE, _VISITOR = range(3)
 
 
 @dataclass(frozen=True)
@@ -68,48 +73,57 @@ def group_near_vectors(
     copies = stored(_equal_vectors(usable), "equal-vectors")
     originals = usable.join(copies, "vec_id", "left").where("original IS NULL OR original = vec_id")
     distinct = originals.drop("original").fillna({"copies": 1})
-    tiles = cut_into_tiles(send_to_cells(distinct, settings), settings).repartition("tile")
+    members = send_to_cells(distinct, settings)
+    # In this order every pair that is left to compare has its guest after its host.
+    tiles = cut_into_tiles(members, settings).repartition("tile").sortWithinPartitions("tile", "ring", "vec_id")
     join = partial(_join_tiles, min_cosine=settings.min_cosine)
-    joined = map_batches(tiles.sortWithinPartitions("tile", "vec_id"), join, "vec_id long, n_links long, root long")
-    return _per_vector(rows.select("vec_id"), copies, stored(joined, "vector-links"))
+    links = map_batches(tiles, join, "vec_id long, n_links long, root long").union(_core_links(members))
+    return _per_vector(rows.select("vec_id"), copies, stored(links, "vector-links"))
 
 
 def send_to_cells(vectors: DataFrame, settings: RangeJoin) -> DataFrame:
-    """Repeat each vector of a ``space`` for its own ``cell``, and for each in which it is a ``visitor``."""
+    """Repeat each vector of a ``space`` for its own ``cell`` and for each that it visits, with its ``ring`` there."""
     pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, settings))
-    columns = ", ".join(map(" ".join, vectors.dtypes))
-    placed = map_batches(
-        vectors, partial(_place, pivots=pivots, min_cosine=settings.min_cosine), f"{columns}, pivots array<int>"
-    )
+    columns = ", ".join([*map(" ".join, vectors.dtypes), "core boolean", "pivots array<int>"])
+    placed = map_batches(vectors, partial(_place, pivots=pivots, min_cosine=settings.min_cosine), columns)
     members = stored(placed, "placed-vectors").select("*", F.posexplode("pivots").alias("turn", "pivot"))
-    in_cell = {"cell": F.xxhash64("space", "pivot"), "visitor": F.col("turn") > 0}
-    return members.withColumns(in_cell).drop("space", "pivots", "turn", "pivot")
+    ring = F.when(F.col("turn") > 0, _VISITOR).when(F.col("core"), _CORE).otherwise(_NATIVE)
+    cell = F.xxhash64("space", "pivot")
+    return members.select(*vectors.drop("space").columns, cell.alias("cell"), ring.alias("ring"))
 
 
 def cut_into_tiles(members: DataFrame, settings: RangeJoin) -> DataFrame:
     """Repeat the members of each cell for every ``tile`` in which they are a ``host``, a ``guest`` or both.
 
-    A cell's tiles form a grid. Its natives are dealt over the rows as hosts, and all its members over the columns as
-    guests. Most cells are a single tile.
+    A cell's tiles form a grid. Its natives are dealt over the rows as hosts, and all its members outside the core over
+    the columns as guests. Most cells are a single tile.
     """
-    sizes = {"rows": F.count_if(~F.col("visitor")), "columns": F.count("*")}
+    is_host, is_guest = F.col("ring") != _VISITOR, F.col("ring") != _CORE
+    sizes = {"rows": F.count_if(is_host), "columns": F.count_if(is_guest)}
     sides = [F.greatest(F.ceil(size / settings.tile_vectors), F.lit(1)).alias(side) for side, size in sizes.items()]
-    grids = stored(members.groupBy("cell").agg(*sides).where("columns > 1"), "large-cells")
+    grids = stored(members.groupBy("cell").agg(*sides).where("rows > 1 OR columns > 1"), "large-cells")
     gridded = join_dimension(members, grids, ["cell"], "left", ["vec_id"]).fillna(1, list(sizes))
-
     own_row, own_column = (F.pmod(F.xxhash64("vec_id", F.lit(side)), F.col(side)) for side in sizes)
-    is_native = ~F.col("visitor")
 
     def seat(row: Column, column: Column) -> Column:
-        roles = (is_native & (row == own_row)).alias("host"), (column == own_column).alias("guest")
+        roles = (is_host & (row == own_row)).alias("host"), (is_guest & (column == own_column)).alias("guest")
         return F.struct(F.xxhash64("cell", row, column).alias("tile"), *roles)
 
-    as_guest = F.transform(F.expr("sequence(0L, rows - 1)"), lambda row: seat(row, own_column))
-    as_host = F.transform(F.expr("sequence(0L, columns - 1)"), lambda column: seat(own_row, column))
-    seats = F.when(is_native, F.concat(as_guest, F.filter(as_host, lambda own: ~own.guest))).otherwise(as_guest)
+    def along(side: str, applies: Column) -> Column:
+        return F.when(applies, F.expr(f"sequence(0L, {side} - 1)")).otherwise(F.array())
+
+    as_guest = F.transform(along("rows", is_guest), lambda row: seat(row, own_column))
+    as_host = F.transform(along("columns", is_host), lambda column: seat(own_row, column))
+    seats = F.concat(as_guest, F.filter(as_host, lambda own: ~own.guest))
     return gridded.select(*members.drop("cell").columns, F.inline(seats))
 
 
+def _core_links(members: DataFrame) -> DataFrame:
+    core = members.where(F.col("ring") == _CORE).select("vec_id", "copies", "cell")
+    totals = F.sum("copies").alias("size"), F.min("vec_id").alias("root")
+    return with_group_totals(core, "cell", *totals, spread_by="vec_id").selectExpr("vec_id", "size - copies", "root")
+
+
 def _equal_vectors(vectors: DataFrame) -> DataFrame:
     """The vectors that occur more than once, each with the first of them and their number."""
     halves = (F.xxhash64(F.lit(half), "space", "embedding").alias(half) for half in ("high", "low"))
@@ -125,37 +139,40 @@ def _choose_pivots(vectors: DataFrame, settings: RangeJoin) -> Pivots:
     longest = drawn.agg(F.max(F.size("embedding"))).first()[0] or 1
     chosen = drawn.orderBy(draw, "vec_id").limit(settings.pivot_values // longest).toArrow()
     spaces = sorted_groups(chosen.sort_by("space").to_batches(), "space")
-    return {rows["space"][0].as_py(): unit_vectors(as_matrix(rows["embedding"])) for rows in spaces}
+    units = {rows["space"][0].as_py(): unit_vectors(as_matrix(rows["embedding"])) for rows in spaces}
+    return {space: merge_pivots(own, settings.min_cosine) for space, own in units.items()}
 
 
 def _place(batches: Batches, pivots: Broadcast[Pivots], min_cosine: float) -> Iterator[dict]:
-    """Add each vector's ``pivots``, its home first. A space without any is one cell."""
+    """Add each vector's ``pivots``, its home first, and if it is in the ``core``. A space without any is one cell."""
     for batch in batches:
         is_divided = np.isin(batch["space"].to_numpy(), np.fromiter(pivots.value, np.int64))
         whole, divided = batch.filter(~is_divided), batch.filter(is_divided).sort_by("space")
-        yield _with_pivots(whole, np.zeros(len(whole), np.int32), np.zeros((len(whole), 0), bool))
+        zeros = np.zeros(len(whole), np.int32)
+        yield _placed(whole, zeros, zeros[:, None] > 0, zeros > 0)
         for start, end in pairwise(run_bounds(divided["space"].to_numpy())):
             own = pivots.value[divided["space"][start].as_py()]
             at_once = max(COSINES_AT_ONCE // len(own), 1)
             for first in range(start, end, at_once):
                 rows = divided[first : min(first + at_once, end)]
-                yield _with_pivots(rows, *place(unit_vectors(as_matrix(rows["embedding"])), own, min_cosine))
+                units = unit_vectors(as_matrix(rows["embedding"]))
+                homes, visits = place(units, own, min_cosine)
+                yield _placed(rows, homes, visits, in_core(units, own[homes], min_cosine))
 
 
-def _with_pivots(rows: pa.RecordBatch, homes: np.ndarray, visits: np.ndarray) -> dict:
+def _placed(rows: pa.RecordBatch, homes: np.ndarray, visits: np.ndarray, core: np.ndarray) -> dict:
     counts = visits.sum(axis=1)
     listed = np.insert(np.nonzero(visits)[1], bounds_of(counts)[:-1], homes).astype(np.int32)
     lists = pa.ListArray.from_arrays(bounds_of(counts + 1).astype(np.int32), listed)
-    return {**dict(zip(rows.schema.names, rows.columns)), "pivots": lists}
+    return {**dict(zip(rows.schema.names, rows.columns)), "core": core, "pivots": lists}
 
 
 def _join_tiles(batches: Batches, min_cosine: float) -> Iterator[dict]:
     for tile in sorted_groups(batches, "tile"):
-        if len(tile) > 1:
-            names = ("vec_id", "copies", "host", "guest", "visitor")
-            ids, copies, is_host, is_guest, is_visitor = (tile[name].to_numpy(zero_copy_only=False) for name in names)
-            hosts, guests = np.flatnonzero(is_host), np.flatnonzero(is_guest)
-            partners, roots = join_tile(as_matrix(tile["embedding"]), copies, hosts, guests, is_visitor, min_cosine)
+        hosts, guests = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("host", "guest"))
+        if len(hosts) and len(guests) and len(tile) > 1:
+            ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+            partners, roots = join_tile(as_matrix(tile["embedding"]), copies, hosts, guests, min_cosine)
             if len(linked := np.flatnonzero(partners)):
                 yield {"vec_id": ids[linked], "n_links": partners[linked], "root": ids[roots[linked]]}
 

@@ -20,6 +20,22 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def merge_pivots(units: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Replace pivots that are linked with the same first one by their mean, as their cells would visit each other."""
+    strips = np.array_split(units, len(units) ** 2 // COSINES_AT_ONCE + 1)
+    # Directions that are far apart could cancel out.
+    least = max(min_cosine, 0.5) - _COSINE_SLACK
+    firsts = np.concatenate([(some @ units.T >= least).argmax(axis=1) for some in strips])
+    sums = np.zeros_like(units)
+    np.add.at(sums, firsts, units)
+    return unit_vectors(sums[np.unique(firsts)])
+
+
+def in_core(units: np.ndarray, own_pivots: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether each vector is within half the radius of its pivot. By the triangle inequality, all such are linked."""
+    return _distance((units * own_pivots).sum(axis=1)) <= _distance(min_cosine) / 2 - _DISTANCE_SLACK
+
+
 def place(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest pivot, its *home*, and by vector and pivot whether it must visit that other cell.
 
@@ -38,27 +54,22 @@ def place(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple[np.
 
 
 def join_tile(
-    vectors: np.ndarray,
-    weights: np.ndarray,
-    hosts: np.ndarray,
-    guests: np.ndarray,
-    is_visitor: np.ndarray,
-    min_cosine: float,
+    vectors: np.ndarray, weights: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the rows ``hosts`` with those of the rows ``guests`` that are visitors or come after them.
+    """Compare the rows ``hosts`` with those of the rows ``guests`` that come after them.
 
     Returns for each row the total weight of its partners, and the first row that these links connect it with. The
     pairs themselves are never all held.
     """
     units = unit_vectors(vectors)
     partners, roots = np.zeros(len(units), np.int64), np.arange(len(units))
-    guest_units, at_once = units[guests].T, max(COSINES_AT_ONCE // max(len(guests), 1), 1)
+    guest_units, at_once = units[guests].T, max(COSINES_AT_ONCE // len(guests), 1)
     for some in np.split(hosts, range(at_once, len(hosts), at_once)):
         cosines = units[some] @ guest_units
         close = np.flatnonzero(cosines >= min_cosine - _COSINE_SLACK)
-        rows, columns = np.divmod(close, max(len(guests), 1))
+        rows, columns = np.divmod(close, len(guests))
         left, right = some[rows], guests[columns]
-        linked = is_visitor[right] | (left < right)
+        linked = left < right
         unsure = np.flatnonzero(linked & (cosines.ravel()[close] < min_cosine + _COSINE_SLACK))
         for few in np.array_split(unsure, len(unsure) * units.shape[1] // COSINES_AT_ONCE + 1):
             linked[few] = _cosines(vectors[left[few]], vectors[right[few]]) >= min_cosine

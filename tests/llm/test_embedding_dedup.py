@@ -49,6 +49,7 @@ def mixed_table():
     draw = np.random.default_rng(0)
     clouds = np.repeat(draw.normal(size=(4, 64)), 50, axis=0) + draw.normal(0, 0.15, (200, 64))
     sphere = draw.normal(size=(400, 3)).tolist()
+    clouds[:30] = clouds[30] + draw.normal(0, 0.02, (30, 64))
     vectors = [*sphere, *clouds.tolist(), *[sphere[0]] * 300, *sphere[:30], *UNUSABLE * 6]
     labels = [(0, 0, 0, 0, 1, None)[number] for number in draw.integers(6, size=len(vectors))]
     return embeddings(list(zip((draw.permutation(len(vectors)) - 40).tolist(), vectors, labels)))
@@ -73,16 +74,19 @@ def test_of_two_linked_vectors_in_different_cells_just_one_visits_the_other(seed
     assert (meetings[units @ units.T >= min_cosine] == 1).all()
 
 
-def test_separate_clusters_hardly_visit_each_other_and_a_hot_one_fills_no_tile(spark):
+def test_clusters_and_a_huge_tight_one_cost_linear_routes_and_a_loose_one_fills_no_tile(spark):
     draw, settings = np.random.default_rng(1), RangeJoin(cell_vectors=50, tile_vectors=100)
 
-    def cells_of(clusters, size):
-        points = np.repeat(draw.normal(size=(clusters, 64)), size, axis=0) + draw.normal(0, 0.1, (clusters * size, 64))
+    def cells_of(clusters, size, spread):
+        points = np.repeat(draw.normal(size=(clusters, 64)), size, axis=0)
+        points += draw.normal(0, spread, points.shape)
         rows = spark.createDataFrame(embeddings([(vec_id, point, 0) for vec_id, point in enumerate(points.tolist())]))
         return send_to_cells(rows.withColumn("space", F.lit(0).cast("long")), settings)
 
-    assert cells_of(20, 200).count() < 4 * 4000 and cells_of(80, 200).count() < 4 * 16_000
-    assert cut_into_tiles(cells_of(1, 2000), settings).groupBy("tile").count().agg(F.max("count")).first()[0] < 260
+    assert cells_of(80, 200, 0.1).count() < 2 * 16_000
+    assert cut_into_tiles(cells_of(1, 16_000, 0.05), settings).count() == 16_000
+    tiles = cut_into_tiles(cells_of(1, 2000, 0.2), settings).groupBy("tile").count()
+    assert tiles.agg(F.max("count")).first()[0] < 260
 
 
 def test_ties_with_the_threshold_extreme_sizes_odd_ids_and_clashing_columns(spark):
