@@ -61,13 +61,18 @@ def with_racks(rows: DataFrame, snapshots: DataFrame, times: Span) -> DataFrame:
     return matched.withColumn("racks", F.col("last.rack_tot_cnt")).drop("last")
 
 
+def filed_when_due(forecasts: DataFrame) -> DataFrame:
+    """Repeat each forecast, which is due from ``start`` to ``end``, for every poll ``period`` in which it may be."""
+    start, end = _due_band()
+    return with_periods(forecasts.withColumns({"start": start, "end": end}), "end", _LONGEST_DUE, POLL)
+
+
 def hourly_error_sums(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Sum the errors of forecasts against all counts recorded while they were due.
 
     Gives ``ERROR_SUMS`` per horizon and hour of the count.
     """
-    start, end = _due_band()
-    filed = with_periods(issued(forecasts).withColumns({"start": start, "end": end}), "end", _LONGEST_DUE, POLL)
+    filed = filed_when_due(issued(forecasts))
     counts = count_copies(_having(snapshots, COUNT).select(*_MOMENT, COUNT))
     dated = with_period(counts.withColumnRenamed("copies", "readings"), "date", POLL)
     # Both sides grow with the stations, and compress so well that their file sizes invite a broadcast.

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -81,8 +82,12 @@ LINE = columns(file_id=LONG, file_name=TEXT, line_no=INT)
 # A response that ingest has parsed, and on what occasion: its landing, or a station's entry into the catalogue.
 HANDLED = columns(RESPONSE, date=TIME, occasion=TEXT)
 
-# How far a merge has got: the highest snapshot id, and the number of the last write that changed stored snapshots.
-MERGE_MARK = columns(snapshot_id=LONG, rewrite=LONG)
+# The live errors remember the files or writes that they have taken in, by day, and since when hours are still open.
+PAIRED_SOURCES = columns(input=TEXT, source=TEXT, first=TIME, last=TIME)
+OPEN_HOURS = columns(since=TIME, hot=ArrayType(TEXT))
+
+# How far a merge has got: the highest id and the number of the snapshots, and the last write that changed stored ones.
+MERGE_MARK = columns(snapshot_id=LONG, snapshots=LONG, rewrite=LONG)
 
 # Input that was checked, with the reason why it was refused.
 REFUSED_ENTRIES = columns(ENTRY, page=INT, station_id=TEXT, reason=TEXT, date=TIME, bad_values=TEXT)

@@ -63,8 +63,8 @@ class Warehouse:
         self.latest_status = table("latest_status", schemas.LATEST_STATUS)
         self.weather_history = table("weather_history", columns(schemas.LINE, schemas.WEATHER_HISTORY))
         self.hourly_errors = table("hourly_errors", schemas.HOURLY_ERRORS)
-        self.seen_forecasts = table("hourly_errors_forecasts", schemas.FORECASTS, "time")
-        self.seen_counts = table("hourly_errors_counts", schemas.COUNTS, "date")
+        self.paired_sources = table("hourly_errors_sources", schemas.PAIRED_SOURCES, "last")
+        self.open_hours = table("hourly_errors_open", schemas.OPEN_HOURS)
 
         self.handled_pages = table("handled_pages", schemas.HANDLED, "date")
         self.handled_weather = table("handled_weather", schemas.HANDLED, "date")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stationcast.schemas import LANDED, conformed
-from stationcast.sources.files import glob_literal
+from stationcast.schemas import LANDED, TEXT, columns, conformed
+from stationcast.session import no_rows
+from stationcast.sources.files import glob_literal, matching_paths
 from stationcast.sources.named_tables import catalog_name, source_exists
 from stationcast.sources.table import Table
 from stationcast.sources.warehouse import Warehouse
@@ -45,18 +46,36 @@ class Intake:
         """Whether the input ``name`` comes from appends to the warehouse."""
         return self.sources.get(name) == WAREHOUSE
 
-    def run(self, store: Warehouse, job: str, handle: Handler, **inputs: Preparation) -> None:
+    def run(
+        self,
+        store: Warehouse,
+        job: str,
+        handle: Handler,
+        *,
+        traced: bool = False,
+        joined: Callable[..., DataFrame] | None = None,
+        **inputs: Preparation,
+    ) -> None:
         """Call ``handle(batch, key)`` for each micro-batch, resuming where ``job`` last stopped.
 
         A batch has the new rows of all ``inputs``, each prepared as given, so it fixes how far all have been read.
         One that was interrupted comes again under the same key, which makes its table writes happen once.
+
+        Rows that are ``traced`` have a ``source`` by which to ``reread`` them. ``joined`` makes one more stream out of
+        those of files, and its rows come with the same batches.
         """
         followed = {name: store.continuing(name) for name in inputs if self.follows_warehouse(name)}
-        files = [prepare(self._files(store, name)) for name, prepare in inputs.items() if name not in followed]
+
+        def prepared(name: str, rows: DataFrame) -> DataFrame:
+            return inputs[name](rows if traced else rows.drop("source"))
+
+        files = [prepared(name, self._files(store, name, traced)) for name in inputs if name not in followed]
+        if joined:
+            files.append(joined(*files))
         receipts = [self._receipts(table).toDF(name) for name, table in followed.items()]
 
         def handle_batch(batch: DataFrame, number: int) -> None:
-            parts = [inputs[name](_appended(table, batch.select(name))) for name, table in followed.items()]
+            parts = [prepared(name, _appended(table, batch.select(name))) for name, table in followed.items()]
             if files:
                 parts.append(batch.where(F.coalesce(*followed).isNull()).drop(*followed) if followed else batch)
             stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -69,17 +88,30 @@ class Intake:
             writer = writer.trigger(availableNow=True)
         writer.option("checkpointLocation", f"{store.location}/_streams/{job}").start().awaitTermination()
 
-    def _files(self, store: Warehouse, name: str) -> DataFrame:
+    def reread(self, store: Warehouse, name: str, sources: Sequence[str] | None = None) -> DataFrame:
+        """The rows of those ``sources`` of an input that are still there, or else all that has landed for it."""
+        if self.follows_warehouse(name):
+            table = store.continuing(name)
+            return conformed(table.read_written() if sources is None else table.read_batch(*sources), table.schema)
+        pattern = self._pattern(store, name)
+        if sources == [] or not (catalog_name(pattern) or any(matching_paths(store.spark, pattern))):
+            return no_rows(store.spark, LANDED[name])
+        rows = _read(store.spark.read, pattern, name, traced=True)
+        return (rows.where(F.col("source").isin(sources)) if sources else rows).drop("source")
+
+    def _files(self, store: Warehouse, name: str, traced: bool) -> DataFrame:
         if not self.every and name not in self.sources and not source_exists(store.spark, store.input_path(name)):
             raise FileNotFoundError(f"The input table {store.input_path(name)} does not exist.")
-        if table_name := catalog_name(self.sources.get(name) or store.input_path(name)):
-            return conformed(self._configured(store.spark.readStream).table(table_name), LANDED[name])
+        return _read(self._configured(store.spark.readStream), self._pattern(store, name), name, traced)
+
+    def _pattern(self, store: Warehouse, name: str) -> str:
+        if catalog_name(store.data_dir) and name not in self.sources:
+            return store.input_path(name)
         # A stream wants a folder or a pattern. As a pattern, the path may be a single file too.
         pattern = self.sources.get(name) or f"{glob_literal(store.data_dir)}/{{{name}.parquet}}"
         if any(f"{pattern}/".startswith(f"{table.path}/") for table in store.tables):
             raise ValueError(f"{pattern} would also match unfinished writes. Give the source {WAREHOUSE!r} instead.")
-        reader = self._configured(store.spark.readStream).schema(LANDED[name])
-        return reader.option("recursiveFileLookup", "true").parquet(pattern)
+        return pattern
 
     def _receipts(self, table: Table) -> DataFrame:
         table.journal.issue_receipts(table.journal.recent())
@@ -95,10 +127,22 @@ class Intake:
 DEFAULT_INTAKE = Intake()
 
 
+def _read(reader: DataFrameReader | DataStreamReader, pattern: str, name: str, traced: bool) -> DataFrame:
+    """The rows of an input, if ``traced`` with their file as ``source``."""
+    if table := catalog_name(pattern):
+        rows = reader.table(table)
+    else:
+        rows = reader.schema(LANDED[name]).option("recursiveFileLookup", "true").parquet(pattern)
+    if not traced:
+        return conformed(rows, LANDED[name])
+    return conformed(rows.withColumn("source", F.col("_metadata.file_path")), columns(LANDED[name], source=TEXT))
+
+
 def _appended(table: Table, receipts: DataFrame) -> DataFrame:
-    """The rows of the appends among ``receipts``, of which there is one per write."""
+    """The rows of the appends among ``receipts``, of which there is one per write, with its key as ``source``."""
     writes = table.journal.confirmed(folder for (folder,) in receipts.dropna().collect())
-    return table.read_batch(*(write.key for write in writes if write.mode == "append")).select(*table.schema.names)
+    rows = table.read_batch(*(write.key for write in writes if write.mode == "append")).select(*table.schema.names)
+    return rows.withColumn("source", F.regexp_extract(F.input_file_name(), r".*/batch=\d+-append-([^/]+)", 1))
 
 
 def _united(parts: Iterable[DataFrame]) -> DataFrame:

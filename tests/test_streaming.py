@@ -22,7 +22,19 @@ from stationcast.streaming.boards import stream_forecast
 from stationcast.streaming.readings import stream_dedup, stream_latest_status
 from stationcast.streaming.runner import Intake
 from tests.duck import assert_matches, sql_by_job
-from tests.support import BRIEF, at, bag, entry, frame, page, physical_plan, snapshot, station, steady_network
+from tests.support import (
+    BRIEF,
+    at,
+    bag,
+    entry,
+    frame,
+    page,
+    physical_plan,
+    snapshot,
+    spoil_rows,
+    station,
+    steady_network,
+)
 
 FOLLOWING = Intake(sources={"bike_snapshots": "warehouse"})
 
@@ -35,7 +47,7 @@ FOLLOWING = Intake(sources={"bike_snapshots": "warehouse"})
         ("stream_latest_status", ["bike_snapshots"], ["stations"], "latest_status"),
         ("stream_now_board", ["bike_snapshots"], ["stations", "forecast_log"], "now_all_by_snapshot"),
         ("stream_forecast_accuracy", ["bike_snapshots", "forecast_log"], [], "hourly_errors"),
-        ("stream_forecast_accuracy", ["bike_snapshots", "forecast_log"], [], "hourly_errors_counts"),
+        ("stream_forecast_accuracy", ["bike_snapshots", "forecast_log"], [], "hourly_errors_sources"),
     ],
 )
 def test_shuffled_batches_with_a_stop_and_a_compaction(site, odd_dir, stop_once, name, streamed, stored, sink):
@@ -125,6 +137,33 @@ def test_followed_appends_count_once_beside_landed_files_and_through_compaction(
     assert bag(site.run(stream_forecast_accuracy, intake=FOLLOWING), "pairs", "mae") == bag([(2, 2.0)])
 
 
+def test_open_hours_are_paired_in_state_that_expires_and_closed_ones_from_the_inputs(spark, site):
+    def pairs(**arrivals):
+        site.land(**arrivals)
+        return dict(site.run(stream_forecast_accuracy).selectExpr("hour(hour_start)", "pairs").collect())
+
+    def counts_in_state():
+        checkpoint = f"{site.location}/_streams/stream_forecast_accuracy"
+        return bag(spark.read.format("statestore").option("joinSide", "right").load(checkpoint), "value.date")
+
+    def forecast(time):
+        return ("A", "thirty", 5, at(time))
+
+    backlog = snapshot(0, "A", at("10:00", -1), 1)
+    assert pairs(forecast_log=[], bike_snapshots=[backlog, *(snapshot(n, "A", at("08:00"), 1) for n in (1, 2))]) == {}
+    assert counts_in_state() == bag([(at("08:00"),)] * 2)
+
+    first_file = Path(site.store.input_path("bike_snapshots"), "0000.parquet")
+    content = first_file.read_bytes()
+    spoil_rows(first_file)
+    assert pairs(forecast_log=[forecast("07:31")]) == {8: 2}
+    first_file.write_bytes(content)
+
+    assert pairs(forecast_log=[forecast("17:31")], bike_snapshots=[snapshot(3, "A", at("18:00"), 1)]) == {8: 2, 18: 1}
+    assert pairs(forecast_log=[forecast("07:30")], bike_snapshots=[snapshot(4, "A", at("08:01"), 1)]) == {8: 6, 18: 1}
+    assert counts_in_state() == bag([(at("18:00"),)])
+
+
 def test_one_late_row_brings_only_its_own_stations_forecasts_to_a_shuffle(spark):
     times = [at("00:01") + timedelta(minutes=10 * number) for number in range(144)]
     log = frame(spark, [(name, "one", 1, time) for name in "ABC" for time in times], FORECASTS)
