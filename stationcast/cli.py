@@ -119,8 +119,6 @@ def _add_flags(command: ArgumentParser, name: str, default: Any, add: Callable[.
     elif isinstance(default, Enum):
         form = "|".join(choice.value for choice in type(default))
         add(flag, type=type(default), metavar=form, help=f"default: {default.value}")
-    elif default is False:
-        add(flag, action="store_true")
     elif default is None or required:
         add(flag, metavar="TEXT", required=required)
     else:

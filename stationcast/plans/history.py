@@ -33,17 +33,17 @@ def dedup_station_minute(spark: SparkSession, data_dir: str, location: str | Non
     return first_per_minute(Warehouse(spark, data_dir, location).snapshots.read())
 
 
-def merge_polls(spark: SparkSession, data_dir: str, location: str | None = None, *, rescan: bool = False) -> DataFrame:
+def merge_polls(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge new, late and re-sent polls into ``station_minutes``, which holds one reading per station and minute.
 
     A stored snapshot beats the feed, whichever came first: each run folds the new snapshots into their days, and
     the pages that are new to it then add only the minutes that the table lacks. New snapshots are those above the
     highest id of the last run, and no others are read. All days are compared only after stored snapshots have been
-    rewritten, or with ``rescan``, which finds those that were added with a lower id. Returns the whole table.
+    rewritten, or if their number shows that some were added with a lower id. Returns the whole table.
     """
     store = Warehouse(spark, data_dir, location)
     table, stations, landed = store.station_minutes, store.stations.read(), store.landed("status_pages")
-    _merge_stored_snapshots(store, rescan)
+    _merge_stored_snapshots(store)
 
     pages, due = still_due(landed, page_occasions(landed, stations, store.unmerged_entries), store.merged_pages)
     entries = checkpointed(check_entries(pages, stations))
@@ -106,17 +106,19 @@ def _check_weather_files(store: Warehouse, files: str | None) -> DataFrame:
     return lines
 
 
-def _merge_stored_snapshots(store: Warehouse, rescan: bool) -> None:
+def _merge_stored_snapshots(store: Warehouse) -> None:
     """The new mark is taken first and stored last, so a run that stops or is overtaken only has rows merged again."""
     table, mark = store.station_minutes, store.merge_mark.read().first()
     rewrites = (batch.number for batch in store.snapshots.journal.recent() if batch.days or batch.mode == "replace")
-    rewrite, merged_up_to = max(rewrites, default=0), mark and mark.snapshot_id
-    arrived = store.snapshots.read().where(F.lit(True) if merged_up_to is None else F.col("id") > merged_up_to)
-    new_mark = checkpointed(arrived.agg(F.coalesce(F.max("id"), F.lit(merged_up_to)), F.lit(rewrite)))
+    snapshots, merged_up_to = store.snapshots.read(), mark and mark.snapshot_id
+    arrived = snapshots if merged_up_to is None else snapshots.where(F.col("id") > merged_up_to)
+    highest_id, arrivals = arrived.agg(F.coalesce(F.max("id"), F.lit(merged_up_to)), F.count("*")).first()
+    # Parquet files know their number of rows, so this count reads none of them.
+    total, rewrite = snapshots.count(), max(rewrites, default=0)
 
     if not table.exists():
-        table.append(table.clustered(_stored_minutes(arrived)))
-    elif mark and mark.rewrite == rewrite and not rescan:
+        table.append(table.clustered(_stored_minutes(snapshots)))
+    elif mark and (mark.snapshots + arrivals, mark.rewrite) == (total, rewrite):
         minutes = checkpointed(_stored_minutes(arrived))
         days = span_of(minutes, "slot").whole_days()
         table.replace_days(_folded(table.read(days, extras=True), minutes), days)
@@ -124,6 +126,7 @@ def _merge_stored_snapshots(store: Warehouse, rescan: bool) -> None:
         days = _differing_days(store).whole_days()
         polled = table.read(days, extras=True).where(F.col("origin") == "feed")
         table.replace_days(_folded(polled, _stored_minutes(store.snapshots.read(days))), days)
+    new_mark = store.spark.range(1, numPartitions=1).select(*map(F.lit, (highest_id, total, rewrite)))
     store.merge_mark.replace(new_mark.toDF(*MERGE_MARK.names))
 
 

@@ -10,8 +10,8 @@ from stationcast.plans.history import merge_polls
 from tests.support import at, bag, entry, page, snapshot, spoil_rows, station
 
 
-def merged(site, **options):
-    return bag(site.run(merge_polls, **options), "station_id", "slot", "parking_bike_tot_cnt")
+def merged(site):
+    return bag(site.run(merge_polls), "station_id", "slot", "parking_bike_tot_cnt")
 
 
 def test_a_later_merge_scans_no_unchanged_day_and_parses_no_old_page(site, monkeypatch):
@@ -36,10 +36,10 @@ def test_a_later_merge_scans_no_unchanged_day_and_parses_no_old_page(site, monke
     assert merged(site) == merged(site) == second + bag([("B", at("10:10"), 6)])
     assert parsed == [{5, 6}, {4}, {6}, set()]
     with pytest.raises(Exception, match="0000.parquet"):
-        merged(site, rescan=True)
+        site.store.snapshots.read().collect()
 
 
-def test_a_stop_a_renumbering_and_a_rescan_all_reach_the_merged_table(site, stop_once):
+def test_a_stop_a_renumbering_and_a_late_lower_id_all_reach_the_merged_table(site, stop_once):
     site.land(stations=[station("A")], bike_snapshots=[], status_pages=[])
     assert merged(site) == bag([])
     site.land(bike_snapshots=[snapshot(7, "A", at("10:00", -5), 7), snapshot(8, "A", at("10:00"), 8)])
@@ -49,6 +49,6 @@ def test_a_stop_a_renumbering_and_a_rescan_all_reach_the_merged_table(site, stop
     assert merged(site) == bag([("A", at("10:00", -5), 7), ("A", at("10:00"), 8)])
 
     site.land(bike_snapshots=[snapshot(3, "A", at("10:00"), 3)], station_changes=[(1, "rekey", "A", "X", None)])
-    assert merged(site, rescan=True) == bag([("A", at("10:00", -5), 7), ("A", at("10:00"), 3)])
+    assert merged(site) == bag([("A", at("10:00", -5), 7), ("A", at("10:00"), 3)])
     site.run(rekey_stations)
     assert merged(site) == bag([("X", at("10:00", -5), 7), ("X", at("10:00"), 3)])
