@@ -11,6 +11,7 @@ from stationcast.operators.skew import join_dimension
 from stationcast.schemas import MAX_STATION_TEXT, STATIONS
 
 _RECORD = ["file_id", "line_no"]
+_MOST_LISTED_IDS = 1000
 
 
 def flag_known(rows: DataFrame, stations: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
@@ -93,6 +94,14 @@ def check_rekeys(changes: DataFrame, stations: DataFrame) -> DataFrame:
     return facts.select("change_id", "station_id", "new_station_id", reason.alias("reason"))
 
 
+def of_stations(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
+    """The snapshots of some stations. A few are named in a filter, by which the scan skips the blocks without them."""
+    ids = stations.select("station_id")
+    if len(listed := ids.take(_MOST_LISTED_IDS + 1)) <= _MOST_LISTED_IDS:
+        return snapshots.where(F.col("station_id").isin([station_id for (station_id,) in listed]))
+    return join_dimension(snapshots, ids, ["station_id"], "left_semi", ["id"])
+
+
 def renumber(rows: DataFrame, mapping: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Replace ``station_id`` by the ``new_station_id`` that ``mapping`` has for it, if any."""
     joined = join_dimension(rows, mapping.select("station_id", "new_station_id"), ["station_id"], "left", spread_by)

@@ -10,12 +10,12 @@ itself.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, time
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,10 @@ class Table:
         """The record of finished writes."""
         return Journal(self.spark, self.path)
 
+    def day(self) -> Column:
+        """The day of a row. One without a time belongs to the first day of the calendar."""
+        return F.coalesce(F.to_date(self.time_column), _day(date.min))
+
     def exists(self) -> bool:
         """Whether anything has been written."""
         return bool(self.journal.recent())
@@ -80,6 +84,8 @@ class Table:
         rows = self._scan(batches, span, among=batches)
         if (history := self._history(batches)) is not None:
             history = history.where(span.contains(self.time_column)) if span else history
+            if replaced := {date.fromordinal(day) for batch in batches for day in batch.days}:
+                history = history.where(~self.day().isin(*map(_day, sorted(replaced))))
             rows = rows.unionByName(history, allowMissingColumns=True)
         return rows if extras else rows.select(*self.schema.names)
 
@@ -109,10 +115,15 @@ class Table:
 
     def replace_days(self, rows: DataFrame, span: Span) -> None:
         """Make ``rows`` the whole of the days that ``span`` touches, in one write per stretch of consecutive days."""
-        if self.history:
-            raise ValueError(f"{self.name} starts from a history, whose days cannot be replaced.")
         for first, last in span.stretches_of_days():
-            self._write(rows.where(F.to_date(self.time_column).between(first, last)), days_mode(first, last), None)
+            self._write(rows.where(self.day().between(_day(first), _day(last))), days_mode(first, last), None)
+
+    def update_days(self, span: Span, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the days that ``span`` touches by a ``change`` that keeps each row on its day."""
+        for first, last in span.stretches_of_days():
+            days = Span(datetime.combine(first, time.min), datetime.combine(last, time.max))
+            # No span covers the rows without a time.
+            self.replace_days(change(self.read(days if first > date.min else None, extras=True)), days)
 
     def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``identity`` no batch holds. Only the days that ``rows`` cover are read."""
@@ -131,7 +142,7 @@ class Table:
         for greater values, so the statistics of its files rule out the old ones unread.
         """
         batches = in_use(self.journal.recent())
-        maxima = (self._scan([batch]).agg(F.max(column)).first()[0] for batch in reversed(batches))
+        maxima = (self._scan([batch]).agg(F.max(column)).first()[0] for batch in reversed(batches) if not batch.days)
         written = next((value for value in maxima if value is not None), 0)
         if column not in self.schema.names or (history := self._history(batches)) is None:
             return written
@@ -182,7 +193,7 @@ class Table:
             rows = rows.where(span.touches_day("day") & span.contains(self.time_column))
         if replaced_by := {day: batch.number for batch in among for day in batch.days}:
             pairs = ", ".join(f"DATE '{date.fromordinal(day)}', '{number:010d}'" for day, number in replaced_by.items())
-            rows = rows.where(f"batch >= coalesce(try_element_at(map({pairs}), day), '')")
+            rows = rows.where(f"batch >= coalesce(try_element_at(map({pairs}), coalesce(day, DATE '{date.min}')), '')")
         return rows.select(*stored.names)
 
     def _write(self, rows: DataFrame, mode: str, key: str | None) -> DataFrame:
@@ -200,3 +211,8 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{batch.folder}")
         self.journal.record(batch)
         return self._scan([batch])
+
+
+def _day(day: date) -> Column:
+    """A literal. ``lit`` cannot take a day before the year 1000."""
+    return F.expr(f"DATE '{day}'")

@@ -7,10 +7,21 @@ from pathlib import Path
 import pytest
 
 from stationcast.plans import catalogue, history, ingest
-from stationcast.schemas import WEATHER_HISTORY
+from stationcast.schemas import SNAPSHOTS, WEATHER_HISTORY
 from stationcast.streaming.ingest_sql import STREAM_BIKE_INGEST_SQL, STREAM_WEATHER_INGEST_SQL
 from tests.duck import assert_matches, query
-from tests.support import STATION_HEADER, WEATHER_HEADER, at, bag, entry, page, snapshot, station, weather_response
+from tests.support import (
+    STATION_HEADER,
+    WEATHER_HEADER,
+    at,
+    bag,
+    entry,
+    frame,
+    page,
+    snapshot,
+    station,
+    weather_response,
+)
 
 
 @pytest.mark.parametrize(
@@ -199,6 +210,25 @@ def test_a_renumbering_that_stopped_between_its_tables_can_be_finished(site, sto
     assert reasons == bag([(1, None), (2, "unknown_station"), (3, "taken")])
 
 
+def test_a_renumbering_rewrites_only_its_stations_days_and_resumes_between_them(spark, site, stop_once):
+    def written_days():
+        return sorted(path.name for path in site.files() if path.parts[0] == "bike" and path.name.startswith("day="))
+
+    past = [("A", at("10:00", -9)), ("B", at("10:00", -9)), ("B", at("10:00", -5)), ("A", None), ("B", None)]
+    rows = [snapshot(n, *row, n) for n, row in enumerate([*past, ("A", at("10:00", -1)), ("B", at("10:00"))], 1)]
+    site.land(stations=[station("A"), station("B")], bike_snapshots=rows[:5])
+    site.land(station_changes=[(1, "rekey", "A", "X", None)])
+    site.store.snapshots.append(frame(spark, rows[5:], SNAPSHOTS))
+    appended = written_days()
+    stop_once("bike", after=True)
+    with pytest.raises(InterruptedError):
+        site.run(catalogue.rekey_stations)
+    assert bag(site.run(catalogue.rekey_stations)) == bag([("A", "X", 3, 1), ("B", "B", 4, 2)])
+    assert bag(site.store.snapshots.read()) == bag([(*row[:4], row[4].replace("A", "X"), row[5]) for row in rows])
+    assert written_days() == sorted([*appended, "day=2024-05-04", "day=2024-05-12", "day=__HIVE_DEFAULT_PARTITION__"])
+    assert site.store.snapshots.highest("id") == 7
+
+
 def test_settled_renumberings_are_not_taken_up_again_and_refusals_rewrite_nothing(site):
     site.land(
         stations=[station("A")],
