@@ -3,7 +3,7 @@
 The dimensions are cut into blocks. A *page* of vectors keeps each block's distinct subvectors once, and a vector as
 one code per block, which loses nothing. A round computes the distance from each subvector to each centroid once,
 and a vector's distances are the sums of what its codes look up. Dictionaries belong to their page, so that they stay
-small whatever the data and the vectors are never shuffled. Only the centroids pass through the driver.
+small whatever the data and the vectors are never shuffled. Only the centroids are collected.
 """
 
 from __future__ import annotations
@@ -52,10 +52,11 @@ class KMeans:
 
     def quantise(self, vectors: np.ndarray) -> np.ndarray:
         """The integers that stand for some finite vectors."""
-        limit = math.isqrt(np.iinfo(np.int64).max // self.dimensions) // 2
+        # Rounding down can make a centroid a little longer than its vectors.
+        limit = math.isqrt(np.iinfo(np.int64).max) // 2 - self.dimensions
         integers = np.floor(self.scale * vectors)
-        if (np.abs(integers) > limit).any():
-            raise OverflowError(f"Components beyond ±{limit // self.scale} would overflow a 64-bit distance.")
+        if (np.linalg.norm(integers, axis=1) > limit).any():
+            raise OverflowError(f"A vector longer than {limit // self.scale} could overflow a 64-bit distance.")
         return integers.astype(np.int64)
 
     def blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -112,7 +113,7 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clusteri
 
     Rows are left out if they lack an id or a vector, or if it has another length or a component that is null or not
     finite. Repeated rows and ids all count, and other columns are ignored. With fewer vectors than clusters, each
-    starts one, and an empty table has none. A component so large that a distance could overflow is an error.
+    starts one, and an empty table has none. A vector so long that a distance could overflow is an error.
     """
     vector = F.col("embedding")
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size(vector) == settings.dimensions) & is_finite(vector))
