@@ -51,6 +51,8 @@ def stream_forecast_accuracy(
 
     def update(batch: DataFrame, key: str) -> None:
         summary = checkpointed(_summarised(batch, is_live))
+        if summary.isEmpty():
+            return
         arrived = store.paired_sources.append(summary.where(F.col("source").isNotNull()), key)
         parts, open_from = store.hourly_errors.read().select(_SUMS), datetime.max
         if is_live:
