@@ -1,47 +1,82 @@
 """Connected components by alternating large-star and small-star steps.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is one shuffle by node. The few
+*hubs*, whose edges would weigh on one task, are found beforehand and salted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stationcast.llm.groups import with_group_totals
 from stationcast.llm.tables import stored
 
+# A hub has over so many edges, and over such a part of all. There are at most twice as many hubs as parts.
+_HUB_EDGES = 256
+_HUB_PARTS = 2000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the graph with one edge per row of two ids: each ``node`` with the smallest id it reaches, its ``root``.
 
     Roots themselves are not listed. Loops, repeated edges and edges with a null end change nothing. No step adds to
-    the number of edges or gathers a node's neighbours, and the number of steps grows about as the logarithm of the
+    the number of edges or gathers a hub's neighbours, and the number of steps grows about as the logarithm of the
     longest path.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = stored(links.select(*ends).where("node != root").distinct(), "components")
-    while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "components")
-    return edges
+    edges = links.select(*ends).where("node != root")
+    while True:
+        # Salts follow the edges' numbers, so that very many copies of one edge are spread too.
+        edges = stored(edges.withColumn("number", F.monotonically_increasing_id()), "components")
+        are_stars, hubs = _inspect(edges)
+        if are_stars:
+            return edges.groupBy("node").agg(F.min("root").alias("root"))
+        edges = _small_star(_large_star(edges, hubs), hubs)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list[Row]) -> DataFrame:
     """Attach each node's greater neighbours to the least of it and its neighbours."""
-    both_ways = edges.union(edges.select("root", "node")).toDF("centre", "node")
-    lowest = F.min(F.least("centre", "node")).alias("root")
-    around = with_group_totals(both_ways, "centre", lowest, spread_by="node")
-    return around.where("node > centre").select("node", "root").distinct()
+    around = _with_root(_salted(_both_ways(edges), hubs), hubs)
+    return around.where("other > centre").select("other", "root", "number")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list[Row]) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    downwards = edges.toDF("centre", "lesser")
-    around = with_group_totals(downwards, "centre", F.min("lesser").alias("root"), spread_by="lesser")
-    return around.select(F.explode(F.array("centre", "lesser")).alias("node"), "root").where("node != root").distinct()
+    downwards = _salted(edges.toDF("centre", "other", "number"), hubs).drop("number")
+    around = _with_root(downwards.repartition("centre", "salt").distinct(), hubs)
+    return around.selectExpr("IF(other = root, centre, other) AS node", "root")
+
+
+def _with_root(edges: DataFrame, hubs: list[Row]) -> DataFrame:
+    """Add the least node around each centre. A salt of a hub sees only its own part, and what ``_inspect`` found."""
+    in_sight = F.min("other").over(Window.partitionBy("centre", "salt"))
+    return edges.withColumn("root", F.least("centre", in_sight, _of_hub(hubs, "lowest")))
+
+
+def _inspect(edges: DataFrame) -> tuple[bool, list[Row]]:
+    """Whether every node that has a root has no other neighbour; and the hubs, the largest first."""
+    limit = max(_HUB_EDGES, edges.count() // _HUB_PARTS)
+    nodes = _both_ways(edges).groupBy("centre").agg(
+        F.least("centre", F.min("other")).alias("lowest"),
+        F.max("other").alias("highest"),
+        F.ceil(F.count("*") / limit).alias("salts"),
+    )
+    deep = F.count_if(F.expr("lowest < centre AND lowest < highest"))
+    hubs = F.collect_list(F.when(F.col("salts") > 1, F.struct("salts", "centre", "lowest")))
+    return nodes.agg(deep == 0, F.sort_array(hubs, asc=False)).first()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("root", "node", "number")).toDF("centre", "other", "number")
+
+
+def _salted(edges: DataFrame, hubs: list[Row]) -> DataFrame:
+    return edges.withColumn("salt", F.pmod(F.xxhash64("other"), F.coalesce(_of_hub(hubs, "salts"), F.lit(1))))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root has no other edge."""
-    ends = edges.select("node", F.lit(True).alias("leaf")).union(edges.select("root", F.lit(False)))
-    return ends.groupBy("node").agg((F.bool_or("leaf") & (F.count("*") > 1)).alias("deep")).where("deep").isEmpty()
+def _of_hub(hubs: list[Row], field: str) -> Column:
+    """A field of the hub that ``centre`` is, or null."""
+    if not hubs:
+        return F.lit(None).cast("long")
+    nodes, values = (", ".join(f"{hub[name]}L" for hub in hubs) for name in ("centre", field))
+    return F.expr(f"IF(centre IN ({nodes}), map_from_arrays(array({nodes}), array({values}))[centre], NULL)")

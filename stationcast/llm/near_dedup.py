@@ -170,7 +170,7 @@ def _remaining_tiles(unsettled: DataFrame, signatures: DataFrame, settings: MinH
         screen,
         "doc_id long, component_id long, block long, partner long",
     )
-    return stored(routes.select("doc_id", "component_id", _pair("block", "partner").alias("tile")), "routes")
+    return routes.select("doc_id", "component_id", _pair("block", "partner").alias("tile"))
 
 
 def _shelf_pairs(unsettled: DataFrame, settings: MinHash) -> DataFrame:

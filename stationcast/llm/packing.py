@@ -141,12 +141,15 @@ def _join_plan(ranked: DataFrame, plan: Iterator[Placement]) -> DataFrame:
     The ranks of a length are cut into as many buckets as it has placements, so that a piece meets only a few of them.
     """
     columns = np.array(list(plan), np.int64).reshape(-1, len(Placement._fields)).T
-    placements = ranked.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    strides = placements.groupBy("length").agg(F.expr("max(end_rank) DIV count(*) + 1 AS stride"))
-    buckets = F.explode(F.expr("sequence(first_rank DIV stride, (end_rank - 1) DIV stride)"))
-    by_bucket = placements.join(F.broadcast(strides), "length").withColumn("bucket", buckets).drop("stride")
-    bucketed = ranked.join(F.broadcast(strides), "length").withColumn("bucket", F.expr("rank DIV stride"))
-    return bucketed.join(F.broadcast(by_bucket), ["length", "bucket"]).where("rank >= first_rank AND rank < end_rank")
+    lengths, first_ranks, end_ranks = columns[:3]
+    strides = np.ones(lengths.max(initial=0) + 1, np.int64)
+    np.maximum.at(strides, lengths, end_ranks // np.bincount(lengths)[lengths] + 1)
+    first_buckets = first_ranks // strides[lengths]
+    counts = (end_ranks - 1) // strides[lengths] - first_buckets + 1
+    table = pa.table([*columns.repeat(counts, axis=1), ranges(first_buckets, counts)], [*Placement._fields, "bucket"])
+    by_bucket = F.broadcast(ranked.sparkSession.createDataFrame(table))
+    bucketed = ranked.withColumn("bucket", F.expr(f"rank DIV array({', '.join(map(str, strides))})[length]"))
+    return bucketed.join(by_bucket, ["length", "bucket"]).where("rank >= first_rank AND rank < end_rank")
 
 
 def _rank_by_length(pieces: DataFrame) -> DataFrame:

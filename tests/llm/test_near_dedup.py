@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stationcast.llm import near_dedup, queries
+from stationcast.llm import components, near_dedup, queries
 from stationcast.llm.components import connected_components
 from stationcast.llm.near_dedup import drop_near_copies, group_near_copies
 from stationcast.llm.queries_sql import NEAR_DUPLICATES_SQL
@@ -133,9 +133,13 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert (first == second).mean() == pytest.approx(0.5, abs=0.04)
 
 
-def test_components_of_a_shuffled_path_a_hub_and_odd_edges(spark, no_broadcast):
+@pytest.mark.parametrize("hub_edges", [256, 3])
+def test_components_of_a_shuffled_path_hubs_and_odd_edges(spark, no_broadcast, monkeypatch, hub_edges):
+    monkeypatch.setattr(components, "_HUB_EDGES", hub_edges)
     path = random.Random(1).sample(range(-20, 44), 64)
     edges = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(100, 400)), (70, 70), (80, 81), (81, 80)]
+    edges += [(hub, leaf) for hub in (1300, 1301) for leaf in range(1000, 1700)]
+    edges += [tuple(random.Random(seed).choices(range(2000, 2600), k=2)) for seed in range(500)]
     expected = roots({node for edge in edges for node in edge}, edges)
     found = connected_components(spark.createDataFrame([*edges, (None, 90), (None, None)], "a long, b long"))
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
