@@ -1,11 +1,14 @@
 """Results when tasks die after doing all their work, as they do with a lost executor, and are run again."""
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from stationcast.llm.clustering import KMeans, cluster_vectors
+from stationcast.llm.embedding_dedup import RangeJoin, group_near_vectors
 from stationcast.llm.token_files import read_token_files, write_token_files
 from stationcast.llm.toxicity import train_toxicity
-from tests.llm.support import by_id, corpus, ids_of, library_ids, prose
+from tests.llm.support import by_id, corpus, embeddings, ids_of, library_ids, prose
 
 TEXTS = [f"{prose(30, seed)} {'grobnik' * (seed % 2)}" for seed in range(60)]
 
@@ -47,3 +50,15 @@ def test_lost_attempts_do_not_change_the_toxicity_model(spark, lose_first_attemp
     retried = train_toxicity(docs, labels)
     assert retried.bias == undisturbed.bias
     assert dict(zip(retried.slots, retried.weights)) == dict(zip(undisturbed.slots, undisturbed.weights)) != {}
+
+
+def test_lost_attempts_count_no_vector_and_no_link_twice(spark, lose_first_attempts):
+    def results():
+        clusters = cluster_vectors(vectors, KMeans(dimensions=3, rounds=1)).clusters
+        return sorted(clusters.collect()), sorted(group_near_vectors(vectors, RangeJoin(cell_vectors=10)).collect())
+
+    points = np.random.default_rng(0).normal(size=(60, 3)).tolist()
+    vectors = spark.createDataFrame(embeddings(list(enumerate(points)))).repartition(2)
+    undisturbed = results()
+    lose_first_attempts()
+    assert results() == undisturbed
