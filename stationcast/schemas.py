@@ -82,7 +82,7 @@ LINE = columns(file_id=LONG, file_name=TEXT, line_no=INT)
 # A response that ingest has parsed, and on what occasion: its landing, or a station's entry into the catalogue.
 HANDLED = columns(RESPONSE, date=TIME, occasion=TEXT)
 
-# The live errors remember the files or writes that they have taken in, by day, and since when hours are still open.
+# A job on two streams remembers the files or writes that it has taken in, by day, and since when hours are still open.
 PAIRED_SOURCES = columns(input=TEXT, source=TEXT, first=TIME, last=TIME)
 OPEN_HOURS = columns(since=TIME, hot=ArrayType(TEXT))
 

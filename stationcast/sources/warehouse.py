@@ -54,6 +54,9 @@ class Warehouse:
         self.latest_now_board = table("now_all_latest", schemas.BOARD, "time")
         self.boards_by_launch = table("now_all_by_launch", schemas.BOARD_BY_LAUNCH, "time")
         self.boards_by_snapshot = table("now_all_by_snapshot", schemas.BOARD_BY_SNAPSHOT, "time")
+        self.live_board = table("now_all_live", schemas.BOARD_BY_SNAPSHOT, "time")
+        self.board_sources = table("now_all_live_sources", schemas.PAIRED_SOURCES, "last")
+        self.board_hours = table("now_all_live_open", schemas.OPEN_HOURS)
 
         self.station_minutes = table("station_minutes", schemas.STATION_MINUTES, "slot", extras=columns(readings=LONG))
         self.merge_mark = table("station_minutes_mark", schemas.MERGE_MARK)

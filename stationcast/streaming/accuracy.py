@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.functions.clock import instant
 from stationcast.functions.scores import Scores, pooled_scores
-from stationcast.horizons import FIRST_DUE, LAST_DUE
 from stationcast.operators.accuracy import hourly_error_sums
-from stationcast.operators.periods import narrowed_to
-from stationcast.operators.spans import Span, span_of
-from stationcast.schemas import COUNT, COUNTS, ERROR_SUMS, FORECASTS
-from stationcast.session import checkpointed
+from stationcast.schemas import COUNT, ERROR_SUMS
 from stationcast.sources.warehouse import Warehouse
-from stationcast.streaming.pairing import hot_stations, live_pairs
+from stationcast.streaming.pairing import IntervalJoin
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
+from stationcast.streaming.two_streams import Arrivals, LiveResult, TwoStreams
 
 __all__ = ["stream_forecast_accuracy"]
 
-_LOG, _SNAPSHOTS = "forecast_log", "bike_snapshots"
-# The columns that a row of each input needs to be of use, and the one with its time.
-_INPUTS = {_LOG: (FORECASTS.names, "time"), _SNAPSHOTS: (COUNTS.names, "date")}
 _SUMS = ["horizon", "hour_start", *ERROR_SUMS.names]
-# A watermark starts out at the beginning of 1970.
-_EARLIEST_OPEN = datetime(1970, 1, 2)
 
 
 def stream_forecast_accuracy(
@@ -41,81 +31,22 @@ def stream_forecast_accuracy(
     """Keep ``hourly_errors`` up to date while forecasts and snapshots both arrive, and return that table.
 
     Every forecast is compared with every count recorded while it was due. A pair is counted in the micro-batch that
-    brings its later half. An hour is *open* until ``open_minutes`` after its end, by the newest row seen, and its pairs
-    come from a join of the two streams, whose state then expires. Rows for a closed hour are paired with the stored
-    inputs instead, so neither side can be too late while those are kept. No row is copied for that: the job only notes
-    which files or writes had rows of which day. If it follows the warehouse, all hours count as closed.
+    brings its later half. Until ``open_minutes`` after the end of its hour it comes from a join of the two streams, and
+    after that from the stored inputs, so neither side can be too late while those are kept.
     """
-    store, max_delay = Warehouse(spark, data_dir, location), timedelta(minutes=open_minutes)
-    is_live = not any(map(intake.follows_warehouse, _INPUTS))
-
-    def update(batch: DataFrame, key: str) -> None:
-        summary = checkpointed(_summarised(batch, is_live))
-        if summary.isEmpty():
-            return
-        arrived = store.paired_sources.append(summary.where(F.col("source").isNotNull()), key)
-        parts, open_from = store.hourly_errors.read().select(_SUMS), datetime.max
-        if is_live:
-            open_from = max(store.open_hours.read().first().since, _first_open_hour(arrived, "last", max_delay))
-            store.open_hours.replace(store.open_hours.read().withColumn("since", instant(open_from)), key)
-            parts = parts.union(summary.where(F.col("hour_start") >= instant(open_from)).select(_SUMS))
-        parts = parts.union(_closed_hours(store, intake, arrived, key, open_from))
-        store.hourly_errors.replace(parts.groupBy("horizon", "hour_start").agg(*pooled_scores()), key)
-
-    def pairs(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
-        since, hot = _open_hours(store, intake, max_delay)
-        return live_pairs(forecasts, counts, since, max_delay, hot)
-
-    inputs = {name: partial(_usable, name) for name in _INPUTS}
-    intake.run(store, "stream_forecast_accuracy", update, traced=True, joined=pairs if is_live else None, **inputs)
+    store = Warehouse(spark, data_dir, location)
+
+    def update(new: Arrivals) -> None:
+        parts = [
+            store.hourly_errors.read(),
+            new.live,
+            hourly_error_sums(new.forecasts, new.snapshots_near(new.forecasts)),
+            hourly_error_sums(new.forecasts_near(new.snapshots, earlier=True), new.snapshots),
+        ]
+        sums = reduce(DataFrame.union, (part.select(_SUMS) for part in parts if part is not None))
+        store.hourly_errors.replace(sums.groupBy("horizon", "hour_start").agg(*pooled_scores()), new.key)
+
+    error_sums = LiveResult(IntervalJoin.pairs, ["horizon"], Scores("match.result", f"match.{COUNT}").sums())
+    streams = TwoStreams(store, intake, store.paired_sources, store.open_hours, timedelta(minutes=open_minutes))
+    streams.run("stream_forecast_accuracy", error_sums, update)
     return store.hourly_errors.read().select("horizon", "hour_start", "pairs", "mae", "rmse")
-
-
-def _usable(name: str, rows: DataFrame) -> DataFrame:
-    needed, time = _INPUTS[name]
-    return rows.dropna(subset=needed).withColumns({"input": F.lit(name), "moment": F.col(time)})
-
-
-def _summarised(batch: DataFrame, is_live: bool) -> DataFrame:
-    """In one pass, as the join should run once: each source's first and last time per day, and each hour's sums."""
-    keys = [F.col("input"), F.col("source"), F.to_date("moment")]
-    totals = [F.min("moment").alias("first"), F.max("moment").alias("last")]
-    if is_live:
-        keys += [F.col("pair")[name].alias(name) for name in ("horizon", "hour_start")]
-        totals += Scores("pair.result", f"pair.{COUNT}").sums()
-    return batch.groupBy(*keys).agg(*totals)
-
-
-def _open_hours(store: Warehouse, intake: Intake, max_delay: timedelta) -> Row:
-    """Since when hours are open, and the hot stations. At the first start, both follow from what has landed."""
-    if not store.open_hours.exists():
-        landed = _usable(_SNAPSHOTS, intake.reread(store, _SNAPSHOTS))
-        since = _first_open_hour(landed, "date", max_delay)
-        hot = F.lit(hot_stations(landed.where(F.col("date") >= instant(since))))
-        store.open_hours.replace(store.spark.range(1).select(instant(since).alias("since"), hot.alias("hot")))
-    return store.open_hours.read().first()
-
-
-def _first_open_hour(rows: DataFrame, time: str, max_delay: timedelta) -> datetime:
-    newest = rows.agg(F.greatest(F.max(time), instant(_EARLIEST_OPEN + max_delay))).first()[0]
-    return (newest - max_delay).replace(minute=0, second=0, microsecond=0)
-
-
-def _closed_hours(store: Warehouse, intake: Intake, arrived: DataFrame, key: str, open_from: datetime) -> DataFrame:
-    """The sums of the pairs before ``open_from`` that the sources which have ``arrived`` complete."""
-    closed = Span(datetime.min, open_from - timedelta.resolution)
-
-    def read(name: str, sources: DataFrame) -> DataFrame:
-        span = closed.moved(end_by=-FIRST_DUE) if name == _LOG else closed
-        files_or_writes = sources.where((F.col("input") == name) & span.contains("first")).select("source").distinct()
-        rows = intake.reread(store, name, [source for (source,) in files_or_writes.collect()])
-        return _usable(name, rows).where(span.contains("moment")).select(_INPUTS[name][0])
-
-    due, issued = (FIRST_DUE, LAST_DUE), (-LAST_DUE, -FIRST_DUE)
-    new_forecasts, new_counts = read(_LOG, arrived), read(_SNAPSHOTS, arrived)
-    counts = read(_SNAPSHOTS, store.paired_sources.read(span_of(new_forecasts, "time").moved(*due).whole_days()))
-    days = span_of(new_counts, "date").moved(*issued).whole_days()
-    earlier = read(_LOG, store.paired_sources.read_written(days, before=key))
-    of_new_forecasts = hourly_error_sums(new_forecasts, narrowed_to(counts, "date", new_forecasts, "time", *due))
-    of_new_counts = hourly_error_sums(narrowed_to(earlier, "time", new_counts, "date", *issued), new_counts)
-    return of_new_forecasts.union(of_new_counts)

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import run_stamp
-from stationcast.horizons import FIRST_DUE, LAST_DUE, Phase
-from stationcast.operators.boards import now_boards_at_snapshots
+from stationcast.horizons import FIRST_DUE, HORIZONS, LAST_DUE, Phase
+from stationcast.operators.boards import now_boards_added_by, now_boards_at_snapshots, now_boards_of_matches
 from stationcast.operators.forecasting import Recipe, TooFewSlots
 from stationcast.operators.periods import narrowed_to
 from stationcast.operators.readings import placed
 from stationcast.operators.spans import span_of
 from stationcast.plans.forecast import publish_forward_board
 from stationcast.schemas import COUNTS
-from stationcast.session import in_parallel
+from stationcast.session import checkpointed, in_parallel
 from stationcast.sources.warehouse import Warehouse
+from stationcast.streaming.pairing import IntervalJoin
 from stationcast.streaming.runner import DEFAULT_INTAKE, Intake
+from stationcast.streaming.two_streams import Arrivals, LiveResult, TwoStreams
 
-__all__ = ["stream_forecast", "stream_now_board"]
+__all__ = ["stream_forecast", "stream_now_board", "stream_live_board"]
 
 _log = logging.getLogger(__name__)
 
@@ -78,3 +82,42 @@ def stream_now_board(
 
     intake.run(store, "stream_now_board", match, bike_snapshots=lambda rows: placed(rows).select("id", *COUNTS.names))
     return table.read()
+
+
+def stream_live_board(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    *,
+    intake: Intake = DEFAULT_INTAKE,
+    open_minutes: int = 30,
+) -> DataFrame:
+    """As ``stream_now_board``, while the forecasts arrive as a stream too, before or after their snapshots.
+
+    A row is appended to ``now_all_live``, which is returned, in the micro-batch that brings the last of its four parts,
+    if its station is in the catalogue then. Until ``open_minutes`` after the end of its hour it comes from joins of the
+    two streams, and after that from the stored inputs, so no part can be too late while those are kept.
+    """
+    store = Warehouse(spark, data_dir, location)
+
+    def publish(new: Arrivals) -> None:
+        if parts := list(_completed_rows(new, store.stations.read())):
+            store.live_board.append(reduce(DataFrame.union, parts), new.key)
+
+    values = ["id", *COUNTS.names, *(horizon.name for horizon in HORIZONS)]
+    matches = LiveResult(IntervalJoin.boards, values, [F.count("*").alias("copies")])
+    streams = TwoStreams(store, intake, store.board_sources, store.board_hours, timedelta(minutes=open_minutes))
+    streams.run("stream_live_board", matches, publish)
+    return store.live_board.read()
+
+
+def _completed_rows(new: Arrivals, stations: DataFrame) -> Iterator[DataFrame]:
+    """The board's new rows: of the open hours, of late snapshots, and of earlier snapshots with late forecasts."""
+    if new.live is not None:
+        yield now_boards_of_matches(new.live, stations)
+    if not new.snapshots.isEmpty():
+        yield now_boards_at_snapshots(new.snapshots, new.forecasts_near(new.snapshots), stations)
+    if not new.forecasts.isEmpty():
+        waiting = checkpointed(new.snapshots_near(new.forecasts, earlier=True))
+        if not waiting.isEmpty():
+            yield now_boards_added_by(new.forecasts, waiting, new.forecasts_near(waiting, earlier=True), stations)

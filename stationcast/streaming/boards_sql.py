@@ -1,4 +1,4 @@
-"""DuckDB SQL for the final table of ``stream_now_board``."""
+"""DuckDB SQL for the final tables of ``stream_now_board`` and ``stream_live_board``."""
 
 from stationcast.plans.boards_sql import DUE, combinations
 
@@ -7,3 +7,6 @@ WITH {DUE},
 current AS (SELECT *, id AS snapshot_id, date AS clock FROM bike_snapshots)
 {combinations("snapshot_id,")}
 """
+
+# Once everything has arrived, it makes no difference which side came first.
+STREAM_LIVE_BOARD_SQL = STREAM_NOW_BOARD_SQL

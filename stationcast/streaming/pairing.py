@@ -1,19 +1,20 @@
-"""Pairing a stream of forecasts with a stream of counts, by an interval join in Spark's state store."""
+"""Pairing a stream of forecasts with a stream of counts, by interval joins in Spark's state store."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import from_wall_time
-from stationcast.horizons import FIRST_DUE, LAST_DUE
+from stationcast.horizons import HORIZONS, LAST_DUE, Horizon
 from stationcast.operators.accuracy import filed_when_due
 from stationcast.operators.periods import HOUR, MINUTE, POLL, with_period
 from stationcast.operators.spans import Span
-from stationcast.schemas import COUNT
+from stationcast.schemas import COUNT, COUNTS, FORECASTS
 
 # A station with more than one in so many rows is hot, so there are fewer hot ones than that.
 _HOT_ONE_IN = 50
@@ -26,32 +27,55 @@ def hot_stations(counts: DataFrame) -> list[str]:
     return [row.station_id for row in sizes.where(F.col("count") * _HOT_ONE_IN > counts.count()).collect()]
 
 
-def live_pairs(
-    forecasts: DataFrame, counts: DataFrame, since: datetime, max_delay: timedelta, hot: Sequence[str]
-) -> DataFrame:
-    """Each ``pair`` of a forecast and a count recorded while it was due, once its later half arrives.
+@dataclass(frozen=True)
+class IntervalJoin:
+    """Joins counts with the forecasts that were due when they were recorded, as soon as the last of them arrives.
 
-    The pairs are complete for the hours from ``since`` on that end less than ``max_delay`` before the newest row. Rows
-    that matter to no such hour are dropped from the state, and a backlog from before ``since`` never enters it. The
-    counts of ``hot`` stations are salted by their ``id``, so those stations must stay the same while the state lives.
+    The results are complete for the hours from ``since`` on that end less than ``max_delay`` before the newest row.
+    Rows that matter to no such hour are dropped from the state, and a backlog from before ``since`` never enters it.
+    The counts of ``hot`` stations are salted by their ``id``, so those stations must not change while the state lives.
     """
-    delay = f"{(max_delay + HOUR + LAST_DUE) // MINUTE + 1} minutes"
-    recent, is_hot = Span(since, datetime.max), F.col("station_id").isin(list(hot))
 
-    def watermarked(rows: DataFrame, time: str, span: Span, name: str) -> DataFrame:
+    since: datetime
+    max_delay: timedelta
+    hot: Sequence[str]
+
+    def pairs(self, forecasts: DataFrame, counts: DataFrame) -> DataFrame:
+        """Each count with the ``horizon`` and ``result`` of one forecast. Rows without a value take no part."""
+        kept = self._counts(counts.dropna(subset=COUNT), COUNTS.names)
+        pairs = self._joined(forecasts.dropna(subset="result"), kept, HORIZONS)
+        return pairs.select("horizon", "date", "result", COUNT)
+
+    def boards(self, forecasts: DataFrame, counts: DataFrame) -> DataFrame:
+        """Each count with one forecast of every horizon, in a column of that name. Null values stay.
+
+        The three joins have the same key, so what one finds goes on to the next without a shuffle.
+        """
+        rows = self._counts(counts, ["id", *COUNTS.names])
+        for horizon in HORIZONS:
+            own = forecasts.where(F.col("horizon") == horizon.name)
+            rows = self._joined(own, rows, [horizon]).select("count.*", F.col("result").alias(horizon.name))
+        return rows.drop("period", "salt", "counted_at")
+
+    def _counts(self, counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+        salt = F.when(F.col("station_id").isin(list(self.hot)), F.pmod(F.hash("id"), _SALTS)).otherwise(0)
+        dated = with_period(counts.select(*columns, salt.alias("salt")), "date", POLL)
+        return self._watermarked(dated, "date", timedelta(), "counted_at")
+
+    def _joined(self, forecasts: DataFrame, counts: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
+        last_salt = F.when(F.col("station_id").isin(list(self.hot)), _SALTS - 1).otherwise(0)
+        due = filed_when_due(forecasts.select(*FORECASTS.names))
+        salted = due.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        issued = self._watermarked(salted, "time", LAST_DUE, "issued_at").alias("forecast")
+
+        first, last = min(horizon.due_from for horizon in horizons), max(horizon.due_until for horizon in horizons)
+        same_key = [F.col(f"forecast.{name}") == F.col(f"count.{name}") for name in ("station_id", "period", "salt")]
+        in_reach = F.col("counted_at").between(F.col("issued_at") + first, F.col("issued_at") + last)
+        is_due = F.col("date").between(F.col("start"), F.col("end"))
+        return issued.join(counts.alias("count"), [*same_key, in_reach, is_due])
+
+    def _watermarked(self, rows: DataFrame, time: str, lead: timedelta, name: str) -> DataFrame:
+        recent = rows.where(Span(self.since, datetime.max).moved(-lead).contains(time))
         # A watermark needs a point in time. Any fixed zone will do.
-        timed = rows.where(span.contains(time)).withColumn(name, from_wall_time(F.col(time), "UTC"))
-        return timed.withWatermark(name, delay)
-
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    own_salt = F.when(is_hot, F.pmod(F.hash("id"), _SALTS)).otherwise(0)
-    due = filed_when_due(forecasts.select("station_id", "horizon", "result", "time")).withColumn("salt", every_salt)
-    dated = with_period(counts.select("station_id", "date", COUNT, own_salt.alias("salt")), "date", POLL)
-    left = watermarked(due, "time", recent.moved(-LAST_DUE), "issued_at").alias("forecast")
-    right = watermarked(dated, "date", recent, "counted_at").alias("count")
-
-    same_key = [F.col(f"forecast.{name}") == F.col(f"count.{name}") for name in ("station_id", "period", "salt")]
-    in_reach = F.col("counted_at").between(F.col("issued_at") + FIRST_DUE, F.col("issued_at") + LAST_DUE)
-    joined = left.join(right, [*same_key, in_reach, F.col("date").between(F.col("start"), F.col("end"))])
-    pairs = with_period(joined.select("horizon", "date", "result", COUNT), "date", HOUR, "hour_start")
-    return pairs.select(F.struct("horizon", "hour_start", "result", COUNT).alias("pair"))
+        timed = recent.withColumn(name, from_wall_time(F.col(time), "UTC"))
+        return timed.withWatermark(name, f"{(self.max_delay + HOUR + LAST_DUE) // MINUTE + 1} minutes")

@@ -18,7 +18,7 @@ from stationcast.plans.ingest import ingest_bike
 from stationcast.plans.storage import compact_tables
 from stationcast.schemas import FORECASTS, SNAPSHOTS
 from stationcast.streaming.accuracy import stream_forecast_accuracy
-from stationcast.streaming.boards import stream_forecast
+from stationcast.streaming.boards import stream_forecast, stream_live_board
 from stationcast.streaming.readings import stream_dedup, stream_latest_status
 from stationcast.streaming.runner import Intake
 from tests.duck import assert_matches, sql_by_job
@@ -46,6 +46,8 @@ FOLLOWING = Intake(sources={"bike_snapshots": "warehouse"})
         ("stream_weather_ingest", ["weather_responses"], [], "weather"),
         ("stream_latest_status", ["bike_snapshots"], ["stations"], "latest_status"),
         ("stream_now_board", ["bike_snapshots"], ["stations", "forecast_log"], "now_all_by_snapshot"),
+        ("stream_live_board", ["bike_snapshots", "forecast_log"], ["stations"], "now_all_live"),
+        ("stream_live_board", ["bike_snapshots", "forecast_log"], ["stations"], "now_all_live_sources"),
         ("stream_forecast_accuracy", ["bike_snapshots", "forecast_log"], [], "hourly_errors"),
         ("stream_forecast_accuracy", ["bike_snapshots", "forecast_log"], [], "hourly_errors_sources"),
     ],
@@ -164,6 +166,50 @@ def test_open_hours_are_paired_in_state_that_expires_and_closed_ones_from_the_in
     assert counts_in_state() == bag([(at("18:00"),)])
 
 
+def due_at(time, **results):
+    """A forecast of station A for each named horizon, due at ``time``."""
+    minutes = {"thirty": 30, "one": 60, "two": 120}
+    return [("A", name, result, at(time) - timedelta(minutes=minutes[name])) for name, result in results.items()]
+
+
+def test_the_live_board_waits_in_state_for_its_last_part_and_takes_later_ones_from_the_inputs(spark, site):
+    def board(**arrivals):
+        site.land(**arrivals)
+        return bag(site.run(stream_live_board), "snapshot_id", "now", "thirty", "one", "two")
+
+    def ids_in_state(join):
+        reader = spark.read.format("statestore").options(joinSide="right", operatorId=join)
+        return set(bag(reader.load(f"{site.location}/_streams/stream_live_board"), "value.id"))
+
+    first = {"stations": [station("A")], "bike_snapshots": [snapshot(1, "A", at("08:00"), None)]}
+    assert board(**first, forecast_log=due_at("08:00", thirty=3, two=None)) == bag([])
+
+    first_file = Path(site.store.input_path("bike_snapshots"), "0000.parquet")
+    content = first_file.read_bytes()
+    spoil_rows(first_file)
+    rows = [(1, None, 3, 6, None)] * 2
+    assert board(forecast_log=due_at("08:00", one=6) * 2) == bag(rows)
+    first_file.write_bytes(content)
+
+    rows += [(2, 5, 1, 2, 3)]
+    evening = due_at("20:00", thirty=1, one=2, two=3)
+    assert board(forecast_log=evening, bike_snapshots=[snapshot(2, "A", at("20:00"), 5)]) == bag(rows)
+
+    rows += [(1, None, 3, 6, None)] * 2 + [(3, 9, 3, 6, None)] * 4
+    late = {"forecast_log": due_at("08:00", thirty=3), "bike_snapshots": [snapshot(3, "A", at("08:01"), 9)]}
+    assert board(**late) == bag(rows)
+    assert [ids_in_state(join) for join in range(3)] == [{(2,)}] * 3
+
+
+def test_the_live_board_follows_forecasts_that_are_appended_after_their_snapshot(spark, site):
+    both = Intake(sources=dict.fromkeys(["bike_snapshots", "forecast_log"], "warehouse"))
+    site.land(stations=[station("A")])
+    site.store.snapshots.append(frame(spark, [snapshot(1, "A", at("10:00"), 4)], SNAPSHOTS))
+    assert site.run(stream_live_board, intake=both).isEmpty()
+    site.store.forecasts.append(frame(spark, due_at("10:00", thirty=1, one=2, two=3), FORECASTS))
+    assert bag(site.run(stream_live_board, intake=both)) == bag([(1, "A", 37.5, 127.0, 4, 1, 2, 3, at("10:01"))])
+
+
 def test_one_late_row_brings_only_its_own_stations_forecasts_to_a_shuffle(spark):
     times = [at("00:01") + timedelta(minutes=10 * number) for number in range(144)]
     log = frame(spark, [(name, "one", 1, time) for name in "ABC" for time in times], FORECASTS)
