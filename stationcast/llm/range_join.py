@@ -6,12 +6,17 @@ those of Das Sarma, He and Chaudhuri, "ClusterJoin: A Similarity Joins Framework
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 
 # Far above the rounding error of a cosine and of the distance that follows from it.
 _COSINE_SLACK = 1e-10
 _DISTANCE_SLACK = 1e-5
 COSINES_AT_ONCE = 1 << 19
+_BLOCK_VECTORS = 512
+_LEADING_COMPONENTS = 16
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -36,39 +41,41 @@ def in_core(units: np.ndarray, own_pivots: np.ndarray, min_cosine: float) -> np.
     return _distance((units * own_pivots).sum(axis=1)) <= _distance(min_cosine) / 2 - _DISTANCE_SLACK
 
 
-def place(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def place(
+    units: np.ndarray, pivots: np.ndarray, min_cosine: float, district_cells: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest pivot, its *home*, and by vector and pivot whether it must visit that other cell.
 
     If a vector has a partner in another cell, then by the triangle inequality that cell's pivot is at most twice the
     radius farther from it than its own. It also lies within the radius of the plane halfway between the two pivots.
     Both hold for its partner too, so of two cells only one visits the other, and every pair meets just once.
+    Between two districts, which are runs of ``district_cells`` cells, all visits go the same way.
     """
     radius, cosines = _distance(min_cosine), units @ pivots.T
     homes, nearest = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
     within_reach = _distance(cosines) <= _distance(nearest) + 2 * radius + _DISTANCE_SLACK
     near_border = nearest - cosines <= radius * _distance(pivots[homes] @ pivots.T) + _DISTANCE_SLACK
     own, other = homes[:, None], np.arange(len(pivots))
-    # Alternating the direction gives every cell about half of its neighbours as visitors.
-    its_turn = (own != other) & ((own < other) == ((own + other) % 2 == 0))
+    own_district, other_district = own // district_cells, other // district_cells
+    its_turn = np.where(own_district == other_district, _travels(own, other), _travels(own_district, other_district))
     return homes, within_reach & near_border & its_turn
 
 
 def join_tile(
     vectors: np.ndarray, weights: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the rows ``hosts`` with those of the rows ``guests`` that come after them.
+    """Compare the rows ``hosts`` with those of the rows ``guests`` that come after them. Both are in rising order.
 
     Returns for each row the total weight of its partners, and the first row that these links connect it with. The
     pairs themselves are never all held.
     """
     units = unit_vectors(vectors)
     partners, roots = np.zeros(len(units), np.int64), np.arange(len(units))
-    guest_units, at_once = units[guests].T, max(COSINES_AT_ONCE // len(guests), 1)
-    for some in np.split(hosts, range(at_once, len(hosts), at_once)):
-        cosines = units[some] @ guest_units
+    for some_hosts, some_guests in _promising_blocks(units, hosts, guests, min_cosine):
+        cosines = units[some_hosts] @ units[some_guests].T
         close = np.flatnonzero(cosines >= min_cosine - _COSINE_SLACK)
-        rows, columns = np.divmod(close, len(guests))
-        left, right = some[rows], guests[columns]
+        rows, columns = np.divmod(close, len(some_guests))
+        left, right = some_hosts[rows], some_guests[columns]
         linked = left < right
         unsure = np.flatnonzero(linked & (cosines.ravel()[close] < min_cosine + _COSINE_SLACK))
         for few in np.array_split(unsure, len(unsure) * units.shape[1] // COSINES_AT_ONCE + 1):
@@ -80,6 +87,32 @@ def join_tile(
     return partners, roots
 
 
+def _travels(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which of two numbered places visits the other. Alternating gives each about half of the others as visitors."""
+    return (own != other) & ((own < other) == (own & 1 == other & 1))
+
+
+def _promising_blocks(
+    units: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of hosts and of guests, such that every host that is linked with a later guest meets it in just one.
+
+    An *outline* has a vector's leading components and the length of the rest. By the Cauchy-Schwarz inequality, the
+    product of two outlines is at least the cosine, and in single precision it costs a fraction of that.
+    """
+    leading = max(_LEADING_COMPONENTS, units.shape[1] // 4)
+    outlines = np.column_stack([units[:, :leading], np.linalg.norm(units[:, leading:], axis=1)]).astype(np.float32)
+    least = min_cosine - (leading + 4) * float(np.finfo(np.float32).eps)
+
+    def blocks(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        parts = (rows[first : first + _BLOCK_VECTORS] for first in range(0, len(rows), _BLOCK_VECTORS))
+        return [(part, outlines[part]) for part in parts]
+
+    for (some_hosts, left), (some_guests, right) in product(blocks(hosts), blocks(guests)):
+        if some_hosts[0] < some_guests[-1] and (bounds := left @ right.T).max() >= least:
+            yield some_hosts[bounds.max(axis=1) >= least], some_guests[bounds.max(axis=0) >= least]
+
+
 def _connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Lower ``roots`` in place until both ends of every link have the same one."""
     while (apart := roots[left] != roots[right]).any():

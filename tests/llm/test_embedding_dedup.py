@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationcast.llm import queries
 from stationcast.llm.embedding_dedup import RangeJoin, cut_into_tiles, group_near_vectors, send_to_cells
 from stationcast.llm.queries_sql import NEAR_EMBEDDINGS_SQL
-from stationcast.llm.range_join import place, unit_vectors
+from stationcast.llm.range_join import join_tile, place, unit_vectors
 from tests.duck import assert_matches
 from tests.llm.support import data_folder, embeddings
 
@@ -57,19 +57,23 @@ def mixed_table():
 
 @pytest.mark.parametrize(
     "settings",
-    [RangeJoin(cell_vectors=8), RangeJoin(cell_vectors=1, tile_vectors=16, pivot_values=64 * 8)],
-    ids=["many cells", "few pivots and many tiles"],
+    [
+        RangeJoin(cell_vectors=8),
+        RangeJoin(cell_vectors=1, tile_vectors=16, pivot_values=64 * 8),
+        RangeJoin(cell_vectors=1, tile_values=64 * 10),
+    ],
+    ids=["many cells", "few pivots and many tiles", "wide districts and small tiles for long vectors"],
 )
 def test_every_link_is_counted_once_however_the_vectors_are_divided(spark, no_broadcast, settings):
     table = mixed_table()
     assert grouped(spark.createDataFrame(table).repartition(3), settings) == all_pairs(table)
 
 
-@given(st.integers(0, 10**6), st.integers(1, 5), st.integers(1, 30), st.floats(-1, 1))
-def test_of_two_linked_vectors_in_different_cells_just_one_visits_the_other(seed, dimensions, pivots, min_cosine):
+@given(st.integers(0, 10**6), st.integers(1, 5), st.integers(1, 30), st.floats(-1, 1), st.integers(1, 9))
+def test_of_two_linked_vectors_in_different_cells_just_one_visits_the_other(seed, dimensions, pivots, min_cosine, run):
     draw = np.random.default_rng(seed)
     units = unit_vectors(draw.choice([-3.0, -2.0, -1.0, 1.0, 2.0, 3.0], (80, dimensions)))
-    homes, visits = place(units, units[:pivots], min_cosine)
+    homes, visits = place(units, units[:pivots], min_cosine, district_cells=run)
     meetings = (homes[:, None] == homes).astype(int) + visits[:, homes] + visits[:, homes].T
     assert (meetings[units @ units.T >= min_cosine] == 1).all()
 
@@ -89,6 +93,29 @@ def test_clusters_and_a_huge_tight_one_cost_linear_routes_and_a_loose_one_fills_
     assert tiles.agg(F.max("count")).first()[0] < 260
 
 
+def test_a_vector_travels_once_for_all_its_cells_of_a_district(spark):
+    points = np.random.default_rng(2).normal(size=(192, 64)).tolist()
+    rows = spark.createDataFrame(embeddings([(vec_id, point, 0) for vec_id, point in enumerate(points)]))
+    settings = RangeJoin(min_cosine=0.5, cell_vectors=1)
+    tiles = cut_into_tiles(send_to_cells(rows.withColumn("space", F.lit(0).cast("long")), settings), settings)
+    seats, visits, districts = tiles.agg(F.count("*"), F.sum(F.bit_count("cells")), F.count_distinct("tile")).first()
+    assert (districts, seats) == (3, 2 * 192) and visits > 50 * 192
+
+
+@pytest.mark.parametrize("varying", [slice(None), slice(16), slice(16, None)], ids=["all", "leading", "other"])
+def test_outlines_lose_no_link_at_the_threshold_whichever_components_vary(varying):
+    draw = np.random.default_rng(3)
+    one, other = np.zeros((2, 700, 64))
+    one[:, varying], other[:, varying] = draw.normal(size=(2, *one[:, varying].shape))
+    one = unit_vectors(one)
+    across = unit_vectors(other - (one * other).sum(axis=1, keepdims=True) * one)
+    cosines = 0.98 + draw.choice([-1e-12, 1e-12], (700, 1))
+    vectors = draw.permutation(np.vstack([one, cosines * one + np.sqrt(1 - cosines**2) * across]))
+    partners, _ = join_tile(vectors, np.ones(1400, np.int64), np.arange(1400), np.arange(1400), 0.98)
+    assert partners.tolist() == ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert partners.sum() == 2 * (cosines > 0.98).sum()
+
+
 def test_ties_with_the_threshold_extreme_sizes_odd_ids_and_clashing_columns(spark):
     # The first two have a cosine of exactly 49/50.
     rows = [(1, [7, 1, 0]), (2, [7, 0, 1]), (3, [7, 0, -1.000001]), (4, [1e300, 1e300]), (5, [1e-300, 1e-300])]
