@@ -19,6 +19,7 @@ from stationcast.plans.storage import compact_tables
 from stationcast.schemas import FORECASTS, SNAPSHOTS
 from stationcast.streaming.accuracy import stream_forecast_accuracy
 from stationcast.streaming.boards import stream_forecast, stream_live_board
+from stationcast.streaming.pairing import IntervalJoin
 from stationcast.streaming.readings import stream_dedup, stream_latest_status
 from stationcast.streaming.runner import Intake
 from tests.duck import assert_matches, sql_by_job
@@ -201,6 +202,20 @@ def test_the_live_board_waits_in_state_for_its_last_part_and_takes_later_ones_fr
     assert [ids_in_state(join) for join in range(3)] == [{(2,)}] * 3
 
 
+def test_the_three_joins_shuffle_each_input_once_and_spread_a_hot_station(spark, site):
+    counts = [snapshot(number, "A", at("10:00"), 1) for number in range(400)]
+    site.land(forecast_log=due_at("10:00", thirty=1, one=2, two=3), bike_snapshots=counts)
+    inputs = {"forecast_log": FORECASTS, "bike_snapshots": SNAPSHOTS}
+    streams = [spark.readStream.schema(schema).parquet(site.store.input_path(name)) for name, schema in inputs.items()]
+    matches = IntervalJoin(at("10:00"), timedelta(), hot=["A"]).boards(*streams).selectExpr("spark_partition_id()")
+    writer = matches.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{site.location}/state")
+    query = writer.start(f"{site.location}/matches")
+    query.awaitTermination()
+    by_task = bag(spark.read.parquet(f"{site.location}/matches"))
+    assert by_task.total() == 400 and max(by_task.values()) < 150
+    assert query._jsq.explainInternal(False).count("Exchange hashpartitioning") == 4
+
+
 def test_the_live_board_follows_forecasts_that_are_appended_after_their_snapshot(spark, site):
     both = Intake(sources=dict.fromkeys(["bike_snapshots", "forecast_log"], "warehouse"))
     site.land(stations=[station("A")])
