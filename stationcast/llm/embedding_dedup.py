@@ -1,9 +1,9 @@
 """Groups of nearly equal embeddings, by an exact metric range join.
 
 Each vector is a *native* of the cell of its nearest pivot, and a *visitor* to the other cells in which the triangle
-inequality lets it have a partner. Cells are then joined independently. They are shuffled in *districts* of several, so
-that a vector travels once for all the cells that it visits there, and a large district is cut into *tiles* of bounded
-size. A tile returns its vectors' numbers of links and a spanning forest of each cell, never the pairs.
+inequality lets it have a partner. Cells are then joined independently. Every visit is shuffled, so cells are as large as
+a task allows, and one that is larger still is cut into *tiles* of bounded size. A task divides its tile again by the
+same rules, and returns its vectors' numbers of links and a spanning forest, never the pairs.
 
 Two kinds of large group are counted instead of compared: equal vectors, and the *core* of a cell, whose vectors lie so
 close to the pivot that they are all linked.
@@ -11,7 +11,6 @@ close to the pivot that they are all linked.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from stationcast.llm.batches import Batches, bounds_of, map_batches, run_bounds, sorted_groups
 from stationcast.llm.components import connected_components
 from stationcast.llm.groups import join_salted, with_group_totals
-from stationcast.llm.range_join import COSINES_AT_ONCE, in_core, join_tile, merge_pivots, place, unit_vectors
+from stationcast.llm.range_join import COSINES_AT_ONCE, Cell, choose_pivots, in_core, join_tile, place, unit_vectors
 from stationcast.llm.tables import one_row_per_id, stored
 from stationcast.llm.vectors import as_matrix, is_finite
 from stationcast.operators.skew import join_dimension, task_count
@@ -35,40 +34,39 @@ from stationcast.operators.skew import join_dimension, task_count
 Pivots = dict[int, np.ndarray]
 # The rings of a cell, from the inside out.
 _CORE, _NATIVE, _VISITOR = range(3)
-# The cells of a district are the bits of a long.
-_MAX_DISTRICT_CELLS = 64
-_PLACES = "core boolean, home_district int, home int, district array<int>, cells array<long>"
+_PLACES = "core boolean, home int, pivots array<int>"
 
 
 @dataclass(frozen=True)
 class RangeJoin:
     """Vectors are linked if their cosine, in double precision, is at least ``min_cosine``.
 
-    The other settings change no result. One distinct vector in ``cell_vectors`` becomes a pivot, as long as all pivots,
-    which are broadcast, have at most ``pivot_values`` components. A tile compares up to about ``tile_vectors``,
-    of at most ``tile_values`` components in all, with as many.
+    The other settings change no result. One distinct vector in ``cell_vectors`` is drawn, up to ``pivot_values``
+    components in all, and the pivots, which are broadcast, are chosen among those. A tile joins up to about
+    ``tile_vectors``, of at most ``tile_values`` components in all, with as many or with ``tile_hosts``, if that is less.
     """
 
     min_cosine: float = 0.98
     cell_vectors: int = 2048
     tile_vectors: int = 1 << 18
+    tile_hosts: int = 1 << 18
     tile_values: int = 1 << 24
     pivot_values: int = 1 << 22
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not -1 <= self.min_cosine <= 1 or min(self.cell_vectors, self.tile_vectors, self.tile_values) < 1:
+        sizes = self.cell_vectors, self.tile_vectors, self.tile_hosts, self.tile_values
+        if not -1 <= self.min_cosine <= 1 or min(sizes) < 1:
             raise ValueError(f"A cosine lies from -1 to 1, and sizes must be positive: {self}.")
 
     def shared_among(self, tasks: int, vectors: int) -> RangeJoin:
         """These settings, with tiles small enough to give all tasks a part of the vectors."""
-        return replace(self, tile_vectors=min(self.tile_vectors, max(4 * self.cell_vectors, vectors // tasks)))
+        return replace(self, tile_hosts=min(self.tile_hosts, max(4 * self.cell_vectors, vectors // tasks)))
 
-    def district_cells(self, cells: int, dimensions: int) -> int:
-        """How many of a space's cells make a district, so that all are about equal and their natives half a tile."""
-        side = min(self.tile_vectors, self.tile_values // dimensions)
-        most = min(max(side // (2 * self.cell_vectors), 1), _MAX_DISTRICT_CELLS)
-        return math.ceil(cells / math.ceil(cells / most))
+    def pivot_stride(self, dimensions: int) -> int:
+        """One in so many drawn vectors outside tight groups is a pivot, so that its natives fill half a tile."""
+        hosts = min(self.tile_vectors, self.tile_hosts, self.tile_values // dimensions)
+        return max(hosts // (2 * self.cell_vectors), 1)
 
 
 def group_near_vectors(
@@ -91,52 +89,59 @@ def group_near_vectors(
     originals = usable.join(copies, "vec_id", "left").where("original IS NULL OR original = vec_id")
     distinct = originals.drop("original").fillna({"copies": 1})
     settings = settings.shared_among(task_count(rows), rows.count())
-    members = send_to_cells(distinct, settings)
+    pivots = share_pivots(distinct, settings)
+    members = send_to_cells(distinct, pivots, settings)
     # In this order every pair of natives that is left to compare has its guest after its host.
     tiles = cut_into_tiles(members, settings).repartition("tile").sortWithinPartitions("tile", "ring", "vec_id")
-    join = partial(_join_tiles, min_cosine=settings.min_cosine)
+    join = partial(_join_tiles, pivots=pivots, min_cosine=settings.min_cosine)
     links = map_batches(tiles, join, "vec_id long, n_links long, root long").union(_core_links(members))
     return _per_vector(rows.select("vec_id"), copies, stored(links, "vector-links"))
 
 
-def send_to_cells(vectors: DataFrame, settings: RangeJoin) -> DataFrame:
-    """Repeat each vector of a ``space`` for its own ``district`` and for each that it visits, with its ``ring`` there.
+def share_pivots(vectors: DataFrame, settings: RangeJoin) -> Broadcast[Pivots]:
+    """Draw by a hash, so that each ``space`` and its dense regions get pivots in proportion to their vectors."""
+    draw = F.xxhash64("vec_id", F.lit(settings.seed))
+    drawn = stored(vectors.where(F.pmod(draw, settings.cell_vectors) == 0), "pivots")
+    longest = drawn.agg(F.max(F.size("embedding"))).first()[0] or 1
+    sample = drawn.orderBy(draw, "vec_id").limit(settings.pivot_values // longest).toArrow()
+    pivots = {}
+    for rows in sorted_groups(sample.sort_by("space").to_batches(), "space"):
+        space, units = rows["space"][0].as_py(), unit_vectors(as_matrix(rows["embedding"]))
+        pivots[space] = choose_pivots(units, settings.min_cosine, settings.pivot_stride(units.shape[1]))
+    return vectors.sparkSession.sparkContext.broadcast(pivots)
+
+
+def send_to_cells(vectors: DataFrame, pivots: Broadcast[Pivots], settings: RangeJoin) -> DataFrame:
+    """Repeat each vector for its own ``cell`` and for each that it visits, with its ``ring`` there.
 
-    ``home`` is the number of its own cell in the district, or -1, and ``cells`` has a bit for each in which it is to be
-    compared as a guest: those that it visits, and its own unless it lies in the core.
+    ``pivot`` is the number of that cell in the vector's ``space``, and ``home`` that of its own.
     """
-    pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, settings))
     vectors = vectors.withColumn("dimensions", F.size("embedding"))
     columns = ", ".join([*map(" ".join, vectors.dtypes), _PLACES])
-    placed = stored(map_batches(vectors, partial(_place, pivots=pivots, settings=settings), columns), "placed-vectors")
-    members = placed.select(*placed.drop("district", "cells").columns, F.inline(F.arrays_zip("district", "cells")))
-    is_away = F.col("district") != F.col("home_district")
-    return members.select(
-        *vectors.drop("space").columns,
-        F.xxhash64("space", "district").alias("district"),
-        F.when(is_away, _VISITOR).when(F.col("core"), _CORE).otherwise(_NATIVE).alias("ring"),
-        F.when(is_away, -1).otherwise(F.col("home")).alias("home"),
-        "cells",
-    )
+    placed = map_batches(vectors, partial(_place, pivots=pivots, min_cosine=settings.min_cosine), columns)
+    members = stored(placed, "placed-vectors").withColumn("pivot", F.explode("pivots"))
+    ring = F.when(F.col("pivot") != F.col("home"), _VISITOR).when(F.col("core"), _CORE).otherwise(_NATIVE)
+    return members.withColumns({"cell": F.xxhash64("space", "pivot"), "ring": ring}).drop("pivots", "core")
 
 
 def cut_into_tiles(members: DataFrame, settings: RangeJoin) -> DataFrame:
-    """Repeat the members of each district for every ``tile`` in which they are a ``host``, a ``guest`` or both.
+    """Repeat the members of each cell for every ``tile`` in which they are a ``host``, a ``guest`` or both.
 
-    A district's tiles form a grid. Its natives are dealt over the rows as hosts, and the guests of its cells over the
-    columns. Most districts are a single tile.
+    A cell's tiles form a grid. Its natives are dealt over the rows as hosts, and all its members but the core over the
+    columns as guests.
     """
-    is_host, is_guest = F.col("ring") != _VISITOR, F.col("cells") != 0
-    sizes = {"rows": F.count_if(is_host), "columns": F.count_if(is_guest)}
+    is_host, is_guest = F.col("ring") != _VISITOR, F.col("ring") != _CORE
     room = F.least(F.lit(settings.tile_vectors), F.ceil(settings.tile_values / F.max("dimensions")))
-    sides = [F.greatest(F.ceil(size / room), F.lit(1)).alias(side) for side, size in sizes.items()]
-    grids = stored(members.groupBy("district").agg(*sides).where("rows > 1 OR columns > 1"), "large-districts")
-    gridded = join_dimension(members, grids, ["district"], "left", ["vec_id"]).fillna(1, list(sizes))
+    host_room = F.least(room, F.lit(settings.tile_hosts))
+    sizes = {"rows": F.count_if(is_host) / host_room, "columns": F.count_if(is_guest) / room}
+    sides = [F.greatest(F.ceil(size), F.lit(1)).alias(side) for side, size in sizes.items()]
+    grids = stored(members.groupBy("cell").agg(*sides).where("rows > 1 OR columns > 1"), "large-cells")
+    gridded = join_dimension(members, grids, ["cell"], "left", ["vec_id"]).fillna(1, list(sizes))
     own_row, own_column = (F.pmod(F.xxhash64("vec_id", F.lit(side)), F.col(side)) for side in sizes)
 
     def seat(row: Column, column: Column) -> Column:
         roles = (is_host & (row == own_row)).alias("host"), (is_guest & (column == own_column)).alias("guest")
-        return F.struct(F.xxhash64("district", row, column).alias("tile"), *roles)
+        return F.struct(F.xxhash64("cell", row, column).alias("tile"), *roles)
 
     def along(side: str, applies: Column) -> Column:
         return F.when(applies, F.expr(f"sequence(0L, {side} - 1)")).otherwise(F.array())
@@ -144,12 +149,11 @@ def cut_into_tiles(members: DataFrame, settings: RangeJoin) -> DataFrame:
     as_guest = F.transform(along("rows", is_guest), lambda row: seat(row, own_column))
     as_host = F.transform(along("columns", is_host), lambda column: seat(own_row, column))
     seats = F.concat(as_guest, F.filter(as_host, lambda own: ~own.guest))
-    return gridded.select(*members.drop("district", "dimensions").columns, F.inline(seats))
+    return gridded.select(*members.drop("cell", "dimensions").columns, F.inline(seats))
 
 
 def _core_links(members: DataFrame) -> DataFrame:
-    cell = F.xxhash64("district", "home").alias("cell")
-    core = members.where(F.col("ring") == _CORE).select("vec_id", "copies", cell)
+    core = members.where(F.col("ring") == _CORE).select("vec_id", "copies", "cell")
     totals = F.sum("copies").alias("size"), F.min("vec_id").alias("root")
     return with_group_totals(core, "cell", *totals, spread_by="vec_id").selectExpr("vec_id", "size - copies", "root")
 
@@ -162,71 +166,41 @@ def _equal_vectors(vectors: DataFrame) -> DataFrame:
     return with_group_totals(digests, "digest", *totals, spread_by="vec_id", having="copies > 1").drop("digest")
 
 
-def _choose_pivots(vectors: DataFrame, settings: RangeJoin) -> Pivots:
-    """Draw by a hash, so that spaces and their dense regions get pivots in proportion to their vectors."""
-    draw = F.xxhash64("vec_id", F.lit(settings.seed))
-    drawn = stored(vectors.where(F.pmod(draw, settings.cell_vectors) == 0), "pivots")
-    longest = drawn.agg(F.max(F.size("embedding"))).first()[0] or 1
-    chosen = drawn.orderBy(draw, "vec_id").limit(settings.pivot_values // longest).toArrow()
-    spaces = sorted_groups(chosen.sort_by("space").to_batches(), "space")
-    units = {rows["space"][0].as_py(): unit_vectors(as_matrix(rows["embedding"])) for rows in spaces}
-    return {space: merge_pivots(own, settings.min_cosine) for space, own in units.items()}
-
-
-def _place(batches: Batches, pivots: Broadcast[Pivots], settings: RangeJoin) -> Iterator[dict]:
-    """Add each vector's home, and the districts that it goes to with its cells there. Without pivots there is one."""
+def _place(batches: Batches, pivots: Broadcast[Pivots], min_cosine: float) -> Iterator[dict]:
+    """Add each vector's home, and the pivots of all the cells that it goes to. A space without pivots is one cell."""
     for batch in batches:
         is_divided = np.isin(batch["space"].to_numpy(), np.fromiter(pivots.value, np.int64))
         whole, divided = batch.filter(~is_divided), batch.filter(is_divided).sort_by("space")
         zeros = np.zeros(len(whole), np.int32)
-        yield _placed(whole, zeros, zeros[:, None] > 0, zeros > 0, 1)
+        yield _placed(whole, zeros, zeros[:, None] > 0, zeros > 0)
         for start, end in pairwise(run_bounds(divided["space"].to_numpy())):
             own = pivots.value[divided["space"][start].as_py()]
-            at_once, district_cells = max(COSINES_AT_ONCE // len(own), 1), settings.district_cells(*own.shape)
+            at_once = max(COSINES_AT_ONCE // len(own), 1)
             for first in range(start, end, at_once):
                 rows = divided[first : min(first + at_once, end)]
                 units = unit_vectors(as_matrix(rows["embedding"]))
-                homes, visits = place(units, own, settings.min_cosine, district_cells)
-                yield _placed(rows, homes, visits, in_core(units, own[homes], settings.min_cosine), district_cells)
-
-
-def _placed(rows: pa.RecordBatch, homes: np.ndarray, visits: np.ndarray, core: np.ndarray, district_cells: int) -> dict:
-    numbers = np.arange(visits.shape[1])
-    districts, bits = np.divmod(numbers, district_cells)
-    is_guest = visits | ((numbers == homes[:, None]) & ~core[:, None])
-    cells = np.bitwise_or.reduceat(is_guest << bits, numbers[::district_cells], axis=1)
-    goes = (cells != 0) | (np.arange(cells.shape[1]) == districts[homes, None])
-    bounds = bounds_of(goes.sum(axis=1)).astype(np.int32)
-    return {
-        **dict(zip(rows.schema.names, rows.columns)),
-        "core": core,
-        "home_district": districts[homes],
-        "home": bits[homes],
-        "district": pa.ListArray.from_arrays(bounds, np.nonzero(goes)[1].astype(np.int32)),
-        "cells": pa.ListArray.from_arrays(bounds, cells[goes]),
-    }
-
-
-def _join_tiles(batches: Batches, min_cosine: float) -> Iterator[dict]:
+                homes, visits = place(units, own, min_cosine)
+                yield _placed(rows, homes, visits, in_core(units, own[homes], min_cosine))
+
+
+def _placed(rows: pa.RecordBatch, homes: np.ndarray, visits: np.ndarray, core: np.ndarray) -> dict:
+    goes = visits | (np.arange(visits.shape[1]) == homes[:, None])
+    cells = pa.ListArray.from_arrays(bounds_of(goes.sum(axis=1)).astype(np.int32), np.nonzero(goes)[1].astype(np.int32))
+    return {**dict(zip(rows.schema.names, rows.columns)), "core": core, "home": homes, "pivots": cells}
+
+
+def _join_tiles(batches: Batches, pivots: Broadcast[Pivots], min_cosine: float) -> Iterator[dict]:
     for tile in sorted_groups(batches, "tile"):
-        for cell, hosts, guests in _cells_of(tile):
-            ids, copies = cell["vec_id"].to_numpy(), cell["copies"].to_numpy()
-            partners, roots = join_tile(as_matrix(cell["embedding"]), copies, hosts, guests, min_cosine)
+        hosts, guests = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("host", "guest"))
+        if len(tile) > 1 and len(hosts) and len(guests):
+            ids, copies, homes = (tile[name].to_numpy() for name in ("vec_id", "copies", "home"))
+            own = pivots.value.get(tile["space"][0].as_py())
+            cell = None if own is None else Cell(own, tile["pivot"][0].as_py(), homes)
+            partners, roots = join_tile(as_matrix(tile["embedding"], None), copies, hosts, guests, min_cosine, cell)
             if len(linked := np.flatnonzero(partners)):
                 yield {"vec_id": ids[linked], "n_links": partners[linked], "root": ids[roots[linked]]}
 
 
-def _cells_of(tile: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """The rows of each cell that has anything to compare, natives first, and which are its hosts and its guests."""
-    names = "home", "cells", "host", "guest"
-    homes, cells, is_host, is_guest = (tile[name].to_numpy(zero_copy_only=False) for name in names)
-    for cell in np.unique(homes[is_host]).tolist():
-        is_native, is_guest_here = homes == cell, is_guest & (cells >> cell & 1 == 1)
-        rows = np.append(np.flatnonzero(is_native), np.flatnonzero(is_guest_here & ~is_native))
-        if len(rows) > 1 and is_guest_here.any():
-            yield tile.take(rows), np.flatnonzero((is_host & is_native)[rows]), np.flatnonzero(is_guest_here[rows])
-
-
 def _per_vector(ids: DataFrame, copies: DataFrame, by_tile: DataFrame) -> DataFrame:
     """Add up the tiles' results, and hand those of an original on to its copies."""
     roots = connected_components(by_tile.select("vec_id", "root")).toDF("original", "root")

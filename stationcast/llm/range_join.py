@@ -1,12 +1,15 @@
 """The geometry of an exact cosine range join: which cells a vector visits, and the links inside a tile.
 
-Cosines are compared as Euclidean distances between unit vectors, which are a metric. The rules for replication are
-those of Das Sarma, He and Chaudhuri, "ClusterJoin: A Similarity Joins Framework using Map-Reduce" (2014).
+Cosines are compared as Euclidean distances between unit vectors, which are a metric. Cells and visitors are as in Das
+Sarma, He and Chaudhuri, "ClusterJoin: A Similarity Joins Framework using Map-Reduce" (2014). Here a pair across a
+border belongs to the cell on whose side its midpoint lies, which halves the depth from which vectors must visit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -17,6 +20,39 @@ _DISTANCE_SLACK = 1e-5
 COSINES_AT_ONCE = 1 << 19
 _BLOCK_VECTORS = 512
 _LEADING_COMPONENTS = 16
+_LEAST_INNER_CELL = 128
+
+
+@dataclass(frozen=True)
+class Cell:
+    """The cell of the pivot with this ``number``, among rows that have these ``homes``."""
+
+    pivots: np.ndarray
+    number: int
+    homes: np.ndarray
+
+    def owns(self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of rows, one of which at least is a native, counts here and not in the other's cell.
+
+        Both cells compute the same two numbers for a pair, so just one takes it, however they are rounded.
+        """
+        across = self.homes[left] != self.homes[right]
+        one, other = left[across], right[across]
+        natives, visitors = np.where(self.homes[one] == self.number, (one, other), (other, one))
+        away = self.homes[visitors]
+        lead = self._depths(vectors, natives, away) - self._depths(vectors, visitors, self.number)
+        owned = ~across
+        owned[across] = (lead > 0) | ((lead == 0) & (self.number < away))
+        return owned
+
+    def _depths(self, vectors: np.ndarray, rows: np.ndarray, cells: np.ndarray | int) -> np.ndarray:
+        """How far each row lies from its home's border with another cell, times the distance of the two pivots."""
+        codes, which = np.unique(rows * len(self.pivots) + cells, return_inverse=True)
+        depths = [
+            (unit_vectors(vectors[own]) * (self.pivots[self.homes[own]] - self.pivots[other])).sum(axis=1)
+            for own, other in (np.divmod(few, len(self.pivots)) for few in _portions(codes, vectors.shape[1]))
+        ]
+        return np.concatenate(depths)[which]
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -25,15 +61,18 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def merge_pivots(units: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Replace pivots that are linked with the same first one by their mean, as their cells would visit each other."""
-    strips = np.array_split(units, len(units) ** 2 // COSINES_AT_ONCE + 1)
+def choose_pivots(units: np.ndarray, min_cosine: float, stride: int = 1) -> np.ndarray:
+    """Pivots from a sample: one for each tight group in it, and one in ``stride`` of the other vectors.
+
+    A group is those that are linked with the same first one. It gets their mean, as their cells would visit each other.
+    """
     # Directions that are far apart could cancel out.
     least = max(min_cosine, 0.5) - _COSINE_SLACK
-    firsts = np.concatenate([(some @ units.T >= least).argmax(axis=1) for some in strips])
+    firsts = np.concatenate([(some @ units.T >= least).argmax(axis=1) for some in _portions(units, len(units))])
     sums = np.zeros_like(units)
     np.add.at(sums, firsts, units)
-    return unit_vectors(sums[np.unique(firsts)])
+    groups, sizes = np.unique(firsts, return_counts=True)
+    return unit_vectors(sums[np.append(groups[sizes > 1], groups[sizes == 1][::stride])])
 
 
 def in_core(units: np.ndarray, own_pivots: np.ndarray, min_cosine: float) -> np.ndarray:
@@ -41,68 +80,90 @@ def in_core(units: np.ndarray, own_pivots: np.ndarray, min_cosine: float) -> np.
     return _distance((units * own_pivots).sum(axis=1)) <= _distance(min_cosine) / 2 - _DISTANCE_SLACK
 
 
-def place(
-    units: np.ndarray, pivots: np.ndarray, min_cosine: float, district_cells: int = 1
-) -> tuple[np.ndarray, np.ndarray]:
+def place(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest pivot, its *home*, and by vector and pivot whether it must visit that other cell.
 
-    If a vector has a partner in another cell, then by the triangle inequality that cell's pivot is at most twice the
-    radius farther from it than its own. It also lies within the radius of the plane halfway between the two pivots.
-    Both hold for its partner too, so of two cells only one visits the other, and every pair meets just once.
-    Between two districts, which are runs of ``district_cells`` cells, all visits go the same way.
+    A vector is within half the radius of the midpoint of any link of it. If that is nearer to another pivot, then by
+    the triangle inequality this pivot is at most the radius farther from the vector than its own. The vector also lies
+    within half the radius of the plane halfway between the two pivots.
     """
     radius, cosines = _distance(min_cosine), units @ pivots.T
-    homes, nearest = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
-    within_reach = _distance(cosines) <= _distance(nearest) + 2 * radius + _DISTANCE_SLACK
-    near_border = nearest - cosines <= radius * _distance(pivots[homes] @ pivots.T) + _DISTANCE_SLACK
-    own, other = homes[:, None], np.arange(len(pivots))
-    own_district, other_district = own // district_cells, other // district_cells
-    its_turn = np.where(own_district == other_district, _travels(own, other), _travels(own_district, other_district))
-    return homes, within_reach & near_border & its_turn
+    homes = cosines.argmax(axis=1)
+    nearest = np.take_along_axis(cosines, homes[:, None], axis=1)
+    reach = _distance(nearest) + radius + _DISTANCE_SLACK
+    used, which = np.unique(homes, return_inverse=True)
+    depths = radius / 2 * _distance(pivots[used] @ pivots.T) + _DISTANCE_SLACK
+    visits = (cosines >= 1 - reach**2 / 2) & (cosines + depths[which] >= nearest)
+    visits[np.arange(len(units)), homes] = False
+    return homes, visits
 
 
 def join_tile(
-    vectors: np.ndarray, weights: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
+    vectors: np.ndarray,
+    weights: np.ndarray,
+    hosts: np.ndarray,
+    guests: np.ndarray,
+    min_cosine: float,
+    cell: Cell | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the rows ``hosts`` with those of the rows ``guests`` that come after them. Both are in rising order.
+    """Link the rows ``hosts`` with those of the rows ``guests`` that come after them. Both are in rising order.
 
-    Returns for each row the total weight of its partners, and the first row that these links connect it with. The
-    pairs themselves are never all held.
+    Returns for each row the total weight of its partners, and the first row that these links connect it with. If the
+    tile is part of a ``cell``, only the links that this owns count. The pairs themselves are never all held.
     """
-    units = unit_vectors(vectors)
-    partners, roots = np.zeros(len(units), np.int64), np.arange(len(units))
-    for some_hosts, some_guests in _promising_blocks(units, hosts, guests, min_cosine):
-        cosines = units[some_hosts] @ units[some_guests].T
-        close = np.flatnonzero(cosines >= min_cosine - _COSINE_SLACK)
-        rows, columns = np.divmod(close, len(some_guests))
-        left, right = some_hosts[rows], some_guests[columns]
-        linked = left < right
-        unsure = np.flatnonzero(linked & (cosines.ravel()[close] < min_cosine + _COSINE_SLACK))
-        for few in np.array_split(unsure, len(unsure) * units.shape[1] // COSINES_AT_ONCE + 1):
-            linked[few] = _cosines(vectors[left[few]], vectors[right[few]]) >= min_cosine
-        left, right = left[linked], right[linked]
-        np.add.at(partners, left, weights[right])
-        np.add.at(partners, right, weights[left])
-        _connect(roots, left, right)
+    partners, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    outlines = np.concatenate([_outlines(unit_vectors(some)) for some in _portions(vectors, vectors.shape[1])])
+    for inner, *sides in inner_cells(vectors, hosts, guests, min_cosine):
+        for block in _promising_blocks(outlines, *sides, min_cosine):
+            left, right = _links(vectors, *block, min_cosine)
+            for owner in filter(None, (inner, cell)):
+                owned = owner.owns(vectors, left, right)
+                left, right = left[owned], right[owned]
+            np.add.at(partners, left, weights[right])
+            np.add.at(partners, right, weights[left])
+            _connect(roots, left, right)
     return partners, roots
 
 
-def _travels(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which of two numbered places visits the other. Alternating gives each about half of the others as visitors."""
-    return (own != other) & ((own < other) == (own & 1 == other & 1))
+def inner_cells(
+    vectors: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
+) -> Iterator[tuple[Cell, np.ndarray, np.ndarray]]:
+    """Divide a tile by pivots of its own, and give the hosts and guests that must meet in each of their cells.
+
+    A visit costs no shuffle here, so these cells are small. Two visitors never meet.
+    """
+    fewer = min(hosts, guests, key=len)
+    sample = fewer[:: max(math.isqrt(len(fewer)), _LEAST_INNER_CELL)]
+    pivots = choose_pivots(unit_vectors(vectors[sample]), min_cosine)
+    homes, visit_bits = np.empty(len(vectors), np.int32), np.empty((-(-len(pivots) // 8), len(vectors)), np.uint8)
+    for rows in _portions(np.arange(len(vectors)), max(pivots.shape)):
+        homes[rows], visits = place(unit_vectors(vectors[rows]), pivots, min_cosine)
+        visit_bits[:, rows] = np.packbits(visits, axis=1, bitorder="little").T
+
+    is_host, is_guest = (np.bincount(rows, minlength=len(vectors)) > 0 for rows in (hosts, guests))
+    for number in range(len(pivots)):
+        cell, is_native = Cell(pivots, number, homes), homes == number
+        rows = np.flatnonzero(is_native | (visit_bits[number // 8] & (1 << number % 8) != 0))
+        natives, visitors = rows[is_native[rows]], rows[~is_native[rows]]
+        yield cell, natives[is_host[natives]], rows[is_guest[rows]]
+        yield cell, visitors[is_host[visitors]], natives[is_guest[natives]]
+
+
+def _outlines(units: np.ndarray) -> np.ndarray:
+    """Each vector's leading components and the length of the rest.
+
+    By the Cauchy-Schwarz inequality, the product of two outlines is at least the cosine, and in single precision it
+    costs a fraction of that.
+    """
+    leading = max(_LEADING_COMPONENTS, units.shape[1] // 4)
+    return np.column_stack([units[:, :leading], np.linalg.norm(units[:, leading:], axis=1)]).astype(np.float32)
 
 
 def _promising_blocks(
-    units: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
+    outlines: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of hosts and of guests, such that every host that is linked with a later guest meets it in just one.
-
-    An *outline* has a vector's leading components and the length of the rest. By the Cauchy-Schwarz inequality, the
-    product of two outlines is at least the cosine, and in single precision it costs a fraction of that.
-    """
-    leading = max(_LEADING_COMPONENTS, units.shape[1] // 4)
-    outlines = np.column_stack([units[:, :leading], np.linalg.norm(units[:, leading:], axis=1)]).astype(np.float32)
-    least = min_cosine - (leading + 4) * float(np.finfo(np.float32).eps)
+    """Blocks of hosts and of guests, such that every host that is linked with a later guest meets it in just one."""
+    least = min_cosine - (outlines.shape[1] + 3) * float(np.finfo(np.float32).eps)
 
     def blocks(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         parts = (rows[first : first + _BLOCK_VECTORS] for first in range(0, len(rows), _BLOCK_VECTORS))
@@ -113,6 +174,26 @@ def _promising_blocks(
             yield some_hosts[bounds.max(axis=1) >= least], some_guests[bounds.max(axis=0) >= least]
 
 
+def _links(
+    vectors: np.ndarray, hosts: np.ndarray, guests: np.ndarray, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a host and a later guest that reach the cosine."""
+    cosines = unit_vectors(vectors[hosts]) @ unit_vectors(vectors[guests]).T
+    close = np.flatnonzero(cosines >= min_cosine - _COSINE_SLACK)
+    rows, columns = np.divmod(close, len(guests))
+    left, right = hosts[rows], guests[columns]
+    linked = left < right
+    unsure = np.flatnonzero(linked & (cosines.ravel()[close] < min_cosine + _COSINE_SLACK))
+    for few in _portions(unsure, vectors.shape[1]):
+        linked[few] = _cosines(vectors[left[few]], vectors[right[few]]) >= min_cosine
+    return left[linked], right[linked]
+
+
+def _portions(rows: np.ndarray, values_each: int) -> list[np.ndarray]:
+    """Cut up ``rows`` that each need so many values of working memory."""
+    return np.array_split(rows, len(rows) * values_each // COSINES_AT_ONCE + 1)
+
+
 def _connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Lower ``roots`` in place until both ends of every link have the same one."""
     while (apart := roots[left] != roots[right]).any():
@@ -130,6 +211,7 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _moderate(vectors: np.ndarray) -> np.ndarray:
     """Scale each vector by a power of two, which is exact, so that its squares neither overflow nor vanish."""
+    vectors = np.asarray(vectors, np.float64)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents)
 

@@ -15,6 +15,6 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf), F.lit(False))
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """One row of doubles for each of some finite vectors of equal length."""
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array, dtype: type | None = np.float64) -> np.ndarray:
+    """One row for each of some finite vectors of equal length. Without a ``dtype`` they keep theirs, uncopied."""
+    return np.asarray(vectors.flatten().to_numpy(), dtype).reshape(len(vectors), -1)

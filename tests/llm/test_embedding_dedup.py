@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stationcast.llm import queries
-from stationcast.llm.embedding_dedup import RangeJoin, cut_into_tiles, group_near_vectors, send_to_cells
+from stationcast.llm.embedding_dedup import RangeJoin, cut_into_tiles, group_near_vectors, send_to_cells, share_pivots
 from stationcast.llm.queries_sql import NEAR_EMBEDDINGS_SQL
-from stationcast.llm.range_join import join_tile, place, unit_vectors
+from stationcast.llm.range_join import Cell, inner_cells, join_tile, place, unit_vectors
 from tests.duck import assert_matches
 from tests.llm.support import data_folder, embeddings
 
@@ -44,6 +44,12 @@ def grouped(vectors, settings=RangeJoin(), within="label"):
     return sorted(map(tuple, group_near_vectors(vectors, settings, within=within).collect()))
 
 
+def members_of(spark, points, settings):
+    rows = spark.createDataFrame(embeddings([(vec_id, point, 0) for vec_id, point in enumerate(points.tolist())]))
+    rows = rows.withColumn("space", F.lit(0).cast("long"))
+    return send_to_cells(rows, share_pivots(rows, settings), settings)
+
+
 def mixed_table():
     """A sphere dense enough for chains of links, clouds around the threshold, many copies and odd rows."""
     draw = np.random.default_rng(0)
@@ -62,30 +68,43 @@ def mixed_table():
         RangeJoin(cell_vectors=1, tile_vectors=16, pivot_values=64 * 8),
         RangeJoin(cell_vectors=1, tile_values=64 * 10),
     ],
-    ids=["many cells", "few pivots and many tiles", "wide districts and small tiles for long vectors"],
+    ids=["many cells", "few pivots and many tiles", "few cells and small tiles for long vectors"],
 )
 def test_every_link_is_counted_once_however_the_vectors_are_divided(spark, no_broadcast, settings):
     table = mixed_table()
     assert grouped(spark.createDataFrame(table).repartition(3), settings) == all_pairs(table)
 
 
-@given(st.integers(0, 10**6), st.integers(1, 5), st.integers(1, 30), st.floats(-1, 1), st.integers(1, 9))
-def test_of_two_linked_vectors_in_different_cells_just_one_visits_the_other(seed, dimensions, pivots, min_cosine, run):
-    draw = np.random.default_rng(seed)
-    units = unit_vectors(draw.choice([-3.0, -2.0, -1.0, 1.0, 2.0, 3.0], (80, dimensions)))
-    homes, visits = place(units, units[:pivots], min_cosine, district_cells=run)
-    meetings = (homes[:, None] == homes).astype(int) + visits[:, homes] + visits[:, homes].T
+@given(st.integers(0, 10**6), st.integers(1, 5), st.integers(1, 30), st.floats(-1, 1))
+def test_just_one_cell_both_holds_and_owns_two_linked_vectors(seed, dimensions, pivots, min_cosine):
+    # Few values, so that many vectors and midpoints lie right on a border.
+    vectors = np.random.default_rng(seed).choice([-3.0, -2.0, -1.0, 1.0, 2.0, 3.0], (80, dimensions))
+    units, meetings = unit_vectors(vectors), np.zeros((80, 80), int)
+    homes, visits = place(units, units[:pivots], min_cosine)
+    for number in range(pivots):
+        native, present = homes == number, (homes == number) | visits[:, number]
+        pairs = np.nonzero(np.outer(native, present) | np.outer(present, native))
+        meetings[pairs] += Cell(units[:pivots], number, homes).owns(vectors, *pairs)
     assert (meetings[units @ units.T >= min_cosine] == 1).all()
 
 
+@pytest.mark.parametrize("dimensions", [2, 4, 6])
+def test_a_tile_of_many_inner_cells_counts_each_link_between_its_hosts_and_later_guests_once(dimensions):
+    draw = np.random.default_rng(dimensions)
+    vectors = draw.choice(np.float32([-9, -7, -4, -1, 1, 4, 7, 9]), (4000, dimensions))
+    weights, rows, units = draw.integers(1, 9, 4000), np.arange(4000), unit_vectors(vectors)
+    linked = np.triu(units @ units.T >= 0.95001, 1) & np.outer(rows < 3000, rows >= 500)
+    partners, roots = join_tile(vectors, weights, rows[:3000], rows[500:], 0.95001)
+    assert partners.tolist() == ((linked | linked.T) @ weights).tolist()
+    assert linked.any() and np.equal(*roots[np.array(np.nonzero(linked))]).all()
+
+
 def test_clusters_and_a_huge_tight_one_cost_linear_routes_and_a_loose_one_fills_no_tile(spark):
     draw, settings = np.random.default_rng(1), RangeJoin(cell_vectors=50, tile_vectors=100)
 
     def cells_of(clusters, size, spread):
         points = np.repeat(draw.normal(size=(clusters, 64)), size, axis=0)
-        points += draw.normal(0, spread, points.shape)
-        rows = spark.createDataFrame(embeddings([(vec_id, point, 0) for vec_id, point in enumerate(points.tolist())]))
-        return send_to_cells(rows.withColumn("space", F.lit(0).cast("long")), settings)
+        return members_of(spark, points + draw.normal(0, spread, points.shape), settings)
 
     assert cells_of(80, 200, 0.1).count() < 2 * 16_000
     assert cut_into_tiles(cells_of(1, 16_000, 0.05), settings).count() == 16_000
@@ -93,13 +112,21 @@ def test_clusters_and_a_huge_tight_one_cost_linear_routes_and_a_loose_one_fills_
     assert tiles.agg(F.max("count")).first()[0] < 260
 
 
-def test_a_vector_travels_once_for_all_its_cells_of_a_district(spark):
-    points = np.random.default_rng(2).normal(size=(192, 64)).tolist()
-    rows = spark.createDataFrame(embeddings([(vec_id, point, 0) for vec_id, point in enumerate(points)]))
-    settings = RangeJoin(min_cosine=0.5, cell_vectors=1)
-    tiles = cut_into_tiles(send_to_cells(rows.withColumn("space", F.lit(0).cast("long")), settings), settings)
-    seats, visits, districts = tiles.agg(F.count("*"), F.sum(F.bit_count("cells")), F.count_distinct("tile")).first()
-    assert (districts, seats) == (3, 2 * 192) and visits > 50 * 192
+def test_vectors_without_structure_visit_an_ever_smaller_share_of_the_cells(spark):
+    points = np.random.default_rng(2).normal(size=(3072, 64))
+
+    def cells_and_copies(tile_hosts):
+        members = members_of(spark, points, RangeJoin(cell_vectors=1, tile_hosts=tile_hosts))
+        return members.agg(F.count_distinct("cell"), F.count("*") / len(points)).first()
+
+    cells, copies = zip(*map(cells_and_copies, [2048, 256, 32]))
+    assert cells == (3, 24, 192) and (np.array(copies) < [2.1, 6, 15]).all()
+
+
+def test_a_large_tile_without_structure_compares_a_small_share_of_its_pairs():
+    vectors, rows = np.random.default_rng(4).normal(size=(100_000, 64)), np.arange(100_000)
+    sides = inner_cells(vectors, rows[:50_000], rows[50_000:], 0.98)
+    assert sum(len(hosts) * len(guests) for _, hosts, guests in sides) < 50_000**2 / 7
 
 
 @pytest.mark.parametrize("varying", [slice(None), slice(16), slice(16, None)], ids=["all", "leading", "other"])
