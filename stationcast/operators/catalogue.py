@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.skew import join_dimension
 from stationcast.schemas import MAX_STATION_TEXT, STATIONS
+from stationcast.session import checkpointed
 
 _RECORD = ["file_id", "line_no"]
 _MOST_LISTED_IDS = 1000
@@ -114,3 +115,30 @@ def check_deletes(changes: DataFrame, stations: DataFrame, snapshots: DataFrame)
     facts = with_snapshot_totals(flag_known(requested, stations), snapshots)
     outcome = F.when(~F.col("known"), "unknown").when(F.col("snapshots") > 0, "blocked").otherwise("deleted")
     return facts.select("station_id", outcome.alias("outcome"), "snapshots")
+
+
+def settle_changes(changes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every request with its ``outcome`` and its station's number of ``snapshots``, which ``stations`` must have.
+
+    A renumbering is ``renumbered``, or refused for a reason of ``check_rekeys``. Removals are judged after all of
+    those, as ``deleted``, ``blocked`` by snapshots, or of an ``unknown_station``. Any other is of an ``unknown_kind``.
+    """
+
+    def with_snapshots(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
+        return join_dimension(requests, catalogue, ["station_id"], "left", ["change_id"])
+
+    stations, rekeys = stations.select("station_id", "snapshots"), checkpointed(check_rekeys(changes, stations))
+    renumbered = renumber(stations, rekeys.where(F.col("reason").isNull()), ["station_id"])
+    first = with_snapshots(rekeys.withColumn("kind", F.lit("rekey")), stations)
+    second = with_snapshots(changes.where(F.col("kind") != "rekey").drop("new_station_id"), renumbered)
+    outcome = (
+        F.when(F.col("kind") == "rekey", F.coalesce("reason", F.lit("renumbered")))
+        .when(F.col("kind") != "delete", "unknown_kind")
+        .when(F.col("snapshots").isNull(), "unknown_station")
+        .when(F.col("snapshots") > 0, "blocked")
+        .otherwise("deleted")
+    )
+    settled = first.unionByName(second, allowMissingColumns=True).withColumn("outcome", outcome)
+    return settled.fillna({"snapshots": 0}).select(
+        "change_id", "kind", "station_id", "new_station_id", "outcome", "snapshots"
+    )
