@@ -1,8 +1,8 @@
 """Groups of nearly equal embeddings, by an exact metric range join.
 
 Each vector is a *native* of the cell of its nearest pivot, and a *visitor* to the other cells in which the triangle
-inequality lets it have a partner. Cells are then joined independently. Every visit is shuffled, so cells are as large as
-a task allows, and one that is larger still is cut into *tiles* of bounded size. A task divides its tile again by the
+inequality lets it have a partner. Cells are then joined independently. Every visit is shuffled, so cells are as large
+as a task allows, and one that is larger still is cut into *tiles* of bounded size. A task divides its tile again by the
 same rules, and returns its vectors' numbers of links and a spanning forest, never the pairs.
 
 Two kinds of large group are counted instead of compared: equal vectors, and the *core* of a cell, whose vectors lie so
@@ -43,7 +43,7 @@ class RangeJoin:
 
     The other settings change no result. One distinct vector in ``cell_vectors`` is drawn, up to ``pivot_values``
     components in all, and the pivots, which are broadcast, are chosen among those. A tile joins up to about
-    ``tile_vectors``, of at most ``tile_values`` components in all, with as many or with ``tile_hosts``, if that is less.
+    ``tile_vectors``, of at most ``tile_values`` components in all, with as many or with ``tile_hosts``, if fewer.
     """
 
     min_cosine: float = 0.98
