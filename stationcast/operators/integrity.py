@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.operators.skew import count_copies, join_dimension
+from stationcast.operators.skew import count_copies, join_dimension, tasks_for
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,8 +38,11 @@ def collapse_reruns(forecasts: DataFrame) -> DataFrame:
     """One forecast per station, horizon and time, with its number of ``copies`` and of ``distinct_results``.
 
     The log has no arrival order, so the greatest result stands for all; that makes the choice repeatable.
+
+    Repeats are rare, so the log is shuffled once as it is, into stretches of time of a bounded number of rows.
     """
-    distinct = count_copies(forecasts.select("station_id", "horizon", "time", "result"))
+    rows = forecasts.select("station_id", "horizon", "time", "result")
+    distinct = count_copies(rows.repartitionByRange(tasks_for(rows), "time", "horizon", "station_id"))
     return distinct.groupBy("station_id", "horizon", "time").agg(
         F.max("result").alias("result"), F.sum("copies").alias("copies"), F.count("result").alias("distinct_results")
     )

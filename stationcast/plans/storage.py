@@ -33,7 +33,7 @@ def compact_forecast_log(spark: SparkSession, data_dir: str, location: str | Non
     Returns the new log, with the number of rows and of different results that each forecast stands for.
     """
     log = Warehouse(spark, data_dir, location).forecasts
-    compacted = log.replace(log.clustered(collapse_reruns(log.read())))
+    compacted = log.replace(collapse_reruns(log.read()))
     return compacted.select("station_id", "horizon", "time", "result", "copies", "distinct_results")
 
 
