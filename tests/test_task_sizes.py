@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast.operators import skew
-from stationcast.plans import storage
+from stationcast.plans import history, storage
 from tests.support import at, bag, snapshot, station
 
 NAMES = [f"ST-{number}" for number in range(100)]
@@ -28,6 +28,11 @@ def crowded(site, monkeypatch):
     return site
 
 
+def test_first_readings_are_found_in_tasks_of_a_bounded_size(crowded):
+    by_task = bag(crowded.run(history.dedup_station_minute).select(F.spark_partition_id()))
+    assert by_task.total() == 2400 and max(by_task.values()) < 2 * TASK_ROWS
+
+
 def test_the_forecast_log_is_compacted_in_short_stretches_of_time(crowded):
     by_file = bag(crowded.run(storage.compact_forecast_log).select(F.input_file_name()))
     assert by_file.total() == 2400 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 24 + 4
