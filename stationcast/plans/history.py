@@ -117,7 +117,7 @@ def _merge_stored_snapshots(store: Warehouse) -> None:
     total, rewrite = snapshots.count(), max(rewrites, default=0)
 
     if not table.exists():
-        table.append(table.clustered(_stored_minutes(snapshots)))
+        table.append(_stored_minutes(snapshots))
     elif mark and (mark.snapshots + arrivals, mark.rewrite) == (total, rewrite):
         minutes = checkpointed(_stored_minutes(arrived))
         days = span_of(minutes, "slot").whole_days()

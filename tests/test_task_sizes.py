@@ -33,6 +33,11 @@ def test_first_readings_are_found_in_tasks_of_a_bounded_size(crowded):
     assert by_task.total() == 2400 and max(by_task.values()) < 2 * TASK_ROWS
 
 
+def test_a_first_merge_writes_short_stretches_of_time_without_another_shuffle(crowded):
+    by_file = bag(crowded.run(history.merge_polls).select(F.input_file_name()))
+    assert by_file.total() == 2400 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 24 + 4
+
+
 def test_the_forecast_log_is_compacted_in_short_stretches_of_time(crowded):
     by_file = bag(crowded.run(storage.compact_forecast_log).select(F.input_file_name()))
     assert by_file.total() == 2400 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 24 + 4
