@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.weather import CONDITION_CODES
 from stationcast.operators.readings import first_per_minute, placed, with_slot
+from stationcast.operators.skew import tasks_for
 from stationcast.operators.spans import Span, span_of
 from stationcast.schemas import ENTRY, LINE, MERGE_MARK, READING, STATION_MINUTE, TIME
 from stationcast.session import checkpointed
@@ -125,7 +126,7 @@ def _merge_stored_snapshots(store: Warehouse) -> None:
     else:
         days = _differing_days(store).whole_days()
         polled = table.read(days, extras=True).where(F.col("origin") == "feed")
-        table.replace_days(_folded(polled, _stored_minutes(store.snapshots.read(days))), days)
+        table.replace_days(_folded(polled, checkpointed(_stored_minutes(store.snapshots.read(days)))), days)
     new_mark = store.spark.range(1, numPartitions=1).select(*map(F.lit, (highest_id, total, rewrite)))
     store.merge_mark.replace(new_mark.toDF(*MERGE_MARK.names))
 
@@ -139,7 +140,8 @@ def _folded(merged: DataFrame, later: DataFrame) -> DataFrame:
     turn = F.when(F.col("origin") == "stored", 0).otherwise(2)
     both = merged.withColumn("turn", turn).unionByName(later.withColumn("turn", F.lit(1)))
     winner = (F.min_by(name, "turn").alias(name) for name in (*READING, "origin"))
-    return both.groupBy(*STATION_MINUTE.names).agg(*winner, F.sum("readings").alias("readings"))
+    stretches = both.repartitionByRange(tasks_for(both), "slot", "station_id")
+    return stretches.groupBy(*STATION_MINUTE.names).agg(*winner, F.sum("readings").alias("readings"))
 
 
 def _differing_days(store: Warehouse) -> Span:

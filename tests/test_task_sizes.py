@@ -38,6 +38,13 @@ def test_a_first_merge_writes_short_stretches_of_time_without_another_shuffle(cr
     assert by_file.total() == 2400 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 24 + 4
 
 
+def test_a_later_merge_folds_in_short_stretches_of_time(crowded):
+    crowded.run(history.merge_polls)
+    crowded.land(bike_snapshots=[snapshot(5000 + number, "new", time, 1) for number, time in enumerate(TIMES)])
+    by_file = bag(crowded.run(history.merge_polls).select(F.input_file_name()))
+    assert by_file.total() == 2424 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 25 + 4
+
+
 def test_the_forecast_log_is_compacted_in_short_stretches_of_time(crowded):
     by_file = bag(crowded.run(storage.compact_forecast_log).select(F.input_file_name()))
     assert by_file.total() == 2400 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 24 + 4
