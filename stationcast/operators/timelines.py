@@ -63,10 +63,11 @@ def find_gaps(snapshots: DataFrame, stations: DataFrame, over: timedelta) -> Dat
 def find_empty_spells(counts: DataFrame) -> DataFrame:
     """The runs of a station's consecutive minute counts without a bike, each with the slot that ended it."""
     empty, slot = F.col("bikes") <= 0, F.col("slot")
-    earlier = Window.partitionBy("station_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy("station_id").orderBy("slot")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     # A spell and the reading that ends it have the same number of stocked readings before them.
-    numbered = counts.withColumn("spell", F.count_if(~empty).over(earlier))
-    spells = numbered.groupBy("station_id", "spell").agg(
+    numbered = counts.withColumns({"spell": F.count_if(~empty).over(earlier), "was_empty": F.lag(empty).over(timeline)})
+    spells = numbered.where(empty | F.col("was_empty")).groupBy("station_id", "spell").agg(
         F.min(F.when(empty, slot)).alias("first_slot"),
         F.max(F.when(empty, slot)).alias("last_slot"),
         F.count_if(empty).alias("readings"),

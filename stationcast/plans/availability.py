@@ -46,7 +46,8 @@ def station_hourly_profile(spark: SparkSession, data_dir: str, location: str | N
 
 def empty_station_spells(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Find the spells in which a station had no bike. A stocked reading ends one, a gap in reporting does not."""
-    return find_empty_spells(_counts(Warehouse(spark, data_dir, location)))
+    store = Warehouse(spark, data_dir, location)
+    return find_empty_spells(minute_counts(store.snapshots.read(), store.stations.read(), by_station=True))
 
 
 def availability_with_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast.operators import skew
-from stationcast.plans import history, storage
+from stationcast.plans import availability, history, storage
 from tests.support import at, bag, snapshot, station
 
 NAMES = [f"ST-{number}" for number in range(100)]
@@ -48,3 +48,9 @@ def test_a_later_merge_folds_in_short_stretches_of_time(crowded):
 def test_the_forecast_log_is_compacted_in_short_stretches_of_time(crowded):
     by_file = bag(crowded.run(storage.compact_forecast_log).select(F.input_file_name()))
     assert by_file.total() == 2400 and max(by_file.values()) < 2 * TASK_ROWS and len(by_file) < 24 + 4
+
+
+def test_spells_are_found_a_few_stations_at_a_time(crowded):
+    spells = crowded.run(availability.empty_station_spells).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(spells) == 1200 and (spells.refilled_slot - spells.first_slot == timedelta(hours=4)).all()
+    assert spells.groupby("task").station_id.nunique().max() <= 10
