@@ -234,6 +234,20 @@ def test_one_late_row_brings_only_its_own_stations_forecasts_to_a_shuffle(spark)
     assert "BroadcastHashJoin LeftSemi" in physical_plan(narrowed) and "Exchange hash" not in physical_plan(narrowed)
 
 
+def test_narrowing_keeps_exactly_the_hours_that_some_arrival_reaches(spark):
+    draw = random.Random(5)
+    dates = [at("03:00") + timedelta(minutes=draw.randrange(1200)) for _ in range(30)]
+    late = frame(spark, [snapshot(number, "ABC"[number % 3], date, 1) for number, date in enumerate(dates)], SNAPSHOTS)
+    log = [(name, "one", 1, at(f"{hour:02d}:00")) for name in "ABC" for hour in range(24)]
+    reached = {
+        ("ABC"[number % 3], at(f"{hour:02d}:00"))
+        for number, date in enumerate(dates)
+        for hour in range((date - LAST_DUE).hour, (date - FIRST_DUE).hour + 1)
+    }
+    narrowed = narrowed_to(frame(spark, log, FORECASTS), "time", late, "date", -LAST_DUE, -FIRST_DUE)
+    assert bag(narrowed, "station_id", "time") == bag(list(reached))
+
+
 def test_a_running_stream_follows_what_ingest_appends(spark, site):
     def wait_for(bikes):
         deadline = time.monotonic() + 120
