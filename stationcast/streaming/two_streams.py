@@ -116,8 +116,10 @@ class Arrivals:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """The new snapshots of closed hours."""
-        return self._read(_SNAPSHOTS, self.sources)
+        """The new snapshots of closed hours at which a forecast that has arrived so far may be due."""
+        days = _span_noted(_SNAPSHOTS, self.sources).moved(-LAST_DUE, -FIRST_DUE).whole_days()
+        due = _span_noted(_LOG, self.streams.sources.read_written(days)).moved(FIRST_DUE, LAST_DUE)
+        return self._read(_SNAPSHOTS, self.sources).where(due.contains("date"))
 
     def snapshots_near(self, forecasts: DataFrame, *, earlier: bool = False) -> DataFrame:
         """The snapshots at which some of ``forecasts`` may be due: all so far, or those of ``earlier`` batches."""
@@ -128,9 +130,12 @@ class Arrivals:
         return self._near(_LOG, snapshots, "date", (-LAST_DUE, -FIRST_DUE), earlier)
 
     def _near(self, name: str, others: DataFrame, time: str, reach: Sequence[timedelta], earlier: bool) -> DataFrame:
-        days = span_of(others, time).moved(*reach).whole_days()
-        sources = self.streams.sources.read_written(days, before=self.key if earlier else None)
-        return narrowed_to(self._read(name, sources), _TIMES[name], others, time, *reach)
+        span = span_of(others, time).moved(*reach)
+        sources = self.streams.sources.read_written(span.whole_days(), before=self.key if earlier else None)
+        stored = self._read(name, sources).where(span.contains(_TIMES[name]))
+        if sources.where(F.col("input") == name).isEmpty():
+            return stored
+        return narrowed_to(stored, _TIMES[name], others, time, *reach)
 
     def _read(self, name: str, sources: DataFrame) -> DataFrame:
         closed = Span(datetime.min, self.open_from - timedelta.resolution)
@@ -145,6 +150,12 @@ def _usable(name: str, rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=["station_id", time]).withColumns({"input": F.lit(name), "moment": F.col(time)})
 
 
+def _span_noted(name: str, sources: DataFrame) -> Span:
+    """The time that an input covers in these ``sources``, without reading its rows."""
+    ends = sources.where(F.col("input") == name).select(F.explode(F.array("first", "last")).alias("moment"))
+    return span_of(ends, "moment")
+
+
 def _summarised(batch: DataFrame, wanted: LiveResult | None) -> DataFrame:
     """In one pass, as the join should run once: each source's first and last time per day, and the wanted groups."""
     keys = [F.col("input"), F.col("source"), F.to_date("moment")]

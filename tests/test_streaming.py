@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from stationcast.horizons import FIRST_DUE, LAST_DUE, Phase
 from stationcast.jobs import all_jobs
+from stationcast.operators.boards import now_boards_at_snapshots
 from stationcast.operators.periods import narrowed_to
 from stationcast.plans.ingest import ingest_bike
 from stationcast.plans.storage import compact_tables
@@ -248,6 +249,21 @@ def test_narrowing_keeps_exactly_the_hours_that_some_arrival_reaches(spark):
     assert bag(narrowed, "station_id", "time") == bag(list(reached))
 
 
+def test_a_backlog_that_no_forecast_reaches_is_joined_only_once_one_does(site, monkeypatch):
+    def recording(snapshots, forecasts, stations):
+        joined.update(row.id for row in snapshots.collect())
+        return now_boards_at_snapshots(snapshots, forecasts, stations)
+
+    joined = set()
+    monkeypatch.setattr("stationcast.streaming.boards.now_boards_at_snapshots", recording)
+    counts = [snapshot(number, "A", at(time), 1) for number, time in enumerate(["04:00", "10:00", "20:00"])]
+    site.land(stations=[station("A")], bike_snapshots=counts, forecast_log=due_at("10:00", thirty=1, one=2, two=3))
+    assert bag(site.run(stream_live_board), "snapshot_id") == bag([(1,)])
+    assert joined == {1}
+    site.land(forecast_log=due_at("04:00", thirty=1, one=2, two=3))
+    assert bag(site.run(stream_live_board), "snapshot_id") == bag([(0,), (1,)])
+
+
 def test_a_running_stream_follows_what_ingest_appends(spark, site):
     def wait_for(bikes):
         deadline = time.monotonic() + 120
