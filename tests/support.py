@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -54,6 +57,19 @@ def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> D
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
+@contextmanager
+def shuffling_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the ids of the jobs in this context that had more than one stage."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs += [job for job in tracker.getJobIdsForGroup(group) if len(tracker.getJobInfo(job).stageIds) > 1]
+
+
 def bag(rows: DataFrame | list[tuple], *columns: str) -> Counter:
     """Rows as a multiset, for comparing without regard to order."""
     if isinstance(rows, DataFrame):
