@@ -1,8 +1,8 @@
 """Lag matrices: one row per horizon and station, with its static features and its count history.
 
 The history is an array, not one column per slot, so the schema does not depend on the data. Its length is at
-most the horizon's lookback divided by its step, plus one: 193 for the longest. What is broadcast here has one
-row per horizon.
+most the horizon's lookback divided by its step, plus one: 193 for the longest. What is broadcast here has at most
+one row per horizon and slot.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import slot_label
-from stationcast.operators.readings import first_arrivals
 from stationcast.schemas import COUNT, STATICS
 
+_SLOTS_PER_STRETCH = 8
+
 
 def slot_axes(sample: DataFrame) -> DataFrame:
     """One row per horizon, with the ``slots`` in which any station reported, oldest first."""
@@ -24,21 +25,25 @@ def slot_axes(sample: DataFrame) -> DataFrame:
 def pivot_history(sample: DataFrame, stations: DataFrame) -> DataFrame:
     """The ``statics`` and ``counts`` of each catalogued station in a horizon's sample, null where missing.
 
-    ``counts`` runs along the horizon's slot axis and takes the first snapshot of each slot.
+    ``counts`` runs along the horizon's slot axis and takes the first snapshot of each slot. A stretch of neighbouring
+    slots shares one row from the scan on, so its keys are shuffled and sorted once instead of once per slot.
     """
-    readings = first_arrivals(sample, ["horizon", "station_id", "slot"], [COUNT])
-    # One shuffle by station serves both the grouping and the join with the catalogue.
-    by_station = readings.repartition("station_id").groupBy("station_id", "horizon")
-    histories = by_station.agg(F.collect_list(F.struct("slot", COUNT)).alias("cells"))
-
-    cells = F.col("cells")
-    missed = F.array_except("slots", cells["slot"])
-    blanks = F.transform(missed, lambda slot: F.struct(slot.alias("slot"), F.lit(None).cast("int").alias(COUNT)))
-    return (
-        histories.join(stations.select("station_id", F.array(*STATICS).alias("statics")), "station_id")
-        .join(F.broadcast(slot_axes(sample)), "horizon")
-        .select("horizon", "station_id", "statics", F.sort_array(F.concat(cells, blanks))[COUNT].alias("counts"))
+    width, position, length = _SLOTS_PER_STRETCH, F.col("position"), F.size("slots").alias("length")
+    axes = slot_axes(sample).select("horizon", length, F.posexplode("slots").alias("position", "slot"))
+    firsts = [F.min_by(COUNT, F.when(position % width == place, F.col("id"))) for place in range(width)]
+    stretches = (
+        sample.join(F.broadcast(axes), ["horizon", "slot"])
+        .groupBy("station_id", "horizon", "length", F.floor(position / width).alias("stretch"))
+        .agg(F.array(*firsts).alias("counts"))
     )
+    # One shuffle by station serves both the grouping and the join with the catalogue.
+    by_station = stretches.repartition("station_id").groupBy("station_id", "horizon", "length")
+    histories = by_station.agg(F.map_from_entries(F.collect_list(F.struct("stretch", "counts"))).alias("found"))
+
+    numbers, blank = F.sequence(F.lit(0), F.floor(F.col("length") / width)), F.array_repeat(F.lit(None), width)
+    counts = F.flatten(F.transform(numbers, lambda number: F.coalesce(F.try_element_at("found", number), blank)))
+    catalogued = histories.join(stations.select("station_id", F.array(*STATICS).alias("statics")), "station_id")
+    return catalogued.select("horizon", "station_id", "statics", F.slice(counts, 1, F.col("length")).alias("counts"))
 
 
 def fill_missing(matrix: DataFrame) -> DataFrame:
