@@ -11,39 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import slot_label
+from stationcast.operators.histories import gather_histories
 from stationcast.schemas import COUNT, STATICS
 
-_SLOTS_PER_STRETCH = 8
-
 
 def slot_axes(sample: DataFrame) -> DataFrame:
-    """One row per horizon, with the ``slots`` in which any station reported, oldest first."""
-    observed = sample.select("horizon", "slot").distinct()
-    return observed.groupBy("horizon").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    """One row per horizon, with the ``slots`` in which any station reported, oldest first, and its ``total`` rows."""
+    observed = sample.groupBy("horizon", "slot").count().groupBy("horizon")
+    return observed.agg(F.sort_array(F.collect_list("slot")).alias("slots"), F.sum("count").alias("total"))
 
 
 def pivot_history(sample: DataFrame, stations: DataFrame) -> DataFrame:
     """The ``statics`` and ``counts`` of each catalogued station in a horizon's sample, null where missing.
 
-    ``counts`` runs along the horizon's slot axis and takes the first snapshot of each slot. A stretch of neighbouring
-    slots shares one row from the scan on, so its keys are shuffled and sorted once instead of once per slot.
+    ``counts`` runs along the horizon's slot axis and takes the first snapshot of each slot.
     """
-    width, position, length = _SLOTS_PER_STRETCH, F.col("position"), F.size("slots").alias("length")
-    axes = slot_axes(sample).select("horizon", length, F.posexplode("slots").alias("position", "slot"))
-    firsts = [F.min_by(COUNT, F.when(position % width == place, F.col("id"))) for place in range(width)]
-    stretches = (
-        sample.join(F.broadcast(axes), ["horizon", "slot"])
-        .groupBy("station_id", "horizon", "length", F.floor(position / width).alias("stretch"))
-        .agg(F.array(*firsts).alias("counts"))
-    )
-    # One shuffle by station serves both the grouping and the join with the catalogue.
-    by_station = stretches.repartition("station_id").groupBy("station_id", "horizon", "length")
-    histories = by_station.agg(F.map_from_entries(F.collect_list(F.struct("stretch", "counts"))).alias("found"))
-
-    numbers, blank = F.sequence(F.lit(0), F.floor(F.col("length") / width)), F.array_repeat(F.lit(None), width)
-    counts = F.flatten(F.transform(numbers, lambda number: F.coalesce(F.try_element_at("found", number), blank)))
+    length, places = F.size("slots").alias("length"), F.posexplode("slots").alias("position", "slot")
+    axes = slot_axes(sample).select("horizon", "total", length, places)
+    histories = gather_histories(sample.join(F.broadcast(axes), ["horizon", "slot"]))
     catalogued = histories.join(stations.select("station_id", F.array(*STATICS).alias("statics")), "station_id")
-    return catalogued.select("horizon", "station_id", "statics", F.slice(counts, 1, F.col("length")).alias("counts"))
+    return catalogued.select("horizon", "station_id", "statics", "counts")
 
 
 def fill_missing(matrix: DataFrame) -> DataFrame:
